@@ -1,0 +1,66 @@
+"""Retained listings, condensed into *spells*: stretches of successive runs that list a link alike.
+
+Listings repeat nearly the same rows every day. They are first reduced to one bit per run, in a single
+aggregation that also absorbs repeated rows. Joins and windows then see a few rows per link instead
+of one per link and run.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_ledger.functions.links import account_id
+from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.operators.snapshots import normalize_accounts
+from spend_ledger.sources.schemas import SNAPSHOT
+from spend_ledger.sources.tables import Listings
+
+# Runs per 64-bit mask. Two bits stay free, so that adding 1 to a full mask does not overflow.
+RUNS_PER_PAGE = 62
+
+
+def presence(listing: DataFrame, columns: Sequence[str], runs: RunCalendar) -> DataFrame:
+    """Per distinct value of `columns` and `page` of runs, a mask `seen` of the runs that list it."""
+    return (
+        runs.rows_of(listing)
+        .withColumn("position", runs.number("run_at") - 1)
+        .groupBy(*columns, F.expr(f"int(position div {RUNS_PER_PAGE}) AS page"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, position % {RUNS_PER_PAGE})) AS seen"))
+    )
+
+
+def stretches(masks: DataFrame) -> DataFrame:
+    """Turn `presence` masks into one row per unbroken series of runs, from `first_run` to `last_run`.
+
+    A series that crosses a page is returned as two that touch.
+    """
+    from_bit = "shiftright(seen, bit)"
+    length = f"bit_count({from_bit} ^ ({from_bit} + 1)) - 1"
+    return (
+        masks.where("seen != 0")
+        .withColumn("bit", F.expr(f"explode(sequence(0, {RUNS_PER_PAGE - 1}))"))
+        .where("getbit(seen & ~shiftleft(seen, 1), bit) = 1")
+        .selectExpr(
+            "* EXCEPT (page, seen, bit)",
+            f"page * {RUNS_PER_PAGE} + bit + 1 AS first_run",
+            f"page * {RUNS_PER_PAGE} + bit + {length} AS last_run",
+        )
+    )
+
+
+def link_spells(listings: Listings, runs: RunCalendar, parent: str) -> DataFrame:
+    """The snapshots of `runs` as spells: the six snapshot columns, `first_run` and `last_run`.
+
+    A link's spells do not overlap. Two that touch may be equal in all their attributes.
+    """
+    projects = presence(listings.projects, ["account_name", "project_id", "billing_enabled"], runs)
+    accounts = presence(
+        normalize_accounts(listings.accounts, parent),
+        ["account_name", "parent_account_id", "sub_account_name", "sub_account_open"],
+        runs,
+    )
+    links = projects.join(accounts.withColumnRenamed("seen", "account_seen"), ["account_name", "page"]).withColumns(
+        {"sub_account_id": account_id("account_name"), "seen": F.expr("seen & account_seen")}
+    )
+    return stretches(links.select(*SNAPSHOT.names, "page", "seen"))
