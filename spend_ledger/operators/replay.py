@@ -89,7 +89,7 @@ def _visits(runs: RunCalendar) -> Column:
     """
     last = len(runs)
     candidates = F.concat(
-        F.array(F.lit(1), F.lit(last), runs.first_to_see("last_fetched_at")),
+        F.array(F.lit(1), F.lit(last), runs.number_as_of("last_fetched_at") + 1),
         F.expr("coalesce(flatten(transform(spells, s -> array(s.first_run, s.last_run, s.last_run + 1))), array())"),
         F.expr("coalesce(billing.run_no, array())"),
     )
