@@ -1,114 +1,54 @@
-"""The one entry point of the ledger's batches, and catching up on those that were missed."""
+"""The one entry point of the ledger's batches."""
 
-from collections.abc import Iterable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from datetime import datetime
-from itertools import groupby
+from collections.abc import Mapping
 
-from spend_ledger.errors import ConfigurationError, JobError, StaleBatch
-from spend_ledger.jobs.daily import DAILY, run_daily
+from spend_ledger.errors import JobError, StaleBatch
+from spend_ledger.jobs.backlog import run_backlog
+from spend_ledger.jobs.daily import run_daily
 from spend_ledger.jobs.installation import Installation
-from spend_ledger.jobs.monthly import MONTHLY, run_monthly
-from spend_ledger.operators.costs import condense_for_batches
-from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.jobs.monthly import run_monthly
+from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, BatchResult, applied_batches
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
 
+_JOBS = {DAILY: run_daily, MONTHLY: run_monthly}
 
-@dataclass(frozen=True, order=True)
-class Batch:
-    """A batch by its time and type. At equal times a daily one sorts, and so runs, first."""
 
-    run_at: datetime
-    batch_type: str
+def run_batches(site: Installation, *batches: Batch) -> list[BatchResult]:
+    """Apply one batch or many in time order, publish the ledger once, and say how each batch ended.
 
-
-@dataclass(frozen=True)
-class BatchResult:
-    """How a batch ended. With an `error`, it has changed nothing."""
-
-    batch: Batch
-    run_id: str
-    error: JobError | None = None
-
-    @property
-    def succeeded(self) -> bool:
-        """Whether the ledger now holds this batch."""
-        return self.error is None
-
-    def raise_if_failed(self) -> None:
-        """Turn a failure status into an exception."""
-        if self.error:
-            raise self.error
-
-
-def run_batch(
-    site: Installation, run_at: datetime, batch_type: str = DAILY, backlog: Sequence[datetime] = ()
-) -> BatchResult:
-    """Run one batch. A refusal is logged and returned, and never retried.
-
-    The ledger records its last batch of each type, so running that batch again changes nothing. A daily
-    batch can take a `backlog` of earlier run times along: they are applied first, in the same pass.
+    Each batch logs under a run id of its own. A refusal is logged and returned, and never retried. The
+    ledger records its last batch of each type, so running that batch again changes nothing.
     """
-    runs = RunCalendar([*backlog, run_at])
-    logs = [RunLog(batch_type, run_at=time.isoformat()) for time in runs.times]
-    result = BatchResult(Batch(run_at, batch_type), logs[-1].run_id)
+    logs = {batch: batch.new_log().start() for batch in sorted(set(batches))}
     try:
-        with ExitStack() as stack:
-            for log in logs:
-                stack.enter_context(log)
-            _dispatch(site, runs, batch_type, logs[-1])
+        refused = _apply(site, logs)
     except JobError as error:
-        return replace(result, error=error)
-    return result
-
-
-def catch_up(site: Installation, schedule: Iterable[Batch]) -> list[BatchResult]:
-    """Run in time order the batches that follow the ledger's last one, each on the costs known at its time.
-
-    Successive daily batches share one pass. A refused monthly batch is passed over, since the next one
-    overwrites all its work anyway; a refused daily batch ends the catch-up.
-    """
-    applied = applied_batches(site.store.table.current())
-    due = sorted(batch for batch in schedule if all(batch > done for done in applied.values()))
-    site = replace(site, point_in_time=True)
-    if site.cost_lines is not None and len({batch.batch_type for batch in due}) > 1:
-        condensed = condense_for_batches(site.cost_lines, RunCalendar(batch.run_at for batch in due))
-        site = replace(site, cost_lines=site.store.staging("cost_lines").replace(condensed))
-
-    results = []
-    for *backlog, batch in _passes(due):
-        results.append(run_batch(site, batch.run_at, batch.batch_type, [earlier.run_at for earlier in backlog]))
-        if batch.batch_type != MONTHLY and not results[-1].succeeded:
-            break
-    return results
-
-
-def applied_batches(version: Version) -> dict[str, Batch]:
-    """The last batch of each type that a version of the ledger holds."""
-    kinds = (kind for kind in (DAILY, MONTHLY) if kind in version.notes)
-    return {kind: Batch(datetime.fromisoformat(version.notes[kind]), kind) for kind in kinds}
-
-
-def _passes(batches: Sequence[Batch]) -> list[list[Batch]]:
-    """Successive daily batches together, and every other batch by itself."""
-    return [list(group) for _, group in groupby(batches, key=lambda batch: batch.batch_type == DAILY or batch)]
-
+        refused = dict.fromkeys(logs, error)
+    except BaseException as error:
+        for log in logs.values():
+            log.end(error)
+        raise
+    for batch, log in logs.items():
+        log.end(refused.get(batch))
+    return [BatchResult(batch, log.run_id, refused.get(batch)) for batch, log in logs.items()]
 
-def _dispatch(site: Installation, runs: RunCalendar, batch_type: str, log: RunLog) -> None:
-    if batch_type not in (DAILY, MONTHLY):
-        raise ConfigurationError(f"the batch type must be {DAILY} or {MONTHLY}, not {batch_type!r}")
-    if batch_type == MONTHLY and len(runs) > 1:
-        raise ConfigurationError("only a daily batch can take a backlog")
 
+def _apply(site: Installation, logs: Mapping[Batch, RunLog]) -> dict[Batch, JobError]:
     base = site.store.table.current()
-    last = applied_batches(base).get(batch_type)
-    if last and last.run_at == runs.latest:
+    due = {batch: log for batch, log in logs.items() if _is_due(batch, base, log)}
+    if len(due) > 1:
+        return run_backlog(site, base, due)
+    for batch, log in due.items():
+        _JOBS[batch.batch_type](site, base, batch.run_at, log)
+    return {}
+
+
+def _is_due(batch: Batch, base: Version, log: RunLog) -> bool:
+    batch.require_known_type()
+    last = applied_batches(base).get(batch.batch_type)
+    if last and batch < last:
+        raise StaleBatch(f"the ledger already holds the {last.batch_type} batch of {last.run_at.isoformat()}")
+    if batch == last:
         log.skipped("publish", "the ledger already holds this batch")
-    elif last and last.run_at >= runs.earliest:
-        raise StaleBatch(f"the ledger already holds the {batch_type} batch of {last.run_at.isoformat()}")
-    elif batch_type == DAILY:
-        run_daily(site, base, runs, log)
-    else:
-        run_monthly(site, base, runs.latest, log)
+    return batch != last

@@ -4,88 +4,59 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 
-from spend_ledger.errors import IncompleteListing, InvalidRows
+from spend_ledger.errors import IncompleteListing
 from spend_ledger.jobs.installation import Installation
+from spend_ledger.jobs.schedule import DAILY, Batch
 from spend_ledger.operators.costs import billed_pairs
 from spend_ledger.operators.ledger import count_changes, merge_first_billing, reconcile_links, reset_start_flags
-from spend_ledger.operators.link_history import overlapping_spells
-from spend_ledger.operators.replay import replay_runs
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
-from spend_ledger.operators.spells import link_spells
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.plan_inspection import planned_scan_bytes
 from spend_ledger.sources.published import Version
-from spend_ledger.sources.schemas import SNAPSHOT
-from spend_ledger.sources.validation import check_required
 
-DAILY = "daily"
 
+def run_daily(site: Installation, base: Version, run_at: datetime, log: RunLog) -> None:
+    """Apply the listing of `run_at` to version `base` of the ledger. All steps are published together."""
+    snapshot = stage_listing(site, run_at, log)
 
-def run_daily(site: Installation, base: Version, runs: RunCalendar, log: RunLog) -> None:
-    """Apply one run, or a backlog of them, to version `base` of the ledger, and publish once."""
-    staged = stage_listings(site, runs, log)
-    if site.cost_lines is None:
-        log.skipped("scan_export", "no cost export is configured")
-
-    quiet = site.quiet_bootstrap and site.store.is_new(base)
-    ledger, bookmark = site.store.scan_ledger(base), {DAILY: runs.latest.isoformat()}
-    if len(runs) == 1:
-        changes = Observation()
-        site.store.publish(_one_run(site, ledger, staged, runs.latest, quiet, changes), base, bookmark)
-        log.step("merge_links", **changes.get)
-    else:
-        caught_up = replay_runs(ledger, staged, runs, site.settings.time_zone, site.cost_lines, quiet)
-        site.store.publish(caught_up, base, bookmark)
-        log.step("merge_links", runs=len(runs))
+    changes = Observation()
+    ledger = (
+        site.store.scan_ledger(base)
+        .transform(reset_start_flags, run_at, site.settings.time_zone)
+        .transform(reconcile_links, snapshot, run_at)
+        .observe(changes, *count_changes())
+        .drop("change_type")
+    )
     if site.cost_lines is not None:
-        log.step("scan_export", scanned_bytes=planned_scan_bytes(site.cost_lines))
+        billed = billed_pairs(site.lines_for(run_at))
+        ledger = merge_first_billing(ledger, billed, run_at, not site.starts_quietly(base)).drop("change_type")
 
+    site.store.publish(ledger, base, Batch(run_at, DAILY).bookmark)
+    log.step("merge_links", **changes.get)
+    log_billing_stage(site, log)
 
-def stage_listings(site: Installation, runs: RunCalendar, log: RunLog) -> DataFrame:
-    """Validate and stage what `runs` listed: a snapshot for one run, spells for several.
 
-    This touches no ledger, so an attempt that stops afterwards has changed nothing.
-    """
-    listings, parent = site.tables.listings(), site.settings.parent_account_id
-    broken = sorted(set(runs.times) - set(RunCalendar.completed(listings.runs).times))
-    if broken:
-        raise IncompleteListing(f"there is no completed listing at {broken[0].isoformat()}")
-
-    if len(runs) == 1:
-        staged = site.store.stage_snapshot(build_snapshot(listings, runs, parent))
-    else:
-        staged = site.store.staging("spells").replace(link_spells(listings, runs, parent), _audit_spells)
-    if site.refuse_empty_snapshot and _runs_with_links(staged, runs) < len(runs):
-        raise IncompleteListing(f"a listing holds no link under {parent}")
+def stage_listing(site: Installation, run_at: datetime, log: RunLog) -> DataFrame:
+    """Validate and stage the snapshot of one run. An attempt that stops here has changed no ledger."""
+    require_complete(run_at, site.completed_runs())
+    parent = site.settings.parent_account_id
+    snapshot = site.store.stage_snapshot(build_snapshot(site.tables.listings(), RunCalendar([run_at]), parent))
+    if site.refuse_empty_snapshot and snapshot.isEmpty():
+        raise IncompleteListing(f"the listing of {run_at.isoformat()} holds no link under {parent}")
     log.step("stage_snapshot")
-    return staged
+    return snapshot
 
 
-def _one_run(
-    site: Installation, ledger: DataFrame, snapshot: DataFrame, run_at: datetime, quiet: bool, changes: Observation
-) -> DataFrame:
-    merged = (
-        ledger.transform(reset_start_flags, run_at, site.settings.time_zone)
-        .transform(reconcile_links, snapshot, run_at)
-        .observe(changes, *count_changes())
-        .drop("change_type")
-    )
-    if site.cost_lines is None:
-        return merged
-    billed = billed_pairs(site.lines_for(run_at))
-    return merge_first_billing(merged, billed, run_at, announce=not quiet).drop("change_type")
-
+def require_complete(run_at: datetime, completed: RunCalendar) -> None:
+    """Refuse a listing that broke off: every link that it failed to reach would be unlinked."""
+    if run_at not in completed.times:
+        raise IncompleteListing(f"there is no completed listing at {run_at.isoformat()}")
 
-def _audit_spells(spells: DataFrame) -> None:
-    check_required(spells, SNAPSHOT)
-    conflicts = overlapping_spells(spells).count()
-    if conflicts:
-        raise InvalidRows(f"{conflicts} links have conflicting rows in one listing")
 
-
-def _runs_with_links(staged: DataFrame, runs: RunCalendar) -> int:
-    if len(runs) == 1:
-        return int(not staged.isEmpty())
-    spans = staged.select("first_run", "last_run").distinct()
-    return spans.selectExpr("explode(sequence(first_run, last_run))").distinct().count()
+def log_billing_stage(site: Installation, log: RunLog) -> None:
+    """Log the size of the export that was scanned, or warn that there is none."""
+    if site.cost_lines is None:
+        log.skipped("scan_export", "no cost export is configured")
+    else:
+        log.step("scan_export", scanned_bytes=planned_scan_bytes(site.cost_lines))

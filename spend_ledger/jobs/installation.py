@@ -10,6 +10,7 @@ from spend_ledger.operators.costs import lines_exported_by
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.settings import Settings
 from spend_ledger.sources.ledger_store import LedgerStore
+from spend_ledger.sources.published import Version
 from spend_ledger.sources.tables import Tables
 from spend_ledger.sources.workspace import output_folder
 
@@ -50,6 +51,10 @@ class Installation:
         """The listing runs that can be merged."""
         return RunCalendar.completed(self.tables.read("listing_runs"))
 
+    def starts_quietly(self, base: Version) -> bool:
+        """Whether a daily batch on version `base` creates the ledger, and should announce no billing."""
+        return self.quiet_bootstrap and self.store.is_new(base)
+
     def lines_for(self, run_at: datetime) -> DataFrame:
         """The cost lines that a batch at `run_at` takes into account."""
         return lines_exported_by(self.cost_lines, run_at) if self.point_in_time else self.cost_lines

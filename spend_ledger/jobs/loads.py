@@ -14,7 +14,7 @@ from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import SNAPSHOT
 from spend_ledger.sources.tables import Listings
-from spend_ledger.sources.validation import check_required
+from spend_ledger.sources.validation import missing_values
 
 
 def ingest_cost_lines(lines: DataFrame, folder: str, months: Sequence[str] = ()) -> PublishedTable:
@@ -44,13 +44,11 @@ def backfill_monthly_costs(lines: DataFrame, folder: str) -> DataFrame:
 
 def archive_snapshots(listings: Listings, runs: RunCalendar, parent: str, folder: str) -> DataFrame:
     """Keep the snapshot of each of `runs` in a folder of its own, and return the whole archive."""
-    archive = PublishedTable(listings.runs.sparkSession, f"{folder}/snapshots", partition_by="run_key")
+    spark = listings.runs.sparkSession
+    archive = PublishedTable(spark, f"{folder}/snapshots", partition_by="run_key", refuse=missing_values(SNAPSHOT))
     with RunLog("archive_snapshots", runs=len(runs)):
         snapshots = build_snapshot(listings, runs, parent).withColumn("status", listed_status())
-        stored = archive.replace_partitions(
-            _keyed_by_run(snapshots), audit=lambda rows: check_required(rows, SNAPSHOT), values=runs.micros()
-        )
-        return stored.drop("run_key")
+        return archive.replace_partitions(_keyed_by_run(snapshots), values=runs.micros()).drop("run_key")
 
 
 def publish_change_feed(events: DataFrame, runs: RunCalendar, folder: str) -> DataFrame:

@@ -2,38 +2,48 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 from spend_ledger.errors import ConfigurationError, NoCostCoverage
 from spend_ledger.functions.dates import previous_month_key
 from spend_ledger.jobs.installation import Installation
+from spend_ledger.jobs.schedule import MONTHLY, Batch
 from spend_ledger.operators.costs import invoice_month_lines, monthly_cost
 from spend_ledger.operators.ledger import apply_monthly_cost, matched_costs
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
 
-MONTHLY = "monthly"
-
 
 def run_monthly(site: Installation, base: Version, run_at: datetime, log: RunLog) -> None:
-    """Store the previous month's costs on version `base` of the ledger, and publish it.
+    """Store the costs of the month before `run_at` on version `base` of the ledger, and publish it."""
+    ledger = site.store.scan_ledger(base)
+    costs = stage_costs(site, ledger, run_at, log)
+    site.store.publish(apply_monthly_cost(ledger, costs, run_at), base, Batch(run_at, MONTHLY).bookmark)
+    log.step("merge_costs")
+
 
-    Links without lines are set to zero. An export that is empty or belongs to someone else would
-    therefore wipe every cost, so the batch refuses to publish if no cost meets any link.
+def stage_costs(site: Installation, links: DataFrame, run_at: datetime, log: RunLog) -> DataFrame:
+    """Total, validate and stage the month's costs, and check that they belong to `links`.
+
+    Links without lines are set to zero, so an export that is empty or someone else's would wipe every
+    stored cost. The month is therefore refused if there are links and no cost meets any of them.
     """
     if site.cost_lines is None:
         raise ConfigurationError("the monthly batch needs a cost export")
 
-    month = previous_month_key(run_at)
-    costs = site.store.stage_monthly_cost(monthly_cost(invoice_month_lines(site.lines_for(run_at), month)))
-    cost_count, mixed = costs.selectExpr("count(*)", "count_if(currency_count > 1)").first()
+    month, seen = previous_month_key(run_at), Observation()
+    totals = monthly_cost(invoice_month_lines(site.lines_for(run_at), month))
+    costs = site.store.stage_monthly_cost(
+        totals.observe(seen, F.expr("count(*) AS projects"), F.expr("count_if(currency_count > 1) AS mixed"))
+    )
+    cost_count, mixed = seen.get["projects"], seen.get["mixed"]
     if mixed:
         log.warning("some totals mix currencies", operation="sum_costs", affected_count=mixed)
     log.step("sum_costs", month=month, project_count=cost_count)
 
-    ledger = site.store.scan_ledger(base)
-    link_count, matched_count = matched_costs(ledger, costs).first()
+    link_count, matched_count = matched_costs(links, costs).first()
     if link_count and not matched_count:
         raise NoCostCoverage(f"the {cost_count} costs of {month} belong to none of the {link_count} links")
     log.step("check_coverage", link_count=link_count, cost_count=cost_count, matched_count=matched_count)
-
-    site.store.publish(apply_monthly_cost(ledger, costs, run_at), base, {MONTHLY: run_at.isoformat()})
-    log.step("merge_costs", month=month)
+    return costs

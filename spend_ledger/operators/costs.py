@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.dates import earliest_month, latest_month
 from spend_ledger.functions.links import COST_KEY
 from spend_ledger.functions.money import amounts_as_doubles, exact_sum, to_cents
-from spend_ledger.operators.runs import RunCalendar
 
 # Tax, subscriptions and their adjustments have a null or empty project id.
 HAS_PROJECT = "(project_id IS NOT NULL AND project_id != '')"
@@ -167,17 +166,3 @@ def lifetime_cost(lines: DataFrame) -> DataFrame:
         .where("total_cost > 0")
         .withColumn("total_cost", to_cents("total_cost"))
     )
-
-
-def condense_for_batches(lines: DataFrame, batch_times: RunCalendar) -> DataFrame:
-    """Far fewer lines that give every batch at one of `batch_times` the same totals as `lines` would.
-
-    Lines that the same batch is the first to see are added up, and dated to that batch.
-    """
-    first_seen = batch_times.time(batch_times.first_to_see("export_time"))
-    return (
-        lines_exported_by(lines, batch_times.latest)
-        .where("project_id IS NOT NULL")
-        .groupBy(*PROJECT_MONTH, "currency", first_seen.alias("export_time"))
-        .agg(exact_sum().alias("cost"))
-    )

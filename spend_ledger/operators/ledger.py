@@ -68,7 +68,7 @@ def zero_fill_costs(ledger: DataFrame, costs: DataFrame) -> DataFrame:
 
 def apply_monthly_cost(ledger: DataFrame, costs: DataFrame, run_at: datetime) -> DataFrame:
     """Store one month's cost on every link, unlinked ones included."""
-    link = _columns(["prev_month_cost", "cost_currency", "updated_at"])
+    link = _columns(["status", "prev_month_cost", "cost_currency", "updated_at"])
     month = {"prev_month_cost": F.col("month_cost"), "cost_currency": F.col("month_currency")}
     restating = transitions.restate_cost(link, month)
     return _apply(zero_fill_costs(ledger, costs), link, [restating], run_at).select(ledger.columns)

@@ -189,11 +189,6 @@ def project_moves(spells: DataFrame, runs: RunCalendar) -> DataFrame:
     )
 
 
-def overlapping_spells(spells: DataFrame) -> DataFrame:
-    """The spells that begin before the link's last one ends, because a run listed the link in two ways."""
-    return spells.withColumn("previous_end", F.lag("last_run").over(_by_link())).where("first_run <= previous_end")
-
-
 def _by_link() -> WindowSpec:
     return Window.partitionBy(*COST_KEY).orderBy("first_run")
 

@@ -1,10 +1,13 @@
-"""Many daily runs applied to the ledger in one pass.
+"""Many batches applied to the ledger in one pass.
 
-Catching up run by run would scan the cost history and rewrite the ledger once per run. But links do
-not affect each other, so each link can step through its own runs inside one expression. The arrays
-that it needs hold at most one element per run.
+Catching up batch by batch would scan the cost history and rewrite the ledger once per day missed. But
+links do not affect each other, so each link can step through its own batches inside one expression.
+The arrays that it needs hold at most one element per batch.
 """
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,95 +16,130 @@ from spend_ledger.functions.links import COST_KEY, LINK_KEY, LISTED_ATTRIBUTES
 from spend_ledger.functions.money import net_sum
 from spend_ledger.operators import transitions
 from spend_ledger.operators.costs import lines_exported_by
-from spend_ledger.operators.ledger import STATE_COLUMNS
+from spend_ledger.operators.ledger import STATE_COLUMNS, zero_fill_costs
 from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.operators.transitions import Fields, advance
 
 _NO_BILLING = "CAST(array() AS ARRAY<STRUCT<run_no: INT, is_billed: BOOLEAN, first_month: STRING>>)"
+_NO_MONTHS = "CAST(array() AS ARRAY<STRUCT<month_cost: DOUBLE, month_currency: STRING>>)"
 
 
-def replay_runs(
+def replay_batches(
     ledger: DataFrame,
     spells: DataFrame,
     runs: RunCalendar,
     zone: str,
     lines: DataFrame | None = None,
+    monthly_costs: Mapping[datetime, DataFrame] | None = None,
     quiet_first_run: bool = False,
 ) -> DataFrame:
-    """The ledger that running the daily job at each of `runs` in turn would leave.
-
-    `spells` are the link spells of those runs. Each run sees the cost `lines` exported by its own
-    time; without any, billing is left alone. `quiet_first_run` raises no start flag in the first run.
+    """The ledger that running all these batches in time order would leave, daily ones first at equal times.
+
+    Args:
+        ledger: The ledger before the first batch.
+        spells: The link spells of `runs`.
+        runs: The times of the daily batches.
+        zone: The business's time zone.
+        lines: Cost lines; each daily batch sees those exported by its time. Without any, billing stays.
+        monthly_costs: For the time of each monthly batch, the costs that it stores.
+        quiet_first_run: Whether the first daily batch latches billing without announcing it.
     """
-    if not runs:
-        return ledger
+    closes = RunCalendar(monthly_costs or {})
     sightings = spells.groupBy(*LINK_KEY).agg(
         F.collect_list(F.struct("first_run", "last_run", *LISTED_ATTRIBUTES)).alias("spells")
     )
-    links = ledger.join(sightings, LINK_KEY, "full_outer")
-    if lines is None:
+    links = ledger.join(sightings, LINK_KEY, "full_outer").withColumn("months", F.expr(_NO_MONTHS))
+    if lines is None or not runs:
         links = links.withColumn("billing", F.expr(_NO_BILLING))
     else:
         links = links.join(_billing_by_run(lines, runs), COST_KEY, "left")
+    for run_at in closes.times:
+        links = (
+            zero_fill_costs(links, monthly_costs[run_at])
+            .withColumn("months", F.expr("array_append(months, struct(month_cost, month_currency))"))
+            .drop("month_cost", "month_currency")
+        )
 
-    def daily_run(state: Column, visit: Column) -> Column:
-        run_at, spell, billing = visit["run_at"], visit["spell"], visit["billing"]
-        listed = {name: spell[name] for name in LISTED_ATTRIBUTES}
-        announce = visit["run_no"] > int(quiet_first_run)
-
+    def step(state: Column, visit: Column) -> Column:
         link = {name: state[name] for name in STATE_COLUMNS}
-        link = transitions.advance(link, [transitions.clear_start_flag(link, run_at, zone)], run_at)
-        link = transitions.advance(link, transitions.listing_transitions(link, listed, run_at, F.lit(True)), run_at)
-        billed = transitions.billing_transitions(link, billing["is_billed"], billing["first_month"], announce)
-        link = transitions.advance(link, billed, run_at)
-        return F.named_struct(*(part for name in STATE_COLUMNS for part in (F.lit(name), link[name])))
+        daily = _packed(_daily_step(link, visit, zone, quiet_first_run))
+        return F.when(visit["month"].isNull(), daily).otherwise(_packed(_monthly_step(link, visit)))
 
-    final = F.aggregate(_visits(runs), F.struct(*STATE_COLUMNS), daily_run)
+    final = F.aggregate(_visits(runs, closes), F.struct(*STATE_COLUMNS), step)
     return links.withColumn("final", final).select(
         *(f"final.{name}" if name in STATE_COLUMNS else name for name in ledger.columns)
     )
 
 
+def _daily_step(link: Fields, visit: Column, zone: str, quiet_first_run: bool) -> Fields:
+    run_at, spell, billing = visit["run_at"], visit["spell"], visit["billing"]
+    listed = {name: spell[name] for name in LISTED_ATTRIBUTES}
+    announce = visit["run_no"] > 1 if quiet_first_run else F.lit(True)
+    link = advance(link, [transitions.clear_start_flag(link, run_at, zone)], run_at)
+    link = advance(link, transitions.listing_transitions(link, listed, run_at, covered=F.lit(True)), run_at)
+    billed = transitions.billing_transitions(link, billing["is_billed"], billing["first_month"], announce)
+    return advance(link, billed, run_at)
+
+
+def _monthly_step(link: Fields, visit: Column) -> Fields:
+    month = visit["month"]
+    stored = {"prev_month_cost": month["month_cost"], "cost_currency": month["month_currency"]}
+    return advance(link, [transitions.restate_cost(link, stored)], visit["run_at"])
+
+
+def _packed(link: Fields) -> Column:
+    return F.named_struct(*(part for name in STATE_COLUMNS for part in (F.lit(name), link[name])))
+
+
 def _billing_by_run(lines: DataFrame, runs: RunCalendar) -> DataFrame:
-    """Per cost key, an array `billing`: what the history adds up to at each run that sees new lines."""
-    arrivals = (
-        lines_exported_by(lines, runs.latest)
-        .groupBy(*COST_KEY, runs.first_to_see("export_time").alias("run_no"))
-        .agg(net_sum().alias("cost"), earliest_month("invoice_month").alias("first_month"))
-    )
+    """Per cost key, an array `billing`: what its history says, from each run at which that changes."""
     so_far = Window.partitionBy(*COST_KEY).orderBy("run_no")
-    standing = F.struct(
-        "run_no",
-        (F.sum("cost").over(so_far) > 0).alias("is_billed"),
-        F.min("first_month").over(so_far).alias("first_month"),
-    )
+    verdict = F.struct("is_billed", "first_month")
     return (
-        arrivals.withColumn("standing", standing)
+        lines_exported_by(lines, runs.latest)
+        .groupBy(*COST_KEY, runs.first_to_see("export_time").alias("run_no"))
+        .agg(net_sum().alias("cost"), earliest_month("invoice_month").alias("month"))
+        .withColumns({"is_billed": F.sum("cost").over(so_far) > 0, "first_month": F.min("month").over(so_far)})
+        .withColumn("is_news", ~verdict.eqNullSafe(F.lag(verdict).over(so_far)))
+        .where("is_news")
         .groupBy(*COST_KEY)
-        .agg(F.expr("sort_array(collect_list(standing)) AS billing"))
+        .agg(F.expr("sort_array(collect_list(struct(run_no, is_billed, first_month))) AS billing"))
     )
 
 
-def _visits(runs: RunCalendar) -> Column:
-    """The runs at which a link can change, in order, each with the link's spell and billing at that run.
+def _visits(runs: RunCalendar, closes: RunCalendar) -> Column:
+    """The batches that can change a link, in order, each with the spell, billing or month that it sees.
 
-    The runs between them could only move `last_fetched_at` or clear the start flag, and the next
-    visit does either just as well.
+    The daily runs between them could only move `last_fetched_at` or clear the start flag, and the next
+    one that is visited does either just as well.
     """
     last = len(runs)
-    candidates = F.concat(
-        F.array(F.lit(1), F.lit(last), runs.number_as_of("last_fetched_at") + 1),
+    first_that_can_unlink = runs.number_as_of("last_fetched_at") + 1
+    turning_points = F.concat(
+        F.array(F.lit(1), F.lit(last), first_that_can_unlink),
         F.expr("coalesce(flatten(transform(spells, s -> array(s.first_run, s.last_run, s.last_run + 1))), array())"),
         F.expr("coalesce(billing.run_no, array())"),
     )
 
-    def visit(run_no: Column) -> Column:
+    def batch(run_at: Column, close_no: Column, run_no: Column) -> Column:
+        return F.struct(run_at.alias("run_at"), close_no.alias("close_no"), run_no.alias("run_no"))
+
+    daily = F.transform(
+        F.filter(F.array_distinct(turning_points), lambda run_no: run_no.between(1, last)),
+        lambda run_no: batch(runs.time(run_no), F.lit(0), run_no),
+    )
+    monthly = F.array(*(batch(F.lit(time), F.lit(no), F.lit(0)) for no, time in enumerate(closes.times, start=1)))
+
+    def visit(due: Column) -> Column:
+        run_no = due["run_no"]
         spell = F.filter("spells", lambda each: run_no.between(each["first_run"], each["last_run"]))
         billing = F.filter("billing", lambda each: each["run_no"] <= run_no)
         return F.struct(
+            due["run_at"].alias("run_at"),
             run_no.alias("run_no"),
-            runs.time(run_no).alias("run_at"),
             F.get(spell, 0).alias("spell"),
             F.try_element_at(billing, F.lit(-1)).alias("billing"),
+            F.get("months", due["close_no"] - 1).alias("month"),
         )
 
-    return F.transform(F.filter(F.sort_array(F.array_distinct(candidates)), lambda run_no: run_no <= last), visit)
+    return F.transform(F.sort_array(F.concat(daily, monthly)), visit)

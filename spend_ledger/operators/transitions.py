@@ -122,4 +122,4 @@ def backdate_first_billing(link: Fields, is_billed: Column, first_month: Column)
 
 def restate_cost(link: Fields, month: Fields) -> Transition:
     """The monthly cost and currency replace the stored ones, which is a change only if either differs."""
-    return Transition(detect_change(link, month, month), month, "restated")
+    return Transition(link["status"].isNotNull() & detect_change(link, month, month), month, "restated")

@@ -5,19 +5,19 @@ from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spend_ledger.errors import InvalidRows, NoCostCoverage
 from spend_ledger.functions.dates import monthly_run_time, next_daily_run_time, shift_month
 from spend_ledger.functions.links import COST_KEY
-from spend_ledger.jobs.batches import Batch, catch_up, run_batch
-from spend_ledger.jobs.daily import DAILY, stage_listings
+from spend_ledger.jobs.batches import run_batches
+from spend_ledger.jobs.daily import stage_listing
 from spend_ledger.jobs.installation import Installation
-from spend_ledger.jobs.monthly import MONTHLY
+from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, still_due
 from spend_ledger.operators.costs import billed_pairs, lifetime_facts
 from spend_ledger.operators.ledger import count_changes, merge_first_billing, reconcile_links
-from spend_ledger.operators.replay import replay_runs
+from spend_ledger.operators.replay import replay_batches
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot, scan_sub_accounts
 from spend_ledger.operators.spells import link_spells
-from spend_ledger.runlog import RunLog
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.ledger_store import widen
 from spend_ledger.sources.published import PublishedTable, Version
@@ -31,17 +31,13 @@ _COST_COLUMNS = ["prev_month_cost", "cost_currency", "ever_billed", "first_bille
 def daily_link_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the daily batch on the latest complete listing."""
     site = Installation.open(Tables(spark, data_dir), settings)
-    run_batch(site, site.completed_runs().latest).raise_if_failed()
-    return site.store.scan_ledger()
+    return _ledger_after(site, Batch(site.completed_runs().latest))
 
 
 def monthly_cost_update(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the monthly batch for last month. If it is refused, that is logged and the ledger stays as it was."""
     site = Installation.open(Tables(spark, data_dir), settings)
-    result = run_batch(site, monthly_run_time(settings.last_month, settings.time_zone), MONTHLY)
-    if site.cost_lines is None:
-        result.raise_if_failed()
-    return site.store.scan_ledger()
+    return _ledger_after(site, Batch(monthly_run_time(settings.last_month, settings.time_zone), MONTHLY))
 
 
 def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,8 +45,7 @@ def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings
     site = Installation.open(
         Tables(spark, data_dir), settings, use_ledger=False, point_in_time=True, quiet_bootstrap=True
     )
-    run_batch(site, site.completed_runs().earliest).raise_if_failed()
-    return site.store.scan_ledger()
+    return _ledger_after(site, Batch(site.completed_runs().earliest))
 
 
 def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,26 +56,22 @@ def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings =
     site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
     attempts = RunCalendar.attempted(site.tables.read("listing_runs"))[-3:].times
     complete = [run_at for run_at in site.completed_runs().times if run_at in attempts]
-    for run_at in attempts:
-        if run_at in complete[:1]:
-            stage_listings(site, RunCalendar([run_at]), RunLog(DAILY))
-        result = run_batch(site, run_at)
+    stopped, repeated = complete[:1], complete[-1:]
+    for run_at in sorted(attempts + repeated):
+        if run_at in stopped:
+            stage_listing(site, run_at, Batch(run_at).new_log().start())
+        [result] = run_batches(site, Batch(run_at))
         if run_at in complete:
             result.raise_if_failed()
-        if run_at in complete[-1:]:
-            run_batch(site, run_at).raise_if_failed()
     return site.store.scan_ledger()
 
 
 def scheduled_batch_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Catch the ledger up: a daily batch per complete listing, and a monthly one per month closed since."""
-    site = Installation.open(Tables(spark, data_dir), settings)
+    site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
     daily = [Batch(run_at, DAILY) for run_at in site.completed_runs().times]
     monthly = [Batch(run_at, MONTHLY) for run_at in _month_closes(settings)]
-    for result in catch_up(site, daily + monthly):
-        if result.batch.batch_type == DAILY:
-            result.raise_if_failed()
-    return site.store.scan_ledger()
+    return _ledger_after(site, *still_due(daily + monthly, site.store.table.current()))
 
 
 def link_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,10 +120,18 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     listings = Tables(spark, data_dir).listings()
     runs = RunCalendar.completed(listings.runs)
     spells = link_spells(listings, runs, settings.parent_account_id)
-    rebuilt = replay_runs(empty_frame(spark, LEDGER), spells, runs, settings.time_zone).drop(*_COST_COLUMNS)
+    rebuilt = replay_batches(empty_frame(spark, LEDGER), spells, runs, settings.time_zone).drop(*_COST_COLUMNS)
     return PublishedTable(spark, f"{output_folder(spark, settings)}/rebuilt_links").replace(rebuilt)
 
 
+def _ledger_after(site: Installation, *batches: Batch) -> DataFrame:
+    """Run batches and read the ledger. A month whose costs are refused is only logged; other failures raise."""
+    for result in run_batches(site, *batches):
+        if not (result.batch.batch_type == MONTHLY and isinstance(result.error, InvalidRows | NoCostCoverage)):
+            result.raise_if_failed()
+    return site.store.scan_ledger()
+
+
 def _month_closes(settings: Settings) -> list[datetime]:
     """The times of the monthly batches that the stored ledger has missed."""
     closes = (monthly_run_time(shift_month(settings.ledger_cost_month, n), settings.time_zone) for n in count(1))

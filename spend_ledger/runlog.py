@@ -29,10 +29,18 @@ class RunLog:
         self._start_fields = fields
 
     def __enter__(self) -> Self:
+        return self.start()
+
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        self.end(error)
+
+    def start(self) -> Self:
+        """Record that the run has begun."""
         self._emit(logging.INFO, RUN_STARTED, self._start_fields)
         return self
 
-    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+    def end(self, error: BaseException | None = None) -> None:
+        """Record that the run has finished, or that `error` aborted it."""
         if error is None:
             self._emit(logging.INFO, RUN_FINISHED, {})
         else:

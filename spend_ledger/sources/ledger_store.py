@@ -2,14 +2,15 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spend_ledger.errors import ConfigurationError
 from spend_ledger.functions.links import LINK_KEY
 from spend_ledger.sources.published import PublishedTable, Version
 from spend_ledger.sources.schemas import LEDGER, MONTHLY_COST, SNAPSHOT
-from spend_ledger.sources.validation import check_required, check_unique
+from spend_ledger.sources.validation import Faults, conflicting_keys, missing_values
 from spend_ledger.sources.workspace import empty_frame
 
 
@@ -50,21 +51,20 @@ class LedgerStore:
         """Make `ledger`, which was derived from version `base`, the next version, and return it as stored."""
         return self.table.replace(ledger, notes=notes, base=base)
 
-    def staging(self, name: str, schema: StructType | None = None) -> PublishedTable:
-        """A staging table beside the ledger, which shows what the latest attempt was about to merge."""
-        return PublishedTable(self.spark, f"{self.folder}/staged_{name}", schema)
-
     def stage_snapshot(self, snapshot: DataFrame) -> DataFrame:
         """Replace the staged snapshot, unless a required value is null or a link is listed in two ways."""
+        faults = missing_values(SNAPSHOT) | conflicting_keys(LINK_KEY)
+        return self._stage("snapshot", snapshot.select(SNAPSHOT.names), faults)
 
-        def audit(rows: DataFrame) -> None:
-            check_required(rows, SNAPSHOT)
-            check_unique(rows, LINK_KEY)
-
-        return self.staging("snapshot", SNAPSHOT).replace(snapshot.select(SNAPSHOT.names), audit)
+    def stage_spells(self, spells: DataFrame) -> DataFrame:
+        """`stage_snapshot` for the snapshots of several runs, given as spells."""
+        previous_end = F.lag("last_run").over(Window.partitionBy(*LINK_KEY).orderBy("first_run"))
+        faults = missing_values(SNAPSHOT) | {"conflicting_key": F.col("first_run") <= previous_end}
+        return self._stage("spells", spells, faults)
 
     def stage_monthly_cost(self, costs: DataFrame) -> DataFrame:
         """Replace the staged monthly costs, unless a key or a cost is null."""
-        return self.staging("costs", MONTHLY_COST).replace(
-            costs.select(MONTHLY_COST.names), audit=lambda rows: check_required(rows, MONTHLY_COST)
-        )
+        return self._stage("costs", costs.select(MONTHLY_COST.names), missing_values(MONTHLY_COST))
+
+    def _stage(self, name: str, rows: DataFrame, faults: Faults) -> DataFrame:
+        return PublishedTable(self.spark, f"{self.folder}/staged_{name}", refuse=faults).replace(rows)

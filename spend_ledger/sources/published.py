@@ -7,23 +7,22 @@ Here every write goes to a new folder, and takes effect when a small version fil
     <root>/versions/<number>.json
 
 Whatever a stopped attempt leaves behind is named by no version, and so is never read. Nothing is
-ever deleted: earlier versions stay readable until the storage's retention policy removes them.
+ever deleted, which also keeps every earlier version readable.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from spend_ledger.errors import ConcurrentPublish, ConfigurationError
 from spend_ledger.sources import files
+from spend_ledger.sources.validation import Faults, count_faults, raise_for_faults
 from spend_ledger.sources.workspace import empty_frame
 
-Audit = Callable[[DataFrame], None]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -40,23 +39,28 @@ class Version:
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table under `root`. It is read against `schema`, or else against the one it was written with."""
+    """A table under `root`.
+
+    Attributes:
+        schema: What to read it against; by default, the schema that it was written with.
+        partition_by: A column whose values each get a folder.
+        refuse: Faults that no published row may have. They are counted as the rows are written.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType | None = None
     partition_by: str | None = None
+    refuse: Faults = field(default_factory=dict)
     file_format: str = "parquet"
 
     def current(self) -> Version:
         """The latest version."""
         name = files.last_match(self.spark, f"{self.root}/versions/*.json")
-        return self.version(int(name.removesuffix(".json")) if name else 0)
+        return self.version(int(name.removesuffix(".json"))) if name else Version()
 
     def version(self, number: int) -> Version:
         """The version with that number."""
-        if number == 0:
-            return Version()
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 
     def paths(self, version: Version | None = None) -> list[str]:
@@ -84,41 +88,42 @@ class PublishedTable:
         listing = self.spark.read.load(paths, format="binaryFile", basePath=f"{self.root}/data")
         return listing.selectExpr("path", "length", f"string({partition}) AS {partition}")
 
-    def replace(
-        self, rows: DataFrame, audit: Audit | None = None, notes: dict | None = None, base: Version | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: dict | None = None, base: Version | None = None) -> DataFrame:
         """Publish `rows` in place of all others, and return them as stored.
 
-        `audit` sees the written rows first and refuses them by raising. If the rows were derived from
-        this table, pass the version that was read as `base`, so that no later version is overwritten.
+        If they were derived from this table, pass the version that was read as `base`, so that no
+        later version is overwritten.
         """
         base = base or self.current()
-        return self._commit(base, self._write(rows, audit), rows.schema, notes)
+        return self._commit(base, self._write(rows), rows.schema, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Publish `rows` beside the others, and return the whole table."""
         base = self.current()
         return self._commit(base, base.folders + self._write(rows), rows.schema, notes)
 
-    def replace_partitions(self, rows: DataFrame, audit: Audit | None = None, values: Iterable[str | int] = ()) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str | int] = ()) -> DataFrame:
         """Replace only the partitions that `rows` fall into, and return the whole table.
 
         The partitions named in `values` are replaced even if no row falls into them any more.
         """
-        base, written = self.current(), self._write(rows, audit)
+        base, written = self.current(), self._write(rows)
         replaced = {folder.partition("/")[2] for folder in written}
         replaced.update(f"{self.partition_by}={value}" for value in values)
         kept = [folder for folder in base.folders if folder.partition("/")[2] not in replaced]
         return self._commit(base, kept + written, rows.schema, None)
 
-    def _write(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
-        load = f"load={uuid.uuid4()}"
+    def _write(self, rows: DataFrame) -> list[str]:
+        load, found = f"load={uuid.uuid4()}", Observation()
         path = f"{self.root}/data/{load}"
+        if self.refuse:
+            rows = rows.withColumns(self.refuse).observe(found, *count_faults(self.refuse)).drop(*self.refuse)
         rows.write.save(path, format=self.file_format, partitionBy=self.partition_by)
-        folders = [f"{load}/{name}" for name in files.list_names(self.spark, path)] if self.partition_by else [load]
-        if audit:
-            audit(self.read(Version(folders=folders, schema=rows.schema.jsonValue())))
-        return folders
+        if self.refuse:
+            raise_for_faults(found.get)
+        if self.partition_by is None:
+            return [load]
+        return [f"{load}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict | None) -> DataFrame:
         version = Version(base.number + 1, folders, schema.jsonValue(), base.notes | (notes or {}))

@@ -1,28 +1,44 @@
-"""Checks that stop a job before bad rows are published."""
+"""Faults that stop a job before bad rows are published."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_ledger.errors import InvalidRows
 
+# Conditions that no row may meet, each under a name that says what is wrong with a row that does.
+Faults = Mapping[str, Column]
+
+
+def missing_values(schema: StructType) -> dict[str, Column]:
+    """A null in any column that `schema` requires."""
+    return {f"null_{field.name}": F.isnull(field.name) for field in schema if not field.nullable}
+
+
+def conflicting_keys(key: Sequence[str]) -> dict[str, Column]:
+    """A second row with the same `key`."""
+    return {"conflicting_key": F.count("*").over(Window.partitionBy(*key)) > 1}
+
+
+def count_faults(faults: Faults) -> list[Column]:
+    """Aggregates that count each fault, over rows to which `faults` were added as columns."""
+    return [F.expr(f"count_if({name}) AS {name}") for name in faults]
+
+
+def raise_for_faults(counts: Mapping[str, int]) -> None:
+    """Raise `InvalidRows` if any fault was counted."""
+    found = [f"{name} ({rows} rows)" for name, rows in counts.items() if rows]
+    if found:
+        raise InvalidRows(f"refusing rows with faults: {', '.join(found)}")
+
 
 def check_required(rows: DataFrame, schema: StructType) -> None:
     """Raise `InvalidRows` if a column that `schema` requires holds a null.
 
     On sound Parquet files this reads footers only, since their statistics rule out every row group.
     """
-    names = [field.name for field in schema if not field.nullable]
-    faulty = rows.where(" OR ".join(f"{name} IS NULL" for name in names))
-    nulls = faulty.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in names)).first()
-    found = [f"{name} ({nulls[name]} rows)" for name in names if nulls[name]]
-    if found:
-        raise InvalidRows(f"required values are missing: {', '.join(found)}")
-
-
-def check_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise `InvalidRows` if several rows have the same `key`."""
-    conflicts = rows.groupBy(*key).count().where("count > 1").count()
-    if conflicts:
-        raise InvalidRows(f"{conflicts} values of ({', '.join(key)}) have conflicting rows")
+    faults = missing_values(schema)
+    faulty = rows.withColumns(faults).where(" OR ".join(faults))
+    raise_for_faults(faulty.agg(*count_faults(faults)).first().asDict())

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from spend_ledger.jobs.batches import Batch, catch_up
-from spend_ledger.jobs.daily import DAILY
+from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.installation import Installation
+from spend_ledger.jobs.schedule import Batch, still_due
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.streaming.job import StreamJob
 
@@ -21,8 +21,8 @@ class LinkSyncStream(StreamJob):
         self._site = site
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        landed = [Batch(run_at, DAILY) for run_at in RunCalendar.completed(batch).times]
-        for outcome in catch_up(self._site, landed):
+        landed = [Batch(run_at) for run_at in RunCalendar.completed(batch).times]
+        for outcome in run_batches(self._site, *still_due(landed, self._site.store.table.current())):
             outcome.raise_if_failed()
 
     def result(self) -> DataFrame:
