@@ -82,8 +82,9 @@ def month_text(number: Column) -> Column:
 def month_close(month: Column | str, zone: str) -> Column:
     """When the monthly batch closes an invoice month; `monthly_run_time` for a column."""
     following = month_number(month) + 1
-    clock = [F.lit(part) for part in (CLOSE_DAY, CLOSE_HOUR, 0, 0, zone)]
-    return F.make_timestamp((following / 12).cast("int"), following % 12 + 1, *clock)
+    day = F.make_date((following / 12).cast("int"), following % 12 + 1, F.lit(CLOSE_DAY))
+    local_seconds = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + CLOSE_HOUR * 3600
+    return F.to_utc_timestamp(F.timestamp_seconds(local_seconds), zone)
 
 
 def earliest_month(month: Column | str) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -25,9 +26,8 @@ def with_json_object(rows: DataFrame, text: Column | str, names: Sequence[str],
     parsed = F.from_json(framed, f"items array<struct<{fields}`{_END_MARK}` boolean>>, unparsed string", _STRICT)
     whole = f"{into}.unparsed IS NULL AND get({into}.items, 1).`{_END_MARK}`"
     # A generator's output is not inlined into later filters, so each text is parsed once.
-    return rows.withColumn(into, F.explode(F.array(parsed))).withColumn(
-        into, F.expr(f"IF({whole}, get({into}.items, 0), NULL)")
-    )
+    first_item = F.expr(f"explode(array(IF({whole}, get({into}.items, 0), NULL)))")
+    return rows.withColumn(into, parsed).withColumn(into, first_item)
 
 
 def may_hold(text: str, name: str) -> Column:
@@ -40,16 +40,16 @@ def is_missing(value: str) -> Column:
     return F.expr(f"{value} IS NULL OR is_variant_null({value})")
 
 
+def is_mistyped(value: str, data_type: DataType) -> Column:
+    """Whether a variant field holds a value, but not of that type; null if it is absent."""
+    return F.expr(f"schema_of_variant({value}) NOT IN ('VOID', '{data_type.simpleString().upper()}')")
+
+
 def json_string(value: str) -> Column:
     """The decoded text of a variant field, or null unless it is a JSON string."""
     return _typed(value, "STRING")
 
 
-def json_boolean(value: str) -> Column:
-    """The value of a variant field, or null unless it is `true` or `false`."""
-    return _typed(value, "BOOLEAN")
-
-
 def json_integer(value: str) -> Column:
     """The value of a variant field, or null unless it is a 64-bit number without fraction or exponent."""
     return _typed(value, "BIGINT")

@@ -15,7 +15,7 @@ from spend_ledger.jobs.monthly import stage_costs
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch
 from spend_ledger.operators.replay import replay_batches
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.spells import link_spells
+from spend_ledger.operators.snapshots import link_spells
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
 

@@ -7,7 +7,7 @@ shuffle, so a project with a third of the lines sends one row per task.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import earliest_month, latest_month
@@ -100,12 +100,10 @@ def multi_currency_groups(lines: DataFrame) -> DataFrame:
         .where("currency IS NOT NULL")
         .select(*PROJECT_MONTH, "currency")
         .distinct()
-        .groupBy("invoice_month", *COST_KEY)
-        .agg(
-            F.expr("count(*) AS currency_count"),
-            F.expr("listagg(currency, ',') WITHIN GROUP (ORDER BY currency) AS currencies"),
-        )
+        .withColumn("currency_count", F.count("*").over(Window.partitionBy(*PROJECT_MONTH)))
         .where("currency_count > 1")
+        .groupBy("invoice_month", *COST_KEY, "currency_count")
+        .agg(F.expr("listagg(currency, ',') WITHIN GROUP (ORDER BY currency) AS currencies"))
     )
 
 

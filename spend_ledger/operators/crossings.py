@@ -1,0 +1,76 @@
+"""The first export after which a project's running cost meets a condition.
+
+These operators take *arrivals*: the decimal `cost` that each export adds to each project and invoice
+month. A row without an `export_time` is a balance brought forward. It counts, but cannot be a crossing.
+"""
+
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spend_ledger.functions.dates import month_number, month_text
+from spend_ledger.functions.links import COST_KEY, UNLINKED
+from spend_ledger.functions.money import amounts_as_doubles, net_sum, surged
+from spend_ledger.operators.costs import PROJECT_MONTH, invoiced_lines, project_cost_lines
+from spend_ledger.operators.running import OrderedGroups, Running, running_min, running_sum
+
+
+def cost_arrivals(lines: DataFrame) -> DataFrame:
+    """The arrivals of project cost lines."""
+    return project_cost_lines(lines).groupBy(*PROJECT_MONTH, "export_time").agg(net_sum().alias("cost"))
+
+
+def balances(arrivals: DataFrame) -> DataFrame:
+    """What `arrivals` add up to, to be brought forward."""
+    return arrivals.groupBy(*PROJECT_MONTH).agg(F.expr("sum(cost) AS cost"))
+
+
+def first_billing(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    """When each project's running cost first exceeded 0, and whether `ledger` has a live link to `notify`."""
+    detections = _first_crossing(
+        arrivals,
+        COST_KEY,
+        F.expr("cost_at_detection > 0"),
+        cost_at_detection=running_sum("cost"),
+        first_billed_month=running_min("invoice_month"),
+    )
+    linked = ledger.where(F.col("status") != UNLINKED).selectExpr(*COST_KEY, "true AS notify").distinct()
+    return (
+        detections.withColumnRenamed("export_time", "detected_at")
+        .join(linked, COST_KEY, "left")
+        .fillna({"notify": False})
+    )
+
+
+def surge_warnings(arrivals: DataFrame, ratio: Decimal) -> DataFrame:
+    """When new lines first took a project's month above `ratio` times what the month before then stood at."""
+    # An arrival counts twice: for its own month, and as the base of the month after.
+    both_roles = (
+        invoiced_lines(arrivals)
+        .withColumn("own", month_number("invoice_month"))
+        .selectExpr(
+            *COST_KEY, "export_time", "stack(2, own, NULL, cost, own + 1, cost, NULL) AS (month_no, base, latest)"
+        )
+    )
+    warnings = _first_crossing(
+        both_roles,
+        [*COST_KEY, "month_no"],
+        F.isnotnull("latest") & surged(F.col("base_cost"), F.col("latest_cost"), ratio),
+        base_cost=running_sum("base"),
+        latest_cost=running_sum("latest"),
+    )
+    return warnings.withColumn("invoice_month", month_text(F.col("month_no"))).selectExpr(
+        *PROJECT_MONTH, "export_time AS warned_at", "base_cost", "latest_cost"
+    )
+
+
+def _first_crossing(arrivals: DataFrame, keys: Sequence[str], crosses: Column, **totals: Running) -> DataFrame:
+    return amounts_as_doubles(
+        OrderedGroups(arrivals, keys, ["export_time"])
+        .with_running(arrivals, **totals)
+        .where(F.isnotnull("export_time") & crosses)
+        .groupBy(*keys)
+        .agg(F.min("export_time").alias("export_time"), *(F.min_by(name, "export_time").alias(name) for name in totals))
+    )

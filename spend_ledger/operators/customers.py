@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import local_date
 from spend_ledger.functions.links import ACCOUNT_PREFIX, COST_KEY, account_id
-from spend_ledger.functions.money import amounts_as_doubles, net_sum
+from spend_ledger.functions.money import amounts_as_doubles, exact_sum, net_sum
 from spend_ledger.operators import costs
 from spend_ledger.operators.components import group_by_shared_key
 from spend_ledger.operators.joins import lookup_join
+from spend_ledger.operators.presence import presence, stretches
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.spells import presence, stretches
 from spend_ledger.sources.workspace import materialize
 
 
@@ -55,16 +55,22 @@ def monthly_statements(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def weekly_usage(lines: DataFrame, zone: str) -> DataFrame:
     """Each customer's projects, services and spend per business week, beside the weeks before."""
+    week = ["sub_account_id", "currency", "week_start"]
     monday = F.next_day(F.date_sub(local_date("usage_start_time", zone), 7), "Monday")
     by_day = Window.partitionBy("sub_account_id", "currency").orderBy(F.unix_date("week_start"))
     return amounts_as_doubles(
         costs.project_cost_lines(lines)
         .where("usage_start_time IS NOT NULL")
-        .groupBy("sub_account_id", "currency", monday.alias("week_start"))
+        .withColumn("week_start", monday)
+        # Two copies of a line serve both distinct counts and the sum, where Spark would make three.
+        .selectExpr(*week, "stack(2, project_id, NULL, cost, NULL, service_name, NULL) AS (project, service, cost)")
+        .groupBy(*week, "project", "service")
+        .agg(exact_sum().alias("cost"))
+        .groupBy(*week)
         .agg(
-            F.expr("count(DISTINCT project_id) AS projects"),
-            F.expr("count(DISTINCT service_name) AS services"),
-            net_sum().alias("week_cost"),
+            F.expr("count(project) AS projects"),
+            F.expr("count(service) AS services"),
+            F.expr("coalesce(sum(cost), 0) AS week_cost"),
         )
         .withColumns(
             {

@@ -1,4 +1,4 @@
-"""The history that the ledger overwrites, recovered from link spells (see `operators.spells`).
+"""The history that the ledger overwrites, recovered from link spells (see `operators.snapshots`).
 
 Every window here runs over one link's spells or one project's runs, so none exceeds the calendar.
 """

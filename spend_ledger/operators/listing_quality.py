@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.joins import lookup_join
+from spend_ledger.operators.presence import presence, stretches
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.spells import presence, stretches
 from spend_ledger.sources.tables import Listings
 from spend_ledger.sources.workspace import materialize
 

@@ -7,13 +7,13 @@ corrected by the totals of the group's other blocks. The result is exact whereve
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.search import count_at_most
-from spend_ledger.sources.workspace import materialize
+from spend_ledger.sources.workspace import small_frame
 
 BLOCK_ROWS = 25_000
 
@@ -22,11 +22,18 @@ MAX_CUTS = 4_096
 
 
 class Span(Enum):
-    """Which rows of its group a row's aggregate covers, as the end of a window frame."""
+    """Which rows of its group a row's aggregate covers. `SO_FAR` takes in the rows that tie with it."""
 
-    BEFORE = -1
-    SO_FAR = Window.currentRow
-    WHOLE_GROUP = Window.unboundedFollowing
+    BEFORE = auto()
+    SO_FAR = auto()
+    WHOLE_GROUP = auto()
+
+    def of(self, window: WindowSpec) -> WindowSpec:
+        """This span as a frame of an ordered window."""
+        if self is Span.SO_FAR:
+            return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        end = -1 if self is Span.BEFORE else Window.unboundedFollowing
+        return window.rowsBetween(Window.unboundedPreceding, end)
 
 
 @dataclass(frozen=True)
@@ -71,11 +78,12 @@ class OrderedGroups:
             .orderBy(F.xxhash64(*keys, "position"))
             .limit(MAX_CUTS)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
+            .agg(F.collect_set("position").alias("cuts"))
             .where("size(cuts) > 2")
         )
-        # Stored, so that every stage and every retry sees the same cuts.
-        self._cuts = None if cuts.isEmpty() else materialize(cuts)
+        # The cuts become a literal, so that every stage and every retry sees the same ones.
+        found = [group.asDict(recursive=True) for group in cuts.collect()]
+        self._cuts = small_frame(rows.sparkSession, found, cuts.schema) if found else None
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with one more column for each running aggregate."""
@@ -85,7 +93,7 @@ class OrderedGroups:
         block_key = [*self._keys, "block"]
         block = count_at_most(F.col("cuts"), F.struct(*self._order), MAX_CUTS)
         blocked = (
-            rows.join(F.broadcast(self._cuts), self._keys, "left")
+            rows.join(F.broadcast(self._cuts.withColumn("cuts", F.sort_array("cuts"))), self._keys, "left")
             .withColumn("block", F.when(F.isnotnull("cuts"), block))
             .drop("cuts")
         )
@@ -100,10 +108,7 @@ class OrderedGroups:
     def _windowed(self, rows: DataFrame, keys: list[str], columns: dict[str, Running]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns(
-            {
-                name: spec.aggregate(spec.value).over(window.rowsBetween(Window.unboundedPreceding, spec.span.value))
-                for name, spec in columns.items()
-            }
+            {name: spec.aggregate(spec.value).over(spec.span.of(window)) for name, spec in columns.items()}
         )
 
     def _carried(self, blocked: DataFrame, columns: dict[str, Running]) -> DataFrame:

@@ -1,66 +1,79 @@
-"""From landed listings to *snapshots*: every link that a run saw, one row each."""
+"""From landed listings to the links that each run saw.
+
+A run's *snapshot* has one row per link. Over many runs the same is said more briefly by *spells*:
+stretches of successive runs that list a link alike.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.links import ACCOUNT_PREFIX, account_id
+from spend_ledger.operators.presence import each_run, presence, stretches
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.sources.schemas import SNAPSHOT
 from spend_ledger.sources.tables import Listings
 
-_ACCOUNT_IN_RUN = ["run_at", "account_name"]
+_ACCOUNT = ["parent_account_id", "sub_account_id", "sub_account_name", "sub_account_open"]
+_ACCOUNT_PAGE = ["account_name", "page"]
 
 
-def normalize_accounts(accounts: DataFrame, parent: str | None) -> DataFrame:
-    """The listed accounts under `parent`, or under any parent if it is `None`, in the ledger's terms."""
-    master = F.col("master_billing_account")
-    return accounts.where(master != "" if parent is None else master == ACCOUNT_PREFIX + parent).select(
-        *_ACCOUNT_IN_RUN,
-        account_id(master).alias("parent_account_id"),
-        F.expr("nullif(display_name, '') AS sub_account_name"),
-        F.expr("is_open AS sub_account_open"),
+def normalize_accounts(accounts: DataFrame) -> DataFrame:
+    """Add the ledger's account columns: ids without their prefix, and null for an empty name."""
+    return accounts.withColumns(
+        {
+            "parent_account_id": account_id("master_billing_account"),
+            "sub_account_id": account_id("account_name"),
+            "sub_account_name": F.expr("nullif(display_name, '')"),
+            "sub_account_open": F.col("is_open"),
+        }
     )
 
 
-def scan_sub_accounts(listings: Listings, runs: RunCalendar, parent: str | None) -> DataFrame:
-    """One row per run and sub-account of `parent`, closed and empty ones included."""
-    return normalize_accounts(runs.rows_of(listings.accounts), parent).distinct()
+def scan_sub_accounts(accounts: DataFrame, runs: RunCalendar, parent: str | None) -> DataFrame:
+    """Presence masks of the accounts under `parent`, closed ones included; under any parent if it is `None`."""
+    master = F.col("master_billing_account")
+    wanted = accounts.where(master != "" if parent is None else master == ACCOUNT_PREFIX + parent)
+    return normalize_accounts(presence(wanted, accounts.drop("run_at").columns, runs))
 
 
-def scan_project_links(listings: Listings, runs: RunCalendar) -> DataFrame:
-    """One row per run, account and project listed under it."""
-    return runs.rows_of(listings.projects).distinct()
+def scan_project_links(projects: DataFrame, runs: RunCalendar) -> DataFrame:
+    """Presence masks of each project under each account."""
+    return presence(projects, projects.drop("run_at").columns, runs)
 
 
 def build_snapshot(listings: Listings, runs: RunCalendar, parent: str | None) -> DataFrame:
-    """The snapshot of each of `runs`: `run_at` and the six snapshot columns.
+    """The snapshot of each of `runs`: `run_at` and the six snapshot columns."""
+    return each_run(_link_masks(listings, runs, parent), runs).select("run_at", *SNAPSHOT.names)
 
-    A project whose account the same run does not list under `parent` is no link.
+
+def link_spells(listings: Listings, runs: RunCalendar, parent: str) -> DataFrame:
+    """The snapshots of `runs` as spells: the six snapshot columns, `first_run` and `last_run`.
+
+    A link's spells do not overlap. Two that touch may be equal in all their attributes.
     """
-    return (
-        scan_project_links(listings, runs)
-        .join(scan_sub_accounts(listings, runs, parent), _ACCOUNT_IN_RUN)
-        .withColumn("sub_account_id", account_id("account_name"))
-        .select("run_at", *SNAPSHOT.names)
-    )
+    return stretches(_link_masks(listings, runs, parent))
 
 
 def count_projects_per_account(listings: Listings, runs: RunCalendar, parent: str) -> DataFrame:
     """Each run's sub-accounts with the number of projects listed under them, which may be 0."""
-    projects = (
-        runs.rows_of(listings.projects)
-        .groupBy(*_ACCOUNT_IN_RUN)
-        .agg(F.expr("count(DISTINCT project_id) AS project_count"))
+    projects_listed_alike = (
+        scan_project_links(listings.projects, runs)
+        .groupBy(*_ACCOUNT_PAGE, F.expr("seen AS projects_seen"))
+        .agg(F.expr("count(*) AS projects"))
+    )
+    accounts = scan_sub_accounts(listings.accounts, runs, parent)
+    return (
+        each_run(accounts.join(projects_listed_alike, _ACCOUNT_PAGE, "left"), runs)
+        .groupBy("run_at", *_ACCOUNT)
+        .agg(F.expr("sum(IF(getbit(projects_seen, bit) = 1, projects, 0)) AS project_count"))
     )
+
+
+def _link_masks(listings: Listings, runs: RunCalendar, parent: str | None) -> DataFrame:
+    """A project is a link in the runs that list both it and its account."""
+    accounts = scan_sub_accounts(listings.accounts, runs, parent).withColumnRenamed("seen", "account_seen")
     return (
-        scan_sub_accounts(listings, runs, parent)
-        .join(projects, _ACCOUNT_IN_RUN, "left")
-        .select(
-            "run_at",
-            "parent_account_id",
-            account_id("account_name").alias("sub_account_id"),
-            "sub_account_name",
-            "sub_account_open",
-            F.expr("coalesce(project_count, 0) AS project_count"),
-        )
+        scan_project_links(listings.projects, runs)
+        .join(accounts, _ACCOUNT_PAGE)
+        .selectExpr(*SNAPSHOT.names, "page", "seen & account_seen AS seen")
     )

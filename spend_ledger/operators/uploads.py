@@ -3,53 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.json_values import is_missing, json_boolean, json_string, with_json_object
+from spend_ledger.functions.json_values import is_missing, is_mistyped, with_json_object
 from spend_ledger.operators.joins import lookup_join
-from spend_ledger.sources.schemas import BOOLEAN, SNAPSHOT
+from spend_ledger.sources.schemas import SNAPSHOT
 
 UPLOAD = ["deployment_id", "uploaded_at", "upload_id"]
 
 
-def parse_upload_lines(uploads: DataFrame) -> DataFrame:
-    """Add the six snapshot columns, and for a line that cannot be loaded a `reason` and a `field_name`."""
-    values = {
-        field.name: (json_boolean if field.dataType == BOOLEAN else json_string)(f"json.{field.name}")
-        for field in SNAPSHOT
-    }
-    required = [field.name for field in SNAPSHOT if not field.nullable]
-    optional = [field.name for field in SNAPSHOT if field.nullable]
-    missing = {name: is_missing(f"json.{name}") for name in values}
-    first_missing = F.coalesce(*(F.when(missing[name], name) for name in required))
-    first_mistyped = F.coalesce(*(F.when(F.isnull(name) & ~missing[name], name) for name in required + optional))
-    return (
-        with_json_object(uploads, "json_line", SNAPSHOT.names)
-        .withColumns(values)
-        .withColumns({"missing": first_missing, "mistyped": first_mistyped})
-        .selectExpr(
-            "* EXCEPT (json, missing, mistyped)",
-            """CASE WHEN json IS NULL THEN 'not_object'
-                    WHEN missing IS NOT NULL THEN 'missing_required'
-                    WHEN mistyped IS NOT NULL THEN 'wrong_type' END AS reason""",
-            "IF(json IS NULL, NULL, coalesce(missing, mistyped)) AS field_name",
-        )
+def with_first_fault(uploads: DataFrame) -> DataFrame:
+    """Add a struct `fault` of `reason` and `field_name`, which is null for a line that can be loaded."""
+    required = [field for field in SNAPSHOT if not field.nullable]
+    optional = [field for field in SNAPSHOT if field.nullable]
+    checks = [
+        (F.isnull("json"), "not_object", None),
+        *((is_missing(f"json.{field.name}"), "missing_required", field.name) for field in required),
+        *((is_mistyped(f"json.{field.name}", field.dataType), "wrong_type", field.name) for field in required + optional),
+    ]
+    faults = (
+        F.when(fails, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("field_name")))
+        for fails, reason, name in checks
     )
+    return with_json_object(uploads, "json_line", SNAPSHOT.names).withColumn("fault", F.coalesce(*faults))
 
 
 def rejected_lines(uploads: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, each with its first fault and its raw text."""
     return (
-        parse_upload_lines(uploads)
-        .where("reason IS NOT NULL")
-        .select("upload_id", "line_no", "deployment_id", "reason", "field_name", "json_line")
+        with_first_fault(uploads)
+        .where("fault IS NOT NULL")
+        .select("upload_id", "line_no", "deployment_id", "fault.*", "json_line")
     )
 
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload, its `line_count` and its number of `invalid_lines`. Only one with none is accepted."""
     return (
-        parse_upload_lines(uploads)
+        with_first_fault(uploads)
         .groupBy(*UPLOAD)
-        .agg(F.expr("count(*) AS line_count"), F.expr("count(reason) AS invalid_lines"))
+        .agg(F.expr("count(*) AS line_count"), F.expr("count(fault) AS invalid_lines"))
     )
 
 
@@ -63,9 +54,9 @@ def stage_uploads(uploads: DataFrame, verdicts: DataFrame, staged: DataFrame | N
         .agg(F.expr("max(struct(uploaded_at, upload_id)) AS latest"))
         .select("deployment_id", "latest.*")
     )
-    arrived = parse_upload_lines(lookup_join(uploads, latest, UPLOAD, "left_semi")).select(
-        *UPLOAD, "line_no", *SNAPSHOT.names
-    )
+    lines = with_json_object(lookup_join(uploads, latest, UPLOAD, "left_semi"), "json_line", SNAPSHOT.names)
+    values = (F.col(f"json.{field.name}").cast(field.dataType).alias(field.name) for field in SNAPSHOT)
+    arrived = lines.select(*UPLOAD, "line_no", *values)
     if staged is None:
         return arrived
     kept = lookup_join(staged, latest, UPLOAD, "left_semi")

@@ -7,7 +7,7 @@ from spend_ledger.functions.dates import shift_month
 from spend_ledger.jobs.loads import ingest_cost_lines
 from spend_ledger.operators import cost_audits, ledger_reports
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.spells import link_spells
+from spend_ledger.operators.snapshots import link_spells
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.schemas import LEDGER
 from spend_ledger.sources.tables import Tables

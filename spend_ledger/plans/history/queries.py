@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spend_ledger.jobs.loads import publish_change_feed
 from spend_ledger.operators import ledger_reports, link_history
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.spells import link_spells
+from spend_ledger.operators.snapshots import link_spells
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.tables import Tables
 from spend_ledger.sources.workspace import output_folder

@@ -16,8 +16,7 @@ from spend_ledger.operators.costs import billed_pairs, lifetime_facts
 from spend_ledger.operators.ledger import count_changes, merge_first_billing, reconcile_links
 from spend_ledger.operators.replay import replay_batches
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.snapshots import build_snapshot, scan_sub_accounts
-from spend_ledger.operators.spells import link_spells
+from spend_ledger.operators.snapshots import build_snapshot, link_spells, scan_sub_accounts
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.ledger_store import widen
 from spend_ledger.sources.published import PublishedTable, Version
@@ -89,7 +88,8 @@ def multi_parent_reconcile(spark: SparkSession, data_dir: str, settings: Setting
     """
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
     base, run, listings = site.store.table.current(), site.completed_runs()[-1:], site.tables.listings()
-    snapshot, accounts = build_snapshot(listings, run, parent=None), scan_sub_accounts(listings, run, parent=None)
+    snapshot = build_snapshot(listings, run, parent=None)
+    accounts = scan_sub_accounts(listings.accounts, run, parent=None)
     merged = reconcile_links(site.store.scan_ledger(base), snapshot, run.latest, scope=accounts)
     return _publish_changes(site, base, merged).groupBy("parent_account_id").agg(*count_changes())
 

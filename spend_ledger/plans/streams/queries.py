@@ -50,7 +50,7 @@ def first_billing_stream(spark: SparkSession, data_dir: str, settings: Settings
     """Announce a project's first billing as soon as its cost arrives, once only."""
     tables = Tables(spark, data_dir)
     lines = scan_cost_export(tables.stream("cost_export"))
-    return FirstBillingStream(lines, tables.ledger(), f"{output_folder(spark, settings)}/first_billing").drain()
+    return FirstBillingStream(lines, tables.ledger, f"{output_folder(spark, settings)}/first_billing").drain()
 
 
 def surge_warning_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

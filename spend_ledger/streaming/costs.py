@@ -1,24 +1,25 @@
 """Live views of the cost export: monthly totals, first billing, and surges within the month."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from spend_ledger.functions.dates import earliest_month, month_number, month_text
-from spend_ledger.functions.links import COST_KEY, UNLINKED
-from spend_ledger.functions.money import MONEY, net_sum, surged
-from spend_ledger.operators.costs import PROJECT_MONTH, invoiced_lines, project_cost_lines, running_project_totals
-from spend_ledger.operators.running import OrderedGroups, Running, running_min, running_sum
+from spend_ledger.functions.links import COST_KEY
+from spend_ledger.functions.money import MONEY
+from spend_ledger.operators import crossings
+from spend_ledger.operators.costs import PROJECT_MONTH, project_cost_lines, running_project_totals
 from spend_ledger.sources.workspace import materialize
 from spend_ledger.streaming.job import StreamJob
 from spend_ledger.streaming.sink import StreamTable
 
 _PROJECT = "sub_account_id string, project_id string"
 _PROJECT_MONTH = f"{_PROJECT}, invoice_month string"
-_AMOUNT = MONEY.simpleString()
+_TOTALS = f"{_PROJECT_MONTH}, month_cost double, line_count bigint, cost_currency string, last_export_time timestamp"
+_BALANCES = f"{_PROJECT_MONTH}, cost {MONEY.simpleString()}"
+_DETECTIONS = f"{_PROJECT}, detected_at timestamp, cost_at_detection double, first_billed_month string, notify boolean"
+_WARNINGS = f"{_PROJECT_MONTH}, warned_at timestamp, base_cost double, latest_cost double"
 
 
 class CostTotalsStream(StreamJob):
@@ -26,8 +27,7 @@ class CostTotalsStream(StreamJob):
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
         super().__init__(running_project_totals(lines), folder, output_mode="update")
-        columns = f"{_PROJECT_MONTH}, month_cost double, line_count bigint, cost_currency string, last_export_time timestamp"
-        self.totals = StreamTable(lines.sparkSession, f"{folder}/totals", columns, PROJECT_MONTH)
+        self.totals = StreamTable(lines.sparkSession, f"{folder}/totals", _TOTALS, PROJECT_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(batch, batch_id)
@@ -37,126 +37,61 @@ class CostTotalsStream(StreamJob):
 
 
 class FirstCrossingStream(StreamJob):
-    """Announces, once per key, the first export after which that key's running totals meet a condition.
+    """Announces, once per `key`, the first export after which a running cost meets a condition.
 
     Exports must arrive in `export_time` order, and each within one micro-batch. How many of them share
-    a micro-batch makes no difference. The totals live in a table rather than in per-key stream state,
+    a micro-batch makes no difference. The balances live in a table rather than in per-key stream state,
     which would send all the lines of the largest project through one task.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, key: Sequence[str], balances: str, announcements: str) -> None:
-        super().__init__(lines.select(*PROJECT_MONTH, "export_time", "cost"), folder)
+    def __init__(self, lines: DataFrame, folder: str, columns: str, key: Sequence[str]) -> None:
+        super().__init__(project_cost_lines(lines).select(*PROJECT_MONTH, "export_time", "cost"), folder)
+        self.balances = StreamTable(lines.sparkSession, f"{folder}/balances", _BALANCES, PROJECT_MONTH)
+        self.announced = StreamTable(lines.sparkSession, f"{folder}/announced", columns)
         self._key = list(key)
-        self.balances = StreamTable(lines.sparkSession, f"{folder}/balances", balances, key)
-        self.announced = StreamTable(lines.sparkSession, f"{folder}/announced", announcements)
 
-    @abstractmethod
-    def arrivals(self, lines: DataFrame) -> DataFrame:
-        """One row per key and `export_time`, with what that export adds to each total."""
-
-    @abstractmethod
-    def totals(self) -> dict[str, Running]:
-        """The running totals by name. Each one's `value` is the name of a column of `arrivals`."""
-
-    @abstractmethod
-    def crosses(self) -> Column:
-        """The condition, over an arrival and the totals after it."""
+    def watched(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that matter to this job; see `operators.crossings`."""
+        return arrivals
 
     @abstractmethod
-    def announcements(self, crossings: DataFrame) -> DataFrame:
-        """The output rows for the keys, `export_time` and totals of first crossings."""
+    def find(self, arrivals: DataFrame) -> DataFrame:
+        """The first crossing of each key among `arrivals`."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self.totals()
-        arrivals = materialize(self.arrivals(batch).join(self.announced.read(), self._key, "left_anti"))
-        # The opening balance has no export time, and so sorts before every arrival.
-        steps = arrivals.unionByName(self.balances.read_matching(arrivals.select(self._key)), allowMissingColumns=True)
-        crossings = (
-            OrderedGroups(arrivals, self._key, ["export_time"])
-            .with_running(steps, **totals)
-            .where(F.isnotnull("export_time") & self.crosses())
-            .groupBy(*self._key)
-            .agg(F.min(F.struct("export_time", *totals)).alias("first"))
-            .select(*self._key, "first.*")
-        )
+        new = materialize(self.watched(crossings.cost_arrivals(batch)))
+        arrivals = new.unionByName(self.balances.read_matching(new.select(COST_KEY)), allowMissingColumns=True)
+        self.announced.write(self.find(arrivals).join(self.announced.read(), self._key, "left_anti"), batch_id)
         # Balances move last, so a micro-batch that is repeated after a stop still starts from the old ones.
-        self.announced.write(self.announcements(crossings), batch_id)
-        closing = (total.aggregate(total.value).alias(total.value) for total in totals.values())
-        self.balances.write(steps.groupBy(*self._key).agg(*closing), batch_id)
+        self.balances.write(crossings.balances(arrivals), batch_id)
 
     def result(self) -> DataFrame:
         return self.announced.read()
 
 
 class FirstBillingStream(FirstCrossingStream):
-    """Announces when the running cost of a project that `ledger` does not know as billed first exceeds 0."""
-
-    def __init__(self, lines: DataFrame, ledger: DataFrame, folder: str) -> None:
-        super().__init__(
-            project_cost_lines(lines),
-            folder,
-            COST_KEY,
-            balances=f"{_PROJECT}, cost {_AMOUNT}, month string",
-            announcements=f"""{_PROJECT}, detected_at timestamp, cost_at_detection double,
-                              first_billed_month string, notify boolean""",
-        )
-        self._ledger = ledger
-
-    def arrivals(self, lines: DataFrame) -> DataFrame:
-        return (
-            lines.groupBy(*COST_KEY, "export_time")
-            .agg(net_sum().alias("cost"), earliest_month("invoice_month").alias("month"))
-            .join(self._ledger.where("ever_billed"), COST_KEY, "left_anti")
-        )
-
-    def totals(self) -> dict[str, Running]:
-        return {"cost_at_detection": running_sum("cost"), "first_billed_month": running_min("month")}
-
-    def crosses(self) -> Column:
-        return F.expr("cost_at_detection > 0")
-
-    def announcements(self, crossings: DataFrame) -> DataFrame:
-        linked = self._ledger.where(F.col("status") != UNLINKED).selectExpr(*COST_KEY, "true AS notify").distinct()
-        return (
-            crossings.withColumnRenamed("export_time", "detected_at")
-            .join(linked, COST_KEY, "left")
-            .fillna({"notify": False})
-        )
+    """Announces the first billing of each project that the ledger does not know as billed.
+
+    `read_ledger` is called for every micro-batch, because the batches go on changing the ledger.
+    """
+
+    def __init__(self, lines: DataFrame, read_ledger: Callable[[], DataFrame], folder: str) -> None:
+        super().__init__(lines, folder, _DETECTIONS, COST_KEY)
+        self._read_ledger = read_ledger
+
+    def watched(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.join(self._read_ledger().where("ever_billed"), COST_KEY, "left_anti")
+
+    def find(self, arrivals: DataFrame) -> DataFrame:
+        return crossings.first_billing(arrivals, self._read_ledger())
 
 
 class SurgeWarningStream(FirstCrossingStream):
-    """Warns when new lines take a project's month above `ratio` times what the month before then stood at."""
+    """Warns as soon as a project's month passes `ratio` times the month before."""
 
     def __init__(self, lines: DataFrame, folder: str, ratio: Decimal) -> None:
-        super().__init__(
-            invoiced_lines(project_cost_lines(lines)),
-            folder,
-            PROJECT_MONTH,
-            balances=f"{_PROJECT_MONTH}, base {_AMOUNT}, latest {_AMOUNT}",
-            announcements=f"{_PROJECT_MONTH}, warned_at timestamp, base_cost double, latest_cost double",
-        )
+        super().__init__(lines, folder, _WARNINGS, PROJECT_MONTH)
         self._ratio = ratio
 
-    def arrivals(self, lines: DataFrame) -> DataFrame:
-        # A line counts twice: for its own month, and as the base of the month after.
-        return (
-            lines.withColumn("next_month", month_text(month_number("invoice_month") + 1))
-            .selectExpr(
-                *COST_KEY, "export_time", "cost", "stack(2, invoice_month, true, next_month, false) AS (invoice_month, own)"
-            )
-            .groupBy(*PROJECT_MONTH, "export_time")
-            .agg(
-                net_sum(where="NOT own").alias("base"),
-                net_sum(where="own").alias("latest"),
-                F.expr("bool_or(own) AS has_own_lines"),
-            )
-        )
-
-    def totals(self) -> dict[str, Running]:
-        return {"base_cost": running_sum("base"), "latest_cost": running_sum("latest")}
-
-    def crosses(self) -> Column:
-        return F.col("has_own_lines") & surged(F.col("base_cost"), F.col("latest_cost"), self._ratio)
-
-    def announcements(self, crossings: DataFrame) -> DataFrame:
-        return crossings.withColumnRenamed("export_time", "warned_at")
+    def find(self, arrivals: DataFrame) -> DataFrame:
+        return crossings.surge_warnings(arrivals, self._ratio)
