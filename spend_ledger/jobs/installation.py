@@ -42,11 +42,15 @@ class Installation:
         cls, tables: Tables, settings: Settings, use_ledger: bool = True, use_export: bool = True, **options: bool
     ) -> Self:
         """Work on the ledger under `settings.output_dir`, which starts from the one among `tables`, if any."""
-        opening = tables.ledger() if use_ledger and tables.has("link_ledger") else None
+        opening = tables.ledger() if use_ledger and tables.has_ledger() else None
         lines = tables.cost_lines() if use_export and tables.has("cost_export") else None
         store = LedgerStore(tables.spark, output_folder(tables.spark, settings), opening)
         return cls(tables, store, lines, settings, **options)
 
+    def attempted_runs(self) -> RunCalendar:
+        """All listing runs, broken ones included."""
+        return RunCalendar.attempted(self.tables.read("listing_runs"))
+
     def completed_runs(self) -> RunCalendar:
         """The listing runs that can be merged."""
         return RunCalendar.completed(self.tables.read("listing_runs"))

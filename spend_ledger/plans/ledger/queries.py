@@ -53,7 +53,7 @@ def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings =
     The ledger must end up as if each complete listing had been merged exactly once.
     """
     site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
-    attempts = RunCalendar.attempted(site.tables.read("listing_runs"))[-3:].times
+    attempts = site.attempted_runs()[-3:].times
     complete = [run_at for run_at in site.completed_runs().times if run_at in attempts]
     stopped, repeated = complete[:1], complete[-1:]
     for run_at in sorted(attempts + repeated):

@@ -27,9 +27,10 @@ def planned_scan_bytes(query: DataFrame) -> int:
     A file counts in full, and once for every scan of it, so this is an upper bound.
     """
     execution = query._jdf.queryExecution()
-    planner = execution.sparkSession().sessionState().planner()
-    subqueries = [planner.plan(part).next() for part in _each(execution.optimizedPlan().subqueriesAll())]
-    return sum(_scan_bytes(leaf) for plan in [execution.sparkPlan(), *subqueries] for leaf in _each(plan.collectLeaves()))
+    session = execution.sparkSession().sessionState()
+    subqueries = _each(execution.optimizedPlan().subqueriesAll())
+    parts = [execution, *(session.executePlan(subquery, execution.mode()) for subquery in subqueries)]
+    return sum(_scan_bytes(leaf) for part in parts for leaf in _each(part.sparkPlan().collectLeaves()))
 
 
 def scan_budget(query: DataFrame, max_bytes: int) -> int:

@@ -67,6 +67,11 @@ class PublishedTable:
         """The folders that hold a version's rows, for readers that do not use this class."""
         return [f"{self.root}/data/{folder}" for folder in (version or self.current()).folders]
 
+    def superseded_paths(self, keep: int) -> list[str]:
+        """The folders that only versions before the last `keep` use, for a retention job to remove."""
+        used = [set(self.paths(self.version(number))) for number in range(self.current().number, 0, -1)]
+        return sorted(set().union(*used) - set().union(*used[: max(keep, 1)]))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         version = version or self.current()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.sources import files
+from spend_ledger.sources.ledger_store import LedgerStore
 from spend_ledger.sources.schemas import INPUT_TABLES
 
 
@@ -39,7 +40,7 @@ class Tables:
     folder: str
 
     def has(self, name: str) -> bool:
-        """Whether the table exists. A new installation has no ledger, and may have no cost export."""
+        """Whether the table exists."""
         return files.exists(self.spark, self._path(name))
 
     def read(self, name: str) -> DataFrame:
@@ -52,13 +53,18 @@ class Tables:
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = self._path(f"{{{name}}}")
-        return self.spark.readStream.schema(INPUT_TABLES[name]).options(
-            **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-        ).parquet(path)
+        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+
+    def has_ledger(self) -> bool:
+        """Whether there is a ledger to read. A new installation has none."""
+        return self.has("link_ledger") or LedgerStore(self.spark, self.folder).table.current().number > 0
 
     def ledger(self) -> DataFrame:
-        """The stored link ledger."""
-        return self.read("link_ledger")
+        """The link ledger: as last published by batches whose output folder this is, or else as it was given."""
+        published = LedgerStore(self.spark, self.folder).table
+        version = published.current()
+        return published.read(version) if version.number else self.read("link_ledger")
 
     def cost_lines(self) -> DataFrame:
         """The cost export as flat cost lines."""

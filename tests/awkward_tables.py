@@ -19,6 +19,7 @@ PROJECTS = ["", "P1", "p1", "p1 ", "é", "😀", "￮", *(f"p{number}" for numbe
 NAMES = [None, "", "Acme", " acme ", 'A, "B"\\', "two\r\nlines\n", "株式会社 🛰", "￮", "#null", "\\N"]
 MONTHS = [None, "202412", "202505", "202507", "202508", "202509", "202511", "202512", "202512", "202601", "202601", "202602"]
 COSTS = [0.0, 0.1, 0.2, -0.3, 0.7, 0.91, 1.005, -0.004, 0.000001, 5.0, -5.0, 100.0, -100.0, 130.0, 130.000001]
+RISES = [(0.7, 0.91), (100.0, 130.000001), (1.005, 400.0), (0.0, 5.0), (200.0, 260.1)]
 CURRENCIES = [None, "USD", "USD", "USD", "JPY", "usd"]
 STATUSES = ["ACTIVE", "ACTIVE", "ACTIVE", "BILLING_DISABLED", "SUB_CLOSED", "UNLINKED"]
 NOT_OBJECTS = [None, "", "null", "[]", '[{"ok": true}]', "ok", '{"ok": true', '{"ok": true} x', "{}{}", "{'ok': true}"]
@@ -126,6 +127,9 @@ def _charges(rng: Random, times: list[datetime], pairs: list[tuple]) -> Iterator
         if account == "A2":
             continue
         months = MONTHS[: rng.choice([6, 12, 12])]
+        if "202601" in months:
+            base, latest = rng.choice(RISES)
+            yield from (charge(base, "202512", project, account), charge(latest, "202601", project, account))
         for month in rng.choices(months, k=rng.choice([0, 2, 8, 40])):
             line = charge(
                 # A null in a month that a batch totals would make that batch refuse the month.

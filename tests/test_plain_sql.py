@@ -1,16 +1,35 @@
-"""Every query that plain SQL can state returns what that SQL returns."""
+"""Every query that plain SQL can state returns what that SQL returns, on realistic and on awkward tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spend_ledger.plans.catalogue import named_queries
-from spend_ledger.plans.plain_sql import has_plain_sql
-from tests.support import assert_matches_sql
+from spend_ledger.plans.plain_sql import has_plain_sql, plain_sql
+from tests.support import assert_same_rows, records, run_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if has_plain_sql(name)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' results. They are computed side by side, since none fills the machine alone."""
+
+    def run(name, folder):
+        return records(QUERIES[name](spark, folder))
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = run_sql(plain_sql(name), request.getfixturevalue(tables))
+    assert expected, "the tables give this query nothing to find"
+    assert_same_rows(results[name, tables].result(), expected)
