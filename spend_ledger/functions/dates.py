@@ -51,6 +51,11 @@ def next_daily_run_time(moment: datetime, zone: str) -> datetime:
     return (due if due >= local else due + DAY).astimezone(UTC)
 
 
+def instant(micros: int | None) -> Column:
+    """A timestamp literal from microseconds since 1970, which unlike a collected `datetime` are never ambiguous."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def local_date(ts: Column | str, zone: str) -> Column:
     """The calendar date of an instant in `zone`."""
     local_seconds = F.unix_seconds(F.from_utc_timestamp(ts, zone))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spend_ledger.errors import BadTemplate, JobError, ScanTooLarge
-from spend_ledger.functions.links import UNLINKED
+from spend_ledger.functions.links import COST_KEY, UNLINKED
 from spend_ledger.operators.digests import overflow, render_digest, suppress_empty, with_message_text
 from spend_ledger.operators.rules import route_rules, run_sql_rule, summarize_hits, table_views
-from spend_ledger.operators.signals import Signal, built_in_signals
+from spend_ledger.operators.signals import CARE_CHANNEL, SALES_CHANNEL, Signal, built_in_signals
 from spend_ledger.parallel import map_concurrently
 from spend_ledger.runlog import RunLog
 from spend_ledger.settings import Settings
@@ -20,6 +20,14 @@ from spend_ledger.sources.outbox import write_outbox
 from spend_ledger.sources.plan_inspection import scan_budget
 from spend_ledger.sources.workspace import materialize, output_folder, small_frame
 
+# A link that arrives is a lead for sales; one that leaves or changes is a matter for customer care.
+CHANGE_CHANNELS = {
+    "inserted": SALES_CHANNEL,
+    "relinked": SALES_CHANNEL,
+    "unlinked": CARE_CHANNEL,
+    "updated": CARE_CHANNEL,
+}
+
 _FAILURE_OUTCOMES = {BadTemplate: "bad_template", ScanTooLarge: "over_budget"}
 _RULE_RESULT = """rule_name string, enabled boolean, channel string, message string,
                   outcome string, result_count bigint, hit_lines string"""
@@ -60,7 +68,7 @@ def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings)
         return _send(with_message_text(reduce(DataFrame.unionByName, digests), "title"), "signals", settings, log)
 
 
-def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str = "#customer-care") -> DataFrame:
+def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str = CARE_CHANNEL) -> DataFrame:
     """Send one digest per customer that lists its linked projects, dearest first, and return them."""
     with RunLog("customer_digests") as log:
         digests = render_digest(
@@ -75,6 +83,16 @@ def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str =
         return _send(with_message_text(routed, title), "customers", settings, log)
 
 
+def send_change_digests(events: DataFrame, settings: Settings) -> DataFrame:
+    """Send one digest for each kind of change among `link_history.change_feed` events, and return them."""
+    channels = F.create_map(*(F.lit(text) for route in CHANGE_CHANNELS.items() for text in route))
+    with RunLog("change_digests") as log:
+        digests = render_digest(events, ["change_type"], [*COST_KEY, "status"], COST_KEY, settings.digest_rows)
+        routed = materialize(digests).withColumn("channel", channels[F.col("change_type")])
+        title = F.format_string("Links %s by the latest listing", "change_type")
+        return _send(with_message_text(routed, title), "link_changes", settings, log)
+
+
 def _evaluate_rules(
     catalogue: DataFrame, tables: Mapping[str, DataFrame], settings: Settings, log: RunLog, max_bytes: int | None
 ) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from spend_ledger.errors import IncompleteListing
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import DAILY, Batch
-from spend_ledger.operators.costs import billed_pairs
-from spend_ledger.operators.ledger import count_changes, merge_first_billing, reconcile_links, reset_start_flags
+from spend_ledger.operators.ledger import count_changes, daily_merge
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.runlog import RunLog
@@ -19,20 +18,13 @@ from spend_ledger.sources.published import Version
 def run_daily(site: Installation, base: Version, run_at: datetime, log: RunLog) -> None:
     """Apply the listing of `run_at` to version `base` of the ledger. All steps are published together."""
     snapshot = stage_listing(site, run_at, log)
+    ledger, lines = site.store.scan_ledger(base), site.lines_for(run_at)
+    announce = not site.starts_quietly(base)
+    merged = daily_merge(ledger, snapshot, lines, run_at, site.settings.time_zone, announce)
 
     changes = Observation()
-    ledger = (
-        site.store.scan_ledger(base)
-        .transform(reset_start_flags, run_at, site.settings.time_zone)
-        .transform(reconcile_links, snapshot, run_at)
-        .observe(changes, *count_changes())
-        .drop("change_type")
-    )
-    if site.cost_lines is not None:
-        billed = billed_pairs(site.lines_for(run_at))
-        ledger = merge_first_billing(ledger, billed, run_at, not site.starts_quietly(base)).drop("change_type")
-
-    site.store.publish(ledger, base, Batch(run_at, DAILY).bookmark)
+    counted = merged.observe(changes, *count_changes()).drop("change_type")
+    site.store.publish(counted, base, Batch(run_at, DAILY).bookmark)
     log.step("merge_links", **changes.get)
     log_billing_stage(site, log)
 

@@ -59,6 +59,8 @@ class Installation:
         """Whether a daily batch on version `base` creates the ledger, and should announce no billing."""
         return self.quiet_bootstrap and self.store.is_new(base)
 
-    def lines_for(self, run_at: datetime) -> DataFrame:
-        """The cost lines that a batch at `run_at` takes into account."""
-        return lines_exported_by(self.cost_lines, run_at) if self.point_in_time else self.cost_lines
+    def lines_for(self, run_at: datetime) -> DataFrame | None:
+        """The cost lines that a batch at `run_at` takes into account, if there is an export."""
+        if self.point_in_time and self.cost_lines is not None:
+            return lines_exported_by(self.cost_lines, run_at)
+        return self.cost_lines

@@ -9,7 +9,7 @@ from spend_ledger.functions.links import listed_status
 from spend_ledger.operators import costs
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
-from spend_ledger.operators.uploads import judge_uploads, stage_uploads
+from spend_ledger.operators.uploads import check_uploads, stage_uploads
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import SNAPSHOT
@@ -34,11 +34,15 @@ def backfill_monthly_costs(lines: DataFrame, folder: str) -> DataFrame:
     """Replace the table of every project's cost per invoice month, and return it as stored."""
     table = PublishedTable(lines.sparkSession, f"{folder}/monthly_costs", partition_by="invoice_month")
     with RunLog("backfill_costs") as log:
-        seen = Observation()
-        totals = costs.monthly_cost(lines).observe(seen, F.expr("count_if(month_cost IS NULL) AS affected_count"))
-        stored = table.replace(totals.where("month_cost IS NOT NULL").hint("rebalance", "invoice_month"))
-        if seen.get.get("affected_count"):
-            log.warning("project months without any cost were left out", operation="sum_costs", **seen.get)
+        left_out = Observation()
+        stored = table.replace(
+            costs.monthly_cost(lines)
+            .hint("rebalance", "invoice_month")
+            .observe(left_out, F.expr("count_if(month_cost IS NULL) AS affected_count"))
+            .where("month_cost IS NOT NULL")
+        )
+        if left_out.get["affected_count"]:
+            log.warning("project months without any cost were left out", operation="sum_costs", **left_out.get)
         return stored
 
 
@@ -61,19 +65,19 @@ def publish_change_feed(events: DataFrame, runs: RunCalendar, folder: str) -> Da
 def load_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     """Stage each deployment's latest valid upload, and return the staging table.
 
-    A refused upload leaves its deployment's rows alone, and shows in the table `upload_verdicts`.
+    A refused upload leaves its deployment's rows alone, and shows in the table `checked_uploads`.
     """
     spark = uploads.sparkSession
     staging = PublishedTable(spark, f"{folder}/staged_uploads")
     with RunLog("load_uploads") as log:
-        verdicts = PublishedTable(spark, f"{folder}/upload_verdicts").replace(judge_uploads(uploads))
-        refused = verdicts.where("invalid_lines > 0").count()
+        checked = PublishedTable(spark, f"{folder}/checked_uploads").replace(check_uploads(uploads))
+        refused = checked.where("invalid_lines > 0").count()
         if refused:
-            log.warning("some uploads were refused", operation="judge_uploads", affected_count=refused)
+            log.warning("some uploads were refused", operation="check_uploads", affected_count=refused)
 
         base = staging.current()
         staged = staging.read(base) if base.number else None
-        return staging.replace(stage_uploads(uploads, verdicts, staged), base=base)
+        return staging.replace(stage_uploads(uploads, checked, staged), base=base)
 
 
 def _keyed_by_run(rows: DataFrame) -> DataFrame:

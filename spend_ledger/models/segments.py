@@ -34,7 +34,9 @@ def service_shares(lines: DataFrame) -> DataFrame:
         .groupBy("sub_account_id", "service_name")
         .agg(exact_sum().alias("cost"))
         .withColumn("total", F.sum("cost").over(Window.partitionBy("sub_account_id")))
-        .selectExpr("sub_account_id", "service_name", "cost", "double(cost * 1000000) / double(total * 1000000) AS share")
+        # Whole millionths are exact as doubles, so equal mixes get equal shares at any size.
+        .withColumn("share", F.expr("double(cost * 1000000) / double(total * 1000000)"))
+        .drop("total")
     )
 
 

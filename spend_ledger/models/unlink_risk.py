@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import DAY, elapsed, local_month_number, month_number
+from spend_ledger.functions.dates import DAY, elapsed, instant, local_month_number, month_number
 from spend_ledger.functions.links import COST_KEY, UNLINKED
 from spend_ledger.functions.money import net_sum
 from spend_ledger.parallel import map_concurrently
@@ -23,7 +23,7 @@ _NEVER = 10_000
 
 def link_features(ledger: DataFrame, lines: DataFrame, parent: str) -> DataFrame:
     """For each link of `parent` that is not unlinked, an array `features` of what was known at the last run."""
-    known_at = F.timestamp_micros(F.lit(ledger.select(F.unix_micros(F.max("last_fetched_at"))).first()[0]).cast("bigint"))
+    known_at = instant(ledger.select(F.unix_micros(F.max("last_fetched_at"))).first()[0])
     months = range(RECENT_MONTHS)
     usage = (
         lines.where(F.col("export_time") <= known_at)

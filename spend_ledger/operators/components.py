@@ -17,9 +17,8 @@ def group_by_shared_key(rows: DataFrame, member: str, key: str) -> DataFrame:
     hubs = rows.groupBy(key).agg(F.min(member).alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = lookup_join(rows, hubs, [key], "inner").selectExpr(f"{member} AS node", "hub AS neighbour")
     labels = connected_components(spokes).withColumnRenamed("node", member)
-    return materialize(
-        rows.select(member).distinct().join(labels, member, "left").withColumn("component", F.coalesce("component", member))
-    )
+    members = rows.select(member).distinct().join(labels, member, "left")
+    return materialize(members.withColumn("component", F.coalesce("component", member)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -68,16 +68,15 @@ def cost_coverage_guard(ledger: DataFrame, lines: DataFrame, also_months: Sequen
         .distinct()
     )
     links_per_project = ledger.groupBy(*COST_KEY).agg(F.expr("count(*) AS links"))
-    asked = small_frame(ledger.sparkSession, [{"invoice_month": month} for month in also_months], "invoice_month string")
+    asked = [{"invoice_month": month} for month in also_months]
     return (
         project_months.join(links_per_project, COST_KEY, "left")
-        .unionByName(asked, allowMissingColumns=True)
+        .unionByName(small_frame(ledger.sparkSession, asked, "invoice_month string"), allowMissingColumns=True)
         .groupBy("invoice_month")
         .agg(F.expr("count(project_id) AS cost_count"), F.expr("coalesce(sum(links), 0) AS matched_count"))
         .withColumn("link_count", ledger.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "invoice_month", "link_count", "cost_count", "matched_count", "link_count > 0 AND matched_count = 0 AS tripped"
-        )
+        .select("invoice_month", "link_count", "cost_count", "matched_count")
+        .withColumn("tripped", F.expr("link_count > 0 AND matched_count = 0"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import local_date
-from spend_ledger.functions.links import ACCOUNT_PREFIX, COST_KEY, account_id
+from spend_ledger.functions.links import ACCOUNT_PREFIX, COST_KEY, UNLINKED, account_id
 from spend_ledger.functions.money import amounts_as_doubles, exact_sum, net_sum
 from spend_ledger.operators import costs
 from spend_ledger.operators.components import group_by_shared_key
@@ -113,6 +113,25 @@ def closed_account_exposure(lines: DataFrame, closed: DataFrame, runs: RunCalend
     )
 
 
+def lost_revenue(ledger: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per customer and currency, the stored monthly cost of the links in `ledger` that `snapshot` lacks.
+
+    A project that the snapshot holds under another customer has only moved, and its revenue is not lost.
+    """
+    gone = ledger.where(F.col("status") != UNLINKED).join(snapshot, COST_KEY, "left_anti")
+    still_ours = snapshot.selectExpr("project_id", "project_id != '' AS moved").distinct()
+    return amounts_as_doubles(
+        lookup_join(gone, still_ours, ["project_id"])
+        .groupBy("sub_account_id", "cost_currency")
+        .agg(
+            F.expr("count_if(moved IS NOT TRUE) AS lost_links"),
+            net_sum("prev_month_cost", where="moved IS NOT TRUE").alias("lost_cost"),
+            F.expr("count_if(moved) AS moved_links"),
+            net_sum("prev_month_cost", where="moved").alias("moved_cost"),
+        )
+    )
+
+
 def related_accounts(ledger: DataFrame, projects: DataFrame, runs: RunCalendar) -> DataFrame:
     """Group the sub-accounts that are tied together, over any number of steps, by a project both have held."""
     listed = runs.rows_of(projects).select(account_id("account_name").alias("sub_account_id"), "project_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.links import COST_KEY, LINK_KEY, LISTED_ATTRIBUTES
 from spend_ledger.operators import transitions
+from spend_ledger.operators.costs import billed_pairs
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.transitions import Fields, Transition
 from spend_ledger.sources.schemas import LEDGER
@@ -15,6 +16,16 @@ from spend_ledger.sources.schemas import LEDGER
 STATE_COLUMNS = [name for name in LEDGER.names if name not in LINK_KEY]
 
 
+def daily_merge(
+    ledger: DataFrame, snapshot: DataFrame, lines: DataFrame | None, run_at: datetime, zone: str, announce: bool = True
+) -> DataFrame:
+    """The three merges of a daily batch, in their fixed order. Without cost `lines`, billing is left alone."""
+    linked = reconcile_links(reset_start_flags(ledger, run_at, zone), snapshot, run_at)
+    if lines is None:
+        return linked
+    return merge_first_billing(linked, billed_pairs(lines), run_at, announce).drop("billing_change")
+
+
 def reset_start_flags(ledger: DataFrame, run_at: datetime, zone: str) -> DataFrame:
     """Clear the start flags of earlier business days. Do this before a merge moves `last_fetched_at`."""
     link = _columns(["last_fetched_at", "billing_newly_started"])
@@ -38,18 +49,19 @@ def reconcile_links(
 
     link, listed = _columns(STATE_COLUMNS), _columns(LISTED_ATTRIBUTES, prefix="listed.")
     changes = transitions.listing_transitions(link, listed, F.lit(run_at), covered)
-    return _apply(links, link, changes, run_at).select(*ledger.columns, "change_type")
+    return _apply(links, link, changes, run_at, label="change_type").select(*ledger.columns, "change_type")
 
 
 def merge_first_billing(ledger: DataFrame, billed: DataFrame, run_at: datetime, announce: bool = True) -> DataFrame:
-    """Latch or backdate the links in `billed` (see `costs.billed_pairs`), and add a column `change_type`.
+    """Latch or backdate the links in `billed` (see `costs.billed_pairs`), and say which in `billing_change`.
 
     Costs without a ledger row add none. Unless `announce` is set, no start flag is raised.
     """
     history = billed.selectExpr(*COST_KEY, "true AS is_billed", "first_billed_month AS first_cost_month")
     link = _columns(["status", "ever_billed", "first_billed_month", "billing_newly_started", "updated_at"])
     changes = transitions.billing_transitions(link, F.col("is_billed"), F.col("first_cost_month"), F.lit(announce))
-    return _apply(ledger.join(history, COST_KEY, "left"), link, changes, run_at).select(*ledger.columns, "change_type")
+    after = _apply(ledger.join(history, COST_KEY, "left"), link, changes, run_at, label="billing_change")
+    return after.select(*ledger.columns, "billing_change")
 
 
 def matched_costs(ledger: DataFrame, costs: DataFrame) -> DataFrame:
@@ -74,6 +86,26 @@ def apply_monthly_cost(ledger: DataFrame, costs: DataFrame, run_at: datetime) ->
     return _apply(zero_fill_costs(ledger, costs), link, [restating], run_at).select(ledger.columns)
 
 
+def changed_links(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The links that differ between two states of a ledger, with the names of the `changed_columns`.
+
+    The two timestamps that merely record a visit or a change do not count.
+    """
+    compared = [name for name in STATE_COLUMNS if name not in ("last_fetched_at", "updated_at")]
+    names = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    return (
+        before.alias("old")
+        .join(after.alias("new"), LINK_KEY, "full_outer")
+        .selectExpr(
+            *LINK_KEY,
+            "old.status AS status_before",
+            "new.status AS status_after",
+            f"concat_ws(',', {names}) AS changed_columns",
+        )
+        .where("changed_columns != ''")
+    )
+
+
 def count_changes() -> list[Column]:
     """Aggregates over a reconciled ledger: its `ledger_rows`, and their number for each `change_type`."""
     per_type = (F.expr(f"count_if(change_type = '{name}') AS {name}") for name in transitions.LISTING_CHANGES)
@@ -84,6 +116,8 @@ def _columns(names: Iterable[str], prefix: str = "") -> dict[str, Column]:
     return {name: F.expr(prefix + name) for name in names}
 
 
-def _apply(rows: DataFrame, link: Fields, changes: Sequence[Transition], run_at: datetime) -> DataFrame:
+def _apply(
+    rows: DataFrame, link: Fields, changes: Sequence[Transition], run_at: datetime, label: str | None = None
+) -> DataFrame:
     after = transitions.advance(link, changes, F.lit(run_at))
-    return rows.withColumns(after | {"change_type": transitions.change_type(changes)})
+    return rows.withColumns(after | {label: transitions.change_type(changes)} if label else after)

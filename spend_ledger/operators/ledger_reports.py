@@ -28,7 +28,9 @@ def status_counts(ledger: DataFrame) -> DataFrame:
 
 def ledger_freshness(ledger: DataFrame) -> DataFrame:
     """One row: when a listing last touched the ledger, and its size."""
-    return ledger.selectExpr("'link_ledger' AS source_name", "max(last_fetched_at) AS latest_at", "count(*) AS row_count")
+    return ledger.selectExpr(
+        "'link_ledger' AS source_name", "max(last_fetched_at) AS latest_at", "count(*) AS row_count"
+    )
 
 
 def integrity_faults(ledger: DataFrame) -> DataFrame:

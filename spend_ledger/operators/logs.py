@@ -77,7 +77,9 @@ def run_outcomes(logs: DataFrame) -> DataFrame:
         )
     )
     duration = elapsed("started_at", "ended_at", MILLISECOND).alias("duration_ms")
-    return runs.select(*RUN_KEY, "resource_name", "started_at", "ended_at", duration, "outcome", "steps_done", "warnings")
+    return runs.select(
+        *RUN_KEY, "resource_name", "started_at", "ended_at", duration, "outcome", "steps_done", "warnings"
+    )
 
 
 def step_durations(logs: DataFrame, zone: str) -> DataFrame:

@@ -29,13 +29,9 @@ def error_logs(logs: DataFrame) -> DataFrame:
 
 def error_details(logs: DataFrame) -> DataFrame:
     """Each error line once, with the `error_type` and `error_detail` that it reports, if any."""
-    return (
-        with_json_strings(error_logs(logs), "error_type", "error_detail")
-        .select(
-            "log_id", "deployment_id", "ts", "resource_name", "severity", "message", "run_id", "error_type", "error_detail"
-        )
-        .distinct()
-    )
+    line = ["log_id", "deployment_id", "ts", "resource_name", "severity", "message", "run_id"]
+    cause = ["error_type", "error_detail"]
+    return with_json_strings(error_logs(logs), *cause).select(*line, *cause).distinct()
 
 
 def error_rate_windows(errors: DataFrame, period: int = WINDOW_SECONDS, threshold: float = 0.0) -> DataFrame:

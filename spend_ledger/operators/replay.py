@@ -94,13 +94,13 @@ def _packed(link: Fields) -> Column:
 def _billing_by_run(lines: DataFrame, runs: RunCalendar) -> DataFrame:
     """Per cost key, an array `billing`: what its history says, from each run at which that changes."""
     so_far = Window.partitionBy(*COST_KEY).orderBy("run_no")
-    verdict = F.struct("is_billed", "first_month")
+    standing = F.struct("is_billed", "first_month")
     return (
         lines_exported_by(lines, runs.latest)
         .groupBy(*COST_KEY, runs.first_to_see("export_time").alias("run_no"))
         .agg(net_sum().alias("cost"), earliest_month("invoice_month").alias("month"))
         .withColumns({"is_billed": F.sum("cost").over(so_far) > 0, "first_month": F.min("month").over(so_far)})
-        .withColumn("is_news", ~verdict.eqNullSafe(F.lag(verdict).over(so_far)))
+        .withColumn("is_news", ~standing.eqNullSafe(F.lag(standing).over(so_far)))
         .where("is_news")
         .groupBy(*COST_KEY)
         .agg(F.expr("sort_array(collect_list(struct(run_no, is_billed, first_month))) AS billing"))

@@ -78,8 +78,9 @@ class RunCalendar:
         return self._runs_through(F.unix_micros(moment) - 1) + 1
 
     def time(self, number: Column | str) -> Column:
-        """The time of the run with this positive number; null past the last."""
-        return F.timestamp_micros(F.try_element_at(self._array(), number))
+        """The time of the run with this number; null if there is none."""
+        index = (F.col(number) if isinstance(number, str) else number) - 1
+        return F.timestamp_micros(F.get(self._array(), index))
 
     def _runs_through(self, micros: Column) -> Column:
         times = self._array()

@@ -19,6 +19,10 @@ from spend_ledger.operators.costs import (
 )
 from spend_ledger.settings import Settings
 
+SALES_CHANNEL = "#deal-desk"
+CARE_CHANNEL = "#customer-care"
+FINANCE_CHANNEL = "#finance-watch"
+
 _LINK = ["parent_account_id", "sub_account_id", "sub_account_name", "project_id"]
 _SURGE = ["base_cost", "latest_cost", "growth_pct"]
 _IS_ACTIVE = f"status = '{ACTIVE}'"
@@ -77,7 +81,7 @@ def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) ->
             name="alert_billing_started",
             count_name="started",
             title="Projects billed for the first time",
-            channel="#deal-desk",
+            channel=SALES_CHANNEL,
             hits=billing_started(ledger, zone),
             shown=["sub_account_name", "project_id", "first_billed_month", "linked_date"],
             order=["first_billed_month DESC", "sub_account_name", *LINK_KEY],
@@ -86,7 +90,7 @@ def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) ->
             name="alert_zero_cost",
             count_name="zero_cost",
             title="Active projects that cost nothing last month",
-            channel="#customer-care",
+            channel=CARE_CHANNEL,
             hits=zero_cost(ledger, zone),
             shown=["sub_account_name", "project_id", "prev_month_cost", "ever_billed", "linked_date"],
             order=["ever_billed", "linked_at", "sub_account_name", *LINK_KEY],
@@ -95,7 +99,7 @@ def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) ->
             name="alert_never_billed",
             count_name="never_billed",
             title="Active projects that have never been billed",
-            channel="#customer-care",
+            channel=CARE_CHANNEL,
             hits=never_billed(ledger, zone),
             shown=["sub_account_name", "project_id", "linked_date"],
             order=["linked_at", "sub_account_name", *LINK_KEY],
@@ -104,7 +108,7 @@ def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) ->
             name="alert_project_surge",
             count_name="project_surges",
             title="Projects whose cost surged last month",
-            channel="#customer-care",
+            channel=CARE_CHANNEL,
             hits=project_surge(lines, ledger, settings),
             shown=["sub_account_name", "project_id", *_SURGE],
             order=["growth_pct DESC", *LINK_KEY],
@@ -113,7 +117,7 @@ def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) ->
             name="alert_subscription_surge",
             count_name="subscription_surges",
             title="Subscriptions whose cost surged last month",
-            channel="#finance-watch",
+            channel=FINANCE_CHANNEL,
             hits=subscription_surge(lines, settings),
             shown=["sub_account_id", "service_name", *_SURGE],
             order=["growth_pct DESC", "sub_account_id", "service_name"],
@@ -163,7 +167,7 @@ def surge_drivers(lines: DataFrame, settings: Settings, services: int = 3) -> Da
 def surge_backtest(lines: DataFrame, thresholds_pct: Sequence[int] = (30, 50, 100)) -> DataFrame:
     """Per past month and threshold, how many projects could be compared and how many would have fired."""
     by_month = Window.partitionBy(*COST_KEY).orderBy("month_no")
-    verdicts = (
+    tests = (
         F.struct(
             F.lit(pct).alias("threshold_pct"),
             surged(F.col("base"), F.col("month_cost"), 1 + Decimal(pct) / 100).alias("fires"),
@@ -175,7 +179,7 @@ def surge_backtest(lines: DataFrame, thresholds_pct: Sequence[int] = (30, 50, 10
         .withColumn("month_no", month_number("invoice_month"))
         .withColumns({"base": F.lag("month_cost").over(by_month), "base_month_no": F.lag("month_no").over(by_month)})
         .where("month_cost IS NOT NULL AND base > 0 AND base_month_no = month_no - 1")
-        .select("invoice_month", "sub_account_id", F.inline(F.array(*verdicts)))
+        .select("invoice_month", "sub_account_id", F.inline(F.array(*tests)))
         .groupBy("invoice_month", "threshold_pct")
         .agg(
             F.expr("count(*) AS compared"),

@@ -12,12 +12,11 @@ UPLOAD = ["deployment_id", "uploaded_at", "upload_id"]
 
 def with_first_fault(uploads: DataFrame) -> DataFrame:
     """Add a struct `fault` of `reason` and `field_name`, which is null for a line that can be loaded."""
-    required = [field for field in SNAPSHOT if not field.nullable]
-    optional = [field for field in SNAPSHOT if field.nullable]
+    fields = sorted(SNAPSHOT, key=lambda field: field.nullable)
     checks = [
         (F.isnull("json"), "not_object", None),
-        *((is_missing(f"json.{field.name}"), "missing_required", field.name) for field in required),
-        *((is_mistyped(f"json.{field.name}", field.dataType), "wrong_type", field.name) for field in required + optional),
+        *((is_missing(f"json.{field.name}"), "missing_required", field.name) for field in fields if not field.nullable),
+        *((is_mistyped(f"json.{field.name}", field.dataType), "wrong_type", field.name) for field in fields),
     ]
     faults = (
         F.when(fails, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("field_name")))
@@ -35,7 +34,7 @@ def rejected_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload, its `line_count` and its number of `invalid_lines`. Only one with none is accepted."""
     return (
         with_first_fault(uploads)
@@ -44,9 +43,9 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def stage_uploads(uploads: DataFrame, verdicts: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+def stage_uploads(uploads: DataFrame, checked: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """The rows of each deployment's latest accepted upload, whether that is new or already `staged`."""
-    accepted = verdicts.where("invalid_lines = 0").select(UPLOAD)
+    accepted = checked.where("invalid_lines = 0").select(UPLOAD)
     if staged is not None:
         accepted = accepted.unionByName(staged.select(UPLOAD).distinct())
     latest = (

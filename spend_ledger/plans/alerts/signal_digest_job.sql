@@ -4,7 +4,8 @@ hits AS (
          row_number() OVER (ORDER BY first_billed_month DESC NULLS LAST, sub_account_name NULLS FIRST,
                                      parent_account_id, sub_account_id, project_id) AS place,
          printf('sub_account_name: %s | project_id: %s | first_billed_month: %s | linked_date: %s',
-                coalesce(sub_account_name, 'None'), project_id, coalesce(first_billed_month, 'None'), linked_date) AS line
+                coalesce(sub_account_name, 'None'), project_id, coalesce(first_billed_month, 'None'),
+                linked_date) AS line
   FROM (@alert_billing_started)
   UNION ALL
   SELECT 'alert_zero_cost',
@@ -15,7 +16,8 @@ hits AS (
   FROM (@alert_zero_cost) NATURAL JOIN link_times
   UNION ALL
   SELECT 'alert_never_billed',
-         row_number() OVER (ORDER BY linked_at, sub_account_name NULLS FIRST, parent_account_id, sub_account_id, project_id),
+         row_number() OVER (ORDER BY linked_at, sub_account_name NULLS FIRST,
+                                     parent_account_id, sub_account_id, project_id),
          printf('sub_account_name: %s | project_id: %s | linked_date: %s',
                 coalesce(sub_account_name, 'None'), project_id, linked_date)
   FROM (@alert_never_billed) NATURAL JOIN link_times

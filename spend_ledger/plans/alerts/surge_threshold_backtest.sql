@@ -4,7 +4,7 @@ compared AS (
          unnest([30, 50, 100]) AS threshold_pct
   FROM totals AS later JOIN totals AS earlier USING (sub_account_id, project_id)
   WHERE earlier.month_start + INTERVAL 1 MONTH = later.month_start AND base > 0 AND latest IS NOT NULL),
-judged AS (SELECT *, latest * 100 > base * (100 + threshold_pct) AS fires FROM compared)
+classified AS (SELECT *, latest * 100 > base * (100 + threshold_pct) AS fires FROM compared)
 SELECT invoice_month, threshold_pct, count(*) AS compared, count(*) FILTER (fires) AS surged,
        count(DISTINCT sub_account_id) FILTER (fires) AS accounts
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

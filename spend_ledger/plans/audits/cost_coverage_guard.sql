@@ -1,5 +1,6 @@
 WITH totals AS (@project_months),
-months AS (SELECT invoice.month AS invoice_month FROM cost_export WHERE invoice.month IS NOT NULL UNION SELECT '202603'),
+months AS (SELECT invoice.month AS invoice_month FROM cost_export WHERE invoice.month IS NOT NULL
+           UNION SELECT '202603'),
 counts AS (
   SELECT invoice_month,
          (SELECT count(*) FROM link_ledger) AS link_count,

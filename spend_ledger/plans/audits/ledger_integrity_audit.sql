@@ -1,6 +1,7 @@
 WITH checked AS (
   SELECT parent_account_id, sub_account_id, project_id,
-         status NOT IN ('UNLINKED', if(billing_enabled, if(sub_account_open, 'ACTIVE', 'SUB_CLOSED'), 'BILLING_DISABLED'))
+         status NOT IN ('UNLINKED',
+                        if(billing_enabled, if(sub_account_open, 'ACTIVE', 'SUB_CLOSED'), 'BILLING_DISABLED'))
            AS status_mismatch,
          (status = 'UNLINKED') = (unlinked_at IS NULL) AS unlink_time,
          link_count < 1 OR (link_count > 1) = (relinked_at IS NULL) AS relink_count,

@@ -7,5 +7,6 @@ months AS (
   FROM (@cost_lines) WHERE invoice_month IS NOT NULL GROUP BY ALL)
 SELECT sub_account_id, invoice_month, currency, sub_account_name, projects, for_projects::DOUBLE AS project_cost,
        (total - for_projects)::DOUBLE AS other_cost, total::DOUBLE AS total_cost,
-       (sum(total) OVER (PARTITION BY sub_account_id, currency, invoice_month[:4] ORDER BY invoice_month))::DOUBLE AS year_to_date
+       (sum(total) OVER (PARTITION BY sub_account_id, currency, invoice_month[:4] ORDER BY invoice_month))::DOUBLE
+         AS year_to_date
 FROM months LEFT JOIN names ON account_name = 'billingAccounts/' || sub_account_id

@@ -1,9 +1,11 @@
 """Statements, roll-ups and review lists for the teams that look after customers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spend_ledger.operators import customers, ledger_reports, signals
 from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.tables import Tables
@@ -38,6 +40,13 @@ def closed_account_exposure(spark: SparkSession, data_dir: str, settings: Settin
     return customers.closed_account_exposure(tables.cost_lines(), closed, runs, recent_from=settings.last_month)
 
 
+def customer_lost_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price the links that have left since the stored ledger, apart from those that only changed customer."""
+    tables, parent = Tables(spark, data_dir), settings.parent_account_id
+    latest = build_snapshot(tables.listings(), _completed_runs(tables)[-1:], parent)
+    return customers.lost_revenue(tables.ledger().where(F.col("parent_account_id") == parent), latest)
+
+
 def weekly_usage_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each customer's weekly projects, services and spend, beside the weeks before."""
     return customers.weekly_usage(Tables(spark, data_dir).cost_lines(), settings.time_zone)

@@ -4,7 +4,8 @@ WITH RECURSIVE held AS (
   SELECT split_part(account_name, '/', -1), project_id FROM project_listings JOIN listing_runs USING (run_at)
   WHERE completed AND project_id <> ''),
 related AS (
-  SELECT DISTINCT one.sub_account_id, other.sub_account_id AS other_id FROM held AS one JOIN held AS other USING (project_id)),
+  SELECT DISTINCT one.sub_account_id, other.sub_account_id AS other_id
+  FROM held AS one JOIN held AS other USING (project_id)),
 reached AS (
   SELECT sub_account_id, sub_account_id AS origin FROM held
   UNION

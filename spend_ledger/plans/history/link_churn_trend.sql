@@ -1,5 +1,6 @@
 WITH events AS (
-  SELECT parent_account_id, date_trunc('month', timezone('Asia/Tokyo', linked_at)) AS event_month, 1 AS change FROM link_ledger
+  SELECT parent_account_id, date_trunc('month', timezone('Asia/Tokyo', linked_at)) AS event_month, 1 AS change
+  FROM link_ledger
   UNION ALL
   SELECT parent_account_id, date_trunc('month', timezone('Asia/Tokyo', unlinked_at)), -1 FROM link_ledger
   WHERE status = 'UNLINKED' AND unlinked_at IS NOT NULL),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spend_ledger.jobs.alerts import send_change_digests
 from spend_ledger.jobs.loads import publish_change_feed
 from spend_ledger.operators import ledger_reports, link_history
 from spend_ledger.operators.runs import RunCalendar
@@ -23,6 +24,13 @@ def link_change_feed(spark: SparkSession, data_dir: str, settings: Settings = DE
     return publish_change_feed(link_history.change_feed(compared, runs), runs, output_folder(spark, settings))
 
 
+def link_change_digests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Put the latest listing's changes in the outbox: arrivals for sales, the rest for customer care."""
+    compared, runs = _compared_with_ledger(spark, data_dir, settings)
+    sent = send_change_digests(runs[-1:].rows_of(link_history.change_feed(compared, runs)), settings)
+    return sent.select("change_type", "channel", "result_count", "overflow", "hit_lines")
+
+
 def link_status_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each link's statuses as intervals without gaps or overlaps."""
     return link_history.status_intervals(*_spells(spark, data_dir, settings))

@@ -1,4 +1,4 @@
-"""The daily and monthly batches, their single steps, and repairs. Each returns the ledger as published."""
+"""The daily and monthly batches, their single steps, and repairs."""
 
 from datetime import datetime
 from itertools import count, takewhile
@@ -13,16 +13,22 @@ from spend_ledger.jobs.daily import stage_listing
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, still_due
 from spend_ledger.operators.costs import billed_pairs, lifetime_facts
-from spend_ledger.operators.ledger import count_changes, merge_first_billing, reconcile_links
+from spend_ledger.operators.ledger import (
+    changed_links,
+    count_changes,
+    daily_merge,
+    merge_first_billing,
+    reconcile_links,
+)
 from spend_ledger.operators.replay import replay_batches
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot, link_spells, scan_sub_accounts
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.ledger_store import widen
-from spend_ledger.sources.published import PublishedTable, Version
+from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import DOUBLE, LEDGER, STRING, optional
 from spend_ledger.sources.tables import Tables
-from spend_ledger.sources.workspace import empty_frame, materialize, output_folder
+from spend_ledger.sources.workspace import empty_frame, output_folder
 
 _COST_COLUMNS = ["prev_month_cost", "cost_currency", "ever_billed", "first_billed_month", "billing_newly_started"]
 
@@ -33,6 +39,14 @@ def daily_link_sync(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return _ledger_after(site, Batch(site.completed_runs().latest))
 
 
+def daily_sync_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which links and columns the daily batch would change, without publishing anything."""
+    site = Installation.open(Tables(spark, data_dir), settings)
+    ledger, run = site.store.scan_ledger(), site.completed_runs()[-1:]
+    snapshot = build_snapshot(site.tables.listings(), run, settings.parent_account_id)
+    return changed_links(ledger, daily_merge(ledger, snapshot, site.cost_lines, run.latest, settings.time_zone))
+
+
 def monthly_cost_update(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the monthly batch for last month. If it is refused, that is logged and the ledger stays as it was."""
     site = Installation.open(Tables(spark, data_dir), settings)
@@ -78,7 +92,7 @@ def link_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
     base, run = site.store.table.current(), site.completed_runs()[-1:]
     snapshot = build_snapshot(site.tables.listings(), run, settings.parent_account_id)
-    return _publish_changes(site, base, reconcile_links(site.store.scan_ledger(base), snapshot, run.latest))
+    return site.store.publish_changes(reconcile_links(site.store.scan_ledger(base), snapshot, run.latest), base)
 
 
 def multi_parent_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,15 +105,15 @@ def multi_parent_reconcile(spark: SparkSession, data_dir: str, settings: Setting
     snapshot = build_snapshot(listings, run, parent=None)
     accounts = scan_sub_accounts(listings.accounts, run, parent=None)
     merged = reconcile_links(site.store.scan_ledger(base), snapshot, run.latest, scope=accounts)
-    return _publish_changes(site, base, merged).groupBy("parent_account_id").agg(*count_changes())
+    return site.store.publish_changes(merged, base).groupBy("parent_account_id").agg(*count_changes())
 
 
 def first_billing_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Latch and backdate first billing as the next daily batch would, and show what happened to each link."""
     site = Installation.open(Tables(spark, data_dir), settings)
     base, run_at = site.store.table.current(), next_daily_run_time(settings.as_of, settings.time_zone)
-    billed = billed_pairs(site.tables.cost_lines())
-    return _publish_changes(site, base, merge_first_billing(site.store.scan_ledger(base), billed, run_at))
+    merged = merge_first_billing(site.store.scan_ledger(base), billed_pairs(site.tables.cost_lines()), run_at)
+    return site.store.publish_changes(merged.withColumnRenamed("billing_change", "change_type"), base)
 
 
 def ledger_column_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -136,10 +150,3 @@ def _month_closes(settings: Settings) -> list[datetime]:
     """The times of the monthly batches that the stored ledger has missed."""
     closes = (monthly_run_time(shift_month(settings.ledger_cost_month, n), settings.time_zone) for n in count(1))
     return list(takewhile(lambda run_at: run_at <= settings.as_of, closes))
-
-
-def _publish_changes(site: Installation, base: Version, merged: DataFrame) -> DataFrame:
-    """Publish a merged ledger without its `change_type`, and return the same rows with it."""
-    changes = materialize(merged)
-    site.store.publish(changes.drop("change_type"), base)
-    return changes

@@ -1,5 +1,6 @@
 WITH checked AS (
-  SELECT deployment_id, resource_name, copies, (severity <> '') IS TRUE AS has_severity, (message <> '') IS TRUE AS has_message,
+  SELECT deployment_id, resource_name, copies, (severity <> '') IS TRUE AS has_severity,
+         (message <> '') IS TRUE AS has_message,
          (run_id <> '') IS TRUE AS has_run_id, fields IS NOT NULL AS has_json,
          (json_type(fields, '$.batch_name') = 'VARCHAR' AND (fields ->> 'batch_name') <> '') IS TRUE AS has_batch_name
   FROM (@log_lines) WHERE monitored)

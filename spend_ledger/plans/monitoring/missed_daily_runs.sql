@@ -6,6 +6,7 @@ expected AS (
          unnest(generate_series(min(run_date), (SELECT max(run_date) FROM lines), INTERVAL 1 DAY))::DATE AS run_date
   FROM lines GROUP BY deployment_id)
 SELECT deployment_id, run_date,
-       CASE WHEN bool_or(message = 'run aborted') THEN 'aborted' WHEN count(log_id) > 0 THEN 'unfinished' ELSE 'silent' END AS reason
+       CASE WHEN bool_or(message = 'run aborted') THEN 'aborted'
+            WHEN count(log_id) > 0 THEN 'unfinished' ELSE 'silent' END AS reason
 FROM expected LEFT JOIN lines USING (deployment_id, run_date)
 GROUP BY deployment_id, run_date HAVING count(*) FILTER (message = 'run finished') = 0

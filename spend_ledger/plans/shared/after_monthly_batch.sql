@@ -2,7 +2,8 @@
 WITH totals AS (
   SELECT sub_account_id, project_id, sum(cost)::DOUBLE AS total, min(currency) AS currency
   FROM visible_lines
-  WHERE project_id <> '' AND invoice_month = (SELECT strftime(timezone('UTC', run_at) - INTERVAL 1 MONTH, '%Y%m') FROM batch)
+  WHERE project_id <> ''
+    AND invoice_month = (SELECT strftime(timezone('UTC', run_at) - INTERVAL 1 MONTH, '%Y%m') FROM batch)
   GROUP BY ALL),
 priced AS (
   SELECT stored.*, coalesce(total, 0) AS total, currency,

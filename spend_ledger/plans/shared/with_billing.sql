@@ -2,7 +2,7 @@
 WITH billed AS (
   SELECT sub_account_id, project_id, min(invoice_month) AS first_month, sum(cost) > 0 AS pays
   FROM visible_lines GROUP BY ALL),
-judged AS (
+classified AS (
   SELECT linked.*, first_month, (SELECT run_at FROM batch) AS t,
          CASE WHEN pays AND NOT ever_billed THEN 'latched'
               WHEN pays AND first_month < first_billed_month THEN 'backdated'
@@ -13,4 +13,4 @@ SELECT * EXCLUDE (first_month, t) REPLACE (
          if(change_type = 'latched', status <> 'UNLINKED', billing_newly_started) AS billing_newly_started,
          if(change_type = 'unchanged', first_billed_month, first_month) AS first_billed_month,
          if(change_type = 'unchanged', updated_at, t) AS updated_at)
-FROM judged
+FROM classified

@@ -9,4 +9,5 @@ FROM running AS latest
 ASOF JOIN running AS base ON latest.sub_account_id = base.sub_account_id AND latest.project_id = base.project_id
                          AND latest.month_before = base.invoice_month AND latest.export_time >= base.export_time
 WHERE base.total > 0 AND latest.total * 10 > base.total * 13
-QUALIFY row_number() OVER (PARTITION BY latest.sub_account_id, latest.project_id, latest.invoice_month ORDER BY warned_at) = 1
+QUALIFY row_number() OVER (PARTITION BY latest.sub_account_id, latest.project_id, latest.invoice_month
+                           ORDER BY warned_at) = 1

@@ -9,6 +9,8 @@ _TUNING = {
     # Joins on a customer or project rely on adaptive execution to split the large ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let Spark drop the checkpoints of frames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch runs dozens of stages, and a stream runs the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes building a plan several times slower.

@@ -42,7 +42,7 @@ class PublishedTable:
     """A table under `root`.
 
     Attributes:
-        schema: What to read it against; by default, the schema that it was written with.
+        schema: Its declared columns; by default, those that it was written with.
         partition_by: A column whose values each get a folder.
         refuse: Faults that no published row may have. They are counted as the rows are written.
     """
@@ -131,7 +131,7 @@ class PublishedTable:
         return [f"{load}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict | None) -> DataFrame:
-        version = Version(base.number + 1, folders, schema.jsonValue(), base.notes | (notes or {}))
+        version = Version(base.number + 1, folders, (self.schema or schema).jsonValue(), base.notes | (notes or {}))
         if not files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version))):
             raise ConcurrentPublish(f"{self.root} has changed since version {base.number} was read")
         return self.read(version)

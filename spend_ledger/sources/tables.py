@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spend_ledger.sources import files
 from spend_ledger.sources.ledger_store import LedgerStore
@@ -44,8 +45,15 @@ class Tables:
         return files.exists(self.spark, self._path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Columns that its schema does not declare are ignored."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        """The table as it is now. Columns that its schema does not declare are ignored.
+
+        If the cost export lies in `invoice_month=` folders, a filter on its month skips the other folders.
+        """
+        declared = INPUT_TABLES[name]
+        rows = self.spark.read.schema(declared).parquet(self._path(name))
+        if "invoice_month" in rows.columns:
+            rows = rows.withColumn("invoice", F.expr("struct(string(invoice_month) AS month)"))
+        return rows if rows.columns == declared.names else rows.select(declared.names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""

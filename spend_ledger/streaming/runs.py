@@ -1,12 +1,14 @@
 """Live views of single runs: those that overstay their limit, and what became of each alert's message.
 
 A run's lines can arrive in any order and days apart. Both jobs therefore keep the few facts that
-they need of every line, and judge a run afresh whenever something new is known about it.
+they need of every line, and assess a run afresh whenever something new is known about it. On a stream
+that runs for good, give a `lateness` such as `"3 days"`, after which those facts may be forgotten.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.dates import instant
 from spend_ledger.operators.deliveries import delivery_events, match_receipts
 from spend_ledger.operators.logs import RUN_KEY
 from spend_ledger.operators.monitoring import MONITORED_RUN, run_marks, stalled_runs
@@ -24,23 +26,23 @@ _MATCHES = """log_id bigint, deployment_id bigint, run_id string, started_at tim
 class StalledRunsStream(StreamJob):
     """Keeps a table of the runs that did not end in time. The clock is the latest line of any deployment."""
 
-    def __init__(self, logs: DataFrame, folder: str) -> None:
+    def __init__(self, logs: DataFrame, folder: str, lateness: str | None = None) -> None:
         super().__init__(logs.select(*MONITORED_RUN, "resource_type", "ts", "message"), folder)
-        self.marks = StreamTable(logs.sparkSession, f"{folder}/marks", _MARKS)
+        self.marks = StreamTable(logs.sparkSession, f"{folder}/marks", _MARKS, retention=lateness)
         self.stalled = StreamTable(logs.sparkSession, f"{folder}/stalled", _STALLED, MONITORED_RUN)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.marks.write(run_marks(batch), batch_id)
         before = self.stalled.note("clock")
-        now = batch.select(F.unix_micros(F.greatest(F.max("ts"), _instant(before)))).first()[0]
+        now = batch.select(F.unix_micros(F.greatest(F.max("ts"), instant(before)))).first()[0]
 
         marks, touched = self.marks.read(), None
         if before is not None:
             # A run can also stall without a line of its own, when the clock passes its deadline.
-            fell_due = marks.where(F.col("deadline").between(_instant(before), _instant(now)))
+            fell_due = marks.where(F.col("deadline").between(instant(before), instant(now)))
             touched = self.marks.written_by(batch_id).unionByName(fell_due).select(MONITORED_RUN)
             marks = self.marks.read_matching(touched)
-        self.stalled.write(stalled_runs(marks, _instant(now)), batch_id, replacing=touched, clock=now)
+        self.stalled.write(stalled_runs(marks, instant(now)), batch_id, replacing=touched, clock=now)
 
     def result(self) -> DataFrame:
         return self.stalled.read()
@@ -49,9 +51,9 @@ class StalledRunsStream(StreamJob):
 class AlertDeliveryStream(StreamJob):
     """Keeps a table that matches each alert run with its delivery receipt, or says why it has none."""
 
-    def __init__(self, logs: DataFrame, receipts: DataFrame, folder: str) -> None:
+    def __init__(self, logs: DataFrame, receipts: DataFrame, folder: str, lateness: str | None = None) -> None:
         super().__init__(delivery_events(logs, receipts), folder)
-        self.events = StreamTable(logs.sparkSession, f"{folder}/events", _EVENTS)
+        self.events = StreamTable(logs.sparkSession, f"{folder}/events", _EVENTS, retention=lateness)
         self.matches = StreamTable(logs.sparkSession, f"{folder}/matches", _MATCHES, ["log_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +63,3 @@ class AlertDeliveryStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.matches.read()
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))

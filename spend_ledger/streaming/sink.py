@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spend_ledger.operators.joins import lookup_join
 from spend_ledger.sources.published import PublishedTable
 
 # A read merges at most this many sets of changes; the next write folds them into one.
@@ -15,15 +16,19 @@ MAX_CHANGE_SETS = 16
 class StreamTable:
     """Each micro-batch writes only the rows that it changes, and reads keep the newest row per `key`.
 
-    Without a key the table only grows. The id of the last micro-batch is published together with its
-    rows, so a repeated micro-batch is recognised and not written again.
+    The id of the last micro-batch is published together with its rows, so a repeated micro-batch is
+    recognised and not written again. Without a key the table only grows, unless it has a `retention`
+    such as `"3 days"`: rows whose `ts` lies further behind the newest are then dropped from time to time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, columns: str, key: Sequence[str] = (), retention: str | None = None
+    ) -> None:
         schema = StructType.fromDDL(f"{columns}, batch_id bigint, withdrawn boolean")
         self._table = PublishedTable(spark, root, schema)
         self._columns = schema.names[:-2]
         self._key = list(key)
+        self._retention = retention
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -33,7 +38,7 @@ class StreamTable:
 
     def read_matching(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with some row of `groups` in all of that frame's columns."""
-        changes = self._table.read().join(groups.distinct(), groups.columns, "left_semi")
+        changes = lookup_join(self._table.read(), groups.distinct(), groups.columns, "left_semi")
         return self._newest(changes).select(self._columns)
 
     def written_by(self, batch_id: int) -> DataFrame:
@@ -60,14 +65,20 @@ class StreamTable:
             self._table.append(changes, notes)
         else:
             folded = self._newest(self._table.read(version).unionByName(changes))
-            self._table.replace(folded, notes=notes, base=version)
+            self._table.replace(self._retained(folded), notes=notes, base=version)
 
     def _stamped(self, rows: DataFrame, batch_id: int, withdrawn: bool) -> DataFrame:
         columns = (f"CAST({name} AS {self._table.schema[name].dataType.simpleString()})" for name in self._columns)
         return rows.selectExpr(*columns, f"bigint({batch_id:d}) AS batch_id", f"{withdrawn} AS withdrawn")
 
+    def _retained(self, rows: DataFrame) -> DataFrame:
+        if self._retention is None:
+            return rows
+        return rows.where(F.col("ts") >= rows.selectExpr(f"max(ts) - INTERVAL {self._retention}").scalar())
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         if not self._key:
             return changes
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch_id"), "withdrawn")
-        return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1 AND NOT withdrawn").drop("age")
+        ranked = changes.withColumn("age", F.row_number().over(newest_first))
+        return ranked.where("age = 1 AND NOT withdrawn").drop("age")

@@ -17,7 +17,7 @@ from tests.support import LAST_RUN, PARENT, arrow_table, at, charge, link, liste
 ACCOUNTS = [f"A{number}" for number in range(9)]
 PROJECTS = ["", "P1", "p1", "p1 ", "é", "😀", "￮", *(f"p{number}" for number in range(2, 22))]
 NAMES = [None, "", "Acme", " acme ", 'A, "B"\\', "two\r\nlines\n", "株式会社 🛰", "￮", "#null", "\\N"]
-MONTHS = [None, "202412", "202505", "202507", "202508", "202509", "202511", "202512", "202512", "202601", "202601", "202602"]
+MONTHS = [None, "202412", "202505", "202507", "202508", "202509", "202511", *["202512", "202601"] * 2, "202602"]
 COSTS = [0.0, 0.1, 0.2, -0.3, 0.7, 0.91, 1.005, -0.004, 0.000001, 5.0, -5.0, 100.0, -100.0, 130.0, 130.000001]
 RISES = [(0.7, 0.91), (100.0, 130.000001), (1.005, 400.0), (0.0, 5.0), (200.0, 260.1)]
 CURRENCIES = [None, "USD", "USD", "USD", "JPY", "usd"]
@@ -179,7 +179,7 @@ def _logs(rng: Random, times: list[datetime]) -> Iterator[dict]:
         "scanned_bytes": [0, 5, -1, 10 * 2**30, 10 * 2**30 + 1, 2**53 + 1, 5.0, "5", True, None],
         "result_count": [0, 0.0, "0", False, None, 3, 3, 3],
     }
-    messages = ["run started", "run finished", "run aborted", "step finished", "step finished", "Run finished", "", None]
+    messages = ["run started", "run finished", "run aborted", *["step finished"] * 2, "Run finished", "", None]
     for log_id in range(900):
         resource_type, resource_name = rng.choice(resources)
         yield log_line(

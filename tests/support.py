@@ -211,5 +211,6 @@ def _same_value(left: object, right: object) -> bool:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row.values() if not isinstance(value, float)]
-    return repr(exact), [value for value in row.values() if isinstance(value, float)]
+    values = [value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value for value in row.values()]
+    exact = [value for value in values if not isinstance(value, float)]
+    return repr(exact), [value for value in values if isinstance(value, float)]

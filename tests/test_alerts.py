@@ -20,7 +20,7 @@ from spend_ledger.sources.plan_inspection import planned_scan_bytes, scan_budget
 from spend_ledger.sources.schemas import ALERT_RULES, CHANNEL_OVERRIDES, LEDGER
 from tests.support import by, charge, cost_lines, frame, link, run_sql
 
-# Rule text, and how a dry run must judge it.
+# Rule text, and the outcome of a dry run.
 OUTCOMES = {
     "SELECT * FROM {ledger};": "firing",
     "WITH l AS (SELECT * FROM {ledger}) SELECT * FROM l -- a remark": "firing",
@@ -46,7 +46,14 @@ OUTCOMES = {
 
 def catalogue(spark, **texts):
     rules = [
-        {"rule_name": name, "cron": "0 9 * * *", "query_text": text, "channel": "#own", "message": name, "enabled": True}
+        {
+            "rule_name": name,
+            "cron": "0 9 * * *",
+            "query_text": text,
+            "channel": "#own",
+            "message": name,
+            "enabled": True,
+        }
         for name, text in texts.items()
     ]
     return frame(spark, rules, ALERT_RULES), frame(spark, [], CHANNEL_OVERRIDES)
@@ -60,12 +67,12 @@ def messages(spark, settings, job):
 
 def expected_rule_results(folder):
     """Each rule's route, outcome and hits, worked out with DuckDB."""
+    bindings = {"ledger": "link_ledger", "export": "cost_export", "last_month": "202601", "base_month": "202512"}
     overrides = {row["rule_name"]: row["channel"] for row in run_sql("FROM channel_overrides", folder)}
     for rule in run_sql("FROM alert_rules", folder):
         rule["channel"] = overrides.get(rule["rule_name"], rule["channel"]) if rule["enabled"] else None
         try:
-            text = rule["query_text"].format(ledger="link_ledger", export="cost_export", last_month=202601, base_month=202512)
-            hits = run_sql(f"({text})", folder)
+            hits = run_sql(f"({rule['query_text'].format_map(bindings)})", folder)
         except KeyError:
             yield rule, "bad_template", None
         except duckdb.Error:
@@ -105,14 +112,15 @@ def test_only_queries_run_and_a_failure_stops_no_other_rule(spark, tmp_path, job
     assert by("rule_name", results, "outcome") == outcomes
     assert spark.conf.get("rule.was.run", None) is None
     assert not (tmp_path / "out").exists()
-    assert len(job_log.lines(severity="ERROR")) == sum(each in ("invalid", "bad_template") for each in outcomes.values())
+    failed = {text for text, outcome in outcomes.items() if outcome in ("invalid", "bad_template")}
+    assert {line["rule_name"] for line in job_log.lines(severity="ERROR")} == failed
     assert job_log.lines(message="run finished")
 
 
 def test_outbox_names_the_overflow_and_a_rerun_replaces_only_its_own_messages(spark, landing):
     settings = replace(landing.settings, digest_rows=2)
-    counts = {"none": 0, "full": 2, "over": 3}
-    rules = catalogue(spark, **{name: f"SELECT id FROM range({count}) ORDER BY id DESC" for name, count in counts.items()})
+    with_hits = "SELECT id FROM range({}) ORDER BY id DESC".format
+    rules = catalogue(spark, none=with_hits(0), full=with_hits(2), over=with_hits(3))
     alerts.run_alerts(*rules, {}, settings)
     sent = sorted(messages(spark, settings, "rules"), key=str)
     assert sent == [
@@ -129,7 +137,8 @@ def test_outbox_names_the_overflow_and_a_rerun_replaces_only_its_own_messages(sp
 def test_rule_over_budget_is_refused_before_it_runs(spark, landing, job_log):
     landing.add("link_ledger", [link()])
     rules = catalogue(spark, small="SELECT 1", large="SELECT (SELECT max(raise_error(status)) FROM {ledger})")
-    sent = alerts.run_alerts(*rules, {"ledger": landing.tables.ledger()}, replace(landing.settings, scan_budget_bytes=10))
+    frugal = replace(landing.settings, scan_budget_bytes=10)
+    sent = alerts.run_alerts(*rules, {"ledger": landing.tables.ledger()}, frugal)
     assert list(by("rule_name", sent)) == ["small"]
     assert job_log.lines(rule_name="large", error_type="ScanTooLarge")
 
@@ -149,7 +158,8 @@ def test_signals_without_hits_send_nothing(spark, landing):
     [message] = messages(spark, landing.settings, "signals")
     assert message["text"] == (
         "*Active projects that cost nothing last month*\n"
-        "```sub_account_name: None | project_id: p1 | prev_month_cost: 0.00 | ever_billed: True | linked_date: 2025-12-29```"
+        "```sub_account_name: None | project_id: p1 | prev_month_cost: 0.00"
+        " | ever_billed: True | linked_date: 2025-12-29```"
     )
 
 
@@ -171,6 +181,8 @@ def test_surge_needs_a_positive_base_and_a_strict_rise(spark):
         "from a refund": (-10, 50),
         "from no cost": (None, 50),
     }
-    lines = [charge(cost, month, name) for name, pair in months.items() for cost, month in zip(pair, ["202512", "202601"])]
+    lines = [charge(base, "202512", name) for name, (base, _) in months.items()]
+    lines += [charge(latest, "202601", name) for name, (_, latest) in months.items()]
     ledger = frame(spark, [link(name) for name in months], LEDGER)
-    assert by("project_id", signals.project_surge(cost_lines(spark, lines), ledger, DEFAULTS), "growth_pct") == {"just over": 30.0}
+    surges = signals.project_surge(cost_lines(spark, lines), ledger, DEFAULTS)
+    assert by("project_id", surges, "growth_pct") == {"just over": 30.0}

@@ -70,7 +70,8 @@ def test_cost_bands_are_within_half_a_percent_of_rank(spark, folder):
                     WHERE project_id <> '' AND invoice_month || currency IS NOT NULL GROUP BY ALL)
               WHERE total > 0 GROUP BY ALL"""
     key = ("invoice_month", "currency", "projects")
-    exact, found = keyed(run_sql(sql, folder), *key), keyed(records(queries.approx_project_cost_bands(spark, folder)), *key)
+    exact = keyed(run_sql(sql, folder), *key)
+    found = keyed(records(queries.approx_project_cost_bands(spark, folder)), *key)
     assert found.keys() == exact.keys()
     for group, row in exact.items():
         for percent in (10, 50, 90):
@@ -82,16 +83,19 @@ def test_heavy_accounts_are_all_found_and_light_ones_never(spark, folder):
                      sum(count(*)) OVER (PARTITION BY invoice_month) AS month_lines
               FROM {LINES} WHERE invoice_month IS NOT NULL GROUP BY invoice_month, sub_account_id"""
     key = ("invoice_month", "sub_account_id", "month_lines")
-    exact, found = keyed(run_sql(sql, folder), *key), keyed(records(queries.approx_heavy_accounts(spark, folder)), *key)
+    exact = keyed(run_sql(sql, folder), *key)
+    found = keyed(records(queries.approx_heavy_accounts(spark, folder)), *key)
     assert {group for group, row in exact.items() if row["lines"] >= 0.01 * row["month_lines"]} <= found.keys()
     for group, row in found.items():
-        assert exact[group]["lines"] >= 0.005 * row["month_lines"] >= abs(row["estimated_lines"] - exact[group]["lines"])
+        assert exact[group]["lines"] >= 0.005 * row["month_lines"]
+        assert row["estimated_lines"] == pytest.approx(exact[group]["lines"], abs=0.005 * row["month_lines"])
 
 
 def test_unlink_risk_ranks_departures_on_held_out_links(spark, sample_dir, job_log):
     risks = keyed(records(queries.unlink_risk_model(spark, sample_dir)), "sub_account_id", "project_id", "departed")
-    sql = f"""SELECT sub_account_id, project_id, change_type = 'unlinked' AS departed FROM ({plain_sql('link_reconcile')})
-              SEMI JOIN (FROM link_ledger WHERE status <> 'UNLINKED') USING (parent_account_id, sub_account_id, project_id)
+    sql = f"""SELECT sub_account_id, project_id, change_type = 'unlinked' AS departed
+              FROM ({plain_sql('link_reconcile')}) SEMI JOIN (FROM link_ledger WHERE status <> 'UNLINKED')
+              USING (parent_account_id, sub_account_id, project_id)
               WHERE parent_account_id = '{PARENT}'"""
     assert risks.keys() == keyed(run_sql(sql, sample_dir), "sub_account_id", "project_id", "departed").keys()
     assert all(0 <= row["risk"] <= 1 for row in risks.values())
@@ -104,7 +108,10 @@ def test_unlink_risk_ranks_departures_on_held_out_links(spark, sample_dir, job_l
 
 def test_unlink_risk_cannot_learn_labels_that_are_noise(spark):
     noise = spark.range(300).selectExpr(
-        "'A1' AS sub_account_id", "string(id) AS project_id", "array(double(id)) AS features", "hash(id) % 2 = 0 AS departed"
+        "'A1' AS sub_account_id",
+        "string(id) AS project_id",
+        "array(double(id)) AS features",
+        "hash(id) % 2 = 0 AS departed",
     )
     assert unlink_risk.area_under_roc(unlink_risk.held_out_risk(noise)) < 0.6
 
@@ -122,7 +129,7 @@ def test_risk_features_ignore_lines_exported_after_the_ledger(spark):
     assert features(known, charge(90, "202512", export_time=at("2025-12-29"))) == features(known) != features()
 
 
-def test_forecast_is_no_worse_than_repeating_last_month(spark, sample_dir, job_log):
+def test_forecast_beats_repeating_last_month(spark, sample_dir, job_log):
     sql = f"""SELECT sub_account_id, project_id, (sum(cost) FILTER (invoice_month = '202512'))::DOUBLE AS last_cost,
                      coalesce(sum(cost) FILTER (invoice_month = '202601'), 0)::DOUBLE AS actual_cost
               FROM {LINES} WHERE project_id <> '' GROUP BY ALL HAVING last_cost > 0"""
@@ -133,9 +140,10 @@ def test_forecast_is_no_worse_than_repeating_last_month(spark, sample_dir, job_l
     def error(column):
         return np.mean([abs(math.log1p(row[column]) - math.log1p(max(row["actual_cost"], 0))) for row in rows])
 
-    assert error("forecast_cost") <= 1.02 * error("last_cost")
+    assert error("forecast_cost") < error("last_cost")
     [report] = job_log.lines(operation="evaluate")
-    assert (report["model_error"], report["repeat_error"]) == pytest.approx((error("forecast_cost"), error("last_cost")))
+    assert report["model_error"] == pytest.approx(error("forecast_cost"))
+    assert report["repeat_error"] == pytest.approx(error("last_cost"))
 
 
 def test_forecast_learns_from_the_past_only(spark):
@@ -150,11 +158,14 @@ def test_segments_are_tight_and_their_distances_exact(spark, folder, tmp_path):
     for row in run_sql(f"SELECT sub_account_id, service_name, sum(cost) AS cost FROM {PAYING} GROUP BY ALL", folder):
         spend[row["sub_account_id"]][row["service_name"]] = row["cost"]
     services = sorted({service for mix in spend.values() for service in mix})
-    profiles = np.array([[float(mix.get(service, 0) / sum(mix.values())) for service in services] for mix in spend.values()])
+    amounts = np.array([[mix.get(service, 0) for service in services] for mix in spend.values()], dtype=float)
+    profiles = amounts / amounts.sum(axis=1, keepdims=True)
 
     found = by("sub_account_id", queries.customer_usage_segments(spark, folder, Settings(output_dir=str(tmp_path))))
     assert found.keys() == spend.keys()
-    labels, distances, tops = (np.array([found[account][name] for account in spend]) for name in ("segment", "distance", "top_service"))
+    labels, distances, tops = (
+        np.array([found[account][name] for account in spend]) for name in ("segment", "distance", "top_service")
+    )
     means = np.array([profiles[labels == label].mean(axis=0) for label in labels])
     assert set(labels) <= set(range(5))
     assert list(tops) == [services[index] for index in profiles.argmax(axis=1)]
@@ -167,7 +178,7 @@ def test_segments_are_tight_and_their_distances_exact(spark, folder, tmp_path):
 
 def test_equal_profiles_share_a_segment_even_with_few_customers(spark):
     mix = {"Compute": 0.1, "Storage": 0.2}
-    lines = [charge(cost * scale, account=f"A{scale}", service=name) for scale in (1, 3, 70) for name, cost in mix.items()]
+    lines = [charge(cost * size, account=f"A{size}", service=name) for size in (1, 3, 70) for name, cost in mix.items()]
     found = records(segments.segment_customers(cost_lines(spark, lines)).customers)
     assert len({row["segment"] for row in found}) == 1
     assert [row["distance"] for row in found] == pytest.approx([0, 0, 0], abs=1e-12)
@@ -191,11 +202,13 @@ def test_errors_group_by_cause(spark):
     lines = [log_line(number, LAST_RUN, json_fields=text) for number, text in enumerate([*texts, "{}", None])]
     found = by("log_id", error_causes.assign_causes(frame(spark, lines * 2, JOB_LOGS)), "cause_id")
     assert sorted(found) == list(range(len(errors)))
-    assert len({(cause, found[number]) for number, (cause, _) in enumerate(errors)}) == len(set(found.values())) == len(causes)
+    pairings = {(cause, found[number]) for number, (cause, _) in enumerate(errors)}
+    assert len(pairings) == len(set(found.values())) == len(causes)
 
 
 def test_few_causes_explain_all_reported_errors(spark, sample_dir):
-    [reported] = run_sql(f"SELECT count(fields ->> 'error_detail') AS lines FROM ({plain_sql('log_lines')})", sample_dir)
+    sql = f"SELECT count(fields ->> 'error_detail') AS lines FROM ({plain_sql('log_lines')})"
+    [reported] = run_sql(sql, sample_dir)
     causes = by("cause", queries.error_detail_clusters(spark, sample_dir))
     assert sum(row["occurrences"] for row in causes.values()) == reported["lines"]
     assert len(causes) <= 12

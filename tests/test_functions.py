@@ -21,7 +21,12 @@ def evaluate(spark, column):
 
 @pytest.mark.parametrize(
     ("moment", "month"),
-    [("2027-01-31 23:59", "202612"), ("2027-02-01 00:00", "202701"), ("2027-10-15", "202709"), ("2028-03-31", "202802")],
+    [
+        ("2027-01-31 23:59", "202612"),
+        ("2027-02-01 00:00", "202701"),
+        ("2027-10-15", "202709"),
+        ("2028-03-31", "202802"),
+    ],
 )
 def test_previous_month_is_padded_and_crosses_years(moment, month):
     assert dates.previous_month_key(at(moment)) == month
@@ -29,7 +34,8 @@ def test_previous_month_is_padded_and_crosses_years(moment, month):
 
 def test_business_month_turns_before_the_utc_one():
     late_evening = Settings(as_of=at("2026-01-31 15:00"))
-    assert (late_evening.today, late_evening.last_month, late_evening.base_month) == (date(2026, 2, 1), "202601", "202512")
+    assert late_evening.today == date(2026, 2, 1)
+    assert (late_evening.last_month, late_evening.base_month) == ("202601", "202512")
     assert dates.previous_month_key(late_evening.as_of) == "202512"
 
 
@@ -52,7 +58,11 @@ def test_month_close_is_the_monthly_run_time(spark, month, zone):
 
 @pytest.mark.parametrize(
     ("moment", "day"),
-    [("2026-04-30 14:59:59.999999", "2026-04-30"), ("2026-04-30 15:00", "2026-05-01"), ("1969-12-31 14:59", "1969-12-31")],
+    [
+        ("2026-04-30 14:59:59.999999", "2026-04-30"),
+        ("2026-04-30 15:00", "2026-05-01"),
+        ("1969-12-31 14:59", "1969-12-31"),
+    ],
 )
 def test_local_date_turns_at_local_midnight(spark, moment, day):
     assert evaluate(spark, dates.format_local_date(F.lit(at(moment)), "Asia/Tokyo")) == day
@@ -78,7 +88,12 @@ def test_exact_sum_holds_totals_beyond_64_bits_of_millionths(spark):
 
 @pytest.mark.parametrize(
     ("base", "latest", "growth"),
-    [("100", "130.05", 30.1), ("100000000", "130049999.999999", 30.0), ("3", "4", 33.3), ("0.000001", "1000", 99999999900.0)],
+    [
+        ("100", "130.05", 30.1),
+        ("100000000", "130049999.999999", 30.0),
+        ("3", "4", 33.3),
+        ("0.000001", "1000", 99999999900.0),
+    ],
 )
 def test_growth_rounds_once_and_halves_up(spark, base, latest, growth):
     amounts = (F.lit(Decimal(text)).cast(money.MONEY) for text in (base, latest))
@@ -88,7 +103,8 @@ def test_growth_rounds_once_and_halves_up(spark, base, latest, growth):
 def test_only_one_whole_object_is_json(spark):
     # The broken texts are made up for the test.
     objects = ["{}", ' \n{"a": 1}\t', '{"a": 1, "a": 2}', '{"unparsed": "x", "items": 1}']
-    others = [None, "", "null", "1", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1}x', "{},{}", "{}]}", '{"a": NaN}', '{"b": tru}']
+    others = [None, "", "null", "1", "[]", '[{"a": 1}]']
+    others += ['{"a": 1', '{"a": 1}x', "{},{}", "{}]}", '{"a": NaN}', '{"b": tru}']
     texts = frame(spark, [{"text": text} for text in objects + others], "text string")
     parsed = json_values.with_json_object(texts, "text", ["a"]).where("json IS NOT NULL")
     assert sorted(row.text for row in parsed.select("text").collect()) == sorted(objects)
@@ -96,7 +112,8 @@ def test_only_one_whole_object_is_json(spark):
 
 def test_json_fields_keep_their_type(spark):
     texts = ['{"a": "7"}', '{"a": 7}', '{"a": 7.0}', '{"a": true}', '{"A": 7}', '{"b": {"a": 7}}', '{"a": "\\u00e9"}']
-    parsed = json_values.with_json_object(frame(spark, [{"text": text} for text in texts], "text string"), "text", ["a"])
+    rows = frame(spark, [{"text": text} for text in texts], "text string")
+    parsed = json_values.with_json_object(rows, "text", ["a"])
     found = parsed.select(json_values.json_string("json.a"), json_values.json_integer("json.a")).collect()
     assert [tuple(row) for row in found] == [("7", None), (None, 7), *[(None, None)] * 4, ("é", None)]
 

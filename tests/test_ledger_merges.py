@@ -67,7 +67,8 @@ def latched(spark):
     stored = [link(case, **row) for case, (row, *_) in BILLING_CASES.items()]
     lines = [charge(cost, month, case) for case, (_, pairs, _) in BILLING_CASES.items() for cost, month in pairs]
     billed = costs.billed_pairs(cost_lines(spark, [*lines, charge(9, project="not in the ledger")]))
-    return by("project_id", ledger.merge_first_billing(frame(spark, stored, LEDGER), billed, NOW).drop("change_type"))
+    merged = ledger.merge_first_billing(frame(spark, stored, LEDGER), billed, NOW)
+    return by("project_id", merged.drop("billing_change"))
 
 
 @pytest.mark.parametrize("case", LISTING_CASES)
@@ -96,7 +97,8 @@ def test_start_flag_lasts_until_local_midnight(spark, run_at, kept):
 
 def test_scope_protects_other_parents(spark):
     stored = frame(spark, [link("ours"), link("theirs", parent_account_id="OTHER")], LEDGER)
-    merged = ledger.reconcile_links(stored, frame(spark, [], SNAPSHOT), NOW, scope=frame(spark, [listed()] * 2, SNAPSHOT))
+    scope = frame(spark, [listed()] * 2, SNAPSHOT)
+    merged = ledger.reconcile_links(stored, frame(spark, [], SNAPSHOT), NOW, scope)
     assert by("project_id", merged, "status") == {"ours": "UNLINKED", "theirs": "ACTIVE"}
 
 

@@ -15,9 +15,10 @@ from spend_ledger.operators.running import OrderedGroups, Span, running_max, run
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.plans.alerts.queries import alert_project_surge
-from spend_ledger.sources.schemas import ACCOUNT_LISTINGS
+from spend_ledger.sources.plan_inspection import planned_scan_bytes
+from spend_ledger.sources.schemas import ACCOUNT_LISTINGS, COST_EXPORT
 from spend_ledger.sources.tables import Listings, Tables
-from tests.support import LAST_RUN, PARENT, assert_same_rows, by, frame, records
+from tests.support import LAST_RUN, PARENT, assert_same_rows, by, charge, frame, records
 
 # Settings under which Spark treats a few thousand rows as it would treat terabytes.
 AS_IF_LARGE = {
@@ -81,7 +82,9 @@ def test_snapshot_join_splits_a_customer_with_a_third_of_the_projects(large, cap
     account = {"run_at": LAST_RUN, "is_open": True, "master_billing_account": f"billingAccounts/{PARENT}"}
     accounts = frame(large, [account | {"account_name": f"billingAccounts/{n}"} for n in range(3000)], ACCOUNT_LISTINGS)
     projects = large.range(30_000, numPartitions=8).selectExpr(
-        "string(id) AS project_id", "'billingAccounts/' || IF(id % 3 = 0, 0, id div 10) AS account_name", "true AS billing_enabled"
+        "string(id) AS project_id",
+        "'billingAccounts/' || IF(id % 3 = 0, 0, id div 10) AS account_name",
+        "true AS billing_enabled",
     )
     listings = Listings(None, accounts, projects.withColumn("run_at", F.lit(LAST_RUN)))
     assert "skew=true" in executed_plan(build_snapshot(listings, RunCalendar([LAST_RUN]), PARENT), capsys)
@@ -96,10 +99,19 @@ def test_digest_limits_a_large_group_before_the_shuffle(spark, capsys):
 def test_surge_scan_reads_two_months_and_four_fields(spark, sample_dir, capsys):
     plan = executed_plan(alert_project_surge(spark, sample_dir), capsys)
     assert "In(invoice.month, [202512,202601])" in plan
-    assert "struct<billing_account_id:string,project:struct<id:string>,invoice:struct<month:string>,cost:double>" in plan
+    assert "<billing_account_id:string,project:struct<id:string>,invoice:struct<month:string>,cost:double>" in plan
     assert "SortAggregate" not in plan
 
 
+def test_export_stored_by_month_is_pruned_to_the_months_asked_for(spark, landing):
+    export = frame(spark, [charge(1, "202512"), charge(2, "202601"), charge(3, None)], COST_EXPORT)
+    folder = landing.folder / "cost_export.parquet"
+    export.withColumn("invoice_month", F.col("invoice.month")).write.parquet(str(folder), partitionBy="invoice_month")
+    assert by("invoice_month", landing.tables.cost_lines(), "cost") == {"202512": 1, "202601": 2, None: 3}
+    one_month = landing.tables.read("cost_export").where("invoice.month = '202601'")
+    assert planned_scan_bytes(one_month) == sum(path.stat().st_size for path in folder.glob("*=202601/*.parquet"))
+
+
 def test_daily_snapshot_reads_one_run(spark, sample_dir, capsys):
     listings = Tables(spark, sample_dir).listings()
     plan = executed_plan(build_snapshot(listings, RunCalendar.completed(listings.runs)[-1:], PARENT), capsys)
@@ -108,15 +120,17 @@ def test_daily_snapshot_reads_one_run(spark, sample_dir, capsys):
 
 def test_years_of_runs_fit_one_calendar(spark):
     runs = RunCalendar(LAST_RUN + timedelta(days=day) for day in range(3000))
-    moments = spark.range(-1, 3001, 500).select("id", F.timestamp_seconds(F.col("id") * 86_400 + LAST_RUN.timestamp()).alias("run_at"))
-    numbered = runs.rows_of(moments).select("id", runs.number("run_at"), runs.number_as_of("run_at"), runs.first_to_see("run_at"))
+    run_at = F.timestamp_seconds(F.col("id") * 86_400 + LAST_RUN.timestamp())
+    listing = runs.rows_of(spark.range(-1, 3600, 500).withColumn("run_at", run_at))
+    numbered = listing.select("id", runs.number("run_at"), runs.number_as_of("run_at"), runs.first_to_see("run_at"))
     assert [tuple(row) for row in numbered.collect()] == [(day, *[day + 1] * 3) for day in range(499, 3000, 500)]
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     chain = Random(3).sample(range(200), 200)
     groups = [chain, [1000, *range(1001, 1300)], [2000, 2001], [2002, 2003]]
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in groups[1]), (2000, 2001), (2001, 2000), (2003, 2002), (5000, 5000)]
+    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in groups[1])]
+    edges += [(2000, 2001), (2001, 2000), (2003, 2002), (5000, 5000)]
     rows = frame(spark, [{"node": one, "neighbour": other} for one, other in edges], "node int, neighbour int")
     found = by("node", connected_components(rows), "component")
     members = {label: {node for node in found if found[node] == label} for label in set(found.values())}

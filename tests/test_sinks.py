@@ -67,7 +67,8 @@ def test_old_versions_stay_readable_and_can_be_listed_for_removal(spark, landing
 
 def test_loading_a_month_again_replaces_only_that_month(spark, landing):
     def stored_after(lines, months=()):
-        return by("invoice_month", loads.ingest_cost_lines(cost_lines(spark, lines), landing.out, months).read(), "cost")
+        table = loads.ingest_cost_lines(cost_lines(spark, lines), landing.out, months)
+        return by("invoice_month", table.read(), "cost")
 
     assert stored_after([charge(1, "202512"), charge(2), charge(3, None)]) == {"202512": 1, "202601": 2, None: 3}
     assert stored_after([charge(9)]) == {"202512": 1, "202601": 9, None: 3}
@@ -107,7 +108,8 @@ def test_only_a_newer_valid_upload_replaces_the_staged_one(spark, landing, job_l
     good = json.dumps(listed())
     assert load(*(upload(10 + n, n, good) for n in range(1, 5))) == {1: 11, 2: 12, 3: 13, 4: 14}
     # The cut-off line is made up for the test.
-    newer, broken, older, resent = upload(21, 1, good), upload(22, 2, good, good[:-1]), upload(3, 3, good), upload(14, 4, good)
+    broken = upload(22, 2, good, good[:-1])
+    newer, older, resent = upload(21, 1, good), upload(3, 3, good), upload(14, 4, good)
     assert load(newer, broken, older, resent) == {1: 21, 2: 12, 3: 13, 4: 14}
     assert job_log.lines(severity="WARNING", affected_count=1)
 
@@ -119,7 +121,8 @@ def test_quarantine_keeps_the_raw_line(spark, landing):
 
 
 def test_csv_keeps_every_name_for_spark_and_for_other_readers(spark, landing):
-    names = ['say "hi", twice', '""', '"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "  padded\t", " ", "#1", "株🛰", "null"]
+    names = ['say "hi", twice', '""', '"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
+    names += ["  padded\t", " ", "#1", "株🛰", "null"]
     snapshot = [listed(f"p{number}", sub_account_name=name) for number, name in enumerate([*names, None])]
     export_snapshot_csv(frame(spark, [*snapshot, listed("")], SNAPSHOT).coalesce(1), landing.out)
     expected = {row["project_id"]: row["sub_account_name"] for row in snapshot}
@@ -133,7 +136,8 @@ def test_csv_keeps_every_name_for_spark_and_for_other_readers(spark, landing):
 
 def test_scan_sizes_are_those_of_each_scopes_files(spark, landing):
     landing.add("cost_export", [charge(1, "202512"), charge(1, "202512"), charge(2, "202401"), charge(3, None)])
-    scopes = by("scan_scope", scan_budget_audit(spark, str(landing.folder), Settings(scan_budget_bytes=1, output_dir=landing.out)))
+    frugal = Settings(scan_budget_bytes=1, output_dir=landing.out)
+    scopes = by("scan_scope", scan_budget_audit(spark, str(landing.folder), frugal))
 
     def size(pattern):
         return sum(path.stat().st_size for path in Path(landing.out).rglob(pattern))

@@ -13,7 +13,7 @@ from spend_ledger.streaming import sink
 from spend_ledger.streaming.errors import ErrorRateStream, IncidentMonitor
 from spend_ledger.streaming.runs import StalledRunsStream
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_sql, at, by, log_line, records
+from tests.support import assert_matches_sql, at, by, frame, log_line, records
 
 NOON = at("2026-02-01 12:00")
 
@@ -114,3 +114,12 @@ def test_folding_changes_keeps_the_newest_rows(spark, landing, monkeypatch):
     table.write(rows(1, 9, value=99), 2)
     assert sorted(map(itemgetter("id", "value"), records(table.read()))) == [(2, 1), (3, 2), (4, 2)]
     assert list(by("id", table.written_by(2).orderBy("id"))) == [3, 4]
+
+
+def test_folding_forgets_facts_beyond_the_retention(spark, landing, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
+    table = sink.StreamTable(spark, landing.out, "ts timestamp", retention="1 day")
+    days = [NOON + timedelta(days=day) for day in range(3)]
+    for batch_id, day in enumerate(days):
+        table.write(frame(spark, [{"ts": day}], "ts timestamp"), batch_id)
+    assert sorted(by("ts", table.read())) == days[1:]
