@@ -67,14 +67,14 @@ def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings =
     The ledger must end up as if each complete listing had been merged exactly once.
     """
     site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
-    attempts = site.attempted_runs()[-3:].times
-    complete = [run_at for run_at in site.completed_runs().times if run_at in attempts]
+    attempts = still_due([Batch(run_at) for run_at in site.attempted_runs()[-3:].times], site.store.table.current())
+    complete = sorted({Batch(run_at) for run_at in site.completed_runs().times}.intersection(attempts))
     stopped, repeated = complete[:1], complete[-1:]
-    for run_at in sorted(attempts + repeated):
-        if run_at in stopped:
-            stage_listing(site, run_at, Batch(run_at).new_log().start())
-        [result] = run_batches(site, Batch(run_at))
-        if run_at in complete:
+    for batch in sorted(attempts + repeated):
+        if batch in stopped:
+            stage_listing(site, batch.run_at, batch.new_log().start())
+        [result] = run_batches(site, batch)
+        if batch in complete:
             result.raise_if_failed()
     return site.store.scan_ledger()
 

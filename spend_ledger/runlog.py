@@ -14,7 +14,6 @@ RUN_FINISHED = "run finished"
 RUN_ABORTED = "run aborted"
 
 logger = logging.getLogger("spend_ledger")
-logger.addHandler(logging.NullHandler())
 
 
 class RunLog:
@@ -44,7 +43,7 @@ class RunLog:
         if error is None:
             self._emit(logging.INFO, RUN_FINISHED, {})
         else:
-            self.error(RUN_ABORTED, error)
+            self._emit(logging.ERROR, RUN_ABORTED, _cause(error), error)
 
     def step(self, operation: str, **fields: object) -> None:
         """Record that a step is done, with its counts."""
@@ -59,13 +58,13 @@ class RunLog:
         self._emit(logging.WARNING, message, fields)
 
     def error(self, message: str, error: BaseException, **fields: object) -> None:
-        """Record a failure with its type and detail."""
-        cause = {"error_type": type(error).__name__, "error_detail": str(error)}
-        self._emit(logging.ERROR, message, cause | fields, error)
+        """Record a failure that does not stop the run."""
+        self._emit(logging.ERROR, message, fields | _cause(error))
 
     def _emit(self, level: int, message: str, fields: dict, error: BaseException | None = None) -> None:
-        context = {"run_id": self.run_id, "fields": {"batch_name": self.batch_name, **fields}}
-        logger.log(level, message, extra=context, exc_info=error)
+        fields = {"batch_name": self.batch_name, **fields}
+        context = {"event": message, "run_id": self.run_id, "fields": fields}
+        logger.log(level, "%s: %s", message, fields, extra=context, exc_info=error)
 
 
 class JsonLineFormatter(logging.Formatter):
@@ -78,8 +77,12 @@ class JsonLineFormatter(logging.Formatter):
         line = {
             "ts": datetime.fromtimestamp(record.created, UTC).isoformat(),
             "severity": record.levelname,
-            "message": record.getMessage(),
+            "message": getattr(record, "event", record.getMessage()),
             "run_id": getattr(record, "run_id", None),
             "json_fields": json.dumps(fields, default=str),
         }
         return json.dumps(line)
+
+
+def _cause(error: BaseException) -> dict[str, str]:
+    return {"error_type": type(error).__name__, "error_detail": str(error)}

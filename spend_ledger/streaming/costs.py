@@ -60,8 +60,10 @@ class FirstCrossingStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = materialize(self.watched(crossings.cost_arrivals(batch)))
-        arrivals = new.unionByName(self.balances.read_matching(new.select(COST_KEY)), allowMissingColumns=True)
-        self.announced.write(self.find(arrivals).join(self.announced.read(), self._key, "left_anti"), batch_id)
+        projects = new.select(COST_KEY)
+        arrivals = new.unionByName(self.balances.read_matching(projects), allowMissingColumns=True)
+        unannounced = self.find(arrivals).join(self.announced.read_matching(projects), self._key, "left_anti")
+        self.announced.write(unannounced, batch_id)
         # Balances move last, so a micro-batch that is repeated after a stop still starts from the old ones.
         self.balances.write(crossings.balances(arrivals), batch_id)
 

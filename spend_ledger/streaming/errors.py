@@ -53,9 +53,8 @@ class IncidentMonitor(ErrorRateStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        touched = self.windows.written_by(batch_id).select(RESOURCE_KEY)
-        incidents = error_incidents(self.windows.read_matching(touched), self._quiet)
-        self.incidents.write(incidents, batch_id, replacing=touched)
+        incidents = error_incidents(self.windows.read_touched(batch_id, RESOURCE_KEY), self._quiet)
+        self.incidents.write(incidents, batch_id, replacing=self.windows.written_by(batch_id).select(RESOURCE_KEY))
 
     def result(self) -> DataFrame:
         return self.incidents.read()

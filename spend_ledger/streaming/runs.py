@@ -58,8 +58,7 @@ class AlertDeliveryStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.events.write(batch, batch_id)
-        touched = self.events.written_by(batch_id).select(RUN_KEY)
-        self.matches.write(match_receipts(self.events.read_matching(touched)), batch_id)
+        self.matches.write(match_receipts(self.events.read_touched(batch_id, RUN_KEY)), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -41,6 +41,12 @@ class StreamTable:
         changes = lookup_join(self._table.read(), groups.distinct(), groups.columns, "left_semi")
         return self._newest(changes).select(self._columns)
 
+    def read_touched(self, batch_id: int, columns: Sequence[str]) -> DataFrame:
+        """All current rows of the groups, by `columns`, to which the latest micro-batch wrote."""
+        if self._table.current().number == 1:
+            return self.read()
+        return self.read_matching(self.written_by(batch_id).select(*columns))
+
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that the latest micro-batch, `batch_id`, added or updated."""
         return self._table.read().where(f"batch_id = {batch_id:d} AND NOT withdrawn").select(self._columns)

@@ -197,7 +197,7 @@ class JobLog:
     def lines(self, **wanted: object) -> list[dict]:
         """The lines, flattened, that have all the `wanted` values."""
         lines = (
-            {"severity": record.levelname, "message": record.getMessage(), "run_id": record.run_id, **record.fields}
+            {"severity": record.levelname, "message": record.event, "run_id": record.run_id, **record.fields}
             for record in self._captured.records
             if record.name == "spend_ledger"
         )
