@@ -78,10 +78,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _add_settings(command: argparse.ArgumentParser, output_required: bool) -> None:
+def _add_settings(command: argparse.ArgumentParser, changes_ledger: bool) -> None:
     command.add_argument("--data-dir", required=True, help="the folder of input tables")
-    command.add_argument("--output-dir", required=output_required, help="the folder in which jobs keep their tables")
-    command.add_argument("--parent-account-id", help="the reseller's own billing account")
+    command.add_argument("--output-dir", required=changes_ledger, help="the folder in which jobs keep their tables")
+    command.add_argument("--parent-account-id", required=changes_ledger, help="the reseller's own billing account")
     command.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO time, UTC by default")
     command.add_argument("--time-zone", help="the zone in which the business reads dates")
     command.add_argument("--ledger-cost-month", help="the yyyyMM month of the stored ledger's costs")
@@ -102,13 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     batch.add_argument("--quiet-bootstrap", action="store_true", help="announce no billing in a new ledger")
     batch.add_argument("--refuse-empty-snapshot", action="store_true", help="fail rather than unlink everything")
-    _add_settings(batch, output_required=True)
+    _add_settings(batch, changes_ledger=True)
     batch.set_defaults(command=_run_batch)
 
     query = commands.add_parser("query", help="run a named query")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--save", help="a new folder for the whole result as Parquet, instead of printing it")
     query.add_argument("--rows", type=int, default=20, help="rows to print")
-    _add_settings(query, output_required=False)
+    _add_settings(query, changes_ledger=False)
     query.set_defaults(command=_run_query)
     return parser

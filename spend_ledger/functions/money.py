@@ -15,7 +15,7 @@ MONEY = DecimalType(26, 6)
 
 
 def exact_sum(amount: str = "cost", where: str | None = None) -> Column:
-    """Aggregate: the exact sum of a double column over the rows that meet `where`; null if all are null.
+    """Aggregate: the exact sum of an amount column over the rows that meet `where`; null if all are null.
 
     Whole units and millionths are added as two integers and joined once per group. That is as exact
     as a decimal sum and nearly as fast as a floating-point one.

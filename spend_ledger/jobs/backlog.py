@@ -23,7 +23,8 @@ from spend_ledger.sources.published import Version
 def run_backlog(site: Installation, base: Version, logs: Mapping[Batch, RunLog]) -> dict[Batch, JobError]:
     """Apply the batches in `logs` to version `base` of the ledger, each on the costs known at its time.
 
-    Returns the batches that were refused. They change nothing, and do not hold up the others.
+    Returns the batches that were refused. They change nothing, and do not hold up the others. Only
+    faulty rows in a listing stop them all, because the listings are staged together.
     """
     site, refused = replace(site, point_in_time=True), {}
     daily = sorted(batch for batch in logs if batch.batch_type == DAILY)

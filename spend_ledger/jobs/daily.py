@@ -34,9 +34,10 @@ def stage_listing(site: Installation, run_at: datetime, log: RunLog) -> DataFram
     require_complete(run_at, site.completed_runs())
     parent = site.settings.parent_account_id
     snapshot = site.store.stage_snapshot(build_snapshot(site.tables.listings(), RunCalendar([run_at]), parent))
-    if site.refuse_empty_snapshot and snapshot.isEmpty():
+    links = snapshot.count()
+    if site.refuse_empty_snapshot and not links:
         raise IncompleteListing(f"the listing of {run_at.isoformat()} holds no link under {parent}")
-    log.step("stage_snapshot")
+    log.step("stage_snapshot", project_count=links)
     return snapshot
 
 

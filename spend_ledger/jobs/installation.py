@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from spend_ledger.errors import ConfigurationError
 from spend_ledger.operators.costs import lines_exported_by
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.settings import Settings
@@ -41,7 +42,10 @@ class Installation:
     def open(
         cls, tables: Tables, settings: Settings, use_ledger: bool = True, use_export: bool = True, **options: bool
     ) -> Self:
-        """Work on the ledger under `settings.output_dir`, which starts from the one among `tables`, if any."""
+        """Work on the ledger under `settings.output_dir`, which starts from the one among `tables`.
+
+        A ledger or an export that `tables` lacks, or that is not to be used, counts as absent.
+        """
         opening = tables.ledger() if use_ledger and tables.has_ledger() else None
         lines = tables.cost_lines() if use_export and tables.has("cost_export") else None
         store = LedgerStore(tables.spark, output_folder(tables.spark, settings), opening)
@@ -59,6 +63,11 @@ class Installation:
         """Whether a daily batch on version `base` creates the ledger, and should announce no billing."""
         return self.quiet_bootstrap and self.store.is_new(base)
 
+    def require_export(self) -> None:
+        """Refuse to go on without a cost export."""
+        if self.cost_lines is None:
+            raise ConfigurationError("this job needs a cost export, and none is configured")
+
     def lines_for(self, run_at: datetime) -> DataFrame | None:
         """The cost lines that a batch at `run_at` takes into account, if there is an export."""
         if self.point_in_time and self.cost_lines is not None:

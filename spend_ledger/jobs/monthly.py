@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spend_ledger.errors import ConfigurationError, NoCostCoverage
+from spend_ledger.errors import NoCostCoverage
 from spend_ledger.functions.dates import previous_month_key
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import MONTHLY, Batch
@@ -29,9 +29,7 @@ def stage_costs(site: Installation, links: DataFrame, run_at: datetime, log: Run
     Links without lines are set to zero, so an export that is empty or someone else's would wipe every
     stored cost. The month is therefore refused if there are links and no cost meets any of them.
     """
-    if site.cost_lines is None:
-        raise ConfigurationError("the monthly batch needs a cost export")
-
+    site.require_export()
     month, seen = previous_month_key(run_at), Observation()
     totals = monthly_cost(invoice_month_lines(site.lines_for(run_at), month))
     costs = site.store.stage_monthly_cost(

@@ -43,7 +43,7 @@ def service_shares(lines: DataFrame) -> DataFrame:
 def segment_customers(lines: DataFrame, segments: int = SEGMENTS) -> Segmentation:
     """Cluster customers by `service_shares`. Means and distances are exact over all services."""
     shares = materialize(service_shares(lines))
-    members = materialize(_cluster(shares, segments))
+    members = _cluster(shares, segments)
     labelled = shares.join(members, "sub_account_id")
     sizes = members.groupBy("segment").agg(F.expr("count(*) AS customers"))
     profiles = materialize(

@@ -93,6 +93,11 @@ def running_project_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def summarize_lines(lines: DataFrame) -> DataFrame:
+    """One line per cost key, month and currency, on which the batches act as on `lines`, which may be a stream."""
+    return lines.where("project_id IS NOT NULL").groupBy(*PROJECT_MONTH, "currency").agg(exact_sum().alias("cost"))
+
+
 def multi_currency_groups(lines: DataFrame) -> DataFrame:
     """The project months whose lines are in more than one currency."""
     return (
@@ -107,10 +112,10 @@ def multi_currency_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def month_pairs(lines: DataFrame, keys: Sequence[str], base_month: str, latest_month: str) -> DataFrame:
+def month_pairs(lines: DataFrame, keys: Sequence[str], base_month: str, last_month: str) -> DataFrame:
     """Per `keys`, the decimal sums `base` and `latest` of two months; null for a month without costs."""
     return (
-        invoice_month_lines(lines, base_month, latest_month)
+        invoice_month_lines(lines, base_month, last_month)
         .withColumn("is_base", F.col("invoice_month") == base_month)
         .groupBy(*keys)
         .agg(exact_sum(where="is_base").alias("base"), exact_sum(where="NOT is_base").alias("latest"))

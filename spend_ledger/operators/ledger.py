@@ -120,4 +120,6 @@ def _apply(
     rows: DataFrame, link: Fields, changes: Sequence[Transition], run_at: datetime, label: str | None = None
 ) -> DataFrame:
     after = transitions.advance(link, changes, F.lit(run_at))
-    return rows.withColumns(after | {label: transitions.change_type(changes)} if label else after)
+    if label:
+        after[label] = transitions.change_type(changes)
+    return rows.withColumns(after)

@@ -157,8 +157,8 @@ def growth_leads(spells: DataFrame, runs: RunCalendar, leads: int = 50) -> DataF
 def project_moves(spells: DataFrame, runs: RunCalendar) -> DataFrame:
     """Each time a project showed up under an account that did not hold it when it was last seen."""
     named = materialize(spells.where("project_id != ''").select(*COST_KEY, "first_run", "last_run"))
-    with_several_spells = named.groupBy("project_id").count().where("count > 1")
-    held = lookup_join(named, with_several_spells, ["project_id"], "left_semi")
+    accounts = named.groupBy("project_id").agg(F.expr("min(sub_account_id) != max(sub_account_id) AS several"))
+    held = materialize(lookup_join(named, accounts.where("several"), ["project_id"], "left_semi"))
 
     sightings = held.selectExpr(*COST_KEY, "explode(sequence(first_run, last_run)) AS run_no")
     by_project = Window.partitionBy("project_id").orderBy("run_no")

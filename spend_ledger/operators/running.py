@@ -72,6 +72,7 @@ class OrderedGroups:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS
     ) -> None:
         self._keys, self._order = list(keys), list(order)
+        # Rows picked at random become the cuts, so a group gets blocks in proportion to its size.
         cuts = (
             rows.select(*keys, F.struct(*order).alias("position"))
             .sample(1 / block_rows, seed=0)

@@ -33,12 +33,13 @@ def scan_sub_accounts(accounts: DataFrame, runs: RunCalendar, parent: str | None
     """Presence masks of the accounts under `parent`, closed ones included; under any parent if it is `None`."""
     master = F.col("master_billing_account")
     wanted = accounts.where(master != "" if parent is None else master == ACCOUNT_PREFIX + parent)
-    return normalize_accounts(presence(wanted, accounts.drop("run_at").columns, runs))
+    listed = ["account_name", "display_name", "is_open", "master_billing_account"]
+    return normalize_accounts(presence(wanted, listed, runs))
 
 
 def scan_project_links(projects: DataFrame, runs: RunCalendar) -> DataFrame:
     """Presence masks of each project under each account."""
-    return presence(projects, projects.drop("run_at").columns, runs)
+    return presence(projects, ["account_name", "project_id", "billing_enabled"], runs)
 
 
 def build_snapshot(listings: Listings, runs: RunCalendar, parent: str | None) -> DataFrame:

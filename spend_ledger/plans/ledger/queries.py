@@ -1,5 +1,6 @@
 """The daily and monthly batches, their single steps, and repairs."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import count, takewhile
 
@@ -7,38 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.errors import InvalidRows, NoCostCoverage
 from spend_ledger.functions.dates import monthly_run_time, next_daily_run_time, shift_month
-from spend_ledger.functions.links import COST_KEY
+from spend_ledger.jobs import maintenance
 from spend_ledger.jobs.batches import run_batches
-from spend_ledger.jobs.daily import stage_listing
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, still_due
-from spend_ledger.operators.costs import billed_pairs, lifetime_facts
-from spend_ledger.operators.ledger import (
-    changed_links,
-    count_changes,
-    daily_merge,
-    merge_first_billing,
-    reconcile_links,
-)
-from spend_ledger.operators.replay import replay_batches
-from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.operators.snapshots import build_snapshot, link_spells, scan_sub_accounts
+from spend_ledger.operators.ledger import changed_links, count_changes, daily_merge
+from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.settings import DEFAULTS, Settings
-from spend_ledger.sources.ledger_store import widen
-from spend_ledger.sources.published import PublishedTable
-from spend_ledger.sources.schemas import DOUBLE, LEDGER, STRING, optional
 from spend_ledger.sources.tables import Tables
-from spend_ledger.sources.workspace import empty_frame, output_folder
-
-_COST_COLUMNS = ["prev_month_cost", "cost_currency", "ever_billed", "first_billed_month", "billing_newly_started"]
+from spend_ledger.streaming.costs import CostSummaryStream
 
 
 def daily_link_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the daily batch on the latest complete listing."""
+    """Run the daily batch on the latest complete listing, and return the ledger as published."""
     site = Installation.open(Tables(spark, data_dir), settings)
     return _ledger_after(site, Batch(site.completed_runs().latest))
 
 
+def daily_sync_incremental(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the daily batch on a running summary of the export, reading only the export files that are new.
+
+    The result is that of `daily_link_sync`, provided that export files are only ever added.
+    """
+    site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
+    summary = CostSummaryStream(site.tables.cost_line_stream(), f"{site.store.folder}/cost_summary").drain()
+    return _ledger_after(replace(site, cost_lines=summary), Batch(site.completed_runs().latest))
+
+
 def daily_sync_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which links and columns the daily batch would change, without publishing anything."""
     site = Installation.open(Tables(spark, data_dir), settings)
@@ -47,12 +43,6 @@ def daily_sync_preview(spark: SparkSession, data_dir: str, settings: Settings =
     return changed_links(ledger, daily_merge(ledger, snapshot, site.cost_lines, run.latest, settings.time_zone))
 
 
-def monthly_cost_update(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the monthly batch for last month. If it is refused, that is logged and the ledger stays as it was."""
-    site = Installation.open(Tables(spark, data_dir), settings)
-    return _ledger_after(site, Batch(monthly_run_time(settings.last_month, settings.time_zone), MONTHLY))
-
-
 def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Create a ledger from the earliest complete listing, without announcing old billing as new."""
     site = Installation.open(
@@ -62,21 +52,14 @@ def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rehearse recovery on the last three listings: a stop after staging, a manual rerun, a broken listing.
+    """Rehearse recovery on the last three listings: a stop after staging, a manual rerun, a broken listing."""
+    return maintenance.rehearse_recovery(Installation.open(Tables(spark, data_dir), settings, point_in_time=True))
 
-    The ledger must end up as if each complete listing had been merged exactly once.
-    """
-    site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
-    attempts = still_due([Batch(run_at) for run_at in site.attempted_runs()[-3:].times], site.store.table.current())
-    complete = sorted({Batch(run_at) for run_at in site.completed_runs().times}.intersection(attempts))
-    stopped, repeated = complete[:1], complete[-1:]
-    for batch in sorted(attempts + repeated):
-        if batch in stopped:
-            stage_listing(site, batch.run_at, batch.new_log().start())
-        [result] = run_batches(site, batch)
-        if batch in complete:
-            result.raise_if_failed()
-    return site.store.scan_ledger()
+
+def monthly_cost_update(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the monthly batch for last month. If it is refused, that is logged and the ledger stays as it was."""
+    site = Installation.open(Tables(spark, data_dir), settings)
+    return _ledger_after(site, Batch(monthly_run_time(settings.last_month, settings.time_zone), MONTHLY))
 
 
 def scheduled_batch_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,53 +72,30 @@ def scheduled_batch_cycle(spark: SparkSession, data_dir: str, settings: Settings
 
 def link_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the latest snapshot into the ledger, and show what happened to each link."""
-    site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
-    base, run = site.store.table.current(), site.completed_runs()[-1:]
-    snapshot = build_snapshot(site.tables.listings(), run, settings.parent_account_id)
-    return site.store.publish_changes(reconcile_links(site.store.scan_ledger(base), snapshot, run.latest), base)
+    return maintenance.reconcile_latest(Installation.open(Tables(spark, data_dir), settings, use_export=False))
 
 
 def multi_parent_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the latest listing of all parents at once, and count the changes under each.
-
-    A parent that the listing does not mention keeps its links.
-    """
+    """Merge the latest listing of all parents at once, and count the changes under each."""
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
-    base, run, listings = site.store.table.current(), site.completed_runs()[-1:], site.tables.listings()
-    snapshot = build_snapshot(listings, run, parent=None)
-    accounts = scan_sub_accounts(listings.accounts, run, parent=None)
-    merged = reconcile_links(site.store.scan_ledger(base), snapshot, run.latest, scope=accounts)
-    return site.store.publish_changes(merged, base).groupBy("parent_account_id").agg(*count_changes())
+    return maintenance.reconcile_latest(site, all_parents=True).groupBy("parent_account_id").agg(*count_changes())
 
 
 def first_billing_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Latch and backdate first billing as the next daily batch would, and show what happened to each link."""
     site = Installation.open(Tables(spark, data_dir), settings)
-    base, run_at = site.store.table.current(), next_daily_run_time(settings.as_of, settings.time_zone)
-    merged = merge_first_billing(site.store.scan_ledger(base), billed_pairs(site.tables.cost_lines()), run_at)
-    return site.store.publish_changes(merged.withColumnRenamed("billing_change", "change_type"), base)
+    return maintenance.latch_billing(site, next_daily_run_time(settings.as_of, settings.time_zone))
 
 
 def ledger_column_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add each link's all-time cost and last paying month to the ledger, so that rules need not scan the export."""
-    site = Installation.open(Tables(spark, data_dir), settings)
-    base = site.store.table.current()
-    added = [optional("lifetime_cost", DOUBLE), optional("last_billed_month", STRING)]
-    wider = site.store.scan_ledger(base, widen(site.store.scan_ledger(base).schema, *added))
-    facts = lifetime_facts(site.tables.cost_lines()).selectExpr(
-        *COST_KEY, "double(net_cost) AS lifetime_cost", "last_positive_month AS last_billed_month"
-    )
-    filled = wider.drop(*(column.name for column in added)).join(facts, COST_KEY, "left")
-    return site.store.publish(filled.select(wider.columns), base)
+    return maintenance.backfill_lifetime_columns(Installation.open(Tables(spark, data_dir), settings))
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the link history of a lost ledger, as a new table, by replaying the retained listings."""
-    listings = Tables(spark, data_dir).listings()
-    runs = RunCalendar.completed(listings.runs)
-    spells = link_spells(listings, runs, settings.parent_account_id)
-    rebuilt = replay_batches(empty_frame(spark, LEDGER), spells, runs, settings.time_zone).drop(*_COST_COLUMNS)
-    return PublishedTable(spark, f"{output_folder(spark, settings)}/rebuilt_links").replace(rebuilt)
+    site = Installation.open(Tables(spark, data_dir), settings, use_ledger=False, use_export=False)
+    return maintenance.rebuild_links(site)
 
 
 def _ledger_after(site: Installation, *batches: Batch) -> DataFrame:

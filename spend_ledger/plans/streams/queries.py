@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.settings import DEFAULTS, Settings
-from spend_ledger.sources.tables import Tables, scan_cost_export
+from spend_ledger.sources.tables import Tables
 from spend_ledger.sources.workspace import output_folder
 from spend_ledger.streaming.costs import CostTotalsStream, FirstBillingStream, SurgeWarningStream
 from spend_ledger.streaming.errors import ErrorRateStream, IncidentMonitor
@@ -42,20 +42,20 @@ def alert_delivery_stream(spark: SparkSession, data_dir: str, settings: Settings
 
 def cost_totals_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each project's monthly total current as exports arrive, instead of rescanning history."""
-    lines = scan_cost_export(Tables(spark, data_dir).stream("cost_export"))
+    lines = Tables(spark, data_dir).cost_line_stream()
     return CostTotalsStream(lines, f"{output_folder(spark, settings)}/cost_totals").drain()
 
 
 def first_billing_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Announce a project's first billing as soon as its cost arrives, once only."""
     tables = Tables(spark, data_dir)
-    lines = scan_cost_export(tables.stream("cost_export"))
+    lines = tables.cost_line_stream()
     return FirstBillingStream(lines, tables.ledger, f"{output_folder(spark, settings)}/first_billing").drain()
 
 
 def surge_warning_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Warn within the month, as soon as a project's running cost passes 130% of the month before."""
-    lines = scan_cost_export(Tables(spark, data_dir).stream("cost_export"))
+    lines = Tables(spark, data_dir).cost_line_stream()
     return SurgeWarningStream(lines, f"{output_folder(spark, settings)}/surge_warnings", settings.surge_ratio).drain()
 
 

@@ -78,6 +78,10 @@ class Tables:
         """The cost export as flat cost lines."""
         return scan_cost_export(self.read("cost_export"))
 
+    def cost_line_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The cost export as a stream of flat cost lines."""
+        return scan_cost_export(self.stream("cost_export", files_per_batch))
+
     def listings(self) -> Listings:
         """The three listing tables."""
         return Listings(self.read("listing_runs"), self.read("account_listings"), self.read("project_listings"))

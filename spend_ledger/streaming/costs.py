@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spend_ledger.functions.links import COST_KEY
 from spend_ledger.functions.money import MONEY
 from spend_ledger.operators import crossings
-from spend_ledger.operators.costs import PROJECT_MONTH, project_cost_lines, running_project_totals
+from spend_ledger.operators.costs import PROJECT_MONTH, project_cost_lines, running_project_totals, summarize_lines
 from spend_ledger.sources.workspace import materialize
 from spend_ledger.streaming.job import StreamJob
 from spend_ledger.streaming.sink import StreamTable
@@ -36,6 +36,24 @@ class CostTotalsStream(StreamJob):
         return self.totals.read()
 
 
+class CostSummaryStream(StreamJob):
+    """Keeps a summary of the export that can stand in for it, so that a batch need not scan all history.
+
+    The summary has no export times, and so cannot serve a batch that replays the past.
+    """
+
+    def __init__(self, lines: DataFrame, folder: str) -> None:
+        super().__init__(summarize_lines(lines), folder, output_mode="update")
+        columns = f"{_BALANCES}, currency string"
+        self.summary = StreamTable(lines.sparkSession, f"{folder}/summary", columns, [*PROJECT_MONTH, "currency"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.summary.write(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.summary.read()
+
+
 class FirstCrossingStream(StreamJob):
     """Announces, once per `key`, the first export after which a running cost meets a condition.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spend_ledger.errors import ConfigurationError
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.sources.published import PublishedTable
 
@@ -58,7 +59,10 @@ class StreamTable:
     def write(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None, **notes: object) -> None:
         """Add or update `rows`. Current rows that match `replacing` and are not among them are withdrawn."""
         version = self._table.current()
-        if version.notes.get("batch_id", -1) >= batch_id:
+        last_batch_id = version.notes.get("batch_id", -1)
+        if last_batch_id > batch_id:
+            raise ConfigurationError(f"{self._table.root} is ahead of its stream, which has lost its checkpoint")
+        if last_batch_id == batch_id:
             # Spark commits a stream's state only as the micro-batch is computed, so it still has to be.
             rows.write.format("noop").mode("append").save()
             return

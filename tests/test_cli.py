@@ -4,7 +4,9 @@ import json
 
 from spend_ledger.cli import main
 from spend_ledger.plans.catalogue import named_queries
-from tests.support import at, by, charge
+from tests.support import PARENT, at, by, charge
+
+DAILY_BATCH = ["batch", "--parent-account-id", PARENT]
 
 
 def test_list_describes_every_query(capsys):
@@ -18,7 +20,7 @@ def test_alert_sees_the_ledger_that_the_batch_published(spark, landing, capsys):
     landing.add_listing(at("2026-02-01 17:00"), ["p1", "p2"])
     folders = ["--data-dir", str(landing.folder), "--output-dir", str(landing.folder)]
 
-    assert main(["batch", *folders]) == 0
+    assert main([*DAILY_BATCH, *folders]) == 0
     logged = [json.loads(line) for line in capsys.readouterr().err.splitlines()]
     assert (logged[0]["message"], logged[-1]["message"]) == ("run started", "run finished")
     assert all(json.loads(line["json_fields"])["batch_name"] == "daily" for line in logged)
@@ -29,5 +31,5 @@ def test_alert_sees_the_ledger_that_the_batch_published(spark, landing, capsys):
 
 def test_broken_listing_gives_a_failure_status(landing, capsys):
     landing.add_listing(at("2026-02-01 17:00"), ["p1"], completed=False)
-    assert main(["batch", "--data-dir", str(landing.folder), "--output-dir", landing.out]) == 1
+    assert main([*DAILY_BATCH, "--data-dir", str(landing.folder), "--output-dir", landing.out]) == 1
     assert "IncompleteListing" in capsys.readouterr().err

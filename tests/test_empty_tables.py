@@ -10,6 +10,7 @@ from spend_ledger.sources.schemas import INPUT_TABLES
 NEED_A_LISTING = [
     "daily_link_sync",
     "daily_sync_first_run",
+    "daily_sync_incremental",
     "daily_sync_preview",
     "link_reconcile",
     "multi_parent_reconcile",

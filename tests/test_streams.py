@@ -7,13 +7,15 @@ from operator import itemgetter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spend_ledger.errors import ConfigurationError
+from spend_ledger.plans.ledger.queries import daily_sync_incremental
 from spend_ledger.plans.streams import queries
 from spend_ledger.sources import files
 from spend_ledger.streaming import sink
 from spend_ledger.streaming.errors import ErrorRateStream, IncidentMonitor
 from spend_ledger.streaming.runs import StalledRunsStream
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_sql, at, by, frame, log_line, records
+from tests.support import assert_matches_sql, at, by, charge, frame, log_line, records
 
 NOON = at("2026-02-01 12:00")
 
@@ -101,6 +103,19 @@ def test_link_stream_warns_that_billing_is_skipped(spark, landing, job_log):
     assert job_log.lines(severity="WARNING", operation="scan_export")
 
 
+def test_incremental_sync_remembers_costs_without_reading_them_again(spark, landing):
+    def billed_after(day, *lines):
+        landing.add("cost_export", lines)
+        landing.add_listing(NOON + timedelta(days=day), ["p1", ""])
+        return by("project_id", daily_sync_incremental(spark, str(landing.folder), landing.settings), "ever_billed")
+
+    assert billed_after(0, charge(-5), charge(-5, project="")) == {"p1": False, "": False}
+    [first_export] = (landing.folder / "cost_export.parquet").iterdir()
+    # The damage is made up for the test: opening this file again would fail.
+    first_export.write_bytes(b"not Parquet")
+    assert billed_after(1, charge(5), charge(6, project="")) == {"p1": False, "": True}
+
+
 def test_folding_changes_keeps_the_newest_rows(spark, landing, monkeypatch):
     monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
     table = sink.StreamTable(spark, landing.out, "id bigint, value int", ["id"])
@@ -114,6 +129,8 @@ def test_folding_changes_keeps_the_newest_rows(spark, landing, monkeypatch):
     table.write(rows(1, 9, value=99), 2)
     assert sorted(map(itemgetter("id", "value"), records(table.read()))) == [(2, 1), (3, 2), (4, 2)]
     assert list(by("id", table.written_by(2).orderBy("id"))) == [3, 4]
+    with pytest.raises(ConfigurationError, match="checkpoint"):
+        table.write(rows(1, 9, value=99), 0)
 
 
 def test_folding_forgets_facts_beyond_the_retention(spark, landing, monkeypatch):
