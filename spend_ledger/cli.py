@@ -34,10 +34,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _list_queries(_: argparse.Namespace) -> int:
+    lines = []
     for area, queries in queries_by_area().items():
-        print(f"{area}:")
-        for name, query in queries.items():
-            print(f"  {name:<29}{inspect.getdoc(query).splitlines()[0]}")
+        lines.append(f"{area}:")
+        lines.extend(f"  {name:<29}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
+    print("\n".join(lines))
     return 0
 
 
@@ -86,6 +87,7 @@ def _add_settings(command: argparse.ArgumentParser, changes_ledger: bool) -> Non
     command.add_argument("--time-zone", help="the zone in which the business reads dates")
     command.add_argument("--ledger-cost-month", help="the yyyyMM month of the stored ledger's costs")
     command.add_argument("--surge-ratio", type=Decimal, help="the month-on-month ratio above which cost surges")
+    command.add_argument("--only-alerts", nargs="+", metavar="NAME", help="the rules or signals that are due")
     command.add_argument("--digest-rows", type=int, help="hits shown in one message")
     command.add_argument("--scan-budget-bytes", type=int, help="the most that one rule may read")
 

@@ -1,14 +1,15 @@
 """The alert jobs: evaluate SQL rules or built-in signals, and put their digests in the outbox."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spend_ledger.errors import BadTemplate, JobError, ScanTooLarge
+from spend_ledger.errors import BadTemplate, ConfigurationError, JobError, ScanTooLarge
 from spend_ledger.functions.links import COST_KEY, UNLINKED
 from spend_ledger.operators.digests import overflow, render_digest, suppress_empty, with_message_text
 from spend_ledger.operators.rules import route_rules, run_sql_rule, summarize_hits, table_views
@@ -18,7 +19,9 @@ from spend_ledger.runlog import RunLog
 from spend_ledger.settings import Settings
 from spend_ledger.sources.outbox import write_outbox
 from spend_ledger.sources.plan_inspection import scan_budget
-from spend_ledger.sources.workspace import materialize, output_folder, small_frame
+from spend_ledger.sources.workspace import materialize, small_frame
+
+Alert = TypeVar("Alert", Row, Signal)
 
 # A link that arrives is a lead for sales; one that leaves or changes is a matter for customer care.
 CHANGE_CHANNELS = {
@@ -41,8 +44,9 @@ def run_alerts(
     `tables` gives the frame behind each table placeholder. Returns the digests that were sent.
     """
     with RunLog("alerts") as log:
-        enabled = route_rules(rules, overrides).where("enabled")
-        results = _evaluate_rules(enabled, tables, settings, log, settings.scan_budget_bytes)
+        due = _due({rule.rule_name: rule for rule in _catalogue(rules, overrides)}, settings)
+        enabled = [rule for rule in due if rule.enabled]
+        results = _evaluate_rules(rules.sparkSession, enabled, tables, settings, log, settings.scan_budget_bytes)
         digests = suppress_empty(results).select("*", overflow(settings.digest_rows))
         return _send(with_message_text(digests, "message"), "rules", settings, log)
 
@@ -52,7 +56,7 @@ def dry_run_rules(
 ) -> DataFrame:
     """Run every rule, disabled ones too, and return its route, `outcome` and hit count. Nothing is sent."""
     with RunLog("rule_dry_run") as log:
-        return _evaluate_rules(route_rules(rules, overrides), tables, settings, log, max_bytes=None)
+        return _evaluate_rules(rules.sparkSession, _catalogue(rules, overrides), tables, settings, log, max_bytes=None)
 
 
 def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
@@ -64,7 +68,8 @@ def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings)
         return materialize(digest.withColumns({"title": F.lit(signal.title), "channel": F.lit(signal.channel)}))
 
     with RunLog("signals") as log:
-        digests = map_concurrently(ledger.sparkSession, digest_of, built_in_signals(ledger, lines, settings))
+        due = _due({signal.name: signal for signal in built_in_signals(ledger, lines, settings)}, settings)
+        digests = map_concurrently(ledger.sparkSession, digest_of, due)
         return _send(with_message_text(reduce(DataFrame.unionByName, digests), "title"), "signals", settings, log)
 
 
@@ -93,11 +98,27 @@ def send_change_digests(events: DataFrame, settings: Settings) -> DataFrame:
         return _send(with_message_text(routed, title), "link_changes", settings, log)
 
 
+def _catalogue(rules: DataFrame, overrides: DataFrame) -> list[Row]:
+    """The routed rules. They are configuration, not data: each becomes one Spark query."""
+    return route_rules(rules, overrides).collect()
+
+
+def _due(alerts: Mapping[str, Alert], settings: Settings) -> list[Alert]:
+    unknown = sorted(set(settings.only_alerts) - alerts.keys())
+    if unknown:
+        raise ConfigurationError(f"no such alert: {', '.join(unknown)}")
+    return [alert for name, alert in alerts.items() if not settings.only_alerts or name in settings.only_alerts]
+
+
 def _evaluate_rules(
-    catalogue: DataFrame, tables: Mapping[str, DataFrame], settings: Settings, log: RunLog, max_bytes: int | None
+    spark: SparkSession,
+    rules: Sequence[Row],
+    tables: Mapping[str, DataFrame],
+    settings: Settings,
+    log: RunLog,
+    max_bytes: int | None,
 ) -> DataFrame:
-    """One result row per rule. The catalogue is configuration: each of its rows becomes one Spark query."""
-    spark = catalogue.sparkSession
+    """One row per rule with its `outcome` and its hits. A rule that fails is logged, and stops no other."""
     with table_views(spark, tables) as views:
         bindings = views | {"last_month": settings.last_month, "base_month": settings.base_month}
 
@@ -114,10 +135,10 @@ def _evaluate_rules(
             outcome = "firing" if count else "empty"
             return rule.asDict() | {"outcome": outcome, "result_count": count, "hit_lines": "\n".join(lines)}
 
-        return small_frame(spark, map_concurrently(spark, evaluate, catalogue.collect()), _RULE_RESULT)
+        return small_frame(spark, map_concurrently(spark, evaluate, rules), _RULE_RESULT)
 
 
 def _send(messages: DataFrame, job: str, settings: Settings, log: RunLog) -> DataFrame:
-    write_outbox(messages, output_folder(messages.sparkSession, settings), job, settings.as_of)
+    write_outbox(messages, job, settings)
     log.step("write_outbox")
     return messages

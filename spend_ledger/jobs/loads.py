@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.links import listed_status
@@ -15,6 +15,7 @@ from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import SNAPSHOT
 from spend_ledger.sources.tables import Listings
 from spend_ledger.sources.validation import missing_values
+from spend_ledger.sources.workspace import materialize
 
 
 def ingest_cost_lines(lines: DataFrame, folder: str, months: Sequence[str] = ()) -> PublishedTable:
@@ -31,19 +32,19 @@ def ingest_cost_lines(lines: DataFrame, folder: str, months: Sequence[str] = ())
 
 
 def backfill_monthly_costs(lines: DataFrame, folder: str) -> DataFrame:
-    """Replace the table of every project's cost per invoice month, and return it as stored."""
-    table = PublishedTable(lines.sparkSession, f"{folder}/monthly_costs", partition_by="invoice_month")
+    """Replace the table of every project's cost per invoice month, and return it as stored.
+
+    A project month in which no line has a cost has no total. It goes to `months_without_cost` instead.
+    """
+    spark = lines.sparkSession
     with RunLog("backfill_costs") as log:
-        left_out = Observation()
-        stored = table.replace(
-            costs.monthly_cost(lines)
-            .hint("rebalance", "invoice_month")
-            .observe(left_out, F.expr("count_if(month_cost IS NULL) AS affected_count"))
-            .where("month_cost IS NOT NULL")
-        )
-        if left_out.get["affected_count"]:
-            log.warning("project months without any cost were left out", operation="sum_costs", **left_out.get)
-        return stored
+        totals = materialize(costs.monthly_cost(lines))
+        costless = totals.where("month_cost IS NULL").select(costs.PROJECT_MONTH)
+        left_out = PublishedTable(spark, f"{folder}/months_without_cost").replace(costless).count()
+        if left_out:
+            log.warning("project months without any cost were left out", operation="sum_costs", affected_count=left_out)
+        table = PublishedTable(spark, f"{folder}/monthly_costs", partition_by="invoice_month")
+        return table.replace(totals.where("month_cost IS NOT NULL").hint("rebalance", "invoice_month"))
 
 
 def archive_snapshots(listings: Listings, runs: RunCalendar, parent: str, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from spend_ledger.functions.search import count_at_most
 from spend_ledger.sources.workspace import small_frame
 
-BLOCK_ROWS = 25_000
+# The mean size of a block, until the limit on cuts makes blocks larger.
+BLOCK_ROWS = 5_000
 
 # Bounds both broadcasts below: at most this many cuts, and fewer than twice as many block totals.
 MAX_CUTS = 4_096

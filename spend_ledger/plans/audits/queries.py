@@ -45,7 +45,10 @@ def export_daily_volume(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def scan_budget_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the export by month, and tell whether a rule on one month, two or all would fit the scan budget."""
+    """Store the export by month, and tell whether a rule on one month, two or all would fit the scan budget.
+
+    A scope that is not `allowed` is one that the alert job, through `plan_inspection.scan_budget`, refuses to read.
+    """
     stored = ingest_cost_lines(Tables(spark, data_dir).cost_lines(), output_folder(spark, settings))
     scopes = {
         "last_month": [settings.last_month],

@@ -10,7 +10,7 @@ from spend_ledger.runlog import RunLog
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.tables import Tables
-from spend_ledger.sources.workspace import materialize, output_folder
+from spend_ledger.sources.workspace import materialize, output_folder, small_frame
 
 
 def approx_billed_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,22 +34,22 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlink_risk_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score each stored link's risk of leaving, and log how well that foretold the latest listing."""
+    """Score each stored link's risk of leaving, and report how well that foretold the latest listing."""
     tables, parent = Tables(spark, data_dir), settings.parent_account_id
     with RunLog("unlink_risk") as log:
         listings = tables.listings()
         latest = build_snapshot(listings, RunCalendar.completed(listings.runs)[-1:], parent)
         links = unlink_risk.link_features(tables.ledger(), tables.cost_lines(), parent)
         risks = materialize(unlink_risk.held_out_risk(unlink_risk.label_departures(links, latest)))
-        log.step("evaluate", held_out_auc=unlink_risk.area_under_roc(risks))
+        _report(spark, settings, log, held_out_auc=unlink_risk.area_under_roc(risks))
         return risks
 
 
 def project_spend_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast last month's cost per project from the months before it, and log the error against the truth."""
+    """Forecast last month's cost per project from the months before it, and report the error."""
     with RunLog("spend_forecast") as log:
         forecasts = materialize(forecast.forecast_next_month(Tables(spark, data_dir).cost_lines(), settings.base_month))
-        log.step("evaluate", **forecast.forecast_errors(forecasts).first().asDict())
+        _report(spark, settings, log, **forecast.forecast_errors(forecasts).first().asDict())
         return forecasts
 
 
@@ -65,3 +65,11 @@ def error_detail_clusters(spark: SparkSession, data_dir: str, settings: Settings
     assigned = error_causes.assign_causes(Tables(spark, data_dir).logs())
     stored = PublishedTable(spark, f"{output_folder(spark, settings)}/error_causes").replace(assigned)
     return error_causes.summarize_causes(stored)
+
+
+def _report(spark: SparkSession, settings: Settings, log: RunLog, **measures: float | None) -> None:
+    """Log a model's quality, and publish it as the table `<model>_quality`."""
+    log.step("evaluate", **measures)
+    rows = [{"measure": name, "value": value} for name, value in measures.items()]
+    table = PublishedTable(spark, f"{output_folder(spark, settings)}/{log.batch_name}_quality", file_format="json")
+    table.replace(small_frame(spark, rows, "measure string, value double"))

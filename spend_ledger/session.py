@@ -9,6 +9,13 @@ _TUNING = {
     # Joins on a customer or project rely on adaptive execution to split the large ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike the default type, this one has the file statistics by which a filter on time skips data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A total per project and month is more stream state than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop the checkpoints of frames that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch runs dozens of stages, and a stream runs the same ones again and again.

@@ -1,5 +1,6 @@
 """What differs between installations and between runs. No job reads the clock or the environment."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -18,6 +19,7 @@ class Settings:
         time_zone: The zone in which the business reads dates.
         ledger_cost_month: The invoice month that the stored ledger's `prev_month_cost` stands for.
         surge_ratio: A month surges when it costs strictly more than this many times the month before.
+        only_alerts: The names of the rules or signals that are due. Without any, all are.
         digest_rows: The number of hits that one chat message shows.
         scan_budget_bytes: The most that one alert rule may read.
         output_dir: Where jobs keep their tables. Without it, each run takes a new scratch folder.
@@ -28,6 +30,7 @@ class Settings:
     time_zone: str = "Asia/Tokyo"
     ledger_cost_month: str = "202511"
     surge_ratio: Decimal = Decimal("1.30")
+    only_alerts: Sequence[str] = ()
     digest_rows: int = 50
     scan_budget_bytes: int = 10 * 2**30
     output_dir: str | None = None

@@ -1,19 +1,25 @@
 """The outbox: JSON lines of `{channel, text}` that a chat sender picks up."""
 
-from datetime import UTC, datetime
+from datetime import UTC
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spend_ledger.settings import Settings
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import OUTBOX_MESSAGE
+from spend_ledger.sources.workspace import output_folder
 
 
-def outbox(spark: SparkSession, folder: str, job: str, run_at: datetime) -> PublishedTable:
-    """The messages of one run of one job."""
-    run = f"{run_at.astimezone(UTC):%Y%m%dT%H%M%S}Z"
-    return PublishedTable(spark, f"{folder}/outbox/{job}/{run}", OUTBOX_MESSAGE, file_format="json")
+def outbox(spark: SparkSession, job: str, settings: Settings) -> PublishedTable:
+    """The messages of one run of a job. A run is its time, together with the alerts that it was limited to."""
+    run = f"{settings.as_of.astimezone(UTC):%Y%m%dT%H%M%S}Z"
+    if settings.only_alerts:
+        run += "-" + sha256(repr(sorted(settings.only_alerts)).encode()).hexdigest()[:12]
+    root = f"{output_folder(spark, settings)}/outbox/{job}/{run}"
+    return PublishedTable(spark, root, OUTBOX_MESSAGE, file_format="json")
 
 
-def write_outbox(messages: DataFrame, folder: str, job: str, run_at: datetime) -> DataFrame:
+def write_outbox(messages: DataFrame, job: str, settings: Settings) -> None:
     """Publish a run's messages. Running it again replaces them, and leaves other runs' alone."""
-    return outbox(messages.sparkSession, folder, job, run_at).replace(messages.select(OUTBOX_MESSAGE.names))
+    outbox(messages.sparkSession, job, settings).replace(messages.select(OUTBOX_MESSAGE.names))

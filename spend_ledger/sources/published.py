@@ -28,23 +28,26 @@ from spend_ledger.sources.workspace import empty_frame
 class Version:
     """One published state of a table. Number 0 stands for "nothing published yet".
 
-    `notes` are a job's own bookmarks; they take effect together with the rows.
+    It says all that a reader needs. `notes` are a job's own bookmarks, which take effect with the rows.
     """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
+    file_format: str = "parquet"
+    partition_by: str | None = None
 
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table under `root`.
+    """A table under `root`. Reading it takes none of the optional attributes.
 
     Attributes:
         schema: Its declared columns; by default, those that it was written with.
         partition_by: A column whose values each get a folder.
         refuse: Faults that no published row may have. They are counted as the rows are written.
+        file_format: The format in which it is written.
     """
 
     spark: SparkSession
@@ -80,14 +83,15 @@ class PublishedTable:
         schema = self.schema or StructType.fromJson(version.schema)
         if not version.folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        if self.partition_by is None:
+        reader = self.spark.read.format(version.file_format).schema(schema)
+        if version.partition_by is None:
             return reader.load(self.paths(version))
         return reader.load(self.paths(version), basePath=f"{self.root}/data").select(schema.names)
 
     def data_files(self) -> DataFrame:
         """The `path`, `length` and partition value of each file of a partitioned table. None is opened."""
-        paths, partition = self.paths(), self.partition_by
+        version = self.current()
+        paths, partition = self.paths(version), version.partition_by
         if not paths:
             return empty_frame(self.spark, f"path string, length bigint, {partition} string")
         listing = self.spark.read.load(paths, format="binaryFile", basePath=f"{self.root}/data")
@@ -131,7 +135,14 @@ class PublishedTable:
         return [f"{load}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict | None) -> DataFrame:
-        version = Version(base.number + 1, folders, (self.schema or schema).jsonValue(), base.notes | (notes or {}))
+        version = Version(
+            number=base.number + 1,
+            folders=folders,
+            schema=(self.schema or schema).jsonValue(),
+            notes=base.notes | (notes or {}),
+            file_format=self.file_format,
+            partition_by=self.partition_by,
+        )
         if not files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version))):
             raise ConcurrentPublish(f"{self.root} has changed since version {base.number} was read")
         return self.read(version)

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from spend_ledger.errors import ScanTooLarge
+from spend_ledger.errors import ConfigurationError, ScanTooLarge
 from spend_ledger.jobs import alerts
 from spend_ledger.jobs.loads import ingest_cost_lines
 from spend_ledger.operators import signals
@@ -60,7 +60,7 @@ def catalogue(spark, **texts):
 
 
 def messages(spark, settings, job):
-    folders = outbox(spark, settings.output_dir, job, settings.as_of).paths()
+    folders = outbox(spark, job, settings).paths()
     files = (path for folder in folders for path in Path(folder).glob("*.json"))
     return [json.loads(line) for path in files for line in path.read_text(encoding="utf-8").splitlines()]
 
@@ -134,6 +134,17 @@ def test_outbox_names_the_overflow_and_a_rerun_replaces_only_its_own_messages(sp
     assert (len(messages(spark, settings, "rules")), len(messages(spark, next_day, "rules"))) == (0, 2)
 
 
+def test_rules_on_schedules_of_their_own_keep_their_own_messages(spark, landing):
+    rules = catalogue(spark, daily="SELECT 1 AS a", monthly="SELECT 2 AS a")
+    runs = [replace(landing.settings, only_alerts=[name]) for name in ("daily", "monthly")]
+    for settings in runs:
+        alerts.run_alerts(*rules, {}, settings)
+    sent = [[message["text"] for message in messages(spark, settings, "rules")] for settings in runs]
+    assert sent == [["*daily*\n```a: 1```"], ["*monthly*\n```a: 2```"]]
+    with pytest.raises(ConfigurationError, match="weekly"):
+        alerts.run_alerts(*rules, {}, replace(landing.settings, only_alerts=["weekly"]))
+
+
 def test_rule_over_budget_is_refused_before_it_runs(spark, landing, job_log):
     landing.add("link_ledger", [link()])
     rules = catalogue(spark, small="SELECT 1", large="SELECT (SELECT max(raise_error(status)) FROM {ledger})")

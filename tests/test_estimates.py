@@ -91,8 +91,9 @@ def test_heavy_accounts_are_all_found_and_light_ones_never(spark, folder):
         assert row["estimated_lines"] == pytest.approx(exact[group]["lines"], abs=0.005 * row["month_lines"])
 
 
-def test_unlink_risk_ranks_departures_on_held_out_links(spark, sample_dir, job_log):
-    risks = keyed(records(queries.unlink_risk_model(spark, sample_dir)), "sub_account_id", "project_id", "departed")
+def test_unlink_risk_ranks_departures_on_held_out_links(spark, sample_dir, landing):
+    scored = queries.unlink_risk_model(spark, sample_dir, landing.settings)
+    risks = keyed(records(scored), "sub_account_id", "project_id", "departed")
     sql = f"""SELECT sub_account_id, project_id, change_type = 'unlinked' AS departed
               FROM ({plain_sql('link_reconcile')}) SEMI JOIN (FROM link_ledger WHERE status <> 'UNLINKED')
               USING (parent_account_id, sub_account_id, project_id)
@@ -103,7 +104,8 @@ def test_unlink_risk_ranks_departures_on_held_out_links(spark, sample_dir, job_l
     left, stayed = ([row["risk"] for row in risks.values() if row["departed"] is side] for side in (True, False))
     area = (np.sign(np.subtract.outer(left, stayed)).mean() + 1) / 2
     assert area >= 0.70
-    assert job_log.lines(operation="evaluate")[0]["held_out_auc"] == pytest.approx(area)
+    reported = by("measure", PublishedTable(spark, f"{landing.out}/unlink_risk_quality").read(), "value")
+    assert reported == {"held_out_auc": pytest.approx(area)}
 
 
 def test_unlink_risk_cannot_learn_labels_that_are_noise(spark):

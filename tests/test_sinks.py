@@ -46,6 +46,12 @@ def test_failed_and_refused_writes_leave_the_table_as_it_was(spark, landing):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_reader_needs_only_the_folder(spark, landing):
+    rows = spark.range(3).selectExpr("id", "nullif('20260' || id, '202600') AS month")
+    PublishedTable(spark, landing.out, partition_by="month", file_format="json").replace(rows)
+    assert by("id", PublishedTable(spark, landing.out).read(), "month") == {0: None, 1: "202601", 2: "202602"}
+
+
 def test_second_writer_of_one_version_is_refused(spark, landing):
     table = PublishedTable(spark, landing.out)
     read_by_both = table.current()
@@ -97,6 +103,7 @@ def test_change_feed_rerun_adds_no_event_twice(spark, landing):
 def test_cost_backfill_reports_what_it_leaves_out(spark, landing, job_log):
     stored = loads.backfill_monthly_costs(cost_lines(spark, [charge(0), charge(None, project="p2")]), landing.out)
     assert by("project_id", stored, "month_cost") == {"p1": 0.0}
+    assert list(by("project_id", PublishedTable(spark, f"{landing.out}/months_without_cost").read())) == ["p2"]
     assert job_log.lines(severity="WARNING", affected_count=1)
 
 
