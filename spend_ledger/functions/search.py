@@ -8,8 +8,12 @@ def count_at_most(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array of up to `max_size` are at or below `value`; 0 if it is null."""
     strides = F.lit([2**power for power in reversed(range(max(max_size, 1).bit_length()))])
 
-    def advance(found: Column, stride: Column) -> Column:
-        probe = found + stride
-        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            probe = found + stride
+            return F.when(F.try_element_at(ascending, probe) <= sought, probe).otherwise(found)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Passing the value through an array computes it once instead of at every step.
+    return F.get(F.transform(F.array(value), search), 0)

@@ -18,7 +18,7 @@ from spend_ledger.sources.workspace import small_frame
 # The mean size of a block, until the limit on cuts makes blocks larger.
 BLOCK_ROWS = 5_000
 
-# Bounds both broadcasts below: at most this many cuts, and fewer than twice as many block totals.
+# Bounds all that is collected or broadcast here: this many cuts, and fewer than twice as many block totals.
 MAX_CUTS = 4_096
 
 
@@ -93,20 +93,23 @@ class OrderedGroups:
             return self._windowed(rows, self._keys, columns)
 
         block_key = [*self._keys, "block"]
-        block = count_at_most(F.col("cuts"), F.struct(*self._order), MAX_CUTS)
-        blocked = (
-            rows.join(F.broadcast(self._cuts.withColumn("cuts", F.sort_array("cuts"))), self._keys, "left")
-            .withColumn("block", F.when(F.isnotnull("cuts"), block))
-            .drop("cuts")
-        )
-        carried = self._carried(blocked.where("block IS NOT NULL"), columns)
+        carried = self._carried(self._with_block(rows, "inner"), columns)
         return (
-            self._windowed(blocked, block_key, columns)
+            self._windowed(self._with_block(rows, "left"), block_key, columns)
             .join(F.broadcast(carried), block_key, "left")
             .withColumns({name: spec.merge(F.col(name), F.col(f"carried.{name}")) for name, spec in columns.items()})
             .select(*dict.fromkeys([*rows.columns, *columns]))
         )
 
+    def _with_block(self, rows: DataFrame, how: str) -> DataFrame:
+        """Give the rows of the large groups their `block`. A left join keeps the other rows, with none."""
+        position = F.struct(*self._order).cast(self._cuts.schema["cuts"].dataType.elementType)
+        return (
+            rows.join(F.broadcast(self._cuts.withColumn("cuts", F.sort_array("cuts"))), self._keys, how)
+            .withColumn("block", F.when(F.isnotnull("cuts"), count_at_most(F.col("cuts"), position, MAX_CUTS)))
+            .drop("cuts")
+        )
+
     def _windowed(self, rows: DataFrame, keys: list[str], columns: dict[str, Running]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns(
