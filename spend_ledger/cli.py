@@ -85,7 +85,7 @@ def _add_settings(command: argparse.ArgumentParser, changes_ledger: bool) -> Non
     command.add_argument("--parent-account-id", required=changes_ledger, help="the reseller's own billing account")
     command.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="ISO time, UTC by default")
     command.add_argument("--time-zone", help="the zone in which the business reads dates")
-    command.add_argument("--ledger-cost-month", help="the yyyyMM month of the stored ledger's costs")
+    command.add_argument("--ledger-cost-month", help="the yyyyMM month of the opening ledger's costs")
     command.add_argument("--surge-ratio", type=Decimal, help="the month-on-month ratio above which cost surges")
     command.add_argument("--only-alerts", nargs="+", metavar="NAME", help="the rules or signals that are due")
     command.add_argument("--digest-rows", type=int, help="hits shown in one message")

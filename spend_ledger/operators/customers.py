@@ -81,6 +81,24 @@ def weekly_usage(lines: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def cost_by_label(export: DataFrame, month: str) -> DataFrame:
+    """One month of the nested `export` per customer, label and currency; unlabelled lines have a null key.
+
+    A line counts once under each of its labels, so only the values of one key add up to a total.
+    """
+    return (
+        export.where(F.col("invoice.month") == month)
+        .withColumn("label", F.expr("explode_outer(array_distinct(filter(labels, label -> label.key IS NOT NULL)))"))
+        .groupBy(
+            F.expr("billing_account_id AS sub_account_id"),
+            F.expr("label.key AS label_key"),
+            F.expr("label.value AS label_value"),
+            "currency",
+        )
+        .agg(F.expr("count(*) AS line_count"), net_sum().cast("double").alias("month_cost"))
+    )
+
+
 def closed_accounts(accounts: DataFrame, runs: RunCalendar, parent: str) -> DataFrame:
     """The accounts that the last run lists as closed under `parent`, with the run they closed in."""
     marked = accounts.withColumn("is_ours", F.col("master_billing_account") == ACCOUNT_PREFIX + parent)

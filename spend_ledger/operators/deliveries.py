@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.json_values import is_truthy, is_zero, json_string, may_hold, with_json_object
+from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.logs import IS_ALERT_SERVICE, RUN_KEY
 from spend_ledger.operators.running import OrderedGroups, Span, running_max, running_min
 from spend_ledger.runlog import RUN_FINISHED, RUN_STARTED
@@ -32,6 +33,24 @@ def classify_deliveries(receipts: DataFrame) -> DataFrame:
     )
 
 
+def failing_channels(deliveries: DataFrame) -> DataFrame:
+    """The channels in `classify_deliveries` rows on which every post since the last delivered one has failed."""
+    channel = ["deployment_id", "channel"]
+    last_delivered = (
+        deliveries.where("outcome = 'delivered'").groupBy(*channel).agg(F.expr("max(posted_at) AS last_delivered_at"))
+    )
+    return (
+        lookup_join(deliveries.where("outcome != 'delivered'"), last_delivered, channel)
+        .where("last_delivered_at IS NULL OR posted_at > last_delivered_at")
+        .groupBy(*channel, "last_delivered_at")
+        .agg(
+            F.expr("min(posted_at) AS failing_since"),
+            F.expr("count(*) AS failures"),
+            F.expr("max_by(outcome, struct(posted_at, receipt_id)) AS last_outcome"),
+        )
+    )
+
+
 def delivery_events(logs: DataFrame, receipts: DataFrame) -> DataFrame:
     """The log lines and receipts that bear on delivery, batch or stream, in one shape.
 

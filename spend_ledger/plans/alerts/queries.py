@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.jobs import alerts
-from spend_ledger.operators import signals
-from spend_ledger.operators.deliveries import classify_deliveries
+from spend_ledger.operators import deliveries, signals
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.tables import Tables
 
@@ -62,7 +61,12 @@ def sql_rule_dry_run(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each attempt to post a digest as delivered or as one of four kinds of failure."""
-    return classify_deliveries(Tables(spark, data_dir).read("delivery_receipts"))
+    return deliveries.classify_deliveries(Tables(spark, data_dir).read("delivery_receipts"))
+
+
+def failing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the chat channels that alerts are not reaching now, with since when and why."""
+    return deliveries.failing_channels(delivery_outcomes(spark, data_dir))
 
 
 def surge_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import shift_month
+from spend_ledger.functions.dates import previous_month_key, shift_month
 from spend_ledger.jobs.loads import ingest_cost_lines
+from spend_ledger.jobs.schedule import MONTHLY, applied_batches
 from spend_ledger.operators import cost_audits, ledger_reports
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import link_spells
@@ -74,7 +75,9 @@ def links_without_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_cost_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the links whose stored monthly cost differs from the export as it is now."""
     tables = Tables(spark, data_dir)
-    return cost_audits.cost_drift(tables.ledger(), tables.cost_lines(), settings.ledger_cost_month)
+    last_close = applied_batches(tables.ledger_version()).get(MONTHLY)
+    month = previous_month_key(last_close.run_at) if last_close else settings.ledger_cost_month
+    return cost_audits.cost_drift(tables.ledger(), tables.cost_lines(), month)
 
 
 def late_cost_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,6 +32,11 @@ def customer_monthly_statements(spark: SparkSession, data_dir: str, settings: Se
     return table.replace(statements.hint("rebalance", "invoice_month"))
 
 
+def customer_cost_by_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split last month's cost by each customer's own labels, so that it can charge its teams."""
+    return customers.cost_by_label(Tables(spark, data_dir).read("cost_export"), settings.last_month)
+
+
 def closed_account_exposure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the recent charges of closed customer accounts, which may go unpaid."""
     tables = Tables(spark, data_dir)
@@ -41,10 +46,10 @@ def closed_account_exposure(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def customer_lost_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Price the links that have left since the stored ledger, apart from those that only changed customer."""
+    """Price the links that have left since the opening ledger, apart from those that only changed customer."""
     tables, parent = Tables(spark, data_dir), settings.parent_account_id
     latest = build_snapshot(tables.listings(), _completed_runs(tables)[-1:], parent)
-    return customers.lost_revenue(tables.ledger().where(F.col("parent_account_id") == parent), latest)
+    return customers.lost_revenue(tables.opening_ledger().where(F.col("parent_account_id") == parent), latest)
 
 
 def weekly_usage_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

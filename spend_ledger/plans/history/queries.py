@@ -19,7 +19,7 @@ def reconcile_change_counts(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def link_change_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish every new link, unlink, relink and attribute change since the stored ledger, run by run."""
+    """Publish every new link, unlink, relink and attribute change in the retained listings, run by run."""
     compared, runs = _compared_with_ledger(spark, data_dir, settings)
     return publish_change_feed(link_history.change_feed(compared, runs), runs, output_folder(spark, settings))
 
@@ -77,5 +77,5 @@ def _spells(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Dat
 
 def _compared_with_ledger(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, RunCalendar]:
     spells, runs = _spells(spark, data_dir, settings)
-    ledger = Tables(spark, data_dir).ledger().where(F.col("parent_account_id") == settings.parent_account_id)
+    ledger = Tables(spark, data_dir).opening_ledger().where(F.col("parent_account_id") == settings.parent_account_id)
     return link_history.compare_spells(ledger, spells, runs), runs

@@ -107,6 +107,6 @@ def _ledger_after(site: Installation, *batches: Batch) -> DataFrame:
 
 
 def _month_closes(settings: Settings) -> list[datetime]:
-    """The times of the monthly batches that the stored ledger has missed."""
+    """The times of the monthly batches that the opening ledger has missed."""
     closes = (monthly_run_time(shift_month(settings.ledger_cost_month, n), settings.time_zone) for n in count(1))
     return list(takewhile(lambda run_at: run_at <= settings.as_of, closes))

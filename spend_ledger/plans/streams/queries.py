@@ -60,6 +60,6 @@ def surge_warning_stream(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def link_sync_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each listing into the ledger once it has landed whole, leaving billing to the batches."""
+    """Merge each listing into the ledger once it has landed whole, leaving billing to `first_billing_merge`."""
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
     return LinkSyncStream(site.tables.stream("listing_runs"), site).drain()

@@ -17,7 +17,7 @@ class Settings:
         parent_account_id: The reseller's own billing account, which holds one sub-account per customer.
         as_of: The moment that reports and alerts take for "now"; it must carry a time zone.
         time_zone: The zone in which the business reads dates.
-        ledger_cost_month: The invoice month that the stored ledger's `prev_month_cost` stands for.
+        ledger_cost_month: The invoice month that the opening ledger's `prev_month_cost` stands for.
         surge_ratio: A month surges when it costs strictly more than this many times the month before.
         only_alerts: The names of the rules or signals that are due. Without any, all are.
         digest_rows: The number of hits that one chat message shows.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from spend_ledger.sources import files
 from spend_ledger.sources.ledger_store import LedgerStore
-from spend_ledger.sources.schemas import INPUT_TABLES
+from spend_ledger.sources.published import Version
+from spend_ledger.sources.schemas import INPUT_TABLES, LEDGER
+from spend_ledger.sources.workspace import empty_frame
 
 
 def scan_cost_export(export: DataFrame) -> DataFrame:
@@ -64,15 +66,22 @@ class Tables:
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
+    def ledger_version(self) -> Version:
+        """The latest version that batches have published here; number 0 unless this is their output folder."""
+        return LedgerStore(self.spark, self.folder).table.current()
+
     def has_ledger(self) -> bool:
         """Whether there is a ledger to read. A new installation has none."""
-        return self.has("link_ledger") or LedgerStore(self.spark, self.folder).table.current().number > 0
+        return self.has("link_ledger") or self.ledger_version().number > 0
 
     def ledger(self) -> DataFrame:
-        """The link ledger: as last published by batches whose output folder this is, or else as it was given."""
-        published = LedgerStore(self.spark, self.folder).table
-        version = published.current()
-        return published.read(version) if version.number else self.read("link_ledger")
+        """The link ledger as it is now: as last published here, or else as it was given."""
+        version = self.ledger_version()
+        return LedgerStore(self.spark, self.folder).scan_ledger(version) if version.number else self.read("link_ledger")
+
+    def opening_ledger(self) -> DataFrame:
+        """The link ledger as it was before the first retained listing; empty for a new installation."""
+        return self.read("link_ledger") if self.has("link_ledger") else empty_frame(self.spark, LEDGER)
 
     def cost_lines(self) -> DataFrame:
         """The cost export as flat cost lines."""

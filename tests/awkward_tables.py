@@ -21,6 +21,7 @@ MONTHS = [None, "202412", "202505", "202507", "202508", "202509", "202511", *["2
 COSTS = [0.0, 0.1, 0.2, -0.3, 0.7, 0.91, 1.005, -0.004, 0.000001, 5.0, -5.0, 100.0, -100.0, 130.0, 130.000001]
 RISES = [(0.7, 0.91), (100.0, 130.000001), (1.005, 400.0), (0.0, 5.0), (200.0, 260.1)]
 CURRENCIES = [None, "USD", "USD", "USD", "JPY", "usd"]
+LABELS = [None, *({"key": key, "value": value} for key in (None, "team", "Team") for value in (None, "web"))]
 STATUSES = ["ACTIVE", "ACTIVE", "ACTIVE", "BILLING_DISABLED", "SUB_CLOSED", "UNLINKED"]
 NOT_OBJECTS = [None, "", "null", "[]", '[{"ok": true}]', "ok", '{"ok": true', '{"ok": true} x', "{}{}", "{'ok': true}"]
 
@@ -139,6 +140,7 @@ def _charges(rng: Random, times: list[datetime], pairs: list[tuple]) -> Iterator
                 account,
                 service=rng.choice([None, "Compute", "compute", "Storage", "Mail", "Maps"]),
                 currency=rng.choice(CURRENCIES),
+                labels=rng.choice([None, rng.choices(LABELS, k=rng.randrange(4))]),
                 usage_start_time=rng.choice([None, *moments]),
                 export_time=rng.choice(moments) + MICROSECOND * rng.choice([0, 0, 1]),
             )
@@ -207,6 +209,7 @@ def _receipts(rng: Random, times: list[datetime]) -> Iterator[dict]:
             rng.choice(times),
             deployment_id=rng.choice([1, 1, 2]),
             run_id=rng.choice([None, "", *(f"r{number}" for number in range(9))]),
+            channel=f"#room-{receipt_id % 20}",
             status_code=rng.choice([None, 200, 200, 200, 200, 399, 400, 599, 600]),
             body=_json_text(rng, fields),
         )

@@ -8,8 +8,10 @@ from spend_ledger.errors import ConfigurationError, IncompleteListing, InvalidRo
 from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import MONTHLY, Batch, still_due
+from spend_ledger.plans.audits.queries import ledger_cost_drift
+from spend_ledger.plans.history.queries import link_change_feed
 from spend_ledger.plans.ledger.queries import ledger_column_backfill, link_reconcile, monthly_cost_update
-from spend_ledger.settings import DEFAULTS
+from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources import files
 from spend_ledger.sources.schemas import LEDGER
 from tests.support import assert_same_rows, at, by, charge, link, records
@@ -180,6 +182,18 @@ def test_reconcile_publishes_what_it_shows(spark, landing):
     assert_same_rows(records(open_site(landing).store.scan_ledger()), records(shown.select(LEDGER.names)))
 
 
+def test_reports_stay_right_once_batches_have_advanced_the_ledger(spark, landing):
+    landing.add("link_ledger", [link("leaves")])
+    landing.add("cost_export", [charge(5, project="joins")])
+    landing.add_listing(DAY_1, ["joins"])
+    folder = str(landing.folder)
+    run_batches(Installation.open(landing.tables, Settings(output_dir=folder)), Batch(DAY_1), CLOSE)
+    landing.add("cost_export", [charge(2, project="joins")])
+    assert by("project_id", ledger_cost_drift(spark, folder), "drift") == {"joins": 2.0}
+    feed = link_change_feed(spark, folder)
+    assert by("project_id", feed, "change_type") == {"leaves": "unlinked", "joins": "inserted"}
+
+
 def test_added_columns_survive_later_batches(spark, landing):
     landing.add("link_ledger", [link()])
     landing.add("cost_export", [charge(5)])
