@@ -5,11 +5,16 @@ inside a merged node disappear. The graph shrinks by a constant factor in expect
 chain needs only logarithmically many passes. Neighbours are never gathered into lists or paired up.
 """
 
+from collections.abc import Hashable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.joins import lookup_join
-from spend_ledger.sources.workspace import materialize
+from spend_ledger.sources.workspace import materialize, scratch_table, small_frame
+
+# Once contraction has left no more edges than this, they are joined directly instead of by ten more passes.
+LAST_EDGES = 1_000
 
 
 def group_by_shared_key(rows: DataFrame, member: str, key: str) -> DataFrame:
@@ -26,19 +31,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    passes = []
-    remaining = materialize(_simple_graph(edges))
-    while not remaining.isEmpty():
-        merges = materialize(_merge_targets(remaining, seed=len(passes)))
+    passes, remaining = [], scratch_table(_simple_graph(edges))
+    while not passes or remaining.count() > LAST_EDGES:
+        merges = _merge_targets(remaining, seed=len(passes))
         passes.append(merges)
-        remaining = materialize(_simple_graph(_renamed(_renamed(remaining, "node", merges), "neighbour", merges)))
+        remaining = scratch_table(_simple_graph(_renamed(_renamed(remaining, "node", merges), "neighbour", merges)))
 
-    labels = passes.pop() if passes else remaining.selectExpr("node", "neighbour AS component")
+    labels = _join_last_edges(remaining)
     for merges in reversed(passes):
         labels = _renamed(merges, "component", labels)
     return labels
 
 
+def _join_last_edges(edges: DataFrame) -> DataFrame:
+    """The components of at most `LAST_EDGES` edges."""
+    parents = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for node, neighbour in edges.collect():
+        parents[root(node)] = root(neighbour)
+    labels = [{"node": node, "component": root(node)} for node in parents]
+    return small_frame(edges.sparkSession, labels, edges.toDF("node", "component").schema)
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
     return (
         edges.where("node != neighbour")

@@ -44,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for loops.
+
+    A checkpoint inherits its plan's size estimate. Over repeated joins that number grows until merely
+    multiplying it stalls the planner, whereas files have a true size.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A frame of a few rows, as a literal: unlike `createDataFrame`, reading it starts no Python worker."""
     shape = f"array<struct<{schema}>>" if isinstance(schema, str) else ArrayType(schema)
