@@ -39,7 +39,7 @@ class Version:
     partition_by: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass
 class PublishedTable:
     """A table under `root`. Reading it takes none of the optional attributes.
 
@@ -56,11 +56,21 @@ class PublishedTable:
     partition_by: str | None = None
     refuse: Faults = field(default_factory=dict)
     file_format: str = "parquet"
+    _known: Version = field(default_factory=Version, init=False, repr=False)
 
     def current(self) -> Version:
         """The latest version."""
-        name = files.last_match(self.spark, f"{self.root}/versions/*.json")
-        return self.version(int(name.removesuffix(".json"))) if name else Version()
+        number = self._known.number
+        if number == 0:
+            last = files.last_match(self.spark, f"{self.root}/versions/*.json")
+            number = int(last.removesuffix(".json")) if last else 0
+        else:
+            # A stream leaves too many versions to list them for every micro-batch.
+            while files.exists(self.spark, self._version_path(number + 1)):
+                number += 1
+        if number != self._known.number:
+            self._known = self.version(number)
+        return self._known
 
     def version(self, number: int) -> Version:
         """The version with that number."""
@@ -145,6 +155,7 @@ class PublishedTable:
         )
         if not files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version))):
             raise ConcurrentPublish(f"{self.root} has changed since version {base.number} was read")
+        self._known = version
         return self.read(version)
 
     def _version_path(self, number: int) -> str:

@@ -61,6 +61,15 @@ def test_second_writer_of_one_version_is_refused(spark, landing):
     assert ids(table.read()) == [0]
 
 
+def test_a_reader_follows_another_writer(spark, landing):
+    reader, writer = PublishedTable(spark, landing.out), PublishedTable(spark, landing.out)
+    writer.replace(spark.range(1))
+    assert ids(reader.read()) == [0]
+    writer.append(spark.range(1, 2))
+    writer.append(spark.range(2, 3))
+    assert ids(reader.read()) == [0, 1, 2]
+
+
 def test_old_versions_stay_readable_and_can_be_listed_for_removal(spark, landing):
     table = PublishedTable(spark, landing.out)
     table.replace(spark.range(1))
