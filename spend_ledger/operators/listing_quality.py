@@ -1,7 +1,5 @@
 """Checks on each landed listing, to be read before it is merged."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,24 +17,21 @@ def listing_quality(listings: Listings) -> DataFrame:
     runs, completed = RunCalendar.attempted(listings.runs), RunCalendar.completed(listings.runs)
     links = materialize(presence(listings.projects, _LINK, runs))
     accounts = presence(listings.accounts, ["account_name"], runs)
-    orphans = lookup_join(links, accounts.withColumnRenamed("seen", "account_seen"), ["account_name", "page"])
+    with_accounts = lookup_join(links, accounts.withColumnRenamed("seen", "account_seen"), ["account_name", "page"])
 
-    measures = [
-        listings.projects.groupBy("run_at").agg(F.expr("count(*) AS listed_rows")),
-        _count_per_run(stretches(accounts), runs, "accounts"),
-        _count_per_run(stretches(links), runs, "links"),
-        _count_per_run(stretches(links.where("project_id = ''")), runs, "empty_ids"),
-        _count_per_run(
-            stretches(orphans.selectExpr("page", "seen & ~coalesce(account_seen, 0) AS seen")), runs, "orphan_links"
-        ),
-        _count_per_run(_shared_stretches(stretches(links)), runs, "shared_projects"),
-        _count_per_run(_vanished_stretches(stretches(links), runs, completed), runs, "vanished_links"),
-    ]
-    totals = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), measures)
-        .groupBy("run_at")
-        .agg(*(F.sum(measure.columns[1]).alias(measure.columns[1]) for measure in measures))
-    )
+    # Each measure of a run is the number of stretches of some kind that cover it.
+    measures = {
+        "accounts": stretches(accounts),
+        "links": stretches(links),
+        "empty_ids": stretches(links.where("project_id = ''")),
+        "orphan_links": stretches(with_accounts.selectExpr("page", "seen & ~coalesce(account_seen, 0) AS seen")),
+        "shared_projects": _shared_stretches(stretches(links)),
+        "vanished_links": _vanished_stretches(stretches(links), runs, completed),
+    }
+    counts = listings.projects.groupBy("run_at").agg(F.expr("count(*) AS listed_rows"))
+    for name, spans in measures.items():
+        counts = counts.unionByName(_count_per_run(spans, runs, name), allowMissingColumns=True)
+    totals = counts.groupBy("run_at").agg(*(F.sum(name).alias(name) for name in ["listed_rows", *measures]))
     has_baseline = completed.first_to_see("run_at") > 1
     return (
         listings.runs.join(totals, "run_at", "left")
@@ -84,6 +79,8 @@ def _vanished_stretches(links: DataFrame, runs: RunCalendar, completed: RunCalen
     """Per link, the stretches of runs that lack it although the last completed run before them had it.
 
     Such a stretch lasts until the link is back, or until a completed run has confirmed its absence.
+    Below, `baseline` is the last completed run by the time the link goes missing, and `confirmed` is the
+    last completed run that listed it, both numbered among the completed runs.
     """
     by_link = Window.partitionBy(*_LINK).orderBy("first_run")
     last_completed = completed.number_as_of(runs.time("last_run"))

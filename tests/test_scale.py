@@ -15,6 +15,7 @@ from spend_ledger.operators.running import OrderedGroups, Span, running_max, run
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.plans.alerts.queries import alert_project_surge
+from spend_ledger.plans.streams.queries import cost_totals_stream
 from spend_ledger.sources.plan_inspection import planned_scan_bytes
 from spend_ledger.sources.schemas import ACCOUNT_LISTINGS, COST_EXPORT
 from spend_ledger.sources.tables import Listings, Tables
@@ -110,6 +111,8 @@ def test_export_stored_by_month_is_pruned_to_the_months_asked_for(spark, landing
     assert by("invoice_month", landing.tables.cost_lines(), "cost") == {"202512": 1, "202601": 2, None: 3}
     one_month = landing.tables.read("cost_export").where("invoice.month = '202601'")
     assert planned_scan_bytes(one_month) == sum(path.stat().st_size for path in folder.glob("*=202601/*.parquet"))
+    streamed = cost_totals_stream(spark, str(landing.folder))
+    assert by("invoice_month", streamed, "month_cost") == {"202512": 1, "202601": 2}
 
 
 def test_daily_snapshot_reads_one_run(spark, sample_dir, capsys):
