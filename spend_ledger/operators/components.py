@@ -1,20 +1,16 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours hashes lowest, and edges
-inside a merged node disappear. The graph shrinks by a constant factor in expectation, so even a long
-chain needs only logarithmically many passes. Neighbours are never gathered into lists or paired up.
+In each pass every node merges into whichever of itself and its neighbours ranks lowest, and edges
+inside a merged node disappear. The first pass ranks nodes by name, which settles stars and cliques at
+once. Later passes rank them by a hash, so that the graph shrinks by a constant factor in expectation
+and even a long chain needs only logarithmically many. Neighbours are never gathered or paired up.
 """
 
-from collections.abc import Hashable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.joins import lookup_join
-from spend_ledger.sources.workspace import materialize, scratch_table, small_frame
-
-# Once contraction has left no more edges than this, they are joined directly instead of by ten more passes.
-LAST_EDGES = 1_000
+from spend_ledger.sources.workspace import materialize, scratch_table
 
 
 def group_by_shared_key(rows: DataFrame, member: str, key: str) -> DataFrame:
@@ -32,32 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes.
     """
     passes, remaining = [], scratch_table(_simple_graph(edges))
-    while not passes or remaining.count() > LAST_EDGES:
-        merges = _merge_targets(remaining, seed=len(passes))
+    while not passes or not remaining.isEmpty():
+        merges = scratch_table(_merge_targets(remaining, seed=len(passes)))
         passes.append(merges)
         remaining = scratch_table(_simple_graph(_renamed(_renamed(remaining, "node", merges), "neighbour", merges)))
 
-    labels = _join_last_edges(remaining)
+    labels = passes.pop()
     for merges in reversed(passes):
         labels = _renamed(merges, "component", labels)
     return labels
 
 
-def _join_last_edges(edges: DataFrame) -> DataFrame:
-    """The components of at most `LAST_EDGES` edges."""
-    parents = {}
-
-    def root(node: Hashable) -> Hashable:
-        while parents.setdefault(node, node) != node:
-            node = parents[node]
-        return node
-
-    for node, neighbour in edges.collect():
-        parents[root(node)] = root(neighbour)
-    labels = [{"node": node, "component": root(node)} for node in parents]
-    return small_frame(edges.sparkSession, labels, edges.toDF("node", "component").schema)
-
-
 def _simple_graph(edges: DataFrame) -> DataFrame:
     return (
         edges.where("node != neighbour")
@@ -67,12 +48,13 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
-    return (
-        edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
-        .groupBy("node")
-        .agg(F.expr("min(target).id AS component"))
-    )
+    if seed:
+        lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
+        lowest = F.min("target")["id"]
+    else:
+        lower_end, lowest = F.least(*edges.columns), F.min("target")
+    ends = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), lower_end.alias("target"))
+    return ends.groupBy("node").agg(lowest.alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

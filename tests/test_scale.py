@@ -141,8 +141,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     assert all(label in nodes for label, nodes in members.items())
 
 
-def test_components_get_through_the_many_passes_of_a_very_long_chain(spark, monkeypatch):
-    monkeypatch.setattr("spend_ledger.operators.components.LAST_EDGES", 0)
+def test_components_get_through_the_many_passes_of_a_very_long_chain(spark):
     chain = spark.range(100_000).selectExpr("id AS node", "id + 1 AS neighbour")
     sizes = connected_components(chain).groupBy("component").count()
     assert [row["count"] for row in sizes.collect()] == [100_001]
