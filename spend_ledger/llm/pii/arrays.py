@@ -1,0 +1,26 @@
+"""Array expressions that stay fast on a text with very many matches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even if a lambda in the body uses it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, in logarithmically many passes (Hillis and Steele, 1986)."""
+
+    def doubled(partial: Column, step: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            partial, lambda own, place: F.when(place >= stride, combine(partial[place - stride], own)).otherwise(own)
+        )
+
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, doubled)
+
+    return let(values, scan)
