@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from spend_ledger.llm.bpe import round_trip
 from spend_ledger.llm.html import extract_main_text
 from spend_ledger.llm.line_dedup import drop_boilerplate_lines
+from spend_ledger.llm.minhash import Similarity, near_duplicate_documents
 from spend_ledger.llm.packing import pack_documents
 from spend_ledger.llm.pii import default_span_model, find_personal_data
 from spend_ledger.llm.pii.candidates import KINDS
 from spend_ledger.llm.quality import fit_quality_model, score_quality
+from spend_ledger.llm.substrings import remove_repeated_passages
 from spend_ledger.llm.url_filter import ALLOW, BLOCK, Rule, host_links, host_reputation, judge_urls, seed_hosts
+from spend_ledger.llm.vectors import near_duplicate_vectors
 
 URL_RULES = (
     Rule(ALLOW, "com"),
@@ -40,6 +43,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), URL_RULES, reputation).drop("url")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and tell whether the counts and the classifier trained on `labels` keep it."""
     docs = _texts(spark, data_dir)
@@ -85,11 +93,28 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return pack_documents(_texts(spark, data_dir), tokenizer or default_tokenizer()).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 400 bytes that occur twice, and tell what each document loses and keeps."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% or more of their three-word shingles."""
+    return near_duplicate_documents(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
