@@ -21,24 +21,6 @@ from spend_ledger.sources.schemas import ACCOUNT_LISTINGS, COST_EXPORT
 from spend_ledger.sources.tables import Listings, Tables
 from tests.support import LAST_RUN, PARENT, assert_same_rows, by, charge, frame, records
 
-# Settings under which Spark treats a few thousand rows as it would treat terabytes.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
-}
-
-
-@pytest.fixture(scope="module")
-def large(spark):
-    session = spark.newSession()
-    for name, value in AS_IF_LARGE.items():
-        session.conf.set(name, value)
-    return session
-
 
 def executed_plan(rows, capsys):
     rows.collect()
