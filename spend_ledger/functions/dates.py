@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+MICROS_PER_SECOND = 1_000_000
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 DAY = timedelta(days=1)

@@ -1,4 +1,8 @@
-"""Strict, typed reading of JSON text that may be cut off, mistyped or no JSON at all."""
+"""Strict, typed reading of JSON text that may be cut off, mistyped or no JSON at all.
+
+Spark reads any JSON value into a string, but then `"7"` and `7` look alike. So every string in the
+text is first given a tag. A field that starts with the tag is a string, and any other is raw JSON.
+"""
 
 from collections.abc import Sequence
 
@@ -11,23 +15,28 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_END_MARK = "end of text"
+_TAG = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def with_json_object(rows: DataFrame, text: Column | str, names: Sequence[str], into: str = "json") -> DataFrame:
-    """Add a struct `into` that holds the named top-level fields of `text`, each as a variant.
+    """Add a struct `into` that holds the named top-level fields of `text`, to be read with the functions below.
 
     The struct is null unless the text is exactly one well-formed JSON object, and a field is null if
-    the object lacks it. Names are case-sensitive.
+    the object lacks it or it is JSON null. Names are case-sensitive, and of a repeated one the last counts.
     """
-    # Spark's parser ignores whatever follows the first value. Inside an array, before a mark, it cannot.
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    fields = "".join(f"`{name}` variant, " for name in names)
-    parsed = F.from_json(framed, f"items array<struct<{fields}`{_END_MARK}` boolean>>, unparsed string", _STRICT)
-    whole = f"{into}.unparsed IS NULL AND get({into}.items, 1).`{_END_MARK}`"
+    # Spark's parser ignores whatever follows the first value. Inside an array, before an end mark, it cannot.
+    # The frame's names have no tag, so no text can forge them.
+    tagged = F.regexp_replace(text, _STRING, f'"{_TAG}$1')
+    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
+    fields = "".join(f"`{_TAG}{name}` string, " for name in names)
+    parsed = F.from_json(framed, f"items array<struct<{fields}`end` boolean>>, unparsed string", _STRICT)
+
+    first, mark = F.get(f"{into}.items", 0), F.get(f"{into}.items", 1)
+    is_whole = F.isnull(f"{into}.unparsed") & first.isNotNull() & mark["end"]
+    found = F.when(is_whole, F.struct(*(first[_TAG + name].alias(name) for name in names)))
     # A generator's output is not inlined into later filters, so each text is parsed once.
-    first_item = F.expr(f"explode(array(IF({whole}, get({into}.items, 0), NULL)))")
-    return rows.withColumn(into, parsed).withColumn(into, first_item)
+    return rows.withColumn(into, parsed).withColumn(into, F.explode(F.array(found)))
 
 
 def may_hold(text: str, name: str) -> Column:
@@ -35,36 +44,37 @@ def may_hold(text: str, name: str) -> Column:
     return F.contains(text, F.lit(name)) | F.contains(text, F.lit("\\u"))
 
 
-def is_missing(value: str) -> Column:
-    """Whether a variant field is absent or JSON null."""
-    return F.expr(f"{value} IS NULL OR is_variant_null({value})")
+def is_mistyped(value: str, data_type: DataType) -> Column:
+    """Whether a field holds a value, but not of that type."""
+    return F.isnotnull(value) & json_value(value, data_type).isNull()
 
 
-def is_mistyped(value: str, data_type: DataType) -> Column:
-    """Whether a variant field holds a value, but not of that type; null if it is absent."""
-    return F.expr(f"schema_of_variant({value}) NOT IN ('VOID', '{data_type.simpleString().upper()}')")
+def json_value(value: str, data_type: DataType) -> Column:
+    """A field as a string, boolean or long; null if it is something else."""
+    return {"string": json_string, "boolean": json_boolean, "bigint": json_integer}[data_type.simpleString()](value)
 
 
 def json_string(value: str) -> Column:
-    """The decoded text of a variant field, or null unless it is a JSON string."""
-    return _typed(value, "STRING")
+    """The decoded text of a field, or null unless it is a JSON string."""
+    return F.when(F.col(value).startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+
+
+def json_boolean(value: str) -> Column:
+    """The value of a field, or null unless it is `true` or `false`."""
+    return F.when(F.col(value).isin("true", "false"), F.col(value) == "true")
 
 
 def json_integer(value: str) -> Column:
-    """The value of a variant field, or null unless it is a 64-bit number without fraction or exponent."""
-    return _typed(value, "BIGINT")
+    """The value of a field, or null unless it is a 64-bit number without fraction or exponent."""
+    return F.when(F.col(value).rlike("^-?[0-9]+$"), F.col(value).try_cast("bigint"))
 
 
 def is_zero(value: str) -> Column:
-    """Whether a variant field is the number 0, however it was written; null if it is absent."""
-    return F.to_json(value).try_cast("double") == 0
+    """Whether a field is the number 0, however it was written; null if it is absent."""
+    return F.col(value).try_cast("double") == 0
 
 
 def is_truthy(value: str) -> Column:
-    """Whether a variant field is present and none of null, false, zero or empty."""
-    blank = F.to_json(value).isin("null", "false", '""', "[]", "{}")
+    """Whether a field is present and none of null, false, zero or empty."""
+    blank = F.col(value).rlike(rf"\A(?:false|{_TAG}|[\[{{]\s*+[\]}}])\z")
     return F.coalesce(~blank, F.lit(False)) & ~F.coalesce(is_zero(value), F.lit(False))
-
-
-def _typed(value: str, sql_type: str) -> Column:
-    return F.expr(f"IF(schema_of_variant({value}) = '{sql_type}', try_cast({value} AS {sql_type}), NULL)")

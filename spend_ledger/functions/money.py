@@ -14,14 +14,21 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(26, 6)
 
 
+def integer_parts(amount: str) -> tuple[str, str]:
+    """SQL for the whole units of an amount and for its remaining millionths, both as integers."""
+    units = f"CAST({amount} AS BIGINT)"
+    # From some billions on, a double's fraction is coarser than a millionth, and only its decimal digits tell.
+    coarse = f"CAST((CAST({amount} AS {MONEY.simpleString()}) - {units}) * 1000000 AS BIGINT)"
+    return units, f"IF(abs({amount}) < 1e9, CAST(rint(({amount} - {units}) * 1e6) AS BIGINT), {coarse})"
+
+
 def exact_sum(amount: str = "cost", where: str | None = None) -> Column:
     """Aggregate: the exact sum of an amount column over the rows that meet `where`; null if all are null.
 
-    Whole units and millionths are added as two integers and joined once per group. That is as exact
-    as a decimal sum and nearly as fast as a floating-point one.
+    Whole units and millionths are added as two integers and joined once per group. That equals the
+    sum of the amounts as decimals, and is nearly as fast as a floating-point one.
     """
-    units = f"CAST({amount} AS BIGINT)"
-    millionths = f"CAST(rint(({amount} - {units}) * 1e6) AS BIGINT)"
+    units, millionths = integer_parts(amount)
     only = f"FILTER (WHERE {where})" if where else ""
     return F.expr(f"CAST(sum({units}) {only} + sum({millionths}) {only} * 0.000001 AS {MONEY.simpleString()})")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.json_values import is_missing, is_mistyped, with_json_object
+from spend_ledger.functions.json_values import is_mistyped, json_value, with_json_object
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.sources.schemas import SNAPSHOT
 
@@ -15,7 +15,7 @@ def with_first_fault(uploads: DataFrame) -> DataFrame:
     fields = sorted(SNAPSHOT, key=lambda field: field.nullable)
     checks = [
         (F.isnull("json"), "not_object", None),
-        *((is_missing(f"json.{field.name}"), "missing_required", field.name) for field in fields if not field.nullable),
+        *((F.isnull(f"json.{field.name}"), "missing_required", field.name) for field in fields if not field.nullable),
         *((is_mistyped(f"json.{field.name}", field.dataType), "wrong_type", field.name) for field in fields),
     ]
     faults = (
@@ -54,7 +54,7 @@ def stage_uploads(uploads: DataFrame, checked: DataFrame, staged: DataFrame | No
         .select("deployment_id", "latest.*")
     )
     lines = with_json_object(lookup_join(uploads, latest, UPLOAD, "left_semi"), "json_line", SNAPSHOT.names)
-    values = (F.col(f"json.{field.name}").cast(field.dataType).alias(field.name) for field in SNAPSHOT)
+    values = (json_value(f"json.{field.name}", field.dataType).alias(field.name) for field in SNAPSHOT)
     arrived = lines.select(*UPLOAD, "line_no", *values)
     if staged is None:
         return arrived

@@ -81,6 +81,11 @@ def test_exact_sum_equals_integer_arithmetic(spark, millionths):
     assert rows.agg(money.exact_sum()).first()[0] == (Decimal(sum(present)).scaleb(-6) if present else None)
 
 
+def test_refunds_cancel_a_charge_of_billions(spark):
+    amounts = [20_000_000_000.15, -7_000_000_000.05, -7_000_000_000.05, -6_000_000_000.05]
+    assert frame(spark, [{"cost": amount} for amount in amounts], "cost double").agg(money.exact_sum()).first()[0] == 0
+
+
 def test_exact_sum_holds_totals_beyond_64_bits_of_millionths(spark):
     lines = spark.range(100_000).selectExpr("999999999.999999D AS cost")
     assert lines.agg(money.exact_sum()).first()[0] == Decimal("99999999999999.9")
@@ -105,6 +110,8 @@ def test_only_one_whole_object_is_json(spark):
     objects = ["{}", ' \n{"a": 1}\t', '{"a": 1, "a": 2}', '{"unparsed": "x", "items": 1}']
     others = [None, "", "null", "1", "[]", '[{"a": 1}]']
     others += ['{"a": 1', '{"a": 1}x', "{},{}", "{}]}", '{"a": NaN}', '{"b": tru}']
+    objects += ['{"a": 1, "end": "x", "end of text": "x"}', '{"a": {"b": 1, "b": 2}}', '{"a": "\\\\", "b\\"": "]}"}']
+    others += ['{"a": 1},{"end": true}]} junk', '{},{"end of text": true}]}', '{}],"items":[{}', '{"a": "', '"\\' * 50_001]
     texts = frame(spark, [{"text": text} for text in objects + others], "text string")
     parsed = json_values.with_json_object(texts, "text", ["a"]).where("json IS NOT NULL")
     assert sorted(row.text for row in parsed.select("text").collect()) == sorted(objects)
