@@ -1,37 +1,45 @@
 """Recurring root causes among free-text errors.
 
-Ids, counts and times are masked first, which turns millions of messages into few *patterns*. Patterns
-of one error type that differ in a single word, such as a table or a host name, are then the same
-cause. They meet on a hash of everything but that word, so no two patterns are ever compared.
+Ids, counts and times are masked first, which turns millions of messages into few *patterns*. Where
+several patterns of one error type differ in the same single word, such as a table or a host name, that
+word is masked too, which gives their *template*. Every pattern takes one template that it fits itself,
+so similar messages never chain into one cause. Patterns meet on a hash of everything but that word,
+and no two are ever compared. A cause is a template together with the stack frame that raised it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.json_values import may_hold
-from spend_ledger.operators.components import group_by_shared_key
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.logs import with_json_strings
 from spend_ledger.sources.workspace import materialize
 
 WILDCARD = "<*>"
 
+# The share of its words that a pattern must have in common with its template.
+MIN_SIMILARITY = 0.8
+# Two words in one place, such as "exceeded" and "expired", are as likely two causes. More show a variable.
+VALUES_OF_A_VARIABLE = 3
+
 # A word, path or address with a digit in it.
 _VARIABLE = r"(?<![\w.:/@-])(?=[\w.:/@-]*\d)[\w.:/@-]+"
 
-# In a shorter message, one different word is too large a part of it to ignore.
-MIN_WORDS_TO_MERGE = 5
-
 
 def error_patterns(logs: DataFrame) -> DataFrame:
-    """Each line with an error detail or a stack trace once, with its `pattern` and a hash of its trace.
+    """Each line with an error detail or a stack trace once, with its `pattern`, `origin` and a hash of its trace.
 
-    The pattern is that of the whole detail, or of the whole trace if there is no detail.
+    The pattern is that of the whole detail, or of the whole trace if there is no detail. The origin is
+    the trace's innermost frame: the last of a Python trace, and otherwise the first.
     """
     reports = logs.where(may_hold("json_fields", "error_detail") | may_hold("json_fields", "stack_trace"))
     detail = F.regexp_replace(F.expr("nullif(error_detail, '')"), _VARIABLE, WILDCARD)
     # Frames keep their names; only their line numbers change from one release to the next.
     trace = F.regexp_replace("stack_trace", r"\b\d+\b", WILDCARD)
+
+    def frame(start: str, which: int) -> Column:
+        return F.try_element_at(F.regexp_extract_all(trace, F.lit(rf"(?m)^[ \t]*({start}.*)"), 1), F.lit(which))
+
     return (
         with_json_strings(reports, "error_type", "error_detail", "stack_trace")
         .withColumn("pattern", F.trim(F.regexp_replace(F.coalesce(detail, trace), r"\s+", " ")))
@@ -43,6 +51,7 @@ def error_patterns(logs: DataFrame) -> DataFrame:
             "error_type",
             "pattern",
             F.expr("xxhash64(coalesce(error_type, ''), pattern) AS pattern_id"),
+            F.coalesce(frame('File "', -1), frame("at ", 1)).alias("origin"),
             F.when(F.isnotnull("stack_trace"), F.xxhash64(trace)).alias("trace_id"),
         )
         .distinct()
@@ -50,28 +59,31 @@ def error_patterns(logs: DataFrame) -> DataFrame:
 
 
 def assign_causes(logs: DataFrame) -> DataFrame:
-    """`error_patterns` with a `cause_id`, and the `cause`: the words that all its patterns have in common."""
+    """`error_patterns` with a `cause_id`, and its template as the `cause`.
+
+    A line without an origin is given the one that is commonest for its template.
+    """
     errors = materialize(error_patterns(logs))
-    patterns = materialize(
-        errors.select("pattern_id", "error_type", "pattern").distinct().withColumn("words", F.split("pattern", " "))
+    templates = materialize(_templates(errors.select("pattern_id", "error_type", "pattern").distinct()))
+    worded = lookup_join(errors, templates, ["pattern_id"])
+    usual = (
+        worded.dropna(subset="origin")
+        .groupBy("error_type", "cause", "origin")
+        .count()
+        .groupBy("error_type", "cause")
+        .agg(F.expr("max(struct(count, origin)).origin AS usual_origin"))
     )
-    causes = group_by_shared_key(_one_word_apart_keys(patterns), "pattern_id", "key").withColumnRenamed(
-        "component", "cause_id"
-    )
-    wording = (
-        patterns.join(causes, "pattern_id")
-        .selectExpr("cause_id", "posexplode(words) AS (position, word)")
-        .groupBy("cause_id", "position")
-        .agg(F.expr(f"IF(min(word) = max(word), min(word), '{WILDCARD}') AS word"))
-        .groupBy("cause_id")
-        .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY position) AS cause"))
+    return (
+        lookup_join(worded, usual, ["error_type", "cause"])
+        .withColumn("origin", F.coalesce("origin", "usual_origin"))
+        .withColumn("cause_id", F.expr("xxhash64(coalesce(error_type, ''), cause, origin)"))
+        .drop("usual_origin")
     )
-    return lookup_join(errors, lookup_join(causes, wording, ["cause_id"]), ["pattern_id"])
 
 
 def summarize_causes(assigned: DataFrame) -> DataFrame:
     """One row per cause: how often, how widely and since when it occurs, and a line to look at."""
-    return assigned.groupBy("cause_id", "error_type", "cause").agg(
+    return assigned.groupBy("cause_id", "error_type", "cause", "origin").agg(
         F.expr("count(*) AS occurrences"),
         F.expr("count(DISTINCT deployment_id) AS deployments"),
         F.expr("count(DISTINCT pattern_id) AS wordings"),
@@ -82,12 +94,25 @@ def summarize_causes(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _templates(patterns: DataFrame) -> DataFrame:
+    """The `cause` of each pattern: its words, but for the one, if any, in which most others differ from it."""
+    split = patterns.withColumn("words", F.split("pattern", " "))
+    options = _one_word_apart_keys(split.where(1 - 1 / F.size("words") >= MIN_SIMILARITY))
+    variables = options.groupBy("key").count().where(F.col("count") >= VALUES_OF_A_VARIABLE)
+    chosen = (
+        lookup_join(options, variables, ["key"], "inner")
+        .groupBy("pattern_id")
+        .agg(F.expr("max(struct(count, position)).position AS variable"))
+    )
+    masked = f"transform(words, (word, position) -> IF(position = variable, '{WILDCARD}', word))"
+    return split.join(chosen, "pattern_id", "left").selectExpr("pattern_id", f"array_join({masked}, ' ') AS cause")
+
+
 def _one_word_apart_keys(patterns: DataFrame) -> DataFrame:
-    """Per pattern and word, a `key` that only patterns with the same type and other words share."""
-    left_out = f"IF(size(hashes) >= {MIN_WORDS_TO_MERGE}, hashes, array(0L))"
+    """Per pattern and word `position`, a `key` that only patterns with the same type and other words share."""
     return (
         patterns.withColumn("hashes", F.expr("transform(words, (word, position) -> xxhash64(position, word))"))
         .withColumn("whole", F.expr("aggregate(hashes, xxhash64(error_type, size(words)), (all, one) -> all ^ one)"))
-        .selectExpr("pattern_id", "whole", f"posexplode({left_out}) AS (position, word)")
-        .selectExpr("pattern_id", "xxhash64(position, whole ^ word) AS key")
+        .selectExpr("pattern_id", "whole", "posexplode(hashes) AS (position, word)")
+        .selectExpr("pattern_id", "position", "xxhash64(position, whole ^ word) AS key")
     )

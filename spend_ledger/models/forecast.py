@@ -16,8 +16,8 @@ from spend_ledger.sources.workspace import materialize
 
 LEVEL_MONTHS = 3
 
-# Situations with fewer past examples than this predict no change.
-MIN_EXAMPLES = 30
+# What a situation has shown is weighed against "no change", which counts as this many examples.
+PRIOR_EXAMPLES = 10
 
 
 def forecast_next_month(lines: DataFrame, known_month: str) -> DataFrame:
@@ -50,7 +50,7 @@ def forecast_next_month(lines: DataFrame, known_month: str) -> DataFrame:
             F.expr("percentile_approx(log1p(greatest(actual_cost, 0)) - log1p(last_cost), 0.5) AS change"),
             F.expr("count(*) AS examples"),
         )
-        .where(F.col("examples") >= MIN_EXAMPLES)
+        .withColumn("change", F.expr(f"change * examples / (examples + {PRIOR_EXAMPLES})"))
     )
     return lookup_join(examples.where("month_no = 0"), model, ["situation"]).selectExpr(
         *COST_KEY,

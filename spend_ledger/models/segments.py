@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spend_ledger.functions.money import exact_sum
 from spend_ledger.operators.costs import project_cost_lines
@@ -14,9 +15,6 @@ from spend_ledger.sources.workspace import materialize
 
 SEGMENTS = 5
 
-# The most used services get an axis each in the clustering, and all others share one more.
-MAX_AXES = 256
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -69,19 +67,20 @@ def segment_customers(lines: DataFrame, segments: int = SEGMENTS) -> Segmentatio
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    most_used = shares.groupBy("service_name").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"))
-    axes = sorted(row.service_name for row in most_used.take(MAX_AXES))
-    if not axes:
-        return shares.selectExpr("sub_account_id", "0 AS segment")
-    points = materialize(
-        shares.groupBy("sub_account_id", F.array_position(F.lit(axes), F.col("service_name")).alias("axis"))
-        .agg(F.expr("sum(share) AS share"))
+    """Each customer's `segment`, from a sparse vector with an axis for every service there is."""
+    axis = F.row_number().over(Window.orderBy("service_name")) - 1
+    axes = materialize(shares.select("service_name").distinct().withColumn("axis", axis))
+    mixes = materialize(
+        lookup_join(shares, axes, ["service_name"])
         .groupBy("sub_account_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, share))) AS mix"))
-        .select(
-            "sub_account_id",
-            array_to_vector(F.expr(f"transform(sequence(0, {len(axes)}), i -> coalesce(mix[i], 0))")).alias("features"),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS mix"))
     )
+    # K-means cannot start without two different profiles, and there is nothing to learn then.
+    if not mixes.selectExpr("min(xxhash64(mix)) < max(xxhash64(mix))").first()[0]:
+        return mixes.selectExpr("sub_account_id", "0 AS segment")
+    # SQL has no constructor for sparse vectors, but the JSON reader builds one from its stored form.
+    stored = f"named_struct('type', 0, 'size', {axes.count()}, 'indices', mix.axis, 'values', mix.share)"
+    vector = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), StructType().add("features", VectorUDT()))
+    points = materialize(mixes.select("sub_account_id", vector["features"].alias("features")))
     model = KMeans(k=segments, seed=1, maxIter=20, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).select("sub_account_id", "segment")

@@ -152,7 +152,14 @@ def test_forecast_learns_from_the_past_only(spark):
     history = [charge(cost, month, f"p{n}") for n in range(40) for cost, month in [(9, "202510"), (99, "202511")]]
     newcomers = [charge(cost, month, f"new{n}") for n in range(90) for cost, month in [(9, "202512"), (5000, "202601")]]
     forecasts = forecast.forecast_next_month(cost_lines(spark, history + newcomers), "202512")
-    assert by("project_id", forecasts, "forecast_cost") == {f"new{n}": pytest.approx(99) for n in range(90)}
+    # Forty examples of a tenfold rise, against a prior of ten that show none.
+    assert by("project_id", forecasts, "forecast_cost") == {f"new{n}": pytest.approx(10**1.8 - 1) for n in range(90)}
+
+
+def test_forecast_learns_from_a_single_example(spark):
+    lines = [charge(9, "202510"), charge(99, "202511"), charge(9, "202512", "new")]
+    forecasts = forecast.forecast_next_month(cost_lines(spark, lines), "202512")
+    assert by("project_id", forecasts, "forecast_cost") == {"new": pytest.approx(10 ** (1 + 1 / 11) - 1)}
 
 
 def test_segments_are_tight_and_their_distances_exact(spark, folder, tmp_path):
@@ -186,6 +193,20 @@ def test_equal_profiles_share_a_segment_even_with_few_customers(spark):
     assert [row["distance"] for row in found] == pytest.approx([0, 0, 0], abs=1e-12)
 
 
+@pytest.mark.parametrize(("customers", "profiles"), [(1, 1), (100, 1), (2, 2), (100, 2)])
+def test_segments_of_very_few_profiles(spark, customers, profiles):
+    lines = [charge(1, account=f"A{n}", service=f"S{min(n, profiles - 1)}") for n in range(customers)]
+    found = records(segments.segment_customers(cost_lines(spark, lines)).customers)
+    assert (len(found), len({row["segment"] for row in found})) == (customers, profiles)
+
+
+def test_segments_tell_groups_apart_by_the_rarest_of_300_services(spark):
+    lines = [charge(10, account=f"A{n}", service=f"common {service}") for n in range(100) for service in range(295)]
+    lines += [charge(40, account=f"A{n}", service=f"rare {n % 5}") for n in range(100)]
+    found = by("sub_account_id", segments.segment_customers(cost_lines(spark, lines)).customers, "segment")
+    assert len({(n % 5, found[f"A{n}"]) for n in range(100)}) == len(set(found.values())) == 5
+
+
 def test_errors_group_by_cause(spark):
     # These errors and traces are made up for the test. Each inner list is one cause.
     long_text = "the request could not be served " * 300
@@ -198,6 +219,13 @@ def test_errors_group_by_cause(spark):
         [(None, None, "at io.read line 3\nat job.run line 9"), (None, "", "at io.read line 4\nat job.run line 12")],
         [("Busy", long_text + "because of quota", None)],
         [("Busy", long_text + "while shutting down", None)],
+        *(
+            [("Failed", f"request failed because {why}", None)]
+            for why in ("quota exceeded", "deadline exceeded", "deadline expired", "token expired")
+        ),
+        [("Closed", "stream closed", f"at net.send line 3\nat {caller} line 9") for caller in ("job.run", "job.retry")],
+        [("Closed", "stream closed", "at disk.write line 3\nat job.run line 9")],
+        *([("Closed", "gone", f'File "job.py", line 1\n  File "{inner}.py", line 2')] for inner in ("net", "disk")),
     ]
     errors = [(cause, error) for cause, members in enumerate(causes) for error in members]
     texts = (json.dumps(dict(zip(("error_type", "error_detail", "stack_trace"), error))) for _, error in errors)
@@ -214,3 +242,4 @@ def test_few_causes_explain_all_reported_errors(spark, sample_dir):
     causes = by("cause", queries.error_detail_clusters(spark, sample_dir))
     assert sum(row["occurrences"] for row in causes.values()) == reported["lines"]
     assert len(causes) <= 12
+    assert {"post ended as <*> after <*> ms", "row <*> lacks a required field", "rule would read <*> GiB"} <= causes.keys()
