@@ -13,13 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.search import count_at_most
-from spend_ledger.sources.workspace import small_frame
+from spend_ledger.sources.workspace import materialize
 
-# The mean size of a block, until the limit on cuts makes blocks larger.
-BLOCK_ROWS = 5_000
-
-# Bounds all that is collected or broadcast here: this many cuts, and fewer than twice as many block totals.
-MAX_CUTS = 4_096
+# Several blocks per shuffle partition, so that uneven blocks still fill the partitions evenly.
+BLOCKS_PER_PARTITION = 4
 
 
 class Span(Enum):
@@ -65,33 +62,27 @@ def running_max(value: Column | str, span: Span = Span.SO_FAR) -> Running:
 class OrderedGroups:
     """Rows grouped by `keys` and sorted ascending by `order`.
 
-    `rows` is scanned once to find the large groups. It only has to be distributed like the rows that
-    are given to `with_running` later, so pass the cheapest frame that is.
+    `rows` is scanned once to place the cuts. It only has to be distributed like the rows that are given
+    to `with_running` later, so pass the cheapest frame that is. The number of cuts follows from the
+    session's shuffle partitions alone, and bounds all that is collected or broadcast here.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
-        # Rows picked at random become the cuts, so a group gets blocks in proportion to its size.
+        self._n_cuts = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Rows picked by a hash become the cuts, so a group gets blocks in proportion to its size.
         cuts = (
             rows.select(*keys, F.struct(*order).alias("position"))
-            .sample(1 / block_rows, seed=0)
             .orderBy(F.xxhash64(*keys, "position"))
-            .limit(MAX_CUTS)
+            .limit(self._n_cuts)
             .groupBy(*keys)
-            .agg(F.collect_set("position").alias("cuts"))
-            .where("size(cuts) > 2")
+            .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
         )
-        # The cuts become a literal, so that every stage and every retry sees the same ones.
-        found = [group.asDict(recursive=True) for group in cuts.collect()]
-        self._cuts = small_frame(rows.sparkSession, found, cuts.schema) if found else None
+        # Stored, so that every stage and every retry sees the same ones.
+        self._cuts = materialize(cuts)
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """`rows` with one more column for each running aggregate."""
-        if self._cuts is None:
-            return self._windowed(rows, self._keys, columns)
-
         block_key = [*self._keys, "block"]
         carried = self._carried(self._with_block(rows, "inner"), columns)
         return (
@@ -105,8 +96,8 @@ class OrderedGroups:
         """Give the rows of the large groups their `block`. A left join keeps the other rows, with none."""
         position = F.struct(*self._order).cast(self._cuts.schema["cuts"].dataType.elementType)
         return (
-            rows.join(F.broadcast(self._cuts.withColumn("cuts", F.sort_array("cuts"))), self._keys, how)
-            .withColumn("block", F.when(F.isnotnull("cuts"), count_at_most(F.col("cuts"), position, MAX_CUTS)))
+            rows.join(F.broadcast(self._cuts), self._keys, how)
+            .withColumn("block", F.when(F.isnotnull("cuts"), count_at_most(F.col("cuts"), position, self._n_cuts)))
             .drop("cuts")
         )
 
