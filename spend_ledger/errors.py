@@ -22,7 +22,7 @@ class NoCostCoverage(JobError):
 
 
 class StaleBatch(JobError):
-    """The ledger already holds a later batch of the same type."""
+    """The ledger already holds a later listing, or a later batch of the same type."""
 
 
 class ConcurrentPublish(JobError):

@@ -30,7 +30,7 @@ def run_backlog(site: Installation, base: Version, logs: Mapping[Batch, RunLog])
     daily = sorted(batch for batch in logs if batch.batch_type == DAILY)
     monthly = sorted(batch for batch in logs if batch.batch_type == MONTHLY)
 
-    completed = site.completed_runs()
+    completed = site.completed_runs(among=RunCalendar(batch.run_at for batch in daily))
     for batch in daily:
         try:
             require_complete(batch.run_at, completed)
@@ -59,7 +59,7 @@ def run_backlog(site: Installation, base: Version, logs: Mapping[Batch, RunLog])
 
 
 def _stage_spells(site: Installation, runs: RunCalendar) -> DataFrame:
-    parent = site.settings.parent_account_id
+    parent = site.settings.parent
     spells = site.store.stage_spells(link_spells(site.tables.listings(), runs, parent))
     if site.refuse_empty_snapshot:
         spans = spells.select("first_run", "last_run").distinct()

@@ -7,7 +7,7 @@ from spend_ledger.jobs.backlog import run_backlog
 from spend_ledger.jobs.daily import run_daily
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.monthly import run_monthly
-from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, BatchResult, applied_batches
+from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, BatchResult, applied_batches, require_current
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
 
@@ -46,9 +46,10 @@ def _apply(site: Installation, logs: Mapping[Batch, RunLog]) -> dict[Batch, JobE
 
 def _is_due(batch: Batch, base: Version, log: RunLog) -> bool:
     batch.require_known_type()
-    last = applied_batches(base).get(batch.batch_type)
-    if last and batch < last:
-        raise StaleBatch(f"the ledger already holds the {last.batch_type} batch of {last.run_at.isoformat()}")
-    if batch == last:
+    require_current(batch, base)
+    applied = applied_batches(base).values()
+    if batch in applied:
         log.skipped("publish", "the ledger already holds this batch")
-    return batch != last
+    elif (latest := max(applied, default=batch)) > batch:
+        log.warning("the batch runs after a later one of the other type", later_batch=latest.run_at.isoformat())
+    return batch not in applied

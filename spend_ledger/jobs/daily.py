@@ -31,9 +31,9 @@ def run_daily(site: Installation, base: Version, run_at: datetime, log: RunLog)
 
 def stage_listing(site: Installation, run_at: datetime, log: RunLog) -> DataFrame:
     """Validate and stage the snapshot of one run. An attempt that stops here has changed no ledger."""
-    require_complete(run_at, site.completed_runs())
-    parent = site.settings.parent_account_id
-    snapshot = site.store.stage_snapshot(build_snapshot(site.tables.listings(), RunCalendar([run_at]), parent))
+    run, parent = RunCalendar([run_at]), site.settings.parent
+    require_complete(run_at, site.completed_runs(among=run))
+    snapshot = site.store.stage_snapshot(build_snapshot(site.tables.listings(), run, parent))
     links = snapshot.count()
     if site.refuse_empty_snapshot and not links:
         raise IncompleteListing(f"the listing of {run_at.isoformat()} holds no link under {parent}")

@@ -51,13 +51,18 @@ class Installation:
         store = LedgerStore(tables.spark, output_folder(tables.spark, settings), opening)
         return cls(tables, store, lines, settings, **options)
 
-    def attempted_runs(self) -> RunCalendar:
-        """All listing runs, broken ones included."""
-        return RunCalendar.attempted(self.tables.read("listing_runs"))
+    def last_attempts(self, count: int = 1) -> RunCalendar:
+        """The latest listing runs, broken ones included."""
+        return RunCalendar.last_attempted(self.tables.read("listing_runs"), count)
 
-    def completed_runs(self) -> RunCalendar:
-        """The listing runs that can be merged."""
-        return RunCalendar.completed(self.tables.read("listing_runs"))
+    def last_completed_run(self) -> RunCalendar:
+        """The latest listing run that can be merged."""
+        return RunCalendar.last_completed(self.tables.read("listing_runs"))
+
+    def completed_runs(self, among: RunCalendar | None = None) -> RunCalendar:
+        """The listing runs that can be merged: all of them, or those `among` some runs."""
+        runs = self.tables.read("listing_runs")
+        return RunCalendar.completed(runs if among is None else among.rows_of(runs))
 
     def starts_quietly(self, base: Version) -> bool:
         """Whether a daily batch on version `base` creates the ledger, and should announce no billing."""

@@ -8,7 +8,7 @@ from spend_ledger.functions.links import COST_KEY
 from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.daily import stage_listing
 from spend_ledger.jobs.installation import Installation
-from spend_ledger.jobs.schedule import Batch, still_due
+from spend_ledger.jobs.schedule import LISTING, Batch, require_current, still_due
 from spend_ledger.operators.costs import billed_pairs, lifetime_facts
 from spend_ledger.operators.ledger import merge_first_billing, reconcile_links
 from spend_ledger.operators.replay import replay_batches
@@ -30,11 +30,12 @@ def reconcile_latest(site: Installation, all_parents: bool = False) -> DataFrame
     With `all_parents`, every listed parent is merged, and a parent that is not listed keeps its links.
     """
     with RunLog("reconcile", all_parents=all_parents):
-        base, run, listings = site.store.table.current(), site.completed_runs()[-1:], site.tables.listings()
-        parent = None if all_parents else site.settings.parent_account_id
+        base, run, listings = site.store.table.current(), site.last_completed_run(), site.tables.listings()
+        require_current(Batch(run.latest), base)
+        parent = None if all_parents else site.settings.parent
         scope = scan_sub_accounts(listings.accounts, run, parent) if all_parents else None
         merged = reconcile_links(site.store.scan_ledger(base), build_snapshot(listings, run, parent), run.latest, scope)
-        return site.store.publish_changes(merged, base)
+        return site.store.publish_changes(merged, base, {LISTING: run.latest.isoformat()})
 
 
 def latch_billing(site: Installation, run_at: datetime) -> DataFrame:
@@ -64,7 +65,7 @@ def rebuild_links(site: Installation) -> DataFrame:
     spark = site.tables.spark
     with RunLog("rebuild_links"):
         runs = site.completed_runs()
-        spells = link_spells(site.tables.listings(), runs, site.settings.parent_account_id)
+        spells = link_spells(site.tables.listings(), runs, site.settings.parent)
         rebuilt = replay_batches(empty_frame(spark, LEDGER), spells, runs, site.settings.time_zone)
         return PublishedTable(spark, f"{site.store.folder}/rebuilt_links").replace(rebuilt.drop(*_FROM_THE_EXPORT))
 
@@ -75,8 +76,9 @@ def rehearse_recovery(site: Installation, listings: int = 3) -> DataFrame:
     The first complete one is stopped after staging and started again, and the last is run twice. The
     ledger must end up as if each complete listing had been merged exactly once.
     """
-    recent = [Batch(run_at) for run_at in site.attempted_runs()[-listings:].times]
-    attempts, completed = still_due(recent, site.store.table.current()), site.completed_runs()
+    recent = site.last_attempts(listings)
+    attempts = still_due([Batch(run_at) for run_at in recent.times], site.store.table.current())
+    completed = site.completed_runs(among=recent)
     complete = [batch for batch in attempts if batch.run_at in completed.times]
     stopped, repeated = complete[:1], complete[-1:]
     for batch in sorted(attempts + repeated):

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from spend_ledger.errors import ConfigurationError, JobError
+from spend_ledger.errors import ConfigurationError, JobError, StaleBatch
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
 
 DAILY = "daily"
 MONTHLY = "monthly"
+# The note with which the ledger records a listing that was merged without the rest of the daily batch.
+LISTING = "listing"
 
 
 @dataclass(frozen=True, order=True)
@@ -58,7 +60,27 @@ def applied_batches(version: Version) -> dict[str, Batch]:
     return {kind: Batch(datetime.fromisoformat(version.notes[kind]), kind) for kind in kinds}
 
 
+def require_current(batch: Batch, version: Version) -> None:
+    """Refuse a batch that would take a version of the ledger back to an earlier listing or month."""
+    if batch.run_at < (reached := _reached(batch, version)):
+        raise StaleBatch(f"the {batch.batch_type} batches of this ledger have already reached {reached.isoformat()}")
+
+
 def still_due(schedule: list[Batch], version: Version) -> list[Batch]:
-    """The batches of `schedule` that come after all that a version of the ledger holds."""
+    """The batches of `schedule` that a version of the ledger has not reached with batches of their own type.
+
+    The others were applied before or have been overtaken, and a warning says that they are passed over.
+    """
     applied = applied_batches(version).values()
-    return [batch for batch in schedule if all(batch > done for done in applied)]
+    due = [batch for batch in schedule if batch not in applied and batch.run_at >= _reached(batch, version)]
+    if passed := sorted(set(schedule) - set(due)):
+        span = {"first": passed[0].run_at.isoformat(), "last": passed[-1].run_at.isoformat()}
+        RunLog("schedule").warning("the ledger is already past some batches", affected_count=len(passed), **span)
+    return due
+
+
+def _reached(batch: Batch, version: Version) -> datetime:
+    """How far a version has come with batches of this type; the batch's own time if it has had none."""
+    notes = (DAILY, LISTING) if batch.batch_type == DAILY else (batch.batch_type,)
+    times = (datetime.fromisoformat(version.notes[note]) for note in notes if note in version.notes)
+    return max(times, default=batch.run_at)

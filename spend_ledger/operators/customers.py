@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import local_date
 from spend_ledger.functions.links import ACCOUNT_PREFIX, COST_KEY, UNLINKED, account_id
-from spend_ledger.functions.money import amounts_as_doubles, exact_sum, net_sum
+from spend_ledger.functions.money import amounts_as_doubles, exact_sum, net_sum, or_zero
 from spend_ledger.operators import costs
 from spend_ledger.operators.components import group_by_shared_key
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.presence import presence, stretches
 from spend_ledger.operators.runs import RunCalendar
-from spend_ledger.sources.workspace import materialize
+from spend_ledger.sources.workspace import materialize, scratch_table
 
 
 def latest_names(accounts: DataFrame, runs: RunCalendar) -> DataFrame:
@@ -116,17 +116,22 @@ def closed_accounts(accounts: DataFrame, runs: RunCalendar, parent: str) -> Data
 
 def closed_account_exposure(lines: DataFrame, closed: DataFrame, runs: RunCalendar, recent_from: str) -> DataFrame:
     """Per `closed_accounts` row and currency: the cost invoiced since `recent_from`, and used since closing."""
+    accounts = scratch_table(closed.select("sub_account_id", runs.time("closed_run").alias("closed_since")))
     spend = (
-        lines.withColumn("is_recent", F.col("invoice_month") >= recent_from)
-        .groupBy("sub_account_id", "currency", runs.number_as_of("usage_start_time").alias("run_no"))
-        .agg(net_sum().alias("cost"), net_sum(where="is_recent").alias("recent_cost"))
+        lookup_join(lines, accounts, ["sub_account_id"], "inner")
+        .withColumn("is_recent", F.col("invoice_month") >= recent_from)
+        .groupBy("sub_account_id", "currency")
+        .agg(
+            net_sum(where="is_recent").alias("recent_cost"),
+            net_sum(where="usage_start_time >= closed_since").alias("cost_after_close"),
+        )
     )
     return amounts_as_doubles(
-        closed.join(spend, "sub_account_id", "left")
-        .groupBy("sub_account_id", "currency", runs.time("closed_run").alias("closed_since"))
-        .agg(
-            F.expr("sum(coalesce(recent_cost, 0)) AS recent_cost"),
-            F.expr("sum(IF(run_no >= closed_run, cost, 0)) AS cost_after_close"),
+        accounts.join(spend, "sub_account_id", "left").select(
+            "sub_account_id",
+            "currency",
+            "closed_since",
+            *(or_zero(amount).alias(amount) for amount in ("recent_cost", "cost_after_close")),
         )
     )
 

@@ -84,7 +84,7 @@ def _vanished_stretches(links: DataFrame, runs: RunCalendar, completed: RunCalen
     """
     by_link = Window.partitionBy(*_LINK).orderBy("first_run")
     last_completed = completed.number_as_of(runs.time("last_run"))
-    next_completed_run = F.nullif(runs.number(completed.time(F.expr("baseline + 1"))), F.lit(0))
+    next_completed_run = F.nullif(runs.number_as_of(completed.time(F.expr("baseline + 1"))), F.lit(0))
     return (
         links.withColumn("baseline", last_completed)
         .withColumn("in_baseline", completed.first_to_see(runs.time("first_run")) <= F.col("baseline"))

@@ -18,8 +18,8 @@ RUNS_PER_PAGE = 62
 def presence(listing: DataFrame, columns: Sequence[str], runs: RunCalendar) -> DataFrame:
     """Per distinct value of `columns` and `page` of runs, a mask `seen` of the runs that list it."""
     return (
-        runs.rows_of(listing)
-        .withColumn("position", runs.number("run_at") - 1)
+        runs.numbered(listing)
+        .withColumn("position", F.col("run_no") - 1)
         .groupBy(*columns, F.expr(f"int(position div {RUNS_PER_PAGE}) AS page"))
         .agg(F.expr(f"bit_or(shiftleft(1L, position % {RUNS_PER_PAGE})) AS seen"))
     )

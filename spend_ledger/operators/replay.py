@@ -95,9 +95,10 @@ def _billing_by_run(lines: DataFrame, runs: RunCalendar) -> DataFrame:
     """Per cost key, an array `billing`: what its history says, from each run at which that changes."""
     so_far = Window.partitionBy(*COST_KEY).orderBy("run_no")
     standing = F.struct("is_billed", "first_month")
+    just_before_export = F.expr("timestamp_micros(unix_micros(export_time) - 1)")
     return (
-        lines_exported_by(lines, runs.latest)
-        .groupBy(*COST_KEY, runs.first_to_see("export_time").alias("run_no"))
+        runs.with_run_as_of(lines_exported_by(lines, runs.latest), just_before_export)
+        .groupBy(*COST_KEY, F.expr("run_no + 1 AS run_no"))
         .agg(net_sum().alias("cost"), earliest_month("invoice_month").alias("month"))
         .withColumns({"is_billed": F.sum("cost").over(so_far) > 0, "first_month": F.min("month").over(so_far)})
         .withColumn("is_news", ~standing.eqNullSafe(F.lag(standing).over(so_far)))

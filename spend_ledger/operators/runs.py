@@ -7,12 +7,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.errors import ConfigurationError, IncompleteListing
+from spend_ledger.errors import IncompleteListing
+from spend_ledger.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
 from spend_ledger.functions.search import count_at_most
 
-# Over fifty years of daily runs. The calendar grows with time, never with the number of customers.
-MAX_RUNS = 20_000
-
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -20,8 +18,8 @@ _MICROSECOND = timedelta(microseconds=1)
 class RunCalendar:
     """Run times in ascending order, numbered from 1.
 
-    The times go into plans as literals, so that a filter on them prunes the listings' files and
-    numbering a row needs no join.
+    The times go into plans as literals, so that a filter on them prunes the listings' files. A calendar
+    takes eight bytes per run there: it grows with time, never with the number of customers.
     """
 
     def __init__(self, times: Iterable[datetime]) -> None:
@@ -30,9 +28,7 @@ class RunCalendar:
     @classmethod
     def attempted(cls, runs: DataFrame) -> Self:
         """Every run in `runs`, complete or not."""
-        rows = runs.select(F.unix_micros("run_at").alias("micros")).orderBy("micros").take(MAX_RUNS + 1)
-        if len(rows) > MAX_RUNS:
-            raise ConfigurationError(f"more than {MAX_RUNS} listing runs are retained")
+        rows = runs.select(F.unix_micros("run_at").alias("micros")).dropna().collect()
         return cls(_EPOCH + row.micros * _MICROSECOND for row in rows)
 
     @classmethod
@@ -40,6 +36,21 @@ class RunCalendar:
         """The runs whose listing is whole. Only for these does absence mean that a link is gone."""
         return cls.attempted(runs.where("completed"))
 
+    @classmethod
+    def last_attempted(cls, runs: DataFrame, count: int = 1) -> Self:
+        """Only the latest `count` runs, for the jobs that have no use for the others."""
+        return cls.attempted(runs.select("run_at").distinct().orderBy(F.desc("run_at")).limit(count))
+
+    @classmethod
+    def completed_ends(cls, runs: DataFrame) -> Self:
+        """Only the first and the last completed run."""
+        return cls.attempted(runs.where("completed").selectExpr("explode(array(min(run_at), max(run_at))) AS run_at"))
+
+    @classmethod
+    def last_completed(cls, runs: DataFrame) -> Self:
+        """Only the last completed run."""
+        return cls.completed_ends(runs)[-1:]
+
     def __len__(self) -> int:
         return len(self.times)
 
@@ -65,9 +76,32 @@ class RunCalendar:
         times = ", ".join(f"timestamp_micros({micros})" for micros in self.micros())
         return listing.where(f"run_at IN ({times})" if times else "false")
 
-    def number(self, run_at: Column | str) -> Column:
-        """The number of the run at exactly this time; 0 if there is none."""
-        return F.array_position(self._array(), F.unix_micros(run_at)).cast("int")
+    def numbered(self, listing: DataFrame) -> DataFrame:
+        """`rows_of` a listing table, each with its `run_no`."""
+        runs = listing.sparkSession.range(1, numPartitions=1).select(F.posexplode(self._array()))
+        numbers = runs.selectExpr("pos + 1 AS run_no", "timestamp_micros(col) AS run_at")
+        return self.rows_of(listing).join(numbers, "run_at")
+
+    def with_run_as_of(self, rows: DataFrame, moment: Column) -> DataFrame:
+        """`number_as_of` as a column `run_no`, for large tables.
+
+        Instead of searching the calendar, each row is joined to the few stretches between runs on its day.
+        """
+        starts, day = self.micros(), SECONDS_PER_DAY * MICROS_PER_SECOND
+        if not starts:
+            return rows.withColumn("run_no", F.lit(0))
+        # All moments before the first run are alike, and so are all from the last run on.
+        earliest, latest = starts[0] - 1, starts[-1]
+        bounds = _long_array([earliest, *starts, latest + 1])
+        stretches = (
+            rows.sparkSession.range(len(starts) + 1, numPartitions=1)
+            .selectExpr("int(id) AS run_no")
+            .select("run_no", bounds[F.col("run_no")].alias("since"), bounds[F.col("run_no") + 1].alias("until"))
+            .selectExpr("*", f"explode(sequence(since DIV {day}, (until - 1) DIV {day})) AS day")
+        )
+        clamped = F.least(F.greatest(F.unix_micros(moment), F.lit(earliest)), F.lit(latest))
+        dated = rows.withColumn("moment", clamped).selectExpr("*", f"moment DIV {day} AS day")
+        return dated.join(stretches, "day").where("moment >= since AND moment < until").select(*rows.columns, "run_no")
 
     def number_as_of(self, moment: Column | str) -> Column:
         """The number of the latest run at or before `moment`; 0 if there is none or `moment` is null."""
@@ -83,14 +117,16 @@ class RunCalendar:
         return F.timestamp_micros(F.get(self._array(), index))
 
     def _runs_through(self, micros: Column) -> Column:
-        times = self._array()
-        # Most cost history is older than the first retained run, and needs no search.
-        return F.when(micros >= F.get(times, 0), count_at_most(times, micros, len(self))).otherwise(0)
+        return count_at_most(self._array(), micros, len(self))
 
     def _array(self) -> Column:
-        return F.expr(f"CAST(array({', '.join(map(str, self.micros()))}) AS ARRAY<BIGINT>)")
+        return _long_array(self.micros())
 
     def _not_empty(self) -> list[datetime]:
         if not self.times:
             raise IncompleteListing("no listing run has completed")
         return self.times
+
+
+def _long_array(values: list[int]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")

@@ -41,14 +41,14 @@ def closed_account_exposure(spark: SparkSession, data_dir: str, settings: Settin
     """Show the recent charges of closed customer accounts, which may go unpaid."""
     tables = Tables(spark, data_dir)
     runs = _completed_runs(tables)
-    closed = customers.closed_accounts(tables.read("account_listings"), runs, settings.parent_account_id)
+    closed = customers.closed_accounts(tables.read("account_listings"), runs, settings.parent)
     return customers.closed_account_exposure(tables.cost_lines(), closed, runs, recent_from=settings.last_month)
 
 
 def customer_lost_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Price the links that have left since the opening ledger, apart from those that only changed customer."""
-    tables, parent = Tables(spark, data_dir), settings.parent_account_id
-    latest = build_snapshot(tables.listings(), _completed_runs(tables)[-1:], parent)
+    tables, parent = Tables(spark, data_dir), settings.parent
+    latest = build_snapshot(tables.listings(), RunCalendar.last_completed(tables.read("listing_runs")), parent)
     return customers.lost_revenue(tables.opening_ledger().where(F.col("parent_account_id") == parent), latest)
 
 

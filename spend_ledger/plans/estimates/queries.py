@@ -35,10 +35,10 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlink_risk_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each link of the opening ledger by its risk of leaving, and report how well that came true."""
-    tables, parent = Tables(spark, data_dir), settings.parent_account_id
+    tables, parent = Tables(spark, data_dir), settings.parent
     with RunLog("unlink_risk") as log:
         listings = tables.listings()
-        latest = build_snapshot(listings, RunCalendar.completed(listings.runs)[-1:], parent)
+        latest = build_snapshot(listings, RunCalendar.last_completed(listings.runs), parent)
         links = unlink_risk.link_features(tables.opening_ledger(), tables.cost_lines(), parent)
         risks = materialize(unlink_risk.held_out_risk(unlink_risk.label_departures(links, latest)))
         _report(spark, settings, log, held_out_auc=unlink_risk.area_under_roc(risks))

@@ -54,9 +54,8 @@ def long_disabled_links(spark: SparkSession, data_dir: str, settings: Settings =
 def link_growth_leads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the 50 customers that gained the most projects over the retained listings."""
     listings = Tables(spark, data_dir).listings()
-    times = RunCalendar.completed(listings.runs).times
-    ends = RunCalendar(times[:1] + times[-1:])
-    return link_history.growth_leads(link_spells(listings, ends, settings.parent_account_id), ends)
+    ends = RunCalendar.completed_ends(listings.runs)
+    return link_history.growth_leads(link_spells(listings, ends, settings.parent), ends)
 
 
 def link_churn_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,10 +71,10 @@ def link_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def _spells(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, RunCalendar]:
     listings = Tables(spark, data_dir).listings()
     runs = RunCalendar.completed(listings.runs)
-    return link_spells(listings, runs, settings.parent_account_id), runs
+    return link_spells(listings, runs, settings.parent), runs
 
 
 def _compared_with_ledger(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, RunCalendar]:
     spells, runs = _spells(spark, data_dir, settings)
-    ledger = Tables(spark, data_dir).opening_ledger().where(F.col("parent_account_id") == settings.parent_account_id)
+    ledger = Tables(spark, data_dir).opening_ledger().where(F.col("parent_account_id") == settings.parent)
     return link_history.compare_spells(ledger, spells, runs), runs

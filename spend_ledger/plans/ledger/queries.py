@@ -13,6 +13,7 @@ from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, still_due
 from spend_ledger.operators.ledger import changed_links, count_changes, daily_merge
+from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.tables import Tables
@@ -22,7 +23,7 @@ from spend_ledger.streaming.costs import CostSummaryStream
 def daily_link_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the daily batch on the latest complete listing, and return the ledger as published."""
     site = Installation.open(Tables(spark, data_dir), settings)
-    return _ledger_after(site, Batch(site.completed_runs().latest))
+    return _ledger_after(site, Batch(site.last_completed_run().latest))
 
 
 def daily_sync_incremental(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,15 +32,16 @@ def daily_sync_incremental(spark: SparkSession, data_dir: str, settings: Setting
     The result is that of `daily_link_sync`, provided that export files are only ever added.
     """
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
-    summary = CostSummaryStream(site.tables.cost_line_stream(), f"{site.store.folder}/cost_summary").drain()
-    return _ledger_after(replace(site, cost_lines=summary), Batch(site.completed_runs().latest))
+    lines = site.tables.cost_line_stream(settings.micro_batch_bytes)
+    summary = CostSummaryStream(lines, f"{site.store.folder}/cost_summary").drain()
+    return _ledger_after(replace(site, cost_lines=summary), Batch(site.last_completed_run().latest))
 
 
 def daily_sync_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which links and columns the daily batch would change, without publishing anything."""
     site = Installation.open(Tables(spark, data_dir), settings)
-    ledger, run = site.store.scan_ledger(), site.completed_runs()[-1:]
-    snapshot = build_snapshot(site.tables.listings(), run, settings.parent_account_id)
+    ledger, run = site.store.scan_ledger(), site.last_completed_run()
+    snapshot = build_snapshot(site.tables.listings(), run, settings.parent)
     return changed_links(ledger, daily_merge(ledger, snapshot, site.cost_lines, run.latest, settings.time_zone))
 
 
@@ -48,7 +50,7 @@ def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings
     site = Installation.open(
         Tables(spark, data_dir), settings, use_ledger=False, point_in_time=True, quiet_bootstrap=True
     )
-    return _ledger_after(site, Batch(site.completed_runs().earliest))
+    return _ledger_after(site, Batch(RunCalendar.completed_ends(site.tables.read("listing_runs")).earliest))
 
 
 def daily_sync_restart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -20,7 +20,7 @@ from spend_ledger.sources.workspace import output_folder
 def sub_account_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the parent's sub-accounts in every complete listing, with their number of projects."""
     listings = Tables(spark, data_dir).listings()
-    return count_projects_per_account(listings, RunCalendar.completed(listings.runs), settings.parent_account_id)
+    return count_projects_per_account(listings, RunCalendar.completed(listings.runs), settings.parent)
 
 
 def listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def link_snapshot_archive(spark: SparkSession, data_dir: str, settings: Settings
     """Archive the snapshot of every complete listing, with each link's status."""
     listings = Tables(spark, data_dir).listings()
     runs = RunCalendar.completed(listings.runs)
-    return archive_snapshots(listings, runs, settings.parent_account_id, output_folder(spark, settings))
+    return archive_snapshots(listings, runs, settings.parent, output_folder(spark, settings))
 
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,8 +40,8 @@ def snapshot_csv_export(spark: SparkSession, data_dir: str, settings: Settings =
     listings = Tables(spark, data_dir).listings()
     path = f"{output_folder(spark, settings)}/snapshot_csv/{settings.today}-{uuid.uuid4().hex[:8]}"
     with RunLog("export_csv", path=path):
-        latest = RunCalendar.completed(listings.runs)[-1:]
-        export_snapshot_csv(build_snapshot(listings, latest, settings.parent_account_id), path)
+        latest = RunCalendar.last_completed(listings.runs)
+        export_snapshot_csv(build_snapshot(listings, latest, settings.parent), path)
     return read_snapshot_csv(spark, path)
 
 

@@ -6,8 +6,11 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+from spend_ledger.errors import ConfigurationError
 from spend_ledger.functions.dates import month_key
 
+MICRO_BATCH_BYTES = 64 * 2**30
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -15,6 +18,7 @@ class Settings:
 
     Attributes:
         parent_account_id: The reseller's own billing account, which holds one sub-account per customer.
+            It has no default, because merging listings under the wrong one would unlink every project.
         as_of: The moment that reports and alerts take for "now"; it must carry a time zone.
         time_zone: The zone in which the business reads dates.
         ledger_cost_month: The invoice month that the opening ledger's `prev_month_cost` stands for.
@@ -22,10 +26,11 @@ class Settings:
         only_alerts: The names of the rules or signals that are due. Without any, all are.
         digest_rows: The number of hits that one chat message shows.
         scan_budget_bytes: The most that one alert rule may read.
+        micro_batch_bytes: The most input that a stream takes on at a time.
         output_dir: Where jobs keep their tables. Without it, each run takes a new scratch folder.
     """
 
-    parent_account_id: str = "F0A100-7C42D9-5E8B31"
+    parent_account_id: str | None = None
     as_of: datetime = datetime(2026, 2, 7, tzinfo=UTC)
     time_zone: str = "Asia/Tokyo"
     ledger_cost_month: str = "202511"
@@ -33,12 +38,20 @@ class Settings:
     only_alerts: Sequence[str] = ()
     digest_rows: int = 50
     scan_budget_bytes: int = 10 * 2**30
+    micro_batch_bytes: int = MICRO_BATCH_BYTES
     output_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is None:
             raise ValueError("as_of must carry a time zone")
 
+    @property
+    def parent(self) -> str:
+        """`parent_account_id`, for the jobs that cannot do without it."""
+        if not self.parent_account_id:
+            raise ConfigurationError("this job needs the parent account id, and none is configured")
+        return self.parent_account_id
+
     @property
     def today(self) -> date:
         """The business date of `as_of`."""
@@ -55,4 +68,5 @@ class Settings:
         return month_key(self.as_of, self.time_zone, lag=2)
 
 
-DEFAULTS = Settings()
+# What a query uses when it is given no settings: the sample reseller, and only scratch folders to write to.
+DEFAULTS = Settings(parent_account_id="F0A100-7C42D9-5E8B31")

@@ -51,9 +51,9 @@ class LedgerStore:
         """Make `ledger`, which was derived from version `base`, the next version, and return it as stored."""
         return self.table.replace(ledger, notes=notes, base=base)
 
-    def publish_changes(self, merged: DataFrame, base: Version) -> DataFrame:
+    def publish_changes(self, merged: DataFrame, base: Version, notes: dict | None = None) -> DataFrame:
         """Like `publish`, for a ledger with a `change_type`: that is returned, but is no column of the ledger."""
-        replace(self.table, schema=merged.drop("change_type").schema).replace(merged, base=base)
+        replace(self.table, schema=merged.drop("change_type").schema).replace(merged, notes, base)
         return self.scan_ledger(self.table.version(base.number + 1), merged.schema)
 
     def stage_snapshot(self, snapshot: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spend_ledger.settings import MICRO_BATCH_BYTES
 from spend_ledger.sources import files
 from spend_ledger.sources.ledger_store import LedgerStore
 from spend_ledger.sources.published import Version
@@ -26,6 +27,11 @@ def scan_cost_export(export: DataFrame) -> DataFrame:
     )
 
 
+def with_month_from_folder(export: DataFrame) -> DataFrame:
+    """An export that was read from `invoice_month=` folders, such that a filter on `invoice.month` prunes them."""
+    return export.withColumn("invoice", F.expr("struct(string(invoice_month) AS month)")).drop("invoice_month")
+
+
 @dataclass(frozen=True)
 class Listings:
     """The landed listings: the attempts made, and the accounts and projects that each one returned."""
@@ -54,17 +60,24 @@ class Tables:
         declared = INPUT_TABLES[name]
         rows = self.spark.read.schema(declared).parquet(self._path(name))
         if "invoice_month" in rows.columns:
-            rows = rows.withColumn("invoice", F.expr("struct(string(invoice_month) AS month)"))
+            rows = with_month_from_folder(rows)
         return rows if rows.columns == declared.names else rows.select(declared.names)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first."""
+    def is_stored_by_month(self, name: str) -> bool:
+        """Whether the table lies in `invoice_month=` folders."""
+        return files.last_match(self.spark, f"{self._path(name)}/invoice_month=*") is not None
+
+    def data_files(self, name: str) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of each of the table's files. None is opened."""
+        return self.spark.read.load(self._path(name), format="binaryFile").select("path", "length", "modificationTime")
+
+    def stream(self, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+        """The table as a stream of its files, oldest first. A micro-batch is one file, or more up to `batch_bytes`."""
         path = self._path(name)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = self._path(f"{{{name}}}")
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+        return self.spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def ledger_version(self) -> Version:
         """The latest version that batches have published here; number 0 unless this is their output folder."""
@@ -87,9 +100,9 @@ class Tables:
         """The cost export as flat cost lines."""
         return scan_cost_export(self.read("cost_export"))
 
-    def cost_line_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def cost_line_stream(self, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The cost export as a stream of flat cost lines."""
-        return scan_cost_export(self.stream("cost_export", files_per_batch))
+        return scan_cost_export(self.stream("cost_export", batch_bytes))
 
     def listings(self) -> Listings:
         """The three listing tables."""

@@ -166,7 +166,7 @@ class Landing:
         self.folder = root / "in"
         self.out = str(root / "out")
         self.tables = Tables(spark, str(self.folder))
-        self.settings = Settings(output_dir=self.out)
+        self.settings = Settings(PARENT, output_dir=self.out)
         self._arrivals = count(1)
 
     def add(self, table: str, rows: Iterable[dict] = ()) -> None:

@@ -10,11 +10,19 @@ from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import MONTHLY, Batch, still_due
 from spend_ledger.plans.audits.queries import ledger_cost_drift
 from spend_ledger.plans.history.queries import link_change_feed
-from spend_ledger.plans.ledger.queries import ledger_column_backfill, link_reconcile, monthly_cost_update
+from spend_ledger.plans.ledger.queries import (
+    daily_link_sync,
+    ledger_column_backfill,
+    link_reconcile,
+    monthly_cost_update,
+    multi_parent_reconcile,
+    scheduled_batch_cycle,
+)
+from spend_ledger.plans.streams.queries import link_sync_stream
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources import files
 from spend_ledger.sources.schemas import LEDGER
-from tests.support import assert_same_rows, at, by, charge, link, records
+from tests.support import PARENT, assert_same_rows, at, by, charge, link, records
 
 DAY_1, DAY_2, DAY_3, DAY_4 = (at("2026-02-03 17:00") + timedelta(days=days) for days in range(4))
 CLOSE = Batch(at("2026-02-04 18:00"), MONTHLY)
@@ -187,7 +195,7 @@ def test_reports_stay_right_once_batches_have_advanced_the_ledger(spark, landing
     landing.add("cost_export", [charge(5, project="joins")])
     landing.add_listing(DAY_1, ["joins"])
     folder = str(landing.folder)
-    run_batches(Installation.open(landing.tables, Settings(output_dir=folder)), Batch(DAY_1), CLOSE)
+    run_batches(Installation.open(landing.tables, Settings(PARENT, output_dir=folder)), Batch(DAY_1), CLOSE)
     landing.add("cost_export", [charge(2, project="joins")])
     assert by("project_id", ledger_cost_drift(spark, folder), "drift") == {"joins": 2.0}
     feed = link_change_feed(spark, folder)
@@ -202,3 +210,48 @@ def test_added_columns_survive_later_batches(spark, landing):
     site = open_site(landing)
     run_batches(site, Batch(DAY_1), CLOSE)
     assert links(site, "lifetime_cost") == {"p1": 5.0, "p2": None}
+
+
+@pytest.fixture
+def three_days(landing):
+    """A project that is missing from the second of three listings, and is billed in both open months."""
+    landing.add("link_ledger", [link()])
+    landing.add("cost_export", [charge(4, "202512"), charge(5, "202601")])
+    for day, projects in ((DAY_1, ["p1"]), (DAY_2, []), (DAY_3, ["p1"])):
+        landing.add_listing(day, projects)
+    return str(landing.folder)
+
+
+def test_a_monthly_close_does_not_make_the_stream_skip_earlier_listings(spark, landing, three_days, job_log):
+    monthly_cost_update(spark, three_days, landing.settings)
+    assert by("project_id", link_sync_stream(spark, three_days, landing.settings), "link_count") == {"p1": 2}
+    assert len(job_log.lines(batch_name="daily", message="run finished")) == 3
+    assert len(job_log.lines(severity="WARNING", later_batch=CLOSE.run_at.isoformat())) == 2
+
+
+def test_a_daily_batch_does_not_make_the_cycle_skip_earlier_closes(spark, landing, three_days, job_log):
+    daily_link_sync(spark, three_days, landing.settings)
+    assert by("project_id", scheduled_batch_cycle(spark, three_days, landing.settings), "prev_month_cost") == {"p1": 5}
+    assert len(job_log.lines(batch_name="monthly", message="run finished")) == 2
+    assert job_log.lines(severity="WARNING", batch_name="schedule", affected_count=3)
+
+
+@pytest.mark.parametrize("reconcile", [link_reconcile, multi_parent_reconcile])
+def test_an_older_listing_is_refused_after_a_reconcile(spark, landing, three_days, reconcile):
+    reconcile(spark, three_days, landing.settings)
+    site = open_site(landing)
+    assert_refused(site, Batch(DAY_2), StaleBatch)
+    assert run_batches(site, Batch(DAY_3))[0].succeeded
+    assert links(site, "ever_billed") == {"p1": True}
+
+
+@pytest.mark.parametrize("query", [daily_link_sync, link_reconcile, scheduled_batch_cycle])
+def test_no_listing_is_merged_without_a_parent_account(spark, landing, three_days, query):
+    with pytest.raises(ConfigurationError, match="parent account"):
+        query(spark, three_days, Settings(output_dir=landing.out))
+    assert open_site(landing).store.table.current().number == 0
+
+
+def test_daily_batch_runs_after_years_of_hourly_listings(spark, landing, three_days):
+    landing.add("listing_runs", ({"run_at": DAY_1 - timedelta(hours=n), "completed": True} for n in range(1, 25_000)))
+    assert by("project_id", daily_link_sync(spark, three_days), "last_fetched_at") == {"p1": DAY_3}

@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks without changing results, and scans read no more than they need."""
 
 import re
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -9,17 +10,21 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.components import connected_components
+from spend_ledger.operators.costs import summarize_lines
 from spend_ledger.operators.digests import render_digest
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.running import OrderedGroups, Span, running_max, running_min, running_sum
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.plans.alerts.queries import alert_project_surge
+from spend_ledger.plans.audits.queries import cost_by_link_status
+from spend_ledger.plans.customers.queries import closed_account_exposure
+from spend_ledger.plans.monitoring.queries import run_log_trace
 from spend_ledger.plans.streams.queries import cost_totals_stream
 from spend_ledger.sources.plan_inspection import planned_scan_bytes
 from spend_ledger.sources.schemas import ACCOUNT_LISTINGS, COST_EXPORT
 from spend_ledger.sources.tables import Listings, Tables
-from tests.support import LAST_RUN, PARENT, assert_same_rows, by, charge, frame, records
+from tests.support import LAST_RUN, PARENT, assert_same_rows, by, charge, frame, log_line, records
 
 
 def executed_plan(rows, capsys):
@@ -44,10 +49,10 @@ def test_split_groups_give_the_window_result_on_many_tasks(large):
             "overall": F.sum("amount").over(Window.partitionBy("run")),
         }
     )
-    so_far = OrderedGroups(rows, ["run"], ["ts"], block_rows=40).with_running(
+    so_far = OrderedGroups(rows, ["run"], ["ts"]).with_running(
         rows, total=running_sum("amount"), lowest=running_min("id")
     )
-    found = OrderedGroups(rows, ["run"], ["ts", "id"], block_rows=40).with_running(
+    found = OrderedGroups(rows, ["run"], ["ts", "id"]).with_running(
         so_far, previous=running_max("ts", Span.BEFORE), overall=running_sum("amount", Span.WHOLE_GROUP)
     )
     assert_same_rows(records(found), records(expected))
@@ -99,16 +104,46 @@ def test_export_stored_by_month_is_pruned_to_the_months_asked_for(spark, landing
 
 def test_daily_snapshot_reads_one_run(spark, sample_dir, capsys):
     listings = Tables(spark, sample_dir).listings()
-    plan = executed_plan(build_snapshot(listings, RunCalendar.completed(listings.runs)[-1:], PARENT), capsys)
+    plan = executed_plan(build_snapshot(listings, RunCalendar.last_completed(listings.runs), PARENT), capsys)
     assert all("EqualTo(run_at" in filters for filters in re.findall(r"PushedFilters: .*", plan))
 
 
 def test_years_of_runs_fit_one_calendar(spark):
     runs = RunCalendar(LAST_RUN + timedelta(days=day) for day in range(3000))
     run_at = F.timestamp_seconds(F.col("id") * 86_400 + LAST_RUN.timestamp())
-    listing = runs.rows_of(spark.range(-1, 3600, 500).withColumn("run_at", run_at))
-    numbered = listing.select("id", runs.number("run_at"), runs.number_as_of("run_at"), runs.first_to_see("run_at"))
-    assert [tuple(row) for row in numbered.collect()] == [(day, *[day + 1] * 3) for day in range(499, 3000, 500)]
+    listing = runs.numbered(spark.range(-1, 3600, 500).withColumn("run_at", run_at))
+    numbered = listing.select("id", "run_no", runs.number_as_of("run_at"), runs.first_to_see("run_at"))
+    assert sorted(map(tuple, numbered.collect())) == [(day, *[day + 1] * 3) for day in range(499, 3000, 500)]
+
+
+def test_the_join_to_run_stretches_agrees_with_searching_the_calendar(spark):
+    runs = RunCalendar(LAST_RUN + timedelta(hours=hours) for hours in (0, 1, 7, 31, 200))
+    hours = spark.range(-50, 260).selectExpr("nullif(id, -50) AS hour", "explode(array(-1, 0)) AS micros")
+    moment = F.timestamp_micros(F.unix_micros(F.lit(LAST_RUN)) + F.col("hour") * 3_600_000_000 + F.col("micros"))
+    joined = runs.with_run_as_of(hours, moment)
+    assert joined.where(F.col("run_no") == runs.number_as_of(moment)).count() == joined.count() == hours.count()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cost_by_link_status,
+        closed_account_exposure,
+        lambda spark, folder: summarize_lines(Tables(spark, folder).cost_lines()),
+    ],
+    ids=["cost_by_link_status", "closed_account_exposure", "the totals stream's aggregate"],
+)
+def test_cost_lines_are_neither_sorted_nor_searched_one_by_one(spark, sample_dir, capsys, query):
+    assert not re.search("SortAggregate|lambdafunction", executed_plan(query(spark, sample_dir), capsys))
+
+
+def test_a_run_with_half_of_all_log_lines_is_numbered_on_many_tasks(large, landing):
+    lines = (log_line(n, LAST_RUN + timedelta(seconds=n), run_id=f"r{n % 2 * n}") for n in range(8_000))
+    landing.add("job_logs", lines)
+    looping = run_log_trace(large, str(landing.folder)).withColumn("task", F.spark_partition_id()).where("run_id = 'r0'")
+    found = records(looping)
+    assert {row["log_id"]: row["line_no"] for row in found} == {n: n // 2 + 1 for n in range(0, 8_000, 2)}
+    assert max(Counter(row["task"] for row in found).values()) < 1_500
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
