@@ -79,23 +79,23 @@ def monthly_cost(lines: DataFrame) -> DataFrame:
     )
 
 
-def running_project_totals(lines: DataFrame) -> DataFrame:
-    """Each project's cost, line count and latest arrival per invoice month; `lines` may be a stream."""
+def summarize_lines(lines: DataFrame) -> DataFrame:
+    """One line per cost key, month and currency, on which the batches act as on `lines`, which may be a stream."""
     return (
-        invoiced_lines(project_cost_lines(lines))
-        .groupBy(*PROJECT_MONTH)
-        .agg(
-            exact_sum().cast("double").alias("month_cost"),
-            F.expr("count(*) AS line_count"),
-            F.expr("min(currency) AS cost_currency"),
-            F.expr("max(export_time) AS last_export_time"),
-        )
+        lines.where("project_id IS NOT NULL")
+        .groupBy(*PROJECT_MONTH, "currency")
+        .agg(exact_sum().alias("cost"), F.expr("count(*) AS line_count"), F.expr("max(export_time) AS last_export_time"))
     )
 
 
-def summarize_lines(lines: DataFrame) -> DataFrame:
-    """One line per cost key, month and currency, on which the batches act as on `lines`, which may be a stream."""
-    return lines.where("project_id IS NOT NULL").groupBy(*PROJECT_MONTH, "currency").agg(exact_sum().alias("cost"))
+def summary_totals(summary: DataFrame) -> DataFrame:
+    """From `summarize_lines`, each project's cost, line count, currency and latest arrival per invoice month."""
+    return summary.groupBy(*PROJECT_MONTH).agg(
+        F.expr("double(sum(cost)) AS month_cost"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("min(currency) AS cost_currency"),
+        F.expr("max(last_export_time) AS last_export_time"),
+    )
 
 
 def multi_currency_groups(lines: DataFrame) -> DataFrame:

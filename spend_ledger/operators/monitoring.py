@@ -1,9 +1,9 @@
-"""Error rates, incidents and stalled runs. The streaming jobs apply these to the live logs."""
+"""Error rates, incidents and the marks of runs. The streaming jobs keep the same results current as logs arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.operators.joins import lookup_join
+from spend_ledger.functions.dates import MICROS_PER_SECOND
 from spend_ledger.operators.logs import IS_MONITORED, RESOURCE_KEY, with_json_strings
 from spend_ledger.runlog import RUN_ABORTED, RUN_FINISHED, RUN_STARTED
 
@@ -70,27 +70,16 @@ def error_incidents(windows: DataFrame, quiet: int = QUIET_SECONDS) -> DataFrame
 
 
 def run_marks(logs: DataFrame) -> DataFrame:
-    """The lines that start or end a monitored run. A start has a `deadline`, and an end has none."""
-    limit = f"IF(resource_type = 'job', {BATCH_TIME_LIMIT}, {ALERT_TIME_LIMIT})"
+    """The lines that start or end a monitored run: `is_start`, their `time`, and the `deadline` that a start sets.
+
+    Times are in microseconds.
+    """
+    limit = f"IF(resource_type = 'job', {BATCH_TIME_LIMIT}, {ALERT_TIME_LIMIT}) * {MICROS_PER_SECOND}L"
     return logs.where(
         f"{IS_MONITORED} AND run_id IS NOT NULL AND message IN ('{RUN_STARTED}', '{RUN_FINISHED}', '{RUN_ABORTED}')"
     ).selectExpr(
-        *MONITORED_RUN, "ts", f"IF(message = '{RUN_STARTED}', ts + {limit} * INTERVAL 1 SECOND, NULL) AS deadline"
-    )
-
-
-def stalled_runs(marks: DataFrame, now: Column) -> DataFrame:
-    """The runs in `run_marks` whose deadline passed before `now`, and that had not ended by then."""
-    due = (
-        marks.where("deadline IS NOT NULL")
-        .groupBy(*MONITORED_RUN)
-        .agg(F.expr("min(ts) AS started_at"), F.expr("min(deadline) AS deadline"))
-        .where(F.col("deadline") < now)
-    )
-    end_times = marks.selectExpr(*MONITORED_RUN, "IF(deadline IS NULL, ts, NULL) AS ended_at")
-    return (
-        lookup_join(end_times, due, MONITORED_RUN, "inner")
-        .groupBy(*MONITORED_RUN, "started_at", "deadline")
-        .agg(F.expr("min(IF(ended_at >= started_at, ended_at, NULL)) AS ended_at"))
-        .where("ended_at IS NULL OR ended_at > deadline")
+        *MONITORED_RUN,
+        f"message = '{RUN_STARTED}' AS is_start",
+        "unix_micros(ts) AS time",
+        f"unix_micros(ts) + {limit} AS deadline",
     )

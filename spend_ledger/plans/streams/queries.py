@@ -17,49 +17,49 @@ from spend_ledger.streaming.runs import AlertDeliveryStream, StalledRunsStream
 
 def error_rate_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each monitored resource's errors in five-minute windows as the logs arrive."""
-    logs = Tables(spark, data_dir).stream("job_logs")
+    logs = Tables(spark, data_dir).stream("job_logs", settings.micro_batch_bytes)
     return ErrorRateStream(logs, f"{output_folder(spark, settings)}/error_rates").drain()
 
 
 def error_incident_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group error windows into incidents that close after a quiet day, as the logs arrive."""
-    logs = Tables(spark, data_dir).stream("job_logs")
+    logs = Tables(spark, data_dir).stream("job_logs", settings.micro_batch_bytes)
     return IncidentMonitor(logs, f"{output_folder(spark, settings)}/incidents").drain()
 
 
 def stalled_runs_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Detect runs that start but do not end within their time limit."""
-    logs = Tables(spark, data_dir).stream("job_logs")
+    logs = Tables(spark, data_dir).stream("job_logs", settings.micro_batch_bytes)
     return StalledRunsStream(logs, f"{output_folder(spark, settings)}/stalled_runs").drain()
 
 
 def alert_delivery_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match alert runs with their delivery receipts as both arrive, to tell why a message never came."""
     tables = Tables(spark, data_dir)
-    logs, receipts = tables.stream("job_logs"), tables.stream("delivery_receipts")
+    logs, receipts = (tables.stream(name, settings.micro_batch_bytes) for name in ("job_logs", "delivery_receipts"))
     return AlertDeliveryStream(logs, receipts, f"{output_folder(spark, settings)}/alert_deliveries").drain()
 
 
 def cost_totals_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each project's monthly total current as exports arrive, instead of rescanning history."""
-    lines = Tables(spark, data_dir).cost_line_stream()
+    lines = Tables(spark, data_dir).cost_line_stream(settings.micro_batch_bytes)
     return CostTotalsStream(lines, f"{output_folder(spark, settings)}/cost_totals").drain()
 
 
 def first_billing_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Announce a project's first billing as soon as its cost arrives, once only."""
     tables = Tables(spark, data_dir)
-    lines = tables.cost_line_stream()
+    lines = tables.cost_line_stream(settings.micro_batch_bytes)
     return FirstBillingStream(lines, tables.ledger, f"{output_folder(spark, settings)}/first_billing").drain()
 
 
 def surge_warning_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Warn within the month, as soon as a project's running cost passes 130% of the month before."""
-    lines = Tables(spark, data_dir).cost_line_stream()
+    lines = Tables(spark, data_dir).cost_line_stream(settings.micro_batch_bytes)
     return SurgeWarningStream(lines, f"{output_folder(spark, settings)}/surge_warnings", settings.surge_ratio).drain()
 
 
 def link_sync_stream(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge each listing into the ledger once it has landed whole, leaving billing to `first_billing_merge`."""
     site = Installation.open(Tables(spark, data_dir), settings, use_export=False)
-    return LinkSyncStream(site.tables.stream("listing_runs"), site).drain()
+    return LinkSyncStream(site.tables.stream("listing_runs", settings.micro_batch_bytes), site).drain()

@@ -13,7 +13,7 @@ ever deleted, which also keeps every earlier version readable.
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -98,14 +98,10 @@ class PublishedTable:
             return reader.load(self.paths(version))
         return reader.load(self.paths(version), basePath=f"{self.root}/data").select(schema.names)
 
-    def data_files(self) -> DataFrame:
-        """The `path`, `length` and partition value of each file of a partitioned table. None is opened."""
-        version = self.current()
-        paths, partition = self.paths(version), version.partition_by
-        if not paths:
-            return empty_frame(self.spark, f"path string, length bigint, {partition} string")
-        listing = self.spark.read.load(paths, format="binaryFile", basePath=f"{self.root}/data")
-        return listing.selectExpr("path", "length", f"string({partition}) AS {partition}")
+    def read_partitions(self, values: Iterable[str | int]) -> DataFrame:
+        """The current rows of some partitions. The folders of the others are not even listed."""
+        version, wanted = self.current(), {f"{self.partition_by}={value}" for value in values}
+        return self.read(replace(version, folders=[each for each in version.folders if each.partition("/")[2] in wanted]))
 
     def replace(self, rows: DataFrame, notes: dict | None = None, base: Version | None = None) -> DataFrame:
         """Publish `rows` in place of all others, and return them as stored.
@@ -121,7 +117,9 @@ class PublishedTable:
         base = self.current()
         return self._commit(base, base.folders + self._write(rows), rows.schema, notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[str | int] = ()) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[str | int] = (), notes: dict | None = None
+    ) -> DataFrame:
         """Replace only the partitions that `rows` fall into, and return the whole table.
 
         The partitions named in `values` are replaced even if no row falls into them any more.
@@ -130,7 +128,7 @@ class PublishedTable:
         replaced = {folder.partition("/")[2] for folder in written}
         replaced.update(f"{self.partition_by}={value}" for value in values)
         kept = [folder for folder in base.folders if folder.partition("/")[2] not in replaced]
-        return self._commit(base, kept + written, rows.schema, None)
+        return self._commit(base, kept + written, rows.schema, notes)
 
     def _write(self, rows: DataFrame) -> list[str]:
         load, found = f"load={uuid.uuid4()}", Observation()

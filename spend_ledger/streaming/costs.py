@@ -1,92 +1,91 @@
 """Live views of the cost export: monthly totals, first billing, and surges within the month."""
 
-from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from decimal import Decimal
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spend_ledger.functions.links import COST_KEY
-from spend_ledger.functions.money import MONEY
-from spend_ledger.operators import crossings
-from spend_ledger.operators.costs import PROJECT_MONTH, project_cost_lines, running_project_totals, summarize_lines
-from spend_ledger.sources.workspace import materialize
+from spend_ledger.functions.links import COST_KEY, UNLINKED
+from spend_ledger.functions.money import MONEY, integer_parts
+from spend_ledger.operators import costs
+from spend_ledger.operators.costs import PROJECT_MONTH
+from spend_ledger.streaming.crossings import ExportWatch, FirstBilling, Surges
 from spend_ledger.streaming.job import StreamJob
-from spend_ledger.streaming.sink import StreamTable
+from spend_ledger.streaming.sink import BY_INVOICE_MONTH, ClockedTable, StreamTable
+from spend_ledger.streaming.state import clock_readings, partial_sums, tracked
 
 _PROJECT = "sub_account_id string, project_id string"
 _PROJECT_MONTH = f"{_PROJECT}, invoice_month string"
+_SUMMARY = f"{_PROJECT_MONTH}, currency string, cost {MONEY.simpleString()}, line_count bigint, last_export_time timestamp"
 _TOTALS = f"{_PROJECT_MONTH}, month_cost double, line_count bigint, cost_currency string, last_export_time timestamp"
-_BALANCES = f"{_PROJECT_MONTH}, cost {MONEY.simpleString()}"
-_DETECTIONS = f"{_PROJECT}, detected_at timestamp, cost_at_detection double, first_billed_month string, notify boolean"
+_DETECTIONS = f"{_PROJECT}, detected_at timestamp, cost_at_detection double, first_billed_month string"
 _WARNINGS = f"{_PROJECT_MONTH}, warned_at timestamp, base_cost double, latest_cost double"
 
 
-class CostTotalsStream(StreamJob):
-    """Keeps each project's monthly total current. A late line updates its month however old that is."""
+class CostSummaryStream(StreamJob):
+    """Keeps a summary of the export that can stand in for it, so that a batch need not scan all history.
+
+    The summary merges export times, and so cannot serve a batch that replays the past.
+    """
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
-        super().__init__(running_project_totals(lines), folder, output_mode="update")
-        self.totals = StreamTable(lines.sparkSession, f"{folder}/totals", _TOTALS, PROJECT_MONTH)
+        super().__init__(costs.summarize_lines(lines), folder, output_mode="update")
+        key = [*PROJECT_MONTH, "currency"]
+        self.summary = StreamTable(lines.sparkSession, f"{folder}/summary", _SUMMARY, key, BY_INVOICE_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.write(batch, batch_id)
+        self.summary.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
-
+        return self.summary.read()
 
-class CostSummaryStream(StreamJob):
-    """Keeps a summary of the export that can stand in for it, so that a batch need not scan all history.
 
-    The summary has no export times, and so cannot serve a batch that replays the past.
-    """
+class CostTotalsStream(CostSummaryStream):
+    """Keeps each project's monthly total current. A late line updates its month however old that is."""
 
     def __init__(self, lines: DataFrame, folder: str) -> None:
-        super().__init__(summarize_lines(lines), folder, output_mode="update")
-        columns = f"{_BALANCES}, currency string"
-        self.summary = StreamTable(lines.sparkSession, f"{folder}/summary", columns, [*PROJECT_MONTH, "currency"])
+        super().__init__(costs.invoiced_lines(costs.project_cost_lines(lines)), folder)
+        self.totals = StreamTable(lines.sparkSession, f"{folder}/totals", _TOTALS, PROJECT_MONTH, BY_INVOICE_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.write(batch, batch_id)
+        super().apply(batch, batch_id)
+        self.totals.write(costs.summary_totals(self.summary.read_last_touched()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        return self.totals.read()
 
 
 class FirstCrossingStream(StreamJob):
-    """Announces, once per `key`, the first export after which a running cost meets a condition.
+    """Announces, once only, the first export after which a project's running cost meets a condition.
 
-    Exports must arrive in `export_time` order, and each within one micro-batch. How many of them share
-    a micro-batch makes no difference. The balances live in a table rather than in per-key stream state,
-    which would send all the lines of the largest project through one task.
+    Exports must arrive in `export_time` order, but may be cut into micro-batches anywhere. What the newest
+    export shows waits beside the table of announcements until a later export proves that it was whole.
+    `result` includes it.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, columns: str, key: Sequence[str]) -> None:
-        super().__init__(project_cost_lines(lines).select(*PROJECT_MONTH, "export_time", "cost"), folder)
-        self.balances = StreamTable(lines.sparkSession, f"{folder}/balances", _BALANCES, PROJECT_MONTH)
-        self.announced = StreamTable(lines.sparkSession, f"{folder}/announced", columns)
-        self._key = list(key)
-
-    def watched(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that matter to this job; see `operators.crossings`."""
-        return arrivals
-
-    @abstractmethod
-    def find(self, arrivals: DataFrame) -> DataFrame:
-        """The first crossing of each key among `arrivals`."""
+    def __init__(
+        self, lines: DataFrame, folder: str, watch: Callable[..., ExportWatch], columns: str, announced: ClockedTable
+    ) -> None:
+        units, millionths = integer_parts("coalesce(cost, 0)")
+        arrivals = self.watched(costs.project_cost_lines(lines)).selectExpr(
+            *PROJECT_MONTH, "unix_micros(export_time) AS export_time", f"{units} AS units", f"{millionths} AS millionths"
+        )
+        crossings = tracked(partial_sums(arrivals, "units", "millionths"), COST_KEY, watch, columns)
+        super().__init__(crossings.unionByName(clock_readings(lines, "export_time"), allowMissingColumns=True), folder)
+        self.announced = announced
+
+    def watched(self, lines: DataFrame) -> DataFrame:
+        """The project lines that bear on the condition."""
+        return lines
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(self.watched(crossings.cost_arrivals(batch)))
-        projects = new.select(COST_KEY)
-        arrivals = new.unionByName(self.balances.read_matching(projects), allowMissingColumns=True)
-        unannounced = self.find(arrivals).join(self.announced.read_matching(projects), self._key, "left_anti")
-        self.announced.write(unannounced, batch_id)
-        # Balances move last, so a micro-batch that is repeated after a stop still starts from the old ones.
-        self.balances.write(crossings.balances(arrivals), batch_id)
+        self.announced.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.announced.read()
+        return self.announced.due.read().unionByName(self.announced.waiting.read())
 
 
 class FirstBillingStream(FirstCrossingStream):
@@ -96,22 +95,24 @@ class FirstBillingStream(FirstCrossingStream):
     """
 
     def __init__(self, lines: DataFrame, read_ledger: Callable[[], DataFrame], folder: str) -> None:
-        super().__init__(lines, folder, _DETECTIONS, COST_KEY)
+        columns = f"{_DETECTIONS}, notify boolean"
+        announced = ClockedTable(lines.sparkSession, f"{folder}/announced", columns, COST_KEY, "detected_at")
+        super().__init__(lines, folder, FirstBilling, _DETECTIONS, announced)
         self._read_ledger = read_ledger
 
-    def watched(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.join(self._read_ledger().where("ever_billed"), COST_KEY, "left_anti")
-
-    def find(self, arrivals: DataFrame) -> DataFrame:
-        return crossings.first_billing(arrivals, self._read_ledger())
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        projects = self._read_ledger().groupBy(*COST_KEY)
+        known = projects.agg(F.expr("bool_or(ever_billed) AS billed"), F.expr(f"bool_or(status != '{UNLINKED}') AS notify"))
+        news = batch.join(known, COST_KEY, "left").where("billed IS NOT TRUE OR withdrawn")
+        super().apply(news.drop("billed").fillna({"notify": False}), batch_id)
 
 
 class SurgeWarningStream(FirstCrossingStream):
     """Warns as soon as a project's month passes `ratio` times the month before."""
 
     def __init__(self, lines: DataFrame, folder: str, ratio: Decimal) -> None:
-        super().__init__(lines, folder, _WARNINGS, PROJECT_MONTH)
-        self._ratio = ratio
+        announced = ClockedTable(lines.sparkSession, f"{folder}/announced", _WARNINGS, PROJECT_MONTH, "warned_at")
+        super().__init__(lines, folder, partial(Surges, ratio=Fraction(ratio)), _WARNINGS, announced)
 
-    def find(self, arrivals: DataFrame) -> DataFrame:
-        return crossings.surge_warnings(arrivals, self._ratio)
+    def watched(self, lines: DataFrame) -> DataFrame:
+        return lines.where(F.col("invoice_month").rlike(r"\A[0-9]{6}\z"))

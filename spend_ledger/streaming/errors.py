@@ -1,18 +1,24 @@
 """Live error rates and incidents."""
 
+from dataclasses import InitVar, dataclass, field
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from spend_ledger.functions.dates import MICROS_PER_SECOND
 from spend_ledger.operators.logs import RESOURCE_KEY
 from spend_ledger.operators.monitoring import (
     INCIDENT_KEY,
     QUIET_SECONDS,
     WINDOW_KEY,
-    error_incidents,
+    WINDOW_SECONDS,
     error_logs,
     error_rate_windows,
 )
 from spend_ledger.streaming.job import StreamJob
-from spend_ledger.streaming.sink import StreamTable
+from spend_ledger.streaming.sink import StreamTable, by_week
+from spend_ledger.streaming.state import Tracker, partial_sums, tracked
 
 _WINDOWS = """deployment_id bigint, resource_name string, window_start timestamp, window_end timestamp,
               error_count bigint, errors_per_second double"""
@@ -21,16 +27,11 @@ _INCIDENTS = """deployment_id bigint, resource_name string, opened_at timestamp,
 
 
 class ErrorRateStream(StreamJob):
-    """Writes a five-minute window as soon as it holds an error, and updates it when more arrive.
-
-    No line is dropped for being late, unless `lateness` is given, such as `"3 days"`. Give it on a
-    stream that runs for good, because it also lets Spark forget older lines and windows.
-    """
+    """Writes a five-minute window as soon as it holds an error, and updates it however late more arrive."""
 
-    def __init__(self, logs: DataFrame, folder: str, lateness: str | None = None) -> None:
-        errors = error_logs(logs).withWatermark("ts", lateness) if lateness else error_logs(logs)
-        super().__init__(error_rate_windows(errors), folder, output_mode="update")
-        self.windows = StreamTable(logs.sparkSession, f"{folder}/windows", _WINDOWS, WINDOW_KEY)
+    def __init__(self, logs: DataFrame, folder: str) -> None:
+        super().__init__(error_rate_windows(error_logs(logs)), folder, output_mode="update")
+        self.windows = StreamTable(logs.sparkSession, f"{folder}/windows", _WINDOWS, WINDOW_KEY, by_week("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.write(batch, batch_id)
@@ -39,22 +40,66 @@ class ErrorRateStream(StreamJob):
         return self.windows.read()
 
 
-class IncidentMonitor(ErrorRateStream):
-    """Also keeps a table of incidents, open ones included.
+class IncidentMonitor(StreamJob):
+    """Keeps a table of incidents, open ones included. A late error can extend one or join two.
 
-    A streaming session window would show an incident only after it had closed. Instead, the incidents
-    of each resource with new errors are derived again, so a late error can extend one or join two.
+    A streaming session window would show an incident only after it had closed, and drop late errors.
     """
 
-    def __init__(self, logs: DataFrame, folder: str, lateness: str | None = None, quiet: int = QUIET_SECONDS) -> None:
-        super().__init__(logs, folder, lateness)
-        self.incidents = StreamTable(logs.sparkSession, f"{folder}/incidents", _INCIDENTS, INCIDENT_KEY)
-        self._quiet = quiet
+    def __init__(self, logs: DataFrame, folder: str, quiet: int = QUIET_SECONDS) -> None:
+        window = f"floor(unix_seconds(ts) / {WINDOW_SECONDS}) AS window"
+        errors = error_logs(logs).selectExpr("log_id", *RESOURCE_KEY, window).dropDuplicates()
+        counts = partial_sums(errors.selectExpr(*RESOURCE_KEY, "window", "1L AS errors"), "errors")
+        super().__init__(tracked(counts, RESOURCE_KEY, partial(Incidents, quiet=quiet), _INCIDENTS), folder)
+        root = f"{folder}/incidents"
+        self.incidents = StreamTable(logs.sparkSession, root, _INCIDENTS, INCIDENT_KEY, by_week("opened_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        incidents = error_incidents(self.windows.read_touched(batch_id, RESOURCE_KEY), self._quiet)
-        self.incidents.write(incidents, batch_id, replacing=self.windows.written_by(batch_id).select(RESOURCE_KEY))
+        self.incidents.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.incidents.read()
+
+
+@dataclass(kw_only=True)
+class Incidents(Tracker):
+    """One resource's incidents: each one's first window, a bit for every firing window from there, and its errors.
+
+    Windows are numbered from 1970, and the bits are kept in hex. A day of errors takes 72 characters.
+    """
+
+    quiet: InitVar[int]
+    incidents: list[tuple[int, str, int]] = field(default_factory=list)
+
+    def __post_init__(self, quiet: int) -> None:
+        self._quiet = quiet
+
+    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+        arrived = [(window, 1, errors) for window, errors in zip(events["window"].tolist(), events["errors"].tolist())]
+        merged: list[list[int]] = []
+        for first, firing, errors in sorted(self._decoded() + arrived):
+            if merged and (first - _last_window(*merged[-1][:2])) * WINDOW_SECONDS <= self._quiet:
+                merged[-1][1] |= firing << (first - merged[-1][0])
+                merged[-1][2] += errors
+            else:
+                merged.append([first, firing, errors])
+        self.incidents = [(first, f"{firing:x}", errors) for first, firing, errors in merged]
+        return []
+
+    def standing(self) -> list[tuple]:
+        return [
+            (
+                first * WINDOW_SECONDS * MICROS_PER_SECOND,
+                ((_last_window(first, firing) + 1) * WINDOW_SECONDS + self._quiet) * MICROS_PER_SECOND,
+                firing.bit_count(),
+                errors,
+            )
+            for first, firing, errors in self._decoded()
+        ]
+
+    def _decoded(self) -> list[tuple[int, int, int]]:
+        return [(first, int(firing, 16), errors) for first, firing, errors in self.incidents]
+
+
+def _last_window(first: int, firing: int) -> int:
+    return first + firing.bit_length() - 1

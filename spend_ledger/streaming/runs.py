@@ -1,64 +1,120 @@
 """Live views of single runs: those that overstay their limit, and what became of each alert's message.
 
-A run's lines can arrive in any order and days apart. Both jobs therefore keep the few facts that
-they need of every line, and assess a run afresh whenever something new is known about it. On a stream
-that runs for good, give a `lateness` such as `"3 days"`, after which those facts may be forgotten.
+A run's lines can arrive in any order and any time apart. Both jobs keep the few facts that they need
+in Spark's state store, and never let them expire, so a late line always corrects the result.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import instant
-from spend_ledger.operators.deliveries import delivery_events, match_receipts
+from spend_ledger.operators.deliveries import RECEIPT_WAIT_SECONDS, delivery_events, match_receipts
 from spend_ledger.operators.logs import RUN_KEY
-from spend_ledger.operators.monitoring import MONITORED_RUN, run_marks, stalled_runs
+from spend_ledger.operators.monitoring import MONITORED_RUN, run_marks
+from spend_ledger.sources.workspace import materialize
 from spend_ledger.streaming.job import StreamJob
-from spend_ledger.streaming.sink import StreamTable
+from spend_ledger.streaming.sink import ClockedTable, StreamTable, by_week
+from spend_ledger.streaming.state import Tracker, clock_readings, partial_sums, tracked
 
-_RUN = "deployment_id bigint, resource_name string, run_id string"
-_MARKS = f"{_RUN}, ts timestamp, deadline timestamp"
-_STALLED = f"{_RUN}, started_at timestamp, deadline timestamp, ended_at timestamp"
-_EVENTS = "deployment_id bigint, run_id string, kind string, event_id bigint, ts timestamp, status_code int"
+_STALLED = """deployment_id bigint, resource_name string, run_id string,
+              started_at timestamp, deadline timestamp, ended_at timestamp"""
 _MATCHES = """log_id bigint, deployment_id bigint, run_id string, started_at timestamp,
               receipt_id bigint, status_code int, result_state string"""
+# A run's starts and receipts are kept apart by slots of this length, in case one run id goes on for days.
+_SLOT_SECONDS = 600
 
 
 class StalledRunsStream(StreamJob):
     """Keeps a table of the runs that did not end in time. The clock is the latest line of any deployment."""
 
-    def __init__(self, logs: DataFrame, folder: str, lateness: str | None = None) -> None:
-        super().__init__(logs.select(*MONITORED_RUN, "resource_type", "ts", "message"), folder)
-        self.marks = StreamTable(logs.sparkSession, f"{folder}/marks", _MARKS, retention=lateness)
-        self.stalled = StreamTable(logs.sparkSession, f"{folder}/stalled", _STALLED, MONITORED_RUN)
+    def __init__(self, logs: DataFrame, folder: str) -> None:
+        marks = run_marks(logs)
+        overdue = tracked(marks.mapInPandas(_deciding_marks, marks.schema), MONITORED_RUN, RunProgress, _STALLED)
+        super().__init__(overdue.unionByName(clock_readings(logs, "ts"), allowMissingColumns=True), folder)
+        self.stalled = ClockedTable(logs.sparkSession, f"{folder}/stalled", _STALLED, MONITORED_RUN, "deadline")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.marks.write(run_marks(batch), batch_id)
-        before = self.stalled.note("clock")
-        now = batch.select(F.unix_micros(F.greatest(F.max("ts"), instant(before)))).first()[0]
-
-        marks, touched = self.marks.read(), None
-        if before is not None:
-            # A run can also stall without a line of its own, when the clock passes its deadline.
-            fell_due = marks.where(F.col("deadline").between(instant(before), instant(now)))
-            touched = self.marks.written_by(batch_id).unionByName(fell_due).select(MONITORED_RUN)
-            marks = self.marks.read_matching(touched)
-        self.stalled.write(stalled_runs(marks, instant(now)), batch_id, replacing=touched, clock=now)
+        self.stalled.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.stalled.read()
+        return self.stalled.due.read()
+
+
+@dataclass
+class RunProgress(Tracker):
+    """A run's earliest start with its deadline, and the ends that could be the first after any start to come."""
+
+    start: tuple[int, int] | None = None
+    ends: list[int] = field(default_factory=list)
+
+    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+        marks = list(zip(*(events[name].tolist() for name in ("is_start", "time", "deadline"))))
+        starts = [(time, deadline) for is_start, time, deadline in marks if is_start]
+        self.start = min([*starts, tuple(self.start)] if self.start else starts, default=None)
+        self.ends = sorted({*self.ends, *(time for is_start, time, _ in marks if not is_start)})
+        if self.start:
+            del self.ends[sum(end < self.start[0] for end in self.ends) + 1 :]
+        return []
+
+    def standing(self) -> list[tuple]:
+        """The run, unless it is known to have ended in time."""
+        if not self.start:
+            return []
+        started_at, deadline = self.start
+        ended_at = next((end for end in self.ends if end >= started_at), None)
+        return [(started_at, deadline, ended_at)] if ended_at is None or ended_at > deadline else []
+
+
+def _deciding_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each run's marks in a batch, those that `RunProgress` would keep."""
+    for marks in batches:
+        marks = marks.drop_duplicates().sort_values(["time", "is_start"], ascending=[True, False])
+        has_started = marks.groupby(MONITORED_RUN, dropna=False)["is_start"].cummax()
+        yield pd.concat([marks[~has_started], marks[has_started].drop_duplicates([*MONITORED_RUN, "is_start"])])
 
 
 class AlertDeliveryStream(StreamJob):
     """Keeps a table that matches each alert run with its delivery receipt, or says why it has none."""
 
-    def __init__(self, logs: DataFrame, receipts: DataFrame, folder: str, lateness: str | None = None) -> None:
-        super().__init__(delivery_events(logs, receipts), folder)
-        self.events = StreamTable(logs.sparkSession, f"{folder}/events", _EVENTS, retention=lateness)
-        self.matches = StreamTable(logs.sparkSession, f"{folder}/matches", _MATCHES, ["log_id"])
+    def __init__(self, logs: DataFrame, receipts: DataFrame, folder: str) -> None:
+        # A receipt also goes to the slot of the earliest start that it could answer.
+        since = f"unix_seconds(ts) - IF(kind = 'receipt', {RECEIPT_WAIT_SECONDS}, 0)"
+        slots = f"sequence(floor(({since}) / {_SLOT_SECONDS}), floor(unix_seconds(ts) / {_SLOT_SECONDS}))"
+        events = delivery_events(logs, receipts).selectExpr("*", f"explode({slots}) AS slot")
+
+        sightings = partial_sums(events.where("kind != 'receipt'").select(*RUN_KEY, "slot", "kind"))
+        notices = tracked(sightings, RUN_KEY, QuietRun, "deployment_id bigint, run_id string, slot bigint, kind string")
+        by_slot = (
+            events.where("kind != 'no_hits'")
+            .unionByName(notices.drop("withdrawn"), allowMissingColumns=True)
+            .groupBy(*RUN_KEY, "slot")
+            .agg(F.collect_set(F.struct("kind", "event_id", "ts", "status_code")).alias("events"))
+        )
+        super().__init__(by_slot.selectExpr(*RUN_KEY, "inline(events)"), folder, output_mode="update")
+        self.matches = StreamTable(logs.sparkSession, f"{folder}/matches", _MATCHES, ["log_id"], by_week("started_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(batch, batch_id)
-        self.matches.write(match_receipts(self.events.read_touched(batch_id, RUN_KEY)), batch_id)
+        self.matches.write(match_receipts(materialize(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+
+@dataclass
+class QuietRun(Tracker):
+    """Passes the news that a run had no hits on to every slot in which it started."""
+
+    slots: list[int] = field(default_factory=list)
+    had_no_hits: bool = False
+
+    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+        sightings = list(zip(events["slot"].tolist(), events["kind"].tolist()))
+        self.slots = sorted({*self.slots, *(slot for slot, kind in sightings if kind == "start")})
+        self.had_no_hits |= any(kind == "no_hits" for _, kind in sightings)
+        return []
+
+    def standing(self) -> list[tuple]:
+        return [(slot, "no_hits") for slot in self.slots if self.had_no_hits]

@@ -1,94 +1,88 @@
-"""A table that a stream changes one micro-batch at a time, exactly once."""
+"""The tables in which streams publish their results. They hold no working state, and a write is safe to repeat."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spend_ledger.errors import ConfigurationError
+from spend_ledger.functions.dates import SECONDS_PER_DAY, instant
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.sources.published import PublishedTable
+from spend_ledger.sources.workspace import materialize
 
-# A read merges at most this many sets of changes; the next write folds them into one.
-MAX_CHANGE_SETS = 16
+BY_INVOICE_MONTH = "coalesce(try_cast(invoice_month AS int), 0)"
+
+
+def by_week(time: str) -> str:
+    """The period of a table that is kept by the week of its column `time`."""
+    return f"unix_seconds({time}) DIV {7 * SECONDS_PER_DAY}"
 
 
 class StreamTable:
-    """Each micro-batch writes only the rows that it changes, and reads keep the newest row per `key`.
+    """One row per `key`, stored in a folder per `period`, an integer expression.
 
-    The id of the last micro-batch is published together with its rows, so a repeated micro-batch is
-    recognised and not written again. Without a key the table only grows, unless it has a `retention`
-    such as `"3 days"`: rows whose `ts` lies further behind the newest are then dropped from time to time.
+    A micro-batch reads and replaces only the periods that it touches, so its cost does not grow with the
+    table. Its id is published together with its rows, and a micro-batch that is repeated is not written again.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, columns: str, key: Sequence[str] = (), retention: str | None = None
-    ) -> None:
-        schema = StructType.fromDDL(f"{columns}, batch_id bigint, withdrawn boolean")
-        self._table = PublishedTable(spark, root, schema)
-        self._columns = schema.names[:-2]
-        self._key = list(key)
-        self._retention = retention
+    def __init__(self, spark: SparkSession, root: str, columns: str, key: Sequence[str], period: str) -> None:
+        schema = StructType.fromDDL(f"{columns}, period bigint")
+        self._table = PublishedTable(spark, root, schema, partition_by="period")
+        self._columns, self._key, self._period = schema.names[:-1], list(key), period
 
     def read(self) -> DataFrame:
         """The current rows."""
-        version = self._table.current()
-        changes = self._table.read(version)
-        return (self._newest(changes) if len(version.folders) > 1 else changes).select(self._columns)
-
-    def read_matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `groups` in all of that frame's columns."""
-        changes = lookup_join(self._table.read(), groups.distinct(), groups.columns, "left_semi")
-        return self._newest(changes).select(self._columns)
-
-    def read_touched(self, batch_id: int, columns: Sequence[str]) -> DataFrame:
-        """All current rows of the groups, by `columns`, to which the latest micro-batch wrote."""
-        if self._table.current().number == 1:
-            return self.read()
-        return self.read_matching(self.written_by(batch_id).select(*columns))
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that the latest micro-batch, `batch_id`, added or updated."""
-        return self._table.read().where(f"batch_id = {batch_id:d} AND NOT withdrawn").select(self._columns)
-
-    def note(self, name: str) -> object:
-        """A value that an earlier write kept under `name`, or `None`."""
-        return self._table.current().notes.get(name)
-
-    def write(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None, **notes: object) -> None:
-        """Add or update `rows`. Current rows that match `replacing` and are not among them are withdrawn."""
-        version = self._table.current()
-        last_batch_id = version.notes.get("batch_id", -1)
-        if last_batch_id > batch_id:
-            raise ConfigurationError(f"{self._table.root} is ahead of its stream, which has lost its checkpoint")
-        if last_batch_id == batch_id:
-            # Spark commits a stream's state only as the micro-batch is computed, so it still has to be.
-            rows.write.format("noop").mode("append").save()
+        return self._table.read().select(self._columns)
+
+    def read_last_touched(self) -> DataFrame:
+        """The current rows of the periods that the latest micro-batch touched."""
+        return self._table.read_partitions(self._table.current().notes.get("periods", ())).select(self._columns)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert or update rows. A change that is `withdrawn`, if there is such a column, only removes its key."""
+        # This also lets Spark commit the stream's state, which it does only as a micro-batch is computed.
+        changes = materialize(changes.selectExpr("*", f"bigint({self._period}) AS period"))
+        if _holds(self._table, batch_id):
             return
+        periods = [row.period for row in changes.select("period").distinct().collect()]
+        unchanged = lookup_join(self._table.read_partitions(periods), changes.select(self._key), self._key, "left_anti")
+        current = changes.where("NOT withdrawn") if "withdrawn" in changes.columns else changes
+        rows = current.to(self._table.schema).unionByName(unchanged).hint("rebalance", "period")
+        self._table.replace_partitions(rows, periods, notes={"batch_id": batch_id, "periods": periods})
+
 
-        changes = self._stamped(rows, batch_id, withdrawn=False)
-        if replacing is not None and version.folders:
-            changes = changes.unionByName(self._stamped(self.read_matching(replacing), batch_id, withdrawn=True))
-        notes["batch_id"] = batch_id
-        if len(version.folders) < MAX_CHANGE_SETS:
-            self._table.append(changes, notes)
-        else:
-            folded = self._newest(self._table.read(version).unionByName(changes))
-            self._table.replace(self._retained(folded), notes=notes, base=version)
-
-    def _stamped(self, rows: DataFrame, batch_id: int, withdrawn: bool) -> DataFrame:
-        columns = (f"CAST({name} AS {self._table.schema[name].dataType.simpleString()})" for name in self._columns)
-        return rows.selectExpr(*columns, f"bigint({batch_id:d}) AS batch_id", f"{withdrawn} AS withdrawn")
-
-    def _retained(self, rows: DataFrame) -> DataFrame:
-        if self._retention is None:
-            return rows
-        return rows.where(F.col("ts") >= rows.selectExpr(f"max(ts) - INTERVAL {self._retention}").scalar())
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        if not self._key:
-            return changes
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch_id"), "withdrawn")
-        ranked = changes.withColumn("age", F.row_number().over(newest_first))
-        return ranked.where("age = 1 AND NOT withdrawn").drop("age")
+class ClockedTable:
+    """A `StreamTable` called `due`, whose rows wait in a small table beside it until the clock has passed their `time`.
+
+    The clock is the greatest value so far in the `clock` column of the changes; see `state.clock_readings`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: str, key: Sequence[str], time: str) -> None:
+        self.due = StreamTable(spark, root, columns, key, by_week(time))
+        self.waiting = PublishedTable(spark, f"{root}_waiting", StructType.fromDDL(columns))
+        self._key, self._time = list(key), time
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply changes as `StreamTable.write` does, and release the waiting rows that have fallen due."""
+        changes = materialize(changes)
+        if _holds(self.waiting, batch_id):
+            return
+        before = F.lit(self.waiting.current().notes.get("clock")).cast("bigint")
+        clock = changes.select(F.greatest(F.max("clock"), before)).first()[0]
+        changes = changes.where("clock IS NULL").drop("clock")
+        unchanged = lookup_join(self.waiting.read(), changes.select(self._key), self._key, "left_anti")
+        rows = changes.unionByName(unchanged.withColumn("withdrawn", F.lit(False)))
+        is_due = F.col(self._time) < instant(clock)
+        self.due.write(rows.where(is_due), batch_id)
+        # Written last, so that a micro-batch that is repeated after a stop finds the same rows waiting.
+        still_waiting = rows.where(~is_due & ~F.col("withdrawn")).to(self.waiting.schema)
+        self.waiting.replace(still_waiting, notes={"batch_id": batch_id, "clock": clock})
+
+
+def _holds(table: PublishedTable, batch_id: int) -> bool:
+    last_batch_id = table.current().notes.get("batch_id", -1)
+    if last_batch_id > batch_id:
+        raise ConfigurationError(f"{table.root} is ahead of its stream, which has lost its checkpoint")
+    return last_batch_id == batch_id

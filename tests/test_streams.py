@@ -3,40 +3,47 @@
 from dataclasses import replace
 from datetime import timedelta
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spend_ledger.errors import ConfigurationError
+from spend_ledger.functions.dates import month_key
+from spend_ledger.parallel import map_concurrently
 from spend_ledger.plans.ledger.queries import daily_sync_incremental
 from spend_ledger.plans.streams import queries
 from spend_ledger.sources import files
-from spend_ledger.streaming import sink
-from spend_ledger.streaming.errors import ErrorRateStream, IncidentMonitor
+from spend_ledger.sources.published import PublishedTable
+from spend_ledger.streaming.errors import IncidentMonitor
 from spend_ledger.streaming.runs import StalledRunsStream
+from spend_ledger.streaming.sink import StreamTable
+from spend_ledger.streaming.state import partial_sums
 from tests.awkward_tables import awkward_rows
-from tests.support import assert_matches_sql, at, by, charge, frame, log_line, records
+from tests.support import assert_matches_sql, at, by, charge, log_line, receipt
 
 NOON = at("2026-02-01 12:00")
+ALERTS = {"resource_type": "service", "resource_name": "alerts", "severity": "INFO"}
 
 # Query: the tables that it streams, the column that orders their arrival, and a table at which to stop it.
 STREAMS = {
     "error_rate_stream": (["job_logs"], None, "windows"),
-    "error_incident_monitor": (["job_logs"], None, "windows"),
-    "stalled_runs_stream": (["job_logs"], None, "marks"),
-    "alert_delivery_stream": (["job_logs", "delivery_receipts"], None, "events"),
-    "cost_totals_stream": (["cost_export"], None, "totals"),
+    "error_incident_monitor": (["job_logs"], None, "incidents"),
+    "stalled_runs_stream": (["job_logs"], None, "stalled"),
+    "alert_delivery_stream": (["job_logs", "delivery_receipts"], None, "matches"),
+    "cost_totals_stream": (["cost_export"], None, "summary"),
     "first_billing_stream": (["cost_export"], "export_time", "announced"),
-    "surge_warning_stream": (["cost_export"], "export_time", "balances"),
+    "surge_warning_stream": (["cost_export"], "export_time", "announced_waiting"),
     "link_sync_stream": (["listing_runs"], "run_at", "ledger"),
 }
 
 
 def in_thirds(rows, order):
+    """Rows in three arrivals. Where they have an order, it is kept, but rows that tie may be parted."""
     if order is None:
         return [rows[start::3] for start in range(3)]
-    values = sorted(set(map(itemgetter(order), rows)))
-    return [[row for row in rows if values.index(row[order]) * 3 // len(values) == third] for third in range(3)]
+    ordered = sorted(rows, key=itemgetter(order))
+    return [ordered[third * len(rows) // 3 : (third + 1) * len(rows) // 3] for third in range(3)]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -57,7 +64,6 @@ def test_stream_survives_a_stop_between_publishing_and_checkpointing(spark, land
             landing.add(table, in_thirds(rows[table], order)[third])
         return getattr(queries, name)(spark, str(landing.folder), landing.settings)
 
-    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
     arrive_and_run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(files, "create_text", publish_then_stop)
@@ -65,6 +71,73 @@ def test_stream_survives_a_stop_between_publishing_and_checkpointing(spark, land
     assert_matches_sql(arrive_and_run(2), name, landing.folder)
 
 
+def test_forty_micro_batches_with_a_restart_read_no_more_as_history_grows(spark, landing, monkeypatch):
+    names = [name for name in STREAMS if name not in ("error_rate_stream", "cost_totals_stream", "link_sync_stream")]
+    session, settings = spark.newSession(), replace(landing.settings, micro_batch_bytes=1)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    read, bytes_read = PublishedTable.read_partitions, []
+
+    def measured(table, values):
+        rows = read(table, values)
+        bytes_read.append(sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles()))
+        return rows
+
+    def arrive_and_run(weeks):
+        for week in weeks:
+            now, run = NOON + timedelta(weeks=week), f"r{week}"
+            last_week, month = now - timedelta(weeks=1), month_key(now, "UTC")
+            late_end = log_line(-week - 1, last_week + timedelta(seconds=9 * week), run_id=f"r{week - 1}") | ALERTS
+            landing.add("job_logs", [log_line(week, now, "run started", run_id=run, **ALERTS), late_end | {"severity": "ERROR"}])
+            landing.add("delivery_receipts", [receipt(week, last_week + timedelta(seconds=9 * week), run_id=f"r{week - 1}")])
+            landing.add("cost_export", [charge(1.2**week // 1, month, name, export_time=now) for name in ("p1", run)])
+        bytes_read.clear()
+        results = map_concurrently(session, lambda name: getattr(queries, name)(session, landing.folder, settings), names)
+        return results, sum(bytes_read)
+
+    monkeypatch.setattr(PublishedTable, "read_partitions", measured)
+    landing.add("link_ledger")
+    (_, early), (results, late) = arrive_and_run(range(20)), arrive_and_run(range(20, 40))
+    assert 0 < late < 1.2 * early
+    assert PublishedTable(spark, f"{landing.out}/incidents/incidents").current().notes["batch_id"] == 39
+    for name, result in zip(names, results, strict=True):
+        assert_matches_sql(result, name, landing.folder)
+
+
+@pytest.mark.parametrize("query", [queries.first_billing_stream, queries.surge_warning_stream])
+def test_an_export_that_lands_in_two_files_takes_effect_as_one(spark, landing, query):
+    def after(*lines):
+        landing.add("cost_export", lines)
+        shown = query(spark, str(landing.folder), landing.settings).count()
+        [announced] = Path(landing.out).glob("*/announced")
+        return shown, PublishedTable(spark, str(announced)).read().count()
+
+    landing.add("link_ledger")
+    earlier = [charge(1, "202512"), charge(-1, "202511")]
+    assert after(*earlier, charge(5, export_time=NOON)) == (1, 0)
+    assert after(charge(-5, export_time=NOON)) == (0, 0)
+    assert after(charge(5, export_time=NOON + timedelta(days=1))) == (1, 0)
+    assert after(charge(0, project=None, export_time=NOON + timedelta(days=2))) == (1, 1)
+
+
+def test_a_run_that_ends_days_later_with_no_hits_had_nothing_to_send(spark, landing):
+    def states_after(*lines):
+        landing.add("job_logs", lines)
+        return by("log_id", queries.alert_delivery_stream(spark, str(landing.folder), landing.settings), "result_state")
+
+    landing.add("delivery_receipts")
+    starts = [log_line(day, NOON + timedelta(days=day), "run started", **ALERTS) for day in range(2)]
+    assert states_after(*starts) == {0: "no_receipt", 1: "no_receipt"}
+    end = log_line(9, NOON + timedelta(days=30), "run finished", json_fields='{"result_count": 0}')
+    assert states_after(end) == {0: "nothing_to_send", 1: "nothing_to_send"}
+
+
+def test_a_hot_key_reaches_its_state_as_a_few_rows(spark):
+    lines = spark.range(90_000, numPartitions=3).selectExpr("'p1' AS project", "nullif(id % 2, 0) AS month", "1L AS cost")
+    merged = partial_sums(lines, "cost").collect()
+    assert sum(row.cost for row in merged) == 90_000
+    assert len(merged) < 30
+
+
 def test_late_error_joins_two_incidents(landing):
     def incidents():
         found = IncidentMonitor(landing.tables.stream("job_logs"), landing.out).drain()
@@ -76,16 +149,6 @@ def test_late_error_joins_two_incidents(landing):
     assert incidents() == {NOON: 3}
 
 
-def test_lateness_bounds_the_state(landing):
-    for day in range(3):
-        landing.add("job_logs", [log_line(day, NOON + timedelta(days=day))])
-    job = ErrorRateStream(landing.tables.stream("job_logs", files_per_batch=1), landing.out, lateness="1 hour")
-    query = job.start()
-    query.awaitTermination()
-    assert job.result().count() == 3
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
-
-
 def test_run_stalls_when_the_clock_passes_and_is_cleared_by_a_late_end(landing):
     def stalled_after(line):
         landing.add("job_logs", [line])
@@ -117,27 +180,18 @@ def test_incremental_sync_remembers_costs_without_reading_them_again(spark, land
     assert billed_after(1, charge(5), charge(6, project="")) == {"p1": False, "": True}
 
 
-def test_folding_changes_keeps_the_newest_rows(spark, landing, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
-    table = sink.StreamTable(spark, landing.out, "id bigint, value int", ["id"])
+def test_a_stream_table_replaces_only_touched_periods_and_ignores_a_repeat(spark, landing):
+    table = StreamTable(spark, landing.out, "id bigint, value int", ["id"], period="id DIV 10")
 
-    def rows(first, last, value):
-        return spark.range(first, last + 1).selectExpr("id", f"{value} AS value")
+    def changes(*ids, value):
+        listed = ", ".join(map(str, ids))
+        return spark.sql(f"SELECT abs(col) AS id, {value} AS value, col < 0 AS withdrawn FROM explode(array({listed}))")
 
-    table.write(rows(1, 3, value=0), 0)
-    table.write(rows(2, 2, value=1), 1, replacing=spark.range(1, 3))
-    table.write(rows(3, 4, value=2), 2)
-    table.write(rows(1, 9, value=99), 2)
-    assert sorted(map(itemgetter("id", "value"), records(table.read()))) == [(2, 1), (3, 2), (4, 2)]
-    assert list(by("id", table.written_by(2).orderBy("id"))) == [3, 4]
+    table.write(changes(1, 2, 3, 11, 21, value=0), 0)
+    untouched = [file for file in table.read().inputFiles() if "period=1/" in file]
+    table.write(changes(-1, 2, 4, -21, value=1), 1)
+    table.write(changes(3, 11, value=99), 1)
+    assert by("id", table.read(), "value") == {2: 1, 3: 0, 4: 1, 11: 0}
+    assert set(untouched) < set(table.read().inputFiles())
     with pytest.raises(ConfigurationError, match="checkpoint"):
-        table.write(rows(1, 9, value=99), 0)
-
-
-def test_folding_forgets_facts_beyond_the_retention(spark, landing, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_CHANGE_SETS", 2)
-    table = sink.StreamTable(spark, landing.out, "ts timestamp", retention="1 day")
-    days = [NOON + timedelta(days=day) for day in range(3)]
-    for batch_id, day in enumerate(days):
-        table.write(frame(spark, [{"ts": day}], "ts timestamp"), batch_id)
-    assert sorted(by("ts", table.read())) == days[1:]
+        table.write(changes(3, value=99), 0)
