@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import earliest_month, latest_month, local_date, month_close
 from spend_ledger.functions.links import COST_KEY, LINK_KEY, listed_status
-from spend_ledger.functions.money import MONEY, amounts_as_doubles, net_sum, or_zero
+from spend_ledger.functions.money import MONEY, amounts_as_doubles, net_sum
 from spend_ledger.operators import costs
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.sources.plan_inspection import planned_scan_bytes
 from spend_ledger.sources.workspace import small_frame
 
 
@@ -33,25 +34,18 @@ def export_daily_volume(lines: DataFrame, today: date, days: int = 7) -> DataFra
     )
 
 
-def scan_sizes(
-    lines: DataFrame, data_files: DataFrame, scopes: Mapping[str, Sequence[str] | None], budget_bytes: int
-) -> DataFrame:
+def scan_sizes(export: DataFrame, scopes: Mapping[str, Sequence[str] | None], budget_bytes: int) -> DataFrame:
     """For each scope of invoice months (`None` for all), its lines and bytes and whether they fit a budget.
 
-    `data_files` has the `invoice_month` and `length` of each file that stores `lines`.
+    The bytes are what a rule is charged for reading that scope of the nested `export` once.
     """
-    per_month = (
-        lines.groupBy("invoice_month")
-        .agg(F.expr("count(*) AS line_count"))
-        .unionByName(data_files.selectExpr("invoice_month", "length AS scan_bytes"), allowMissingColumns=True)
-    )
     totals = []
     for name, months in scopes.items():
-        in_scope = F.lit(True) if months is None else F.col("invoice_month").isin(*months)
-        sums = (or_zero(F.sum(F.when(in_scope, F.col(size)))).alias(size) for size in ("line_count", "scan_bytes"))
-        totals.append(F.struct(F.lit(name).alias("scan_scope"), *sums))
+        in_scope = F.lit(True) if months is None else F.col("invoice.month").isin(*months)
+        size = F.lit(planned_scan_bytes(export.where(in_scope))).cast("bigint").alias("scan_bytes")
+        totals.append(F.struct(F.lit(name).alias("scan_scope"), F.count_if(in_scope).alias("line_count"), size))
     return (
-        per_month.agg(F.array(*totals).alias("scopes"))
+        export.agg(F.array(*totals).alias("scopes"))
         .selectExpr("inline(scopes)", f"bigint({budget_bytes:d}) AS budget_bytes")
         .withColumn("allowed", F.expr("scan_bytes <= budget_bytes"))
     )
@@ -142,8 +136,7 @@ def cost_by_link_status(lines: DataFrame, spells: DataFrame, runs: RunCalendar)
     """Each customer's project spend by the status that the latest listing before the use gave the link."""
     # Use before the first run has no status whatever its project, so those lines need not be told apart.
     usage = (
-        costs.project_cost_lines(lines)
-        .withColumn("run_no", runs.number_as_of("usage_start_time"))
+        runs.with_run_as_of(costs.project_cost_lines(lines), F.col("usage_start_time"))
         .groupBy("sub_account_id", F.expr("IF(run_no > 0, project_id, NULL) AS project_id"), "currency", "run_no")
         .agg(F.expr("count(*) AS line_count"), net_sum().alias("cost"))
     )

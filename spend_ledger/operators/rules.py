@@ -68,9 +68,14 @@ def summarize_hits(hits: DataFrame, rows: int) -> tuple[int, list[str]]:
     # A rule may name its columns anything, and two of them alike.
     cells = hits.toDF(*(f"cell_{position}" for position in range(len(hits.columns))))
     lines = cells.select(format_row(cells.schema.fields, hits.columns).alias("line"))
-    first = [row.line for row in lines.take(rows + 1)]
-    if len(first) <= rows:
-        return len(first), first
-    # A bare count would skip the cells, and so miss a rule that fails beyond its first rows.
-    totals = lines.selectExpr("count(*) AS hits", "max(length(line))").first()
-    return totals.hits, first[:rows]
+    # These ids rise in the order of the result, and count from 0 in each partition in their lower 33 bits.
+    # So one pass counts the hits and keeps the first few of every partition.
+    early = f"IF(position % {2**33} < {rows:d}, struct(position, line), NULL)"
+    summary = lines.withColumn("position", F.monotonically_increasing_id()).selectExpr(
+        "count(*) AS hits",
+        f"slice(sort_array(collect_list({early})), 1, {rows:d}).line AS first",
+        # A bare count would skip the cells, and so miss a rule that fails beyond its first rows.
+        "max(length(line))",
+    )
+    hit_count, first, _ = summary.first()
+    return hit_count, first

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spend_ledger.jobs import alerts
 from spend_ledger.operators import deliveries, signals
 from spend_ledger.settings import DEFAULTS, Settings
+from spend_ledger.sources.export_by_month import export_by_month
 from spend_ledger.sources.tables import Tables
+from spend_ledger.sources.workspace import output_folder
 
 
 def alert_billing_started(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,13 +51,13 @@ def customer_digests(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def alert_rule_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the enabled SQL rules, and put a routed digest in the outbox for each that has hits."""
-    sent = alerts.run_alerts(*_rule_inputs(Tables(spark, data_dir)), settings)
+    sent = alerts.run_alerts(*_rule_inputs(Tables(spark, data_dir), settings), settings)
     return sent.select("rule_name", "channel", "result_count", "overflow", "digest")
 
 
 def sql_rule_dry_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Try every SQL rule on real data without sending anything, before the catalogue is deployed."""
-    results = alerts.dry_run_rules(*_rule_inputs(Tables(spark, data_dir)), settings)
+    results = alerts.dry_run_rules(*_rule_inputs(Tables(spark, data_dir), settings), settings)
     return results.select("rule_name", "enabled", "channel", "outcome", "result_count")
 
 
@@ -79,6 +81,6 @@ def surge_drivers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return signals.surge_drivers(Tables(spark, data_dir).cost_lines(), settings)
 
 
-def _rule_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    placeholders = {"ledger": tables.ledger(), "export": tables.read("cost_export")}
-    return tables.read("alert_rules"), tables.read("channel_overrides"), placeholders
+def _rule_inputs(tables: Tables, settings: Settings) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+    export = export_by_month(tables, output_folder(tables.spark, settings))
+    return tables.read("alert_rules"), tables.read("channel_overrides"), {"ledger": tables.ledger(), "export": export}

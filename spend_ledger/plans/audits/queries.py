@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_ledger.functions.dates import previous_month_key, shift_month
-from spend_ledger.jobs.loads import ingest_cost_lines
 from spend_ledger.jobs.schedule import MONTHLY, applied_batches
 from spend_ledger.operators import cost_audits, ledger_reports
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import link_spells
 from spend_ledger.settings import DEFAULTS, Settings
+from spend_ledger.sources.export_by_month import export_by_month
 from spend_ledger.sources.schemas import LEDGER
 from spend_ledger.sources.tables import Tables
 from spend_ledger.sources.validation import check_required
@@ -48,15 +48,15 @@ def export_daily_volume(spark: SparkSession, data_dir: str, settings: Settings =
 def scan_budget_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the export by month, and tell whether a rule on one month, two or all would fit the scan budget.
 
-    A scope that is not `allowed` is one that the alert job, through `plan_inspection.scan_budget`, refuses to read.
+    The alert job reads the same table and measures it in the same way, so it refuses a scope that is not `allowed`.
     """
-    stored = ingest_cost_lines(Tables(spark, data_dir).cost_lines(), output_folder(spark, settings))
+    export = export_by_month(Tables(spark, data_dir), output_folder(spark, settings))
     scopes = {
         "last_month": [settings.last_month],
         "two_months": [settings.base_month, settings.last_month],
         "all_history": None,
     }
-    return cost_audits.scan_sizes(stored.read(), stored.data_files(), scopes, settings.scan_budget_bytes)
+    return cost_audits.scan_sizes(export, scopes, settings.scan_budget_bytes)
 
 
 def cost_coverage_guard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,5 +96,5 @@ def cost_by_link_status(spark: SparkSession, data_dir: str, settings: Settings =
     tables = Tables(spark, data_dir)
     listings = tables.listings()
     runs = RunCalendar.completed(listings.runs)
-    spells = link_spells(listings, runs, settings.parent_account_id)
+    spells = link_spells(listings, runs, settings.parent)
     return cost_audits.cost_by_link_status(tables.cost_lines(), spells, runs)

@@ -7,18 +7,22 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spend_ledger.errors import ConfigurationError, ScanTooLarge
 from spend_ledger.jobs import alerts
 from spend_ledger.jobs.loads import ingest_cost_lines
 from spend_ledger.operators import signals
 from spend_ledger.plans.alerts.queries import alert_rule_job, sql_rule_dry_run
+from spend_ledger.plans.audits.queries import scan_budget_audit
 from spend_ledger.settings import DEFAULTS
+from spend_ledger.sources.export_by_month import export_by_month
 from spend_ledger.sources.outbox import outbox
 from spend_ledger.sources.plan_inspection import planned_scan_bytes, scan_budget
-from spend_ledger.sources.schemas import ALERT_RULES, CHANNEL_OVERRIDES, LEDGER
-from tests.support import by, charge, cost_lines, frame, link, run_sql
+from spend_ledger.sources.schemas import ALERT_RULES, CHANNEL_OVERRIDES, COST_EXPORT, LEDGER
+from tests.support import arrow_table, by, charge, cost_lines, frame, link, run_sql
 
 # Rule text, and the outcome of a dry run.
 OUTCOMES = {
@@ -162,6 +166,42 @@ def test_budget_counts_only_the_months_that_a_query_reads(spark, landing):
         scan_budget(stored, one_month)
 
 
+def test_the_audit_and_the_job_agree_on_a_budget_between_two_months_and_all_history(spark, sample_dir, job_log):
+    two_months = by("scan_scope", scan_budget_audit(spark, sample_dir), "scan_bytes")["two_months"]
+    for budget, allowed in ((two_months, True), (two_months - 1, False)):
+        settings = replace(DEFAULTS, scan_budget_bytes=budget)
+        audited = by("scan_scope", scan_budget_audit(spark, sample_dir, settings), "allowed")
+        assert audited == {"last_month": True, "two_months": allowed, "all_history": False}
+        fired = by("rule_name", alert_rule_job(spark, sample_dir, settings))
+        assert ["refund-lines" in fired, "broad-users" in fired, "used-after-leaving" in fired] == [True, allowed, False]
+    assert job_log.lines(rule_name="used-after-leaving", error_type="ScanTooLarge")
+
+
+def test_the_copy_by_month_takes_only_new_files_and_notices_changed_ones(landing):
+    def stored():
+        export = export_by_month(landing.tables, landing.out)
+        return sorted(by("cost", export)), set(export.inputFiles())
+
+    landing.add("cost_export", [charge(1), charge(2, None)])
+    first = stored()
+    assert first == stored()
+    landing.add("cost_export", [charge(3)])
+    costs, files = stored()
+    assert costs == [1, 2, 3] and first[1] < files
+    pq.write_table(arrow_table([charge(9)], COST_EXPORT), landing.folder / "cost_export.parquet" / "0001.parquet")
+    assert stored()[0] == [3, 9]
+
+
+def test_a_rule_with_many_hits_runs_once_and_logs_its_channel(spark, landing, job_log):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "long")
+    ledger = spark.range(500, numPartitions=4).select(counted("id").alias("id"))
+    sent = alerts.run_alerts(*catalogue(spark, many="SELECT id FROM {ledger}"), {"ledger": ledger}, landing.settings)
+    assert by("rule_name", sent, "result_count") == {"many": 500}
+    assert reads.value == 500
+    assert job_log.lines(operation="run_rule", channel="#own") and job_log.lines(message="run finished", result_count=500)
+
+
 def test_signals_without_hits_send_nothing(spark, landing):
     ledger = frame(spark, [link(ever_billed=True, prev_month_cost=0.0, sub_account_name=None)], LEDGER)
     sent = alerts.send_signal_digests(ledger, cost_lines(spark, []), landing.settings)
