@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
+from spend_ledger.errors import JobError
 from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch
@@ -24,11 +25,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, log as JSON lines to standard error, and return the exit status."""
     args = _parser().parse_args(argv)
     handler = logging.StreamHandler()
-    handler.setFormatter(JsonLineFormatter())
+    handler.setFormatter(JsonLineFormatter(args.deployment_id))
     logger.setLevel(logging.INFO)
     logger.addHandler(handler)
     try:
         return args.command(args)
+    except JobError as error:
+        logger.error("%s: %s", type(error).__name__, error)
+        return 1
     finally:
         logger.removeHandler(handler)
 
@@ -49,7 +53,7 @@ def _run_batch(args: argparse.Namespace) -> int:
         quiet_bootstrap=args.quiet_bootstrap,
         refuse_empty_snapshot=args.refuse_empty_snapshot,
     )
-    times = args.run_at or [site.attempted_runs().latest if args.batch_type == DAILY else args.as_of]
+    times = args.run_at or [site.last_attempts().latest if args.batch_type == DAILY else args.as_of]
     results = run_batches(site, *(Batch(run_at, args.batch_type) for run_at in times))
     return 0 if all(result.succeeded for result in results) else 1
 
@@ -90,12 +94,14 @@ def _add_settings(command: argparse.ArgumentParser, changes_ledger: bool) -> Non
     command.add_argument("--only-alerts", nargs="+", metavar="NAME", help="the rules or signals that are due")
     command.add_argument("--digest-rows", type=int, help="hits shown in one message")
     command.add_argument("--scan-budget-bytes", type=int, help="the most that one rule may read")
+    command.add_argument("--micro-batch-bytes", type=int, help="the most input that a stream takes on at a time")
+    command.add_argument("--deployment-id", type=int, default=0, help="tells this installation's log lines from others'")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spend-ledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
+    commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries, deployment_id=0)
 
     batch = commands.add_parser("batch", help="advance the ledger; exits with 1 if a batch is refused")
     batch.add_argument("batch_type", nargs="?", default=DAILY, help=f"{DAILY} (the default) or {MONTHLY}")

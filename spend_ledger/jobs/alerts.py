@@ -6,7 +6,7 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spend_ledger.errors import BadTemplate, ConfigurationError, JobError, ScanTooLarge
@@ -15,7 +15,7 @@ from spend_ledger.operators.digests import overflow, render_digest, suppress_emp
 from spend_ledger.operators.rules import route_rules, run_sql_rule, summarize_hits, table_views
 from spend_ledger.operators.signals import CARE_CHANNEL, SALES_CHANNEL, Signal, built_in_signals
 from spend_ledger.parallel import map_concurrently
-from spend_ledger.runlog import RunLog
+from spend_ledger.runlog import ALERT_SERVICE, RunLog
 from spend_ledger.settings import Settings
 from spend_ledger.sources.outbox import write_outbox
 from spend_ledger.sources.plan_inspection import scan_budget
@@ -43,7 +43,7 @@ def run_alerts(
 
     `tables` gives the frame behind each table placeholder. Returns the digests that were sent.
     """
-    with RunLog("alerts") as log:
+    with RunLog("alerts", ALERT_SERVICE) as log:
         due = _due({rule.rule_name: rule for rule in _catalogue(rules, overrides)}, settings)
         enabled = [rule for rule in due if rule.enabled]
         results = _evaluate_rules(rules.sparkSession, enabled, tables, settings, log, settings.scan_budget_bytes)
@@ -67,7 +67,7 @@ def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings)
         digest = render_digest(hits, ["signal_name"], signal.shown, signal.order, settings.digest_rows)
         return materialize(digest.withColumns({"title": F.lit(signal.title), "channel": F.lit(signal.channel)}))
 
-    with RunLog("signals") as log:
+    with RunLog("signals", ALERT_SERVICE) as log:
         due = _due({signal.name: signal for signal in built_in_signals(ledger, lines, settings)}, settings)
         digests = map_concurrently(ledger.sparkSession, digest_of, due)
         return _send(with_message_text(reduce(DataFrame.unionByName, digests), "title"), "signals", settings, log)
@@ -75,7 +75,7 @@ def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings)
 
 def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str = CARE_CHANNEL) -> DataFrame:
     """Send one digest per customer that lists its linked projects, dearest first, and return them."""
-    with RunLog("customer_digests") as log:
+    with RunLog("customer_digests", ALERT_SERVICE) as log:
         digests = render_digest(
             ledger.where(F.col("status") != UNLINKED),
             groups=["parent_account_id", "sub_account_id"],
@@ -91,7 +91,7 @@ def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str =
 def send_change_digests(events: DataFrame, settings: Settings) -> DataFrame:
     """Send one digest for each kind of change among `link_history.change_feed` events, and return them."""
     channels = F.create_map(*(F.lit(text) for route in CHANGE_CHANNELS.items() for text in route))
-    with RunLog("change_digests") as log:
+    with RunLog("change_digests", ALERT_SERVICE) as log:
         digests = render_digest(events, ["change_type"], [*COST_KEY, "status"], COST_KEY, settings.digest_rows)
         routed = materialize(digests).withColumn("channel", channels[F.col("change_type")])
         title = F.format_string("Links %s by the latest listing", "change_type")
@@ -123,15 +123,16 @@ def _evaluate_rules(
         bindings = views | {"last_month": settings.last_month, "base_month": settings.base_month}
 
         def evaluate(rule: Row) -> dict:
+            route = {"rule_name": rule.rule_name, "channel": rule.channel}
             try:
                 hits = run_sql_rule(spark, rule.query_text, bindings)
                 if max_bytes is not None:
                     scan_budget(hits, max_bytes)
                 count, lines = summarize_hits(hits, settings.digest_rows)
             except (JobError, PySparkException, Py4JJavaError) as error:
-                log.error("rule failed", error, rule_name=rule.rule_name)
+                log.error("rule failed", error, **route)
                 return rule.asDict() | {"outcome": _FAILURE_OUTCOMES.get(type(error), "invalid")}
-            log.step("run_rule", rule_name=rule.rule_name, result_count=count, truncated=count > len(lines))
+            log.step("run_rule", **route, result_count=count, truncated=count > len(lines))
             outcome = "firing" if count else "empty"
             return rule.asDict() | {"outcome": outcome, "result_count": count, "hit_lines": "\n".join(lines)}
 
@@ -139,6 +140,10 @@ def _evaluate_rules(
 
 
 def _send(messages: DataFrame, job: str, settings: Settings, log: RunLog) -> DataFrame:
-    write_outbox(messages, job, settings)
-    log.step("write_outbox")
+    """Write the outbox, and have the run end with its number of hits, which is 0 if there was nothing to send."""
+    sent = Observation()
+    totals = "coalesce(sum(result_count), 0) AS hits", "array_join(sort_array(collect_set(channel)), ',') AS channels"
+    write_outbox(messages.observe(sent, *map(F.expr, totals)), job, settings)
+    log.step("write_outbox", channel=sent.get["channels"])
+    log.report(result_count=sent.get["hits"])
     return messages

@@ -29,8 +29,11 @@ def with_json_strings(logs: DataFrame, *names: str, only_if: Column | None = Non
     return with_json_object(logs, text, names).withColumns({name: json_string(f"json.{name}") for name in names})
 
 
-def run_log_trace(logs: DataFrame, run_id: str | None = None) -> DataFrame:
-    """The lines of every run, or of one, numbered in order and marked if the run finished."""
+def run_log_trace(logs: DataFrame, run_id: str | None = None, message: str | None = None) -> DataFrame:
+    """The lines of every run, or of one, numbered in order and marked if the run finished.
+
+    With a `message`, only the lines that say just that are returned, still numbered among all of their run's.
+    """
     lines = logs.where(F.isnotnull("run_id") if run_id is None else F.col("run_id") == run_id)
     distinct = (
         with_json_strings(lines, "operation", only_if=may_hold("json_fields", "operation"))
@@ -43,7 +46,8 @@ def run_log_trace(logs: DataFrame, run_id: str | None = None) -> DataFrame:
         first_ts=running_min("ts"),
         run_finished=running_max(F.expr(f"message <=> '{RUN_FINISHED}'"), Span.WHOLE_GROUP),
     )
-    return numbered.select(
+    wanted = numbered if message is None else numbered.where(F.col("message") == message)
+    return wanted.select(
         "log_id",
         *RUN_KEY,
         F.expr("int(line_no) AS line_no"),

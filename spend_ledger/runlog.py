@@ -2,6 +2,7 @@
 
 import json
 import logging
+import secrets
 import uuid
 from datetime import UTC, datetime
 from types import TracebackType
@@ -13,6 +14,9 @@ STEP_SKIPPED = "step skipped"
 RUN_FINISHED = "run finished"
 RUN_ABORTED = "run aborted"
 
+# The type and name of the resource under which all alert jobs log. Any other job logs as ("job", its name).
+ALERT_SERVICE = ("service", "alerts")
+
 logger = logging.getLogger("spend_ledger")
 
 
@@ -22,10 +26,12 @@ class RunLog:
     Use it as a context manager; an exception is logged and passed on.
     """
 
-    def __init__(self, batch_name: str, **fields: object) -> None:
+    def __init__(self, batch_name: str, resource: tuple[str, str] | None = None, **fields: object) -> None:
         self.batch_name = batch_name
+        self.resource = resource or ("job", batch_name)
         self.run_id = str(uuid.uuid4())
         self._start_fields = fields
+        self._end_fields: dict[str, object] = {}
 
     def __enter__(self) -> Self:
         return self.start()
@@ -41,10 +47,14 @@ class RunLog:
     def end(self, error: BaseException | None = None) -> None:
         """Record that the run has finished, or that `error` aborted it."""
         if error is None:
-            self._emit(logging.INFO, RUN_FINISHED, {})
+            self._emit(logging.INFO, RUN_FINISHED, self._end_fields)
         else:
             self._emit(logging.ERROR, RUN_ABORTED, _cause(error), error)
 
+    def report(self, **fields: object) -> None:
+        """Add to what the run's last line will say if it finishes."""
+        self._end_fields |= fields
+
     def step(self, operation: str, **fields: object) -> None:
         """Record that a step is done, with its counts."""
         self._emit(logging.INFO, STEP_FINISHED, {"operation": operation, **fields})
@@ -63,19 +73,30 @@ class RunLog:
 
     def _emit(self, level: int, message: str, fields: dict, error: BaseException | None = None) -> None:
         fields = {"batch_name": self.batch_name, **fields}
-        context = {"event": message, "run_id": self.run_id, "fields": fields}
+        context = {"event": message, "run_id": self.run_id, "resource": self.resource, "fields": fields}
         logger.log(level, "%s: %s", message, fields, extra=context, exc_info=error)
 
 
 class JsonLineFormatter(logging.Formatter):
-    """Prints a `RunLog` record as one JSON line with the column names of the `job_logs` table."""
+    """Prints a `RunLog` record as one JSON line with all columns of the `job_logs` table."""
+
+    def __init__(self, deployment_id: int = 0) -> None:
+        super().__init__()
+        self.deployment_id = deployment_id
 
     def format(self, record: logging.LogRecord) -> str:
         fields = dict(getattr(record, "fields", {}))
         if record.exc_info:
             fields["stack_trace"] = self.formatException(record.exc_info)
+        logged_at = datetime.fromtimestamp(record.created, UTC).isoformat()
+        resource_type, resource_name = getattr(record, "resource", (None, None))
         line = {
-            "ts": datetime.fromtimestamp(record.created, UTC).isoformat(),
+            "log_id": secrets.randbits(63),
+            "deployment_id": self.deployment_id,
+            "ts": logged_at,
+            "received_at": logged_at,
+            "resource_type": resource_type,
+            "resource_name": resource_name,
             "severity": record.levelname,
             "message": getattr(record, "event", record.getMessage()),
             "run_id": getattr(record, "run_id", None),

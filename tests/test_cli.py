@@ -4,6 +4,9 @@ import json
 
 from spend_ledger.cli import main
 from spend_ledger.plans.catalogue import named_queries
+from spend_ledger.sources.schemas import JOB_LOGS
+from spend_ledger.streaming.errors import IncidentMonitor
+from spend_ledger.streaming.runs import AlertDeliveryStream
 from tests.support import PARENT, at, by, charge
 
 DAILY_BATCH = ["batch", "--parent-account-id", PARENT]
@@ -33,3 +36,25 @@ def test_broken_listing_gives_a_failure_status(landing, capsys):
     landing.add_listing(at("2026-02-01 17:00"), ["p1"], completed=False)
     assert main([*DAILY_BATCH, "--data-dir", str(landing.folder), "--output-dir", landing.out]) == 1
     assert "IncompleteListing" in capsys.readouterr().err
+
+
+def test_a_query_that_merges_listings_fails_without_the_parent_account(landing, capsys):
+    landing.add_listing(at("2026-02-01 17:00"), ["p1"])
+    assert main(["query", "daily_link_sync", "--data-dir", str(landing.folder), "--output-dir", landing.out]) == 1
+    assert "parent account" in capsys.readouterr().err
+
+
+def test_the_monitors_read_the_jobs_own_logs(spark, landing, capsys, tmp_path):
+    landing.add_listing(at("2026-02-01 17:00"), ["p1"], completed=False)
+    for table in ("link_ledger", "cost_export", "delivery_receipts"):
+        landing.add(table)
+    site = ["--data-dir", str(landing.folder), "--output-dir", landing.out, "--deployment-id", "7"]
+    assert (main([*DAILY_BATCH, *site]), main(["query", "signal_digest_job", *site])) == (1, 0)
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "jobs.json").write_text(capsys.readouterr().err, encoding="utf-8")
+
+    logs = spark.readStream.schema(JOB_LOGS).json(str(tmp_path / "logs"))
+    [incident] = IncidentMonitor(logs, f"{landing.out}/incidents").drain().collect()
+    assert (incident.deployment_id, incident.resource_name, incident.error_count) == (7, "daily", 1)
+    matches = AlertDeliveryStream(logs, landing.tables.stream("delivery_receipts"), f"{landing.out}/deliveries").drain()
+    assert by("deployment_id", matches, "result_state") == {7: "nothing_to_send"}

@@ -18,6 +18,11 @@ def test_one_run_can_be_looked_up(spark):
     assert by("log_id", logs.run_log_trace(frame(spark, lines, JOB_LOGS), run_id="r1"), "line_no") == {1: 1, 2: 2}
 
 
+def test_lines_can_be_looked_up_by_message(spark):
+    lines = [log_line(1, NOON, "run started"), log_line(2, after(1), "run finished"), log_line(3, NOON, run_id="other")]
+    assert by("log_id", logs.run_log_trace(frame(spark, lines, JOB_LOGS), message="run finished"), "line_no") == {2: 2}
+
+
 def test_a_window_fires_only_above_its_threshold(spark):
     errors = frame(spark, [log_line(n, after(second)) for n, second in enumerate([0, 9, 9.9, 10, 19])], JOB_LOGS)
     firing = monitoring.error_rate_windows(errors, period=10, threshold=0.2)
@@ -60,13 +65,19 @@ def test_a_receipt_counts_from_the_start_to_two_minutes_later(spark):
 
 
 def test_status_and_body_both_decide_a_delivery(spark):
-    # The cut-off body is made up for the test.
+    # The broken bodies are made up for the test.
     answers = [
         (None, '{"ok": true}', "no_answer"),
         (503, '{"ok": true}', "http_error"),
         (200, '{"ok": tr', "bad_body"),
         (200, '{"inner": {"ok": true}}', "refused"),
         (200, ' {"ok": 1} ', "delivered"),
+        (200, '{"ok": "false"}', "delivered"),
+        (200, '{"ok": [ ]}', "refused"),
+        (200, '{"ok": -0.0e3}', "refused"),
+        (200, '{"ok":true},{"end of text":true}]} junk', "bad_body"),
+        (200, '{"ok":true,"end of text":"x"}', "delivered"),
+        (200, '{"ok":true,"error":{"a":1,"a":2}}', "delivered"),
     ]
     receipts = [receipt(n, status_code=status, body=body) for n, (status, body, _) in enumerate(answers)]
     classified = deliveries.classify_deliveries(frame(spark, receipts * 2, DELIVERY_RECEIPTS))
