@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spend_ledger.llm.batches import apply_to_texts
-from spend_ledger.llm.html.markup import HEADINGS, TEXT_TAGS, Role
+from spend_ledger.llm.html.markup import TEXT_TAGS, Role
 from spend_ledger.llm.html.tree import Element, Page, Paragraph
 
 # The share of a paragraph's points that its container gets, then that container's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ROLE_FACTORS = {Role.ARTICLE: 4, Role.CONTENT: 1.5}
 _FULL_PARAGRAPH_CHARS = 25
-_SIBLING_SHARE = 0.25
+# A box beside the best one needs this share of its score, and at least the points of one long paragraph.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.25, 5
 _MAX_LINK_DENSITY = 0.5
 _LINK_LIST_TAGS = ("div", "section", "ul", "ol", "table")
 
@@ -50,20 +51,18 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 class _ScoredTree:
-    """The points, characters and link characters under each element, and the score of each container."""
+    """The score of each container, and the characters, link characters and best score under each element."""
 
     def __init__(self, elements: list[Element], paragraphs: list[Paragraph]):
-        earned = [(paragraph.owner, _points(paragraph.text)) for paragraph in paragraphs]
         self.elements = elements
-        self.points = _totals(elements, earned)
         self.chars = _totals(elements, ((paragraph.owner, len(paragraph.text)) for paragraph in paragraphs))
         self.link_chars = _totals(elements, ((paragraph.owner, paragraph.link_chars) for paragraph in paragraphs))
 
         containers, received = {}, defaultdict(float)
         for element in elements:
             containers[element] = containers[element.parent] if element.tag in TEXT_TAGS else element
-        for owner, points in earned:
-            ancestor = containers[owner]
+        for paragraph in paragraphs:
+            ancestor, points = containers[paragraph.owner], _points(paragraph.text)
             for share in _SHARES:
                 received[ancestor] += share * points
                 if not (ancestor := ancestor.parent):
@@ -72,6 +71,9 @@ class _ScoredTree:
             element: points * _ROLE_FACTORS.get(element.role, 1) * (1 - self.link_density(element))
             for element, points in received.items()
         }
+        self.peaks = defaultdict(float, self.scores)
+        for element in reversed(elements):
+            self.peaks[element.parent] = max(self.peaks[element.parent], self.peaks[element])
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element] / (self.chars[element] or 1)
@@ -101,15 +103,16 @@ class _ScoredTree:
             if self.link_density(sibling) > _MAX_LINK_DENSITY / 2:
                 return sibling.tag == "h1"
             alike = (sibling.tag, sibling.style_class) == (top.tag, top.style_class)
-            weighty = self.points[sibling] >= _SIBLING_SHARE * self.points[top]
+            weighty = self.peaks[sibling] >= max(_SIBLING_SHARE * self.peaks[top], _SIBLING_POINTS)
             if ancestor:
                 return sibling.tag == "h1" or alike and weighty
-            if sibling.tag in TEXT_TAGS or alike and (top.style_class or top.tag == "section"):
+            if sibling.tag in (*TEXT_TAGS, "header") or alike and (top.style_class or top.tag == "section"):
                 return True
             # Where the page names its content, a box beside it that is not so named is something else.
             return weighty and (top.role is not Role.CONTENT or Role.CONTENT in (sibling.role, top.parent.role))
 
-        return {top, *(each for each in self.elements if each.parent is top.parent and each is not top and belongs(each))}
+        siblings = (each for each in self.elements if each.parent is top.parent and each is not top)
+        return {top, *filter(belongs, siblings)}
 
 
 def _points(text: str) -> float:
@@ -131,7 +134,7 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as not being article, and everything in them."""
     wrappers, furniture, in_article = _wrappers(page), set(), set()
     for element in page.elements:
-        if element.role is Role.ARTICLE or element.parent in in_article:
+        if element.role is Role.ARTICLE or element.tag == "main" or element.parent in in_article:
             in_article.add(element)
         if (
             element.parent in furniture
@@ -147,16 +150,19 @@ def _wrappers(page: Page) -> set[Element]:
     """The suspect elements that frame the article, such as a form around the whole page.
 
     They hold most of the page's prose and all that is marked as its content. On a page without such
-    marks, only a form with several paragraphs is taken for a frame.
+    marks, a frame has several paragraphs, and is a form or has a top-level heading.
     """
     prose = _totals(page.elements, ((each.owner, len(each.text) - each.link_chars) for each in page.paragraphs))
-    root = page.elements[0]
-    large = [each for each in page.elements if each.role in (Role.SUSPECT, Role.HEADER) and 2 * prose[each] > prose[root]]
-    if not large:
+    root, suspects = page.elements[0], (each for each in page.elements if each.role in (Role.SUSPECT, Role.HEADER))
+    if not (large := [each for each in suspects if 2 * prose[each] > prose[root]]):
         return set()
+
+    def count(elements: Iterable[Element]) -> Counter:
+        return _totals(page.elements, ((each, 1) for each in elements))
+
     marked = (each for each in page.elements if each.role in (Role.ARTICLE, Role.CONTENT))
-    marks = _totals(page.elements, ((each, 1) for each in marked if prose[each] <= prose[large[0]]))
+    marks = count(each for each in marked if prose[each] <= prose[large[0]] or each.role is Role.ARTICLE)
     if marks[root]:
         return {each for each in large if marks[each] == marks[root]}
-    texts = _totals(page.elements, ((each.owner, each.owner.tag in ("p", *HEADINGS)) for each in page.paragraphs))
-    return {each for each in large if each.tag == "form" and texts[each] > 2}
+    paragraphs, titles = (count(each for each in page.elements if each.tag == tag) for tag in ("p", "h1"))
+    return {each for each in large if paragraphs[each] > 2 and (each.tag == "form" or titles[each])}

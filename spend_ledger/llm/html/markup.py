@@ -33,7 +33,8 @@ _SUSPECT_WORDS = _names(
     "share sharing social subscribe signup login search pager pagination skip teaser"
 )
 _HEADER_WORDS = _names("header head hdr")
-_CONTENT_WORDS = _names("article content entry post story main")
+_ARTICLE_WORDS = _names("article entry post story")
+_CONTENT_WORDS = _ARTICLE_WORDS | _names("content main")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -73,7 +74,7 @@ def role_of(tag: str, attributes: str) -> Role:
         return Role.CONTENT
     if tag == "form" or words & _SUSPECT_WORDS:
         return Role.SUSPECT
-    if tag == "header" or words & _HEADER_WORDS:
+    if (tag == "header" or words & _HEADER_WORDS) and not words & _ARTICLE_WORDS:
         return Role.HEADER
     return Role.CONTENT if words & _CONTENT_WORDS else Role.PLAIN
 

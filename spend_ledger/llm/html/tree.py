@@ -116,7 +116,7 @@ class Page:
         # The only inline elements in the tree are buttons, icons, adverts and the like.
         if text and self._open[-1][1].tag in BLOCK_TAGS:
             if "&#" in text:
-                text = _HUGE_REFERENCE.sub(lambda found: "�" if found[0][0] == "&" else "", text)
+                text = _HUGE_REFERENCE.sub(lambda found: "\ufffd" if found[0][0] == "&" else "", text)
             self._pieces.append(text := unescape(text))
             self._owner = self._open[-1][1]
             if self._in_link and self._open_counts["a"]:

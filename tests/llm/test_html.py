@@ -15,19 +15,23 @@ from tests.llm.support import prose
 from tests.support import by, frame, records
 
 ONE, TWO, THREE, NOISE = (prose(seed, 60, line_words=99) for seed in range(4))
-TITLE = "A title"
+TITLE, SHORT = "A title", "Short, but it is the story, really."
 BODY = f"<p>{ONE}</p><p>Ok.</p><p>{TWO}</p><p>{THREE}</p>"
 ARTICLE = f"{TITLE} {ONE} Ok. {TWO} {THREE}"
 MENU = "<ul>" + "<li><a href='/a'>Some other page of this site</a>" * 8 + "</ul>"
 COMMENTS = f"<article><p>{NOISE}</p></article>" * 30
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>{TITLE}</h1></header>{BODY}
+    "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav>
+        <main><article><header><h1>{TITLE}</h1></header>{BODY}
         <footer>{NOISE}</footer></article><section id="comments">{COMMENTS}</section></main><aside>{NOISE}</aside>""",
     "named boxes": f"""<div class="page has-sidebar"><div id="header">{NOISE}</div><div class="cookieBar">{NOISE}</div>
         <div class="post"><h1>{TITLE}</h1><div class="entry">{BODY}</div><div class="ad-slot">{NOISE}</div></div>
         <div class="sidebar"><p>{NOISE}</p></div><div class="comment-list">{COMMENTS}</div></div>""",
-    "unnamed boxes": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}<div>{MENU}</div></div><div>All rights reserved.</div>",
+    "unnamed boxes": f"""<div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}<div>{MENU}</div></div>
+        <div>All rights reserved.</div>""",
+    "titled frame": f"<div class='left-sidebar'><div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}</div></div>",
+    "header beside the text": f"<main><header><h1>{TITLE}</h1></header><div>{BODY}</div></main>",
     "table": f"""<table><tr><td>{MENU}<td><b>{TITLE}</b><br>{ONE}<br><br>Ok.<br>{TWO}<hr>{THREE}
         <tr><td>All rights reserved.</table>""",
     "sections": f"""<div>{MENU}</div><div><h1>{TITLE}</h1><section><div><p>{ONE}</p></div></section>
@@ -55,13 +59,14 @@ def test_the_article_is_kept_whole_and_alone(layout):
     [
         ("<p> a\n\tb&nbsp;&amp;lt; &#233;&#x1F600; 1 < 2 </p>", "a b &lt; é😀 1 < 2"),
         ("<p>un<b>bro</b>ken, with <a href=/x>a link</a>.</p>", "unbroken, with a link."),
-        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;</p>", "� A"),
+        (f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;</p>", "\ufffd A"),
         (f"<nav>{MENU}</nav><div class=ad>{NOISE}</div><article><p>Hi</p></article>", "Hi"),
         (f"<div>{MENU}</div><div class=ad>{NOISE}</div><footer>{NOISE}</footer>", ""),
+        (f"<div>Buy now, and save a lot today.</div><div><p>{SHORT}</div>", SHORT),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <a href='x", "cut off"),
     ],
-    ids=["references", "inline", "huge references", "tiny article", "no article", "plain text", "cut off"],
+    ids=["references", "inline", "huge references", "tiny article", "no article", "short", "plain text", "cut off"],
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
