@@ -60,7 +60,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
 
     families = _families(sketches, classes, similarity, block_rows)
     texts = keyed.select("key", F.make_valid_utf8("text").alias("text")).dropDuplicates(["key"])
-    relatives = staged(families.join(sketches.select("node", "key", "n_shingles", "signature"), "node").join(texts, "key"))
+    signed = families.join(sketches.select("node", "key", "n_shingles", "signature"), "node")
+    relatives = staged(signed.join(texts, "key"))
     rows_taken = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW)
     members = relatives.select(F.col("component").alias("group"), "node", _load(rows_taken, block_rows))
     links = spanning_links(members, relatives.select("node", "signature", "text"), similarity.similar_pairs)
@@ -75,7 +76,8 @@ def _families(sketches: DataFrame, classes: DataFrame, similarity: Similarity, b
     entries = leaders.select(F.explode("buckets").alias("group"), "node")
     shared = entries.groupBy("group").count().where("count > 1").select("group")
     members = staged(lookup_join(entries, shared, ["group"], "inner").select("*", _load(F.lit(1), block_rows)))
-    return connected_components(spanning_links(members, sketches.select("node", "signature"), similarity.plausible_pairs))
+    signatures = sketches.select("node", "signature")
+    return connected_components(spanning_links(members, signatures, similarity.plausible_pairs))
 
 
 def _load(rows_taken: Column, block_rows: int) -> Column:

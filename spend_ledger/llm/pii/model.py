@@ -59,7 +59,8 @@ def fit_span_model(labelled: DataFrame, max_examples: int = 100_000, trees: int
         f"{weight!r}D * {_as_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for weight, tree in zip(fitted.treeWeights, fitted.trees)
     )
-    return SpanModel(margin, Calibration.fit(chosen.where(held_out).selectExpr(f"{margin} AS margin", "label").collect()))
+    unseen = chosen.where(held_out).selectExpr(f"{margin} AS margin", "label")
+    return SpanModel(margin, Calibration.fit(unseen.collect()))
 
 
 def default_span_model(spark: SparkSession) -> SpanModel:

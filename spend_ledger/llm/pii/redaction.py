@@ -11,7 +11,7 @@ from spend_ledger.llm.pii.candidates import KINDS, propose_spans
 from spend_ledger.llm.pii.model import SpanModel
 
 DEFAULT_THRESHOLD = 0.5
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, thresholds: Mapping[str, float] | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, shard_bytes: in
         document_key().alias("key"), F.expr("0L AS offset"), F.expr("1L AS copies"), F.expr("binary(text) AS data")
     )
     ranges = reduce(DataFrame.unionByName, _repeated_ranges(texts, length, shard_bytes))
-    by_document = staged(ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges")))
+    by_document = staged(ranges.groupBy("key").agg(F.expr("sort_array(collect_set(array(start, end))) AS ranges")))
 
     cut = F.arrow_udf(_without_ranges, "removed array<struct<start long, end long>>, kept binary")
     joined = boxed(docs, key=document_key()).join(by_document, "key", "left")

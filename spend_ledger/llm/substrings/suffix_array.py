@@ -37,9 +37,9 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> tuple[np
     previous = np.empty(len(text) - 1, np.int32)
     previous[suffixes[1:]] = suffixes[:-1]
     positions = np.arange(len(previous), dtype=np.int32)
-    irreducible = positions[text[positions - 1] != text[previous - 1]]
+    compared = positions[text[positions - 1] != text[previous - 1]]
     ends = np.zeros_like(positions)
-    ends[irreducible] = irreducible + _common_prefixes(text, irreducible, previous[irreducible], len(text) - irreducible)
+    ends[compared] = compared + _common_prefixes(text, compared, previous[compared], len(text) - compared)
     return previous, np.maximum.accumulate(ends) - positions
 
 
@@ -98,7 +98,7 @@ def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray, enou
     while len(pairs):
         width = max(min(2 * width, _COMPARISONS_AT_ONCE // len(pairs)), 1)
         steps = lengths[pairs, None] + np.arange(width)
-        differs = text.take(left[pairs, None] + steps, mode="clip") != text.take(right[pairs, None] + steps, mode="clip")
+        differs = np.not_equal(*(text.take(starts[pairs, None] + steps, mode="clip") for starts in (left, right)))
         ended = differs.any(axis=1)
         lengths[pairs] += np.where(ended, differs.argmax(axis=1), width)
         pairs = pairs[~ended & (lengths[pairs] < enough[pairs])]

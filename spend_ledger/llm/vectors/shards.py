@@ -70,7 +70,8 @@ def overlapping_shards(points: DataFrame, threshold: float, overlap: float, shar
 def _block_pairs(clusters: DataFrame, shard_rows: int) -> DataFrame:
     blocks = f"ceil(2 * count / {shard_rows})"
     return (
-        clusters.selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other")
+        clusters.selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS own")
+        .selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS other")
         .where("own != other")
         .selectExpr(*_POINT, "xxhash64(shard, least(own, other), greatest(own, other)) AS shard")
     )

@@ -21,7 +21,7 @@ from tests.support import by, frame, records
 TRICKY = [
     "It's 'sup DON'T!'s we'll've 12.5%",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|> <|endoftext",
-    "İstanbul ΣΑΣ é ́ ﬁ ½ ²3 日本語　テスト 👩‍👩‍👧 \x1c\x85",
+    "İstanbul ΣΑΣ é \u0301 ﬁ ½ ²3 日本語\u3000テスト 👩\u200d👩\u200d👧 \x1c\x85",
     *("a" * length for length in (63, 64, 65, 1_001)),
     "".join(Random(0).choices("etaoinsh", k=50_000)),
     "!?" * 5_000,
@@ -46,11 +46,12 @@ def expected(library, text):
 def test_odd_and_long_texts_agree(spark, library):
     texts = [*ODD_TEXTS, *TRICKY, prose(1, 400_000)]
     coded = by("doc_id", round_trip(documents(spark, texts), default_tokenizer()))
-    assert [(row["ids"], row["decoded"]) for _, row in sorted(coded.items())] == [expected(library, text) for text in texts]
+    for number, text in enumerate(texts):
+        assert (coded[number]["ids"], coded[number]["decoded"]) == expected(library, text)
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aes't .,!\"1<éÉ́\n"), max_size=20))
+@given(st.lists(st.text() | st.text("aes't .,!\"1<éÉ\u0301\n"), max_size=20))
 def test_any_text_agrees(definition, library, texts):
     assert load_codec(definition).encode(pa.array(texts, pa.string())).to_pylist() == [
         expected(library, text)[0] for text in texts

@@ -42,7 +42,8 @@ def test_repeated_rows_count_as_pages_and_clashing_columns_pass_through(spark):
 
 
 def test_a_site_with_most_pages_is_spread_over_tasks(large):
-    docs = large.range(3_000).selectExpr("id AS doc_id", "'menu\\n' || id AS text", "IF(id < 2000, 0, id % 20) AS source")
+    columns = "id AS doc_id", "'menu\\n' || id AS text", "IF(id < 2000, 0, id % 20) AS source"
+    docs = large.range(3_000).selectExpr(*columns)
     per_task = drop_boilerplate_lines(docs).groupBy(F.spark_partition_id()).agg(F.sum("n_dropped_lines").alias("lines"))
     total, most = per_task.agg(F.sum("lines"), F.max("lines")).first()
     assert total == 3_000

@@ -45,9 +45,10 @@ def test_components_equal_those_of_all_pairs(spark, block_rows):
         chain.append(edited(chain[-1], seed, 4))
     cloud = [edited(prose(2, 150), seed, seed % 6) for seed in range(90)]
     long = prose(3, 200_000)
-    at_the_threshold = [numbered_words("a", 102), numbered_words("a", 87), numbered_words("b", 102), numbered_words("b", 86)]
+    at_the_threshold = [numbered_words(*text) for text in (("a", 102), ("a", 87), ("b", 102), ("b", 86))]
     short = ["ONE", "one two", "One\ttwo", "two one", "É", "é", "a a a", "a a a a"]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *short, *at_the_threshold, *chain[::2], *chain[1::2], *cloud, long, edited(long, 0, 99)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *short, *at_the_threshold, *chain[::2], *chain[1::2], *cloud]
+    texts += [long, edited(long, 0, 99)]
     found = near_duplicate_documents(documents(spark, texts), TRIPLES, block_rows)
     assert by("doc_id", found) == compare_all_pairs(dict(enumerate(texts)))
 
@@ -75,12 +76,14 @@ def test_a_large_group_gives_links_in_proportion_to_its_size(spark):
 
 def test_one_row_stays_per_group_whatever_its_ids_and_columns(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
-    rows = [(5, first), (5, first), (5, edited(first, 0, 1)), (None, first), (9, first), (5, second), (None, third), (7, None)]
+    rows = [(5, first), (5, first), (5, edited(first, 0, 1)), (None, first), (9, first)]
+    rows += [(5, second), (None, third), (7, None)]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
     clashing = docs.withColumns({name: F.lit("mine") for name in ("key", "node", "component", "kept", "row")})
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
     assert sorted((row["doc_id"] or 0, row["key"]) for row in records(kept)) == [(n, "mine") for n in (0, 5, 5, 7)]
 
-    grouped = [(row.doc_id or 0, row.component_id or 0, row.kept) for row in near_duplicate_documents(clashing).collect()]
+    found = near_duplicate_documents(clashing).collect()
+    grouped = [(row.doc_id or 0, row.component_id or 0, row.kept) for row in found]
     assert sorted(grouped) == [(0, 0, True), (0, 5, False), *[(5, 5, True)] * 4, (7, 7, True), (9, 5, False)]

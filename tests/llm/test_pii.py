@@ -33,7 +33,7 @@ PLAIN_SEARCH = {
 }
 
 REDACTIONS = {
-    "﻿𝒳 write to ann.b@mail.example.org,﻿ é": "﻿𝒳 write to [EMAIL],﻿ é",
+    "\ufeff𝒳 write to ann.b@mail.example.org,\ufeff é": "\ufeff𝒳 write to [EMAIL],\ufeff é",
     "10.0.0.255 and 10.0.0.256": "[IP] and 10.0.0.256",
     "paid with 4111 1111 1111 1111.": "paid with [CARD].",
     "it was 4111111111111112 then": "it was 4111111111111112 then",
@@ -65,7 +65,7 @@ def test_certain_spans_are_those_of_a_plain_search(spark, tmp_path):
 
     for number, text in enumerate(texts):
         expected = {
-            kind: [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if check(match[0])]
+            kind: [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text or "") if check(hit[0])]
             for kind, (pattern, check) in PLAIN_SEARCH.items()
         }
         spans = [span for of_kind in expected.values() for span in of_kind]

@@ -66,5 +66,5 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         for name, query in inspect.getmembers(queries, inspect.isfunction)
         if "data_dir" in inspect.signature(query).parameters and name[0] != "_" and query is not queries.read_table
     ]
-    results = map_concurrently(spark, lambda query: query(spark, str(tmp_path)).collect(), [*named, corpus_pipeline.run])
-    assert results == [[]] * 11
+    named.append(corpus_pipeline.run)
+    assert map_concurrently(spark, lambda query: query(spark, str(tmp_path)).collect(), named) == [[]] * 11

@@ -44,7 +44,8 @@ def test_counts_equal_a_recount(spark):
 def test_classifier_is_accurate_and_calibrated_on_held_out_documents(spark, sample_dir):
     docs, labels = read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels")
     model = fit_quality_model(docs, labels.where("doc_id % 3 != 0"))
-    held_out = records(score_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).where("NOT base_failed"))
+    unseen = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    held_out = records(score_quality(unseen, model).where("NOT base_failed"))
     chances, good = (np.array([row[name] for row in held_out]) for name in ("quality_probability", "quality"))
     assert (good == 0).sum() >= 5
     assert (chances[good == 1] >= 0.5).mean() >= 0.98
@@ -66,8 +67,8 @@ def test_without_both_classes_only_the_counts_decide(spark, labels):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [{"doc_id": None, "text": prose(1, 30)}] * 2)
     clashing = docs.withColumns({name: F.lit("mine") for name in ("kept", "n_words", "measures", "row")})
-    scored = records(score_quality(clashing, QualityModel()))
-    assert [(row["kept"], row["n_words"], row["measures"], row["row"]) for row in scored] == [(True, 30, "mine", "mine")] * 2
+    scored = score_quality(clashing, QualityModel()).select("kept", "n_words", "measures", "row")
+    assert scored.collect() == [(True, 30, "mine", "mine")] * 2
 
 
 def test_calibration_recovers_the_true_odds_and_never_claims_certainty():

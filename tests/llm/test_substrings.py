@@ -54,7 +54,8 @@ def test_passages_at_the_boundary_within_a_document_and_in_long_texts(spark):
     exact, short, split, inner = ("".join(random.choices("abcdefgh ", k=size)) for size in (400, 399, 400, 450))
     long = prose(1, 40_000)
     texts = [*ODD_TEXTS, f"1{exact}1", f"2{exact}2", f"1{short}1", f"2{short}2", split, split[:200], split[200:]]
-    texts += [f"é{inner}è and è{inner}é", "a" * 400, "b" * 401, "cd" * 30_000, prose(2, 30) * 4, long, long[50_000:90_000]]
+    texts += [f"é{inner}è and è{inner}é", "a" * 400, "b" * 401, "cd" * 30_000, prose(2, 30) * 4]
+    texts += [long, long[50_000:90_000]]
     assert_removes_the_repeats(spark, texts, 400)
 
 
@@ -75,7 +76,8 @@ def test_repeated_rows_are_copies_and_equal_ids_are_not(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(1, first), (1, first), (None, second), (None, third)]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
-    found = records(remove_repeated_passages(docs.withColumns({name: F.lit(7) for name in ("key", "ranges", "removed")})))
+    clashing = docs.withColumns({name: F.lit(7) for name in ("key", "ranges", "removed")})
+    found = records(remove_repeated_passages(clashing))
     assert sorted(row["kept_bytes"] for row in found) == sorted([b"", b"", second.encode(), third.encode()])
     assert {(row["key"], row["ranges"]) for row in found} == {(7, 7)}
 
@@ -84,5 +86,5 @@ def test_a_whole_table_equals_counting_every_window(spark, sample_dir):
     texts = by("doc_id", read_table(spark, sample_dir, "documents"), "text")
     found = by("doc_id", repeated_passages(spark, sample_dir))
     for (doc_id, text), (runs, kept) in zip(texts.items(), count_every_window(texts.values(), 400)):
-        size = len(text.encode())
-        assert list(found[doc_id].values()) == [doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()]
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        assert list(found[doc_id].values()) == [doc_id, size, size - len(kept), len(runs), digest]

@@ -52,7 +52,7 @@ def test_blocking_wins_a_tie_and_clashing_columns_are_replaced(spark):
 def test_only_links_to_other_hosts_are_edges(spark):
     rows = [page("http://a.org/", "B.org", "b.org", "a.org"), page(None, "c.org"), {"url": "http://d.org/"}]
     rows.append({"url": "http://e.org/", "html": '<a href="/home">x</a><img src="//f.org/i"><a href=//g.org>y</a>'})
-    assert sorted(map(tuple, host_links(frame(spark, rows, PAGES)).collect())) == [("a.org", "b.org"), ("e.org", "g.org")]
+    assert sorted(host_links(frame(spark, rows, PAGES)).collect()) == [("a.org", "b.org"), ("e.org", "g.org")]
 
 
 def test_scores_solve_the_pagerank_equations(spark):
@@ -60,7 +60,8 @@ def test_scores_solve_the_pagerank_equations(spark):
     linked = (random.random((30, 30)) < 0.1) & ~np.eye(30, dtype=bool)
     edges = [{"source": str(one), "target": str(other)} for one, other in zip(*np.nonzero(linked))]
     seeds = [{"host": "0", "verdict": ALLOW}, {"host": "1", "verdict": ALLOW}, {"host": "2", "verdict": BLOCK}]
-    links, seeds = frame(spark, edges, "source string, target string"), frame(spark, seeds, "host string, verdict string")
+    links = frame(spark, edges, "source string, target string")
+    seeds = frame(spark, seeds, "host string, verdict string")
     found = by("host", host_reputation(links, seeds, damping=0.5, tolerance=1e-4))
 
     for score, matrix, starts in (("trust", linked, [0, 1]), ("distrust", linked.T, [2])):

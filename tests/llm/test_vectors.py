@@ -16,7 +16,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
 
 def embeddings(spark, vectors):
-    return frame(spark, [{"vec_id": n, "embedding": list(row), "label": 0} for n, row in enumerate(vectors)], EMBEDDINGS)
+    rows = ({"vec_id": n, "embedding": list(vector), "label": 0} for n, vector in enumerate(vectors))
+    return frame(spark, rows, EMBEDDINGS)
 
 
 def brute_force(vectors, labels=0):
