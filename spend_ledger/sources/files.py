@@ -61,6 +61,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     return not system.exists(location) and system.rename(draft, location)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch file or folder that this application has just made removed when it ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

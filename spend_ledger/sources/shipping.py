@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from spend_ledger.sources.files import create_file
+from spend_ledger.sources.files import create_file, delete_at_exit
 from spend_ledger.sources.workspace import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -28,5 +28,6 @@ def ship_library(spark: SparkSession) -> None:
             archive.write(module, module.relative_to(_PACKAGE.parent))
     path = f"{scratch_folder(spark)}.zip"
     create_file(spark, path, content.getvalue())
+    delete_at_exit(spark, path)
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

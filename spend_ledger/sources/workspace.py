@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from spend_ledger.errors import ConfigurationError
 from spend_ledger.settings import Settings
+from spend_ledger.sources.files import delete_at_exit
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,13 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for loops.
+    """Like `materialize`, but as Parquet, for loops. Its new folder goes when the application ends.
 
     A checkpoint inherits its plan's size estimate. Over repeated joins that number grows until merely
     multiplying it stalls the planner, whereas files have a true size.
     """
     spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
