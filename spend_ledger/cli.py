@@ -95,7 +95,7 @@ def _add_settings(command: argparse.ArgumentParser, changes_ledger: bool) -> Non
     command.add_argument("--digest-rows", type=int, help="hits shown in one message")
     command.add_argument("--scan-budget-bytes", type=int, help="the most that one rule may read")
     command.add_argument("--micro-batch-bytes", type=int, help="the most input that a stream takes on at a time")
-    command.add_argument("--deployment-id", type=int, default=0, help="tells this installation's log lines from others'")
+    command.add_argument("--deployment-id", type=int, default=0, help="names this installation in its log lines")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -81,10 +81,9 @@ def monthly_cost(lines: DataFrame) -> DataFrame:
 
 def summarize_lines(lines: DataFrame) -> DataFrame:
     """One line per cost key, month and currency, on which the batches act as on `lines`, which may be a stream."""
-    return (
-        lines.where("project_id IS NOT NULL")
-        .groupBy(*PROJECT_MONTH, "currency")
-        .agg(exact_sum().alias("cost"), F.expr("count(*) AS line_count"), F.expr("max(export_time) AS last_export_time"))
+    groups = lines.where("project_id IS NOT NULL").groupBy(*PROJECT_MONTH, "currency")
+    return groups.agg(
+        exact_sum().alias("cost"), F.expr("count(*) AS line_count"), F.expr("max(export_time) AS last_export_time")
     )
 
 

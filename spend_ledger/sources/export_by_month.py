@@ -1,4 +1,4 @@
-"""The nested cost export in one folder per invoice month, which is how rules read it and how their scans are measured."""
+"""The nested cost export in one folder per invoice month: what rules read, and what their budget measures."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -101,7 +101,8 @@ class PublishedTable:
     def read_partitions(self, values: Iterable[str | int]) -> DataFrame:
         """The current rows of some partitions. The folders of the others are not even listed."""
         version, wanted = self.current(), {f"{self.partition_by}={value}" for value in values}
-        return self.read(replace(version, folders=[each for each in version.folders if each.partition("/")[2] in wanted]))
+        folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+        return self.read(replace(version, folders=folders))
 
     def replace(self, rows: DataFrame, notes: dict | None = None, base: Version | None = None) -> DataFrame:
         """Publish `rows` in place of all others, and return them as stored.

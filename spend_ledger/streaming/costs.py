@@ -19,7 +19,8 @@ from spend_ledger.streaming.state import clock_readings, partial_sums, tracked
 
 _PROJECT = "sub_account_id string, project_id string"
 _PROJECT_MONTH = f"{_PROJECT}, invoice_month string"
-_SUMMARY = f"{_PROJECT_MONTH}, currency string, cost {MONEY.simpleString()}, line_count bigint, last_export_time timestamp"
+_SUMMARY = f"""{_PROJECT_MONTH}, currency string,
+               cost {MONEY.simpleString()}, line_count bigint, last_export_time timestamp"""
 _TOTALS = f"{_PROJECT_MONTH}, month_cost double, line_count bigint, cost_currency string, last_export_time timestamp"
 _DETECTIONS = f"{_PROJECT}, detected_at timestamp, cost_at_detection double, first_billed_month string"
 _WARNINGS = f"{_PROJECT_MONTH}, warned_at timestamp, base_cost double, latest_cost double"
@@ -71,7 +72,10 @@ class FirstCrossingStream(StreamJob):
     ) -> None:
         units, millionths = integer_parts("coalesce(cost, 0)")
         arrivals = self.watched(costs.project_cost_lines(lines)).selectExpr(
-            *PROJECT_MONTH, "unix_micros(export_time) AS export_time", f"{units} AS units", f"{millionths} AS millionths"
+            *PROJECT_MONTH,
+            "unix_micros(export_time) AS export_time",
+            f"{units} AS units",
+            f"{millionths} AS millionths",
         )
         crossings = tracked(partial_sums(arrivals, "units", "millionths"), COST_KEY, watch, columns)
         super().__init__(crossings.unionByName(clock_readings(lines, "export_time"), allowMissingColumns=True), folder)
@@ -101,8 +105,8 @@ class FirstBillingStream(FirstCrossingStream):
         self._read_ledger = read_ledger
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        projects = self._read_ledger().groupBy(*COST_KEY)
-        known = projects.agg(F.expr("bool_or(ever_billed) AS billed"), F.expr(f"bool_or(status != '{UNLINKED}') AS notify"))
+        facts = F.expr("bool_or(ever_billed) AS billed"), F.expr(f"bool_or(status != '{UNLINKED}') AS notify")
+        known = self._read_ledger().groupBy(*COST_KEY).agg(*facts)
         news = batch.join(known, COST_KEY, "left").where("billed IS NOT TRUE OR withdrawn")
         super().apply(news.drop("billed").fillna({"notify": False}), batch_id)
 

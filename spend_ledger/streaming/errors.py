@@ -31,7 +31,8 @@ class ErrorRateStream(StreamJob):
 
     def __init__(self, logs: DataFrame, folder: str) -> None:
         super().__init__(error_rate_windows(error_logs(logs)), folder, output_mode="update")
-        self.windows = StreamTable(logs.sparkSession, f"{folder}/windows", _WINDOWS, WINDOW_KEY, by_week("window_start"))
+        root = f"{folder}/windows"
+        self.windows = StreamTable(logs.sparkSession, root, _WINDOWS, WINDOW_KEY, by_week("window_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.write(batch, batch_id)

@@ -173,7 +173,7 @@ def test_the_audit_and_the_job_agree_on_a_budget_between_two_months_and_all_hist
         audited = by("scan_scope", scan_budget_audit(spark, sample_dir, settings), "allowed")
         assert audited == {"last_month": True, "two_months": allowed, "all_history": False}
         fired = by("rule_name", alert_rule_job(spark, sample_dir, settings))
-        assert ["refund-lines" in fired, "broad-users" in fired, "used-after-leaving" in fired] == [True, allowed, False]
+        assert [rule in fired for rule in ("refund-lines", "broad-users", "used-after-leaving")] == [*audited.values()]
     assert job_log.lines(rule_name="used-after-leaving", error_type="ScanTooLarge")
 
 
@@ -199,7 +199,8 @@ def test_a_rule_with_many_hits_runs_once_and_logs_its_channel(spark, landing, jo
     sent = alerts.run_alerts(*catalogue(spark, many="SELECT id FROM {ledger}"), {"ledger": ledger}, landing.settings)
     assert by("rule_name", sent, "result_count") == {"many": 500}
     assert reads.value == 500
-    assert job_log.lines(operation="run_rule", channel="#own") and job_log.lines(message="run finished", result_count=500)
+    assert job_log.lines(operation="run_rule", channel="#own")
+    assert job_log.lines(message="run finished", result_count=500)
 
 
 def test_signals_without_hits_send_nothing(spark, landing):

@@ -242,4 +242,5 @@ def test_few_causes_explain_all_reported_errors(spark, sample_dir):
     causes = by("cause", queries.error_detail_clusters(spark, sample_dir))
     assert sum(row["occurrences"] for row in causes.values()) == reported["lines"]
     assert len(causes) <= 12
-    assert {"post ended as <*> after <*> ms", "row <*> lacks a required field", "rule would read <*> GiB"} <= causes.keys()
+    expected = {"post ended as <*> after <*> ms", "row <*> lacks a required field", "rule would read <*> GiB"}
+    assert expected <= causes.keys()

@@ -111,7 +111,8 @@ def test_only_one_whole_object_is_json(spark):
     others = [None, "", "null", "1", "[]", '[{"a": 1}]']
     others += ['{"a": 1', '{"a": 1}x', "{},{}", "{}]}", '{"a": NaN}', '{"b": tru}']
     objects += ['{"a": 1, "end": "x", "end of text": "x"}', '{"a": {"b": 1, "b": 2}}', '{"a": "\\\\", "b\\"": "]}"}']
-    others += ['{"a": 1},{"end": true}]} junk', '{},{"end of text": true}]}', '{}],"items":[{}', '{"a": "', '"\\' * 50_001]
+    others += ['{"a": 1},{"end": true}]} junk', '{},{"end of text": true}]}', '{}],"items":[{}']
+    others += ['{"a": "', '"\\' * 50_001]
     texts = frame(spark, [{"text": text} for text in objects + others], "text string")
     parsed = json_values.with_json_object(texts, "text", ["a"]).where("json IS NOT NULL")
     assert sorted(row.text for row in parsed.select("text").collect()) == sorted(objects)

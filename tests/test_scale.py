@@ -140,8 +140,8 @@ def test_cost_lines_are_neither_sorted_nor_searched_one_by_one(spark, sample_dir
 def test_a_run_with_half_of_all_log_lines_is_numbered_on_many_tasks(large, landing):
     lines = (log_line(n, LAST_RUN + timedelta(seconds=n), run_id=f"r{n % 2 * n}") for n in range(8_000))
     landing.add("job_logs", lines)
-    looping = run_log_trace(large, str(landing.folder)).withColumn("task", F.spark_partition_id()).where("run_id = 'r0'")
-    found = records(looping)
+    traced = run_log_trace(large, str(landing.folder)).withColumn("task", F.spark_partition_id())
+    found = records(traced.where("run_id = 'r0'"))
     assert {row["log_id"]: row["line_no"] for row in found} == {n: n // 2 + 1 for n in range(0, 8_000, 2)}
     assert max(Counter(row["task"] for row in found).values()) < 1_500
 

@@ -84,15 +84,15 @@ def test_forty_micro_batches_with_a_restart_read_no_more_as_history_grows(spark,
 
     def arrive_and_run(weeks):
         for week in weeks:
-            now, run = NOON + timedelta(weeks=week), f"r{week}"
-            last_week, month = now - timedelta(weeks=1), month_key(now, "UTC")
-            late_end = log_line(-week - 1, last_week + timedelta(seconds=9 * week), run_id=f"r{week - 1}") | ALERTS
-            landing.add("job_logs", [log_line(week, now, "run started", run_id=run, **ALERTS), late_end | {"severity": "ERROR"}])
-            landing.add("delivery_receipts", [receipt(week, last_week + timedelta(seconds=9 * week), run_id=f"r{week - 1}")])
+            now, run, last_run = NOON + timedelta(weeks=week), f"r{week}", f"r{week - 1}"
+            ended_at, month = now - timedelta(weeks=1, seconds=-9 * week), month_key(now, "UTC")
+            late_end = log_line(-week - 1, ended_at, run_id=last_run, **ALERTS) | {"severity": "ERROR"}
+            landing.add("job_logs", [log_line(week, now, "run started", run_id=run, **ALERTS), late_end])
+            landing.add("delivery_receipts", [receipt(week, ended_at, run_id=last_run)])
             landing.add("cost_export", [charge(1.2**week // 1, month, name, export_time=now) for name in ("p1", run)])
         bytes_read.clear()
-        results = map_concurrently(session, lambda name: getattr(queries, name)(session, landing.folder, settings), names)
-        return results, sum(bytes_read)
+        jobs = (getattr(queries, name) for name in names)
+        return map_concurrently(session, lambda job: job(session, landing.folder, settings), jobs), sum(bytes_read)
 
     monkeypatch.setattr(PublishedTable, "read_partitions", measured)
     landing.add("link_ledger")
@@ -132,7 +132,7 @@ def test_a_run_that_ends_days_later_with_no_hits_had_nothing_to_send(spark, land
 
 
 def test_a_hot_key_reaches_its_state_as_a_few_rows(spark):
-    lines = spark.range(90_000, numPartitions=3).selectExpr("'p1' AS project", "nullif(id % 2, 0) AS month", "1L AS cost")
+    lines = spark.range(90_000, numPartitions=3).selectExpr("1 AS project", "nullif(id % 2, 0) AS month", "1L AS cost")
     merged = partial_sums(lines, "cost").collect()
     assert sum(row.cost for row in merged) == 90_000
     assert len(merged) < 30
