@@ -37,14 +37,15 @@ class FlatGraph:
                 graph._prune(nodes, passed, alpha)
             adjacent = graph._adjacency()
             for nodes in _in_turns(graph.rows):
-                graph._prune(nodes, adjacent[nodes] | adjacent.T[nodes], alpha)
+                graph._prune(nodes, adjacent[nodes], alpha)
         return graph
 
     def range_search(self, min_cosine: float) -> np.ndarray:
         """The cosines that a search for each point has measured, as a matrix with minus infinity elsewhere.
 
         A search walks greedily from the medoid. It then expands every point within `min_cosine`, the sought
-        one included, and goes on while that turns up more of them, however many there are.
+        one included, and goes on while that turns up more of them, however many there are. It follows
+        edges both ways for that, since in a crowd of near copies all edges lead to the most central few.
         """
         cosines = np.vstack([self._greedy_search(nodes)[0] for nodes in _in_turns(self.rows)])
         np.fill_diagonal(cosines, 1)
@@ -102,9 +103,10 @@ class FlatGraph:
             alive &= alpha**2 * half_square_distances(chosen) >= from_node
 
     def _adjacency(self) -> np.ndarray:
+        """Which points have an edge between them, in either direction."""
         adjacent = np.zeros((len(self.rows), len(self.rows)), bool)
         np.put_along_axis(adjacent, self.edges, True, axis=1)
-        return adjacent
+        return adjacent | adjacent.T
 
 
 def _lists(padding: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -106,3 +106,11 @@ def test_a_graph_of_any_size_has_a_bounded_degree_and_an_edge_to_most_nearest_ne
     nearest = (units @ units.T - 3 * np.eye(size)).argmax(axis=1)
     assert graph.edges.shape == (size, 16)
     assert (graph.edges == nearest[:, None]).any(axis=1).mean() >= 0.98
+
+
+def test_a_range_search_reaches_all_of_a_crowd_whose_edges_lead_to_its_centre():
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(700, 64))
+    vectors[:400] = vectors[0] + random.uniform(0.03, 0.1, (400, 1)) * random.normal(size=(400, 64))
+    graph = FlatGraph.build(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), degree=16, beam=16)
+    assert (graph.range_search(0.92) >= 0.98)[brute_force(vectors)].mean() >= 0.99
