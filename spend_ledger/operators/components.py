@@ -6,12 +6,17 @@ once. Later passes rank them by a hash, so that the graph shrinks by a constant
 and even a long chain needs only logarithmically many. Neighbours are never gathered or paired up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.operators.joins import lookup_join
 from spend_ledger.sources.workspace import materialize, scratch_table
 
+# From the edges and the number of the pass, each `node` with the connected `component` that it merges into.
+MergeStep = Callable[[DataFrame, int], DataFrame]
+
 
 def group_by_shared_key(rows: DataFrame, member: str, key: str) -> DataFrame:
     """One row per `member` with its `component`: members that share a `key`, even indirectly, share one."""
@@ -22,14 +27,14 @@ def group_by_shared_key(rows: DataFrame, member: str, key: str) -> DataFrame:
     return materialize(members.withColumn("component", F.coalesce("component", member)))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, merge_targets: MergeStep | None = None) -> DataFrame:
     """For edges (`node`, `neighbour`), give each `node` with a neighbour the same `component` as those it reaches.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. `merge_targets` can replace the choice that each pass makes.
     """
     passes, remaining = [], scratch_table(_simple_graph(edges))
     while not passes or not remaining.isEmpty():
-        merges = scratch_table(_merge_targets(remaining, seed=len(passes)))
+        merges = scratch_table((merge_targets or _lowest_neighbours)(remaining, len(passes)))
         passes.append(merges)
         remaining = scratch_table(_simple_graph(_renamed(_renamed(remaining, "node", merges), "neighbour", merges)))
 
@@ -47,7 +52,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     if seed:
         lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns))
         lowest = F.min("target")["id"]
