@@ -1,5 +1,10 @@
 """From links between classes of equal rows to the group of each row."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +12,8 @@ from spend_ledger.llm.frames import staged
 from spend_ledger.operators.components import connected_components
 from spend_ledger.operators.joins import lookup_join
 
+_BATCHES_AT_ONCE = 50
+
 
 def with_groups(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """Add to rows with a `node` what `links` (`node`, `neighbour`) connect it with.
@@ -14,7 +21,7 @@ def with_groups(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     `component` is one of the connected nodes, `component_id` the smallest id among their rows, and `kept`
     whether that is the row's own id. A row with a null node stands alone and has no `component`.
     """
-    labelled = lookup_join(rows, connected_components(links), ["node"])
+    labelled = lookup_join(rows, linked_components(links), ["node"])
     members = staged(labelled.withColumn("component", F.coalesce("component", "node")))
     smallest = members.dropna(subset="component").groupBy("component").agg(F.min(id_column).alias("component_id"))
     return (
@@ -22,3 +29,34 @@ def with_groups(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
         .withColumn("component_id", F.coalesce("component_id", id_column))
         .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
     )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """`connected_components` in fewer passes: in each, a task contracts all that its own edges connect."""
+    return connected_components(links, _lowest_within_reach)
+
+
+def _lowest_within_reach(edges: DataFrame, seed: int) -> DataFrame:
+    ends = [F.struct(F.col(end).alias("node"), F.xxhash64(end, F.lit(seed)).alias("rank")) for end in edges.columns]
+    node_type = edges.schema["node"].dataType.simpleString()
+    proposals = edges.select(F.array(*ends).alias("ends")).mapInArrow(
+        _contract, f"node {node_type}, target {node_type}, rank long"
+    )
+    return proposals.groupBy("node").agg(F.min_by("target", "rank").alias("component"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a bounded share of the edges, the node of lowest rank that they connect it with."""
+    for some in batched(filter(len, batches), _BATCHES_AT_ONCE):
+        nodes, ranks = pa.concat_arrays([batch["ends"].flatten() for batch in some]).flatten()
+        _, seen_at, numbers = np.unique(nodes.dictionary_encode().indices, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks.to_numpy()[seen_at])
+        ends, roots = np.argsort(by_rank)[numbers].reshape(-1, 2), np.arange(len(by_rank))
+        while len(ends):
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while not np.array_equal(roots, shortened := roots[roots]):
+                roots = shortened
+            ends = roots[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        own, lowest = seen_at[by_rank], seen_at[by_rank[roots]]
+        yield pa.record_batch({"node": nodes.take(own), "target": nodes.take(lowest), "rank": ranks.take(lowest)})

@@ -20,50 +20,56 @@ from spend_ledger.operators.joins import lookup_join
 
 _HUBS = 3
 _TILES_PER_BATCH = 256
+_CARRIED = ("group", "node", "load", "blocks")
 # A tile is what one task compares: a block within itself, or a left block with a right one.
 _WITHIN, _LEFT, _RIGHT = 0, 1, 2
 
 
-def spanning_links(members: DataFrame, details: DataFrame, test: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
+def spanning_links(
+    members: DataFrame, details: DataFrame, test: Callable[[pa.RecordBatch], PairTest], block_rows: int
+) -> DataFrame:
     """Links (`node`, `neighbour`) that connect just what the passing pairs within each group connect.
 
-    `members` has a `group`, a `node`, and the `load` that it puts on a block, which holds 1. `details`
-    has one row per `node` with the columns that `test` reads. Both are read more than once.
+    `members` has a `group`, a `node`, and its `load`: how many of a block's rows it takes. `details` has
+    one row per `node` with the columns that `test` reads. Both are read more than once.
     """
     hubs = F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(seed))) for seed in range(_HUBS))))
-    groups = members.groupBy("group").agg(_blocks(F.sum("load")).alias("blocks"), hubs.alias("hubs"))
+    groups = members.groupBy("group").agg(_blocks(F.sum("load"), block_rows).alias("blocks"), hubs.alias("hubs"))
     visits = (
         lookup_join(members, groups, ["group"], "inner")
         .selectExpr("*", "pmod(hash(node), blocks) AS home", "array_contains(hubs, node) AS hub")
         .selectExpr("*", "explode(if(hub, sequence(0, blocks - 1), array(home))) AS block")
-        .selectExpr("group", "node", "node AS root", "hub", f"{_WITHIN} AS side", "xxhash64(group, block) AS tile")
+        .selectExpr(*_CARRIED, "node AS root", "hub", f"{_WITHIN} AS side", "xxhash64(group, block) AS tile")
     )
     connected = staged(_connect_tiles(visits, details, test))
 
-    divided = members.join(groups.where("blocks > 1"), "group", "left_semi")
-    roots = connected.join(divided, ["group", "node"]).groupBy("group", "node", "load").agg(F.min("root").alias("root"))
-    if not (roots := staged(roots)).isEmpty():
-        connected = connected.unionByName(_connect_tiles(_remaining_visits(roots), details, test))
+    # Where a divided group has one root, all its members have already met in a hub.
+    roots = connected.where("blocks > 1").groupBy(*_CARRIED).agg(F.min("root").alias("root"))
+    if not (unsettled := staged(_unsettled_groups(roots, block_rows))).isEmpty():
+        connected = connected.unionByName(_connect_tiles(_remaining_visits(roots, unsettled), details, test))
     return connected.where("node != root").selectExpr("node", "root AS neighbour")
 
 
-def _remaining_visits(roots: DataFrame) -> DataFrame:
-    """Tiles that pair the blocks of each group's outsiders with each other and with its largest component's."""
+def _unsettled_groups(roots: DataFrame, block_rows: int) -> DataFrame:
+    """The groups with several components: the largest, its `inner` blocks, and the `outer` blocks of the rest."""
     loads = roots.groupBy("group", "root").agg(F.sum("load").alias("load"))
     groups = loads.groupBy("group").agg(
-        F.count("*").alias("components"),
         F.max(F.struct("load", "root"))["root"].alias("core"),
-        _blocks(F.max("load")).alias("inner"),
-        _blocks(F.sum("load") - F.max("load")).alias("outer"),
+        _blocks(F.max("load"), block_rows).alias("inner"),
+        _blocks(F.sum("load") - F.max("load"), block_rows).alias("outer"),
     )
+    return groups.where("`outer` > 0")
+
+
+def _remaining_visits(roots: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Tiles that pair each group's outer blocks with each other and with its inner ones."""
     block = "if(root = core, `outer` + pmod(hash(node), `inner`), pmod(hash(node), `outer`))"
     partners = "sequence(0, `outer` + if(root = core, 0, `inner`) - 1)"
     return (
-        roots.join(staged(groups.where("components > 1")), "group")
+        roots.join(unsettled, "group")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr(
-            "group",
-            "node",
+            *_CARRIED,
             "root",
             "false AS hub",
             f"CASE WHEN block = partner THEN {_WITHIN} WHEN block < partner THEN {_LEFT} ELSE {_RIGHT} END AS side",
@@ -72,20 +78,20 @@ def _remaining_visits(roots: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(load: Column) -> Column:
-    return F.greatest(F.ceil(load), F.lit(1)).cast("int")
+def _blocks(load: Column, block_rows: int) -> Column:
+    return F.ceil(load / block_rows)
 
 
 def _connect_tiles(visits: DataFrame, details: DataFrame, test: Callable[[pa.RecordBatch], PairTest]) -> DataFrame:
-    """For each visit of a `node` to a tile: its `group`, and the `root` that it is connected with there."""
+    """For each visit of a `node` to a tile, the `root` that it is connected with there."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (np.stack([tile["group"], tile["node"], _roots(tile, test(tile))]) for tile in _tiles(batches))
+        results = (np.stack([*map(tile.column, _CARRIED), _roots(tile, test(tile))]) for tile in _tiles(batches))
         for some in batched(results, _TILES_PER_BATCH):
-            yield pa.record_batch(list(np.hstack(some)), ["group", "node", "root"])
+            yield pa.record_batch(list(np.hstack(some)), [*_CARRIED, "root"])
 
     tiles = visits.join(details, "node").repartition("tile").sortWithinPartitions("tile", "side", F.desc("hub"), "node")
-    return tiles.mapInArrow(connect, "group long, node long, root long")
+    return tiles.mapInArrow(connect, "group long, node long, load long, blocks long, root long")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

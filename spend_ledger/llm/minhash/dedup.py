@@ -5,15 +5,14 @@
 3. The texts of each family meet, and its surviving pairs are verified on their full sets.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_ledger.llm.batches import apply_to_texts
-from spend_ledger.llm.duplicates import with_groups
+from spend_ledger.llm.duplicates import linked_components, with_groups
 from spend_ledger.llm.frames import boxed, document_key, staged, unboxed
 from spend_ledger.llm.minhash.blocks import spanning_links
 from spend_ledger.llm.minhash.similarity import SKETCH, Similarity
-from spend_ledger.operators.components import connected_components
 from spend_ledger.operators.joins import lookup_join
 
 BLOCK_ROWS = 1_024
@@ -62,9 +61,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     texts = keyed.select("key", F.make_valid_utf8("text").alias("text")).dropDuplicates(["key"])
     signed = families.join(sketches.select("node", "key", "n_shingles", "signature"), "node")
     relatives = staged(signed.join(texts, "key"))
-    rows_taken = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW)
-    members = relatives.select(F.col("component").alias("group"), "node", _load(rows_taken, block_rows))
-    links = spanning_links(members, relatives.select("node", "signature", "text"), similarity.similar_pairs)
+    load = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW), F.lit(block_rows))
+    members = relatives.select(F.col("component").alias("group"), "node", load.alias("load"))
+    links = spanning_links(members, relatives.select("node", "signature", "text"), similarity.similar_pairs, block_rows)
 
     documents = lookup_join(sketches.select("doc_id", "key", "n_shingles", "digest"), classes, ["digest"])
     return with_groups(documents.drop("digest"), links, "doc_id")
@@ -75,11 +74,6 @@ def _families(sketches: DataFrame, classes: DataFrame, similarity: Similarity, b
     leaders = sketches.join(classes, "node", "left_semi")
     entries = leaders.select(F.explode("buckets").alias("group"), "node")
     shared = entries.groupBy("group").count().where("count > 1").select("group")
-    members = staged(lookup_join(entries, shared, ["group"], "inner").select("*", _load(F.lit(1), block_rows)))
+    members = staged(lookup_join(entries, shared, ["group"], "inner").selectExpr("*", "1L AS load"))
     signatures = sketches.select("node", "signature")
-    return connected_components(spanning_links(members, signatures, similarity.plausible_pairs))
-
-
-def _load(rows_taken: Column, block_rows: int) -> Column:
-    """A member's share of a block. As a decimal it sums to the same value in any order, also in a rerun task."""
-    return (F.least(rows_taken, F.lit(block_rows)) / block_rows).cast("decimal(8, 7)").alias("load")
+    return linked_components(spanning_links(members, signatures, similarity.plausible_pairs, block_rows))

@@ -69,8 +69,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
 
 def test_a_large_group_gives_links_in_proportion_to_its_size(spark):
     ship_library(spark)
-    members = spark.range(20_000).selectExpr("0L AS group", "id AS node", "0.002 AS load")
-    links = spanning_links(members, members.select("node"), lambda _: lambda member, others: others)
+    members = spark.range(20_000).selectExpr("0L AS group", "id AS node", "1L AS load")
+    links = spanning_links(members, members.select("node"), lambda _: lambda member, others: others, block_rows=500)
     assert 19_999 <= links.count() < 20_200
 
 
