@@ -7,6 +7,7 @@ table of boilerplate small enough to broadcast.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.llm.arrays import sorted_contains
 from spend_ledger.llm.frames import boxed, salted_lookup, staged, unboxed
 from spend_ledger.operators.joins import lookup_join
 
@@ -28,7 +29,7 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float =
     split = joined.select("row", "boilerplate", F.split("row.text", "\n").alias("lines"))
 
     def is_content(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_hash(line)), F.lit(False))
+        return ~sorted_contains(F.col("boilerplate"), _line_hash(line))
 
     return unboxed(
         split.select("row", F.array_size("lines").alias("n_lines"), F.filter("lines", is_content).alias("kept")),
@@ -38,13 +39,13 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float =
 
 
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Each host's boilerplate as a list of hashes, no longer than its mean lines per page divided by `ratio`."""
+    """Each host's boilerplate as sorted hashes, no more than its mean lines per page divided by `ratio`."""
     hashes = F.array_except(F.transform(F.split("text", "\n"), _line_hash), F.array(_line_hash(F.lit(""))))
     lines = pages.select("host", F.explode(hashes).alias("line"))
     repeated = lines.groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     frequent = lookup_join(repeated, totals, ["host"], "inner").where(F.col("pages") / F.col("host_pages") > ratio)
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
 
 
 def _line_hash(line: Column) -> Column:

@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spend_ledger.llm.pii.arrays import let, running
+from spend_ledger.llm.arrays import let, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id")
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.llm.arrays import let, running
 from spend_ledger.llm.frames import boxed, unboxed
-from spend_ledger.llm.pii.arrays import let, running
 from spend_ledger.llm.pii.candidates import KINDS, propose_spans
 from spend_ledger.llm.pii.model import SpanModel
 

@@ -34,6 +34,11 @@ def test_odd_and_very_long_texts_come_back_unchanged(spark):
     assert cleaned(spark, [*ODD_TEXTS, f"menu\n{long}", "menu", "menu"]) == [*ODD_TEXTS, long, "", ""]
 
 
+def test_a_site_can_have_very_much_boilerplate(spark):
+    shared = "\n".join(map(str, range(100_000)))
+    assert cleaned(spark, [f"{own}\n{shared}\n{own}" for own in "abc"]) == ["a\na", "b\nb", "c\nc"]
+
+
 def test_repeated_rows_count_as_pages_and_clashing_columns_pass_through(spark):
     docs = documents(spark, [{"doc_id": None, "text": "same"}] * 3)
     names = ("host", "lines", "boilerplate", "kept", "row", "salt")
