@@ -32,7 +32,7 @@ class Codec:
     def __init__(self, definition: str):
         self.definition = definition
         settings = json.loads(definition)
-        _require_supported(settings)
+        require_supported(settings)
         model = settings["model"]
         vocabulary, self.suffix = model["vocab"], model["end_of_word_suffix"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -122,7 +122,9 @@ def _byte_symbols() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(256)]
 
 
-def _require_supported(settings: dict) -> None:
+def require_supported(settings: dict) -> None:
+    """Refuse the settings of a tokenizer that works differently from those described above."""
+
     def steps(stage: str, name: str) -> list[str]:
         return [step["type"] for step in (settings[stage] or {}).get(name, [])]
 

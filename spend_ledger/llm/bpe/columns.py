@@ -5,6 +5,7 @@ one by one, so repeated rows give equal results, and other columns pass through
 name of an added one.
 """
 
+import json
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_ledger.llm.batches import apply_to_texts
-from spend_ledger.llm.bpe.codec import Codec, load_codec
+from spend_ledger.llm.bpe.codec import Codec, load_codec, require_supported
 from spend_ledger.llm.frames import boxed, unboxed
 from spend_ledger.sources.files import read_text
 from spend_ledger.sources.shipping import ship_library
@@ -66,5 +67,5 @@ def _shared_codec(spark: SparkSession, tokenizer: str) -> Callable[[], Codec]:
     """Broadcast a tokenizer file, whose size does not depend on the data, and return a way to its codec."""
     ship_library(spark)
     definition = spark.sparkContext.broadcast(read_text(spark, tokenizer))
-    load_codec(definition.value)
+    require_supported(json.loads(definition.value))
     return lambda: load_codec(definition.value)
