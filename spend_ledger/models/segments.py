@@ -68,6 +68,7 @@ def segment_customers(lines: DataFrame, segments: int = SEGMENTS) -> Segmentatio
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """Each customer's `segment`, from a sparse vector with an axis for every service there is."""
+    # One task numbers the distinct services. They are as many as one cluster centre has coordinates.
     axis = F.row_number().over(Window.orderBy("service_name")) - 1
     axes = materialize(shares.select("service_name").distinct().withColumn("axis", axis))
     mixes = materialize(

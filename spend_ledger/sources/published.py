@@ -111,17 +111,19 @@ class PublishedTable:
         later version is overwritten.
         """
         base = base or self.current()
-        return self._commit(base, self._write(rows), rows.schema, notes)
+        return self.read(self._commit(base, self._write(rows), rows.schema, notes))
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Publish `rows` beside the others, and return the whole table."""
         base = self.current()
-        return self._commit(base, base.folders + self._write(rows), rows.schema, notes)
+        return self.read(self._commit(base, base.folders + self._write(rows), rows.schema, notes))
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[str | int] = (), notes: dict | None = None
-    ) -> DataFrame:
-        """Replace only the partitions that `rows` fall into, and return the whole table.
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str | int] = ()) -> DataFrame:
+        """`publish_partitions`, and return the whole table."""
+        return self.read(self.publish_partitions(rows, values))
+
+    def publish_partitions(self, rows: DataFrame, values: Iterable[str | int], notes: dict | None = None) -> Version:
+        """Replace only the partitions that `rows` fall into.
 
         The partitions named in `values` are replaced even if no row falls into them any more.
         """
@@ -143,7 +145,7 @@ class PublishedTable:
             return [load]
         return [f"{load}/{name}" for name in files.list_names(self.spark, path)]
 
-    def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict | None) -> DataFrame:
+    def _commit(self, base: Version, folders: list[str], schema: StructType, notes: dict | None) -> Version:
         version = Version(
             number=base.number + 1,
             folders=folders,
@@ -155,7 +157,7 @@ class PublishedTable:
         if not files.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version))):
             raise ConcurrentPublish(f"{self.root} has changed since version {base.number} was read")
         self._known = version
-        return self.read(version)
+        return version
 
     def _version_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

@@ -50,7 +50,7 @@ class StreamTable:
         unchanged = lookup_join(self._table.read_partitions(periods), changes.select(self._key), self._key, "left_anti")
         current = changes.where("NOT withdrawn") if "withdrawn" in changes.columns else changes
         rows = current.to(self._table.schema).unionByName(unchanged).hint("rebalance", "period")
-        self._table.replace_partitions(rows, periods, notes={"batch_id": batch_id, "periods": periods})
+        self._table.publish_partitions(rows, periods, notes={"batch_id": batch_id, "periods": periods})
 
 
 class ClockedTable:
