@@ -25,6 +25,7 @@ from spend_ledger.sources.shipping import ship_library
 # Shards are planned well below their bound, since small ones are sorted within the processor's cache.
 _SHARD_HEADROOM = 8
 _SENTINEL, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_RANGE = "key binary, start long, end long"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -71,9 +72,7 @@ def _repeated_ranges(pieces: DataFrame, length: int, shard_bytes: int) -> Iterat
         if False in sizes:
             shard = F.pmod(F.xxhash64("anchor"), F.lit(sizes[False] * _SHARD_HEADROOM // shard_bytes + 1))
             shards = undecided.where("NOT crowded").select(shard.alias("shard"), "key", "offset", "data")
-            yield shards.groupBy("shard").applyInArrow(
-                lambda rows: _sort_shard(rows, length), "key binary, start long, end long"
-            )
+            yield staged(shards.groupBy("shard").applyInArrow(lambda rows: _sort_shard(rows, length), _RANGE))
         if True not in sizes:
             return
         pieces, choices = undecided.where("crowded"), max(choices // 4, 1)
