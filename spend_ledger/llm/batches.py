@@ -17,16 +17,25 @@ from spend_ledger.sources.shipping import ship_library
 SLICE_BYTES = 2 << 20
 # What a text counts for besides its bytes, which also bounds the number of texts in a slice.
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def apply_to_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
-    """The column that `work` computes from the texts in `column`, given a slice of them at a time, without nulls."""
+    """The column that `work` computes from the texts in `column`, given a slice of them at a time, without nulls.
+
+    Every batch is held several times over outside the JVM's heap, so unless the session limits their
+    size itself, it is given a limit of a few slices.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, text_slices(batch))
+        # The worker may now sit idle while others need the memory.
+        pa.default_memory_pool().release_unused()
 
     # Marked so only to keep the optimizer from evaluating it a second time inside a filter.
     return F.arrow_udf(by_slice, result_type).asNondeterministic()(F.make_valid_utf8(F.col(column).cast("string")))
