@@ -1,14 +1,16 @@
 """Cutting tokenized documents into pieces, and joining each piece to its place in a packing pattern."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.llm.bpe.columns import ID_BYTES, packed_ids
 from spend_ledger.llm.frames import staged
 from spend_ledger.llm.packing.patterns import plan_packs, shortest_pack_first, slots
-from spend_ledger.sources.workspace import small_frame
 
-_SLOT = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
+_SLOT = pa.schema(
+    dict.fromkeys(("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"), pa.int64())
+)
 
 
 def pack_documents(
@@ -41,7 +43,9 @@ def pack_documents(
     tails = {row.tail: row.documents for row in histogram}
     whole = sum(row.tokens - row.tail * row.documents for row in histogram) // capacity
     longest, patterns = plan_packs(tails, capacity, max_padding * sum(row.tokens for row in histogram))
-    places = small_frame(spark, slots(shortest_pack_first({capacity: whole}, capacity) + patterns), _SLOT)
+    # Bounded by the capacity, but still too many to be spelled out in a plan.
+    planned = list(slots(shortest_pack_first({capacity: whole}, capacity) + patterns))
+    places = staged(spark.createDataFrame(pa.Table.from_pylist(planned, _SLOT)))
 
     placed = _ranked(_pieces(tokens, capacity, longest)).join(F.broadcast(places), "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
