@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spend_ledger.llm.duplicates import linked_components
 from spend_ledger.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_documents
 from spend_ledger.llm.minhash.blocks import spanning_links
 from spend_ledger.llm.queries import document_duplicates, read_table
@@ -87,3 +88,10 @@ def test_one_row_stays_per_group_whatever_its_ids_and_columns(spark):
     found = near_duplicate_documents(clashing).collect()
     grouped = [(row.doc_id or 0, row.component_id or 0, row.kept) for row in found]
     assert sorted(grouped) == [(0, 0, True), (0, 5, False), *[(5, 5, True)] * 4, (7, 7, True), (9, 5, False)]
+
+
+def test_a_chain_scattered_over_tasks_is_one_component(large):
+    ship_library(large)
+    chains = large.range(6_000).where("id != 1999").selectExpr("id AS node", "id + 1 AS neighbour")
+    sizes = linked_components(chains).groupBy("component").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [2_000, 4_001]
