@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_ledger.operators import customers, ledger_reports, signals
+from spend_ledger.operators.revenue import revenue_bridge
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.settings import DEFAULTS, Settings
@@ -52,6 +53,11 @@ def customer_lost_revenue(spark: SparkSession, data_dir: str, settings: Settings
     return customers.lost_revenue(tables.opening_ledger().where(F.col("parent_account_id") == parent), latest)
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in billed amounts by new, returning, growing, shrinking and lost customers."""
+    return revenue_bridge(Tables(spark, data_dir).cost_lines())
+
+
 def weekly_usage_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each customer's weekly projects, services and spend, beside the weeks before."""
     return customers.weekly_usage(Tables(spark, data_dir).cost_lines(), settings.time_zone)
