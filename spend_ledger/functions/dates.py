@@ -4,7 +4,7 @@ An invoice month is `yyyyMM` text. For arithmetic it becomes a *month number*, w
 from year 0, so that calendar neighbours differ by one.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -21,6 +21,8 @@ DAY = timedelta(days=1)
 DAILY_HOUR = 2
 CLOSE_DAY = 5
 CLOSE_HOUR = 3
+# Alerts go out when the working day begins.
+ALERT_HOUR = 9
 
 
 def shift_month(month: str, months: int) -> str:
@@ -52,6 +54,13 @@ def next_daily_run_time(moment: datetime, zone: str) -> datetime:
     return (due if due >= local else due + DAY).astimezone(UTC)
 
 
+def alert_times(first: datetime, last: datetime, zone: str) -> list[datetime]:
+    """When alerts are due on each business date from that of `first` through that of `last`."""
+    start, end = (moment.astimezone(ZoneInfo(zone)).date() for moment in (first, last))
+    days = (start + n * DAY for n in range((end - start).days + 1))
+    return [datetime.combine(day, time(ALERT_HOUR), ZoneInfo(zone)).astimezone(UTC) for day in days]
+
+
 def instant(micros: int | None) -> Column:
     """A timestamp literal from microseconds since 1970, which unlike a collected `datetime` are never ambiguous."""
     return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -1,6 +1,8 @@
 """The alert jobs: evaluate SQL rules or built-in signals, and put their digests in the outbox."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import replace
 from functools import reduce
 from typing import TypeVar
 
@@ -15,7 +17,7 @@ from spend_ledger.operators.digests import overflow, render_digest, suppress_emp
 from spend_ledger.operators.rules import route_rules, run_sql_rule, summarize_hits, table_views
 from spend_ledger.operators.signals import CARE_CHANNEL, SALES_CHANNEL, Signal, built_in_signals
 from spend_ledger.parallel import map_concurrently
-from spend_ledger.runlog import ALERT_SERVICE, RunLog
+from spend_ledger.runlog import ALERT_SERVICE, LogSink, RunLog
 from spend_ledger.settings import Settings
 from spend_ledger.sources.outbox import write_outbox
 from spend_ledger.sources.plan_inspection import scan_budget
@@ -31,7 +33,8 @@ CHANGE_CHANNELS = {
     "updated": CARE_CHANNEL,
 }
 
-_FAILURE_OUTCOMES = {BadTemplate: "bad_template", ScanTooLarge: "over_budget"}
+_RULE_FAILURES = (JobError, PySparkException, Py4JJavaError)
+_FAILURE_OUTCOMES = {BadTemplate: "bad_template", ScanTooLarge: "too_large"}
 _RULE_RESULT = """rule_name string, enabled boolean, channel string, message string,
                   outcome string, result_count bigint, hit_lines string"""
 
@@ -44,33 +47,58 @@ def run_alerts(
     `tables` gives the frame behind each table placeholder. Returns the digests that were sent.
     """
     with RunLog("alerts", ALERT_SERVICE) as log:
-        due = _due({rule.rule_name: rule for rule in _catalogue(rules, overrides)}, settings)
-        enabled = [rule for rule in due if rule.enabled]
-        results = _evaluate_rules(rules.sparkSession, enabled, tables, settings, log, settings.scan_budget_bytes)
-        digests = suppress_empty(results).select("*", overflow(settings.digest_rows))
-        return _send(with_message_text(digests, "message"), "rules", settings, log)
+        results = _evaluate_rules(rules.sparkSession, _enabled(rules, overrides, settings), tables, settings, log)
+        return _send_rule_digests(results, settings, log)
+
+
+def run_each_alert(
+    rules: DataFrame, overrides: DataFrame, tables: Mapping[str, DataFrame], settings: Settings, sink: LogSink
+) -> None:
+    """Like `run_alerts`, but every rule is a run of its own, as if a scheduler had named it in `only_alerts`.
+
+    A rule that is refused or fails aborts its run, and stops no other.
+    """
+    spark = rules.sparkSession
+    with _bindings(spark, tables, settings) as bindings:
+
+        def run(rule: Row) -> None:
+            with suppress(*_RULE_FAILURES), RunLog("alerts", ALERT_SERVICE, sink, **_route(rule)) as log:
+                result = small_frame(spark, [_evaluate_rule(spark, rule, bindings, settings, log)], _RULE_RESULT)
+                _send_rule_digests(result, replace(settings, only_alerts=[rule.rule_name]), log)
+                log.report(**_route(rule))
+
+        map_concurrently(spark, run, _enabled(rules, overrides, settings))
 
 
 def dry_run_rules(
     rules: DataFrame, overrides: DataFrame, tables: Mapping[str, DataFrame], settings: Settings
 ) -> DataFrame:
-    """Run every rule, disabled ones too, and return its route, `outcome` and hit count. Nothing is sent."""
+    """Try every rule, disabled ones too, as `run_alerts` would, and return its route, `outcome` and hit count.
+
+    The outcome is `firing`, `empty`, `bad_template`, `invalid` or, beyond the scan budget, `too_large`.
+    Nothing is sent.
+    """
     with RunLog("rule_dry_run") as log:
-        return _evaluate_rules(rules.sparkSession, _catalogue(rules, overrides), tables, settings, log, max_bytes=None)
+        return _evaluate_rules(rules.sparkSession, _catalogue(rules, overrides), tables, settings, log)
 
 
 def send_signal_digests(ledger: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Send one digest for each built-in signal that has hits, and return them."""
+    with RunLog("signals", ALERT_SERVICE) as log:
+        due = _due({signal.name: signal for signal in built_in_signals(ledger, lines, settings)}, settings)
+        return _send(signal_digests(due, settings.digest_rows), "signals", settings, log)
+
+
+def signal_digests(signals: Sequence[Signal], rows: int, per: Sequence[str] = ()) -> DataFrame:
+    """The routed message of each signal that has hits, or one for each value of its hits' columns `per`."""
 
     def digest_of(signal: Signal) -> DataFrame:
         hits = signal.hits.withColumn("signal_name", F.lit(signal.name))
-        digest = render_digest(hits, ["signal_name"], signal.shown, signal.order, settings.digest_rows)
+        digest = render_digest(hits, [*per, "signal_name"], signal.shown, signal.order, rows)
         return materialize(digest.withColumns({"title": F.lit(signal.title), "channel": F.lit(signal.channel)}))
 
-    with RunLog("signals", ALERT_SERVICE) as log:
-        due = _due({signal.name: signal for signal in built_in_signals(ledger, lines, settings)}, settings)
-        digests = map_concurrently(ledger.sparkSession, digest_of, due)
-        return _send(with_message_text(reduce(DataFrame.unionByName, digests), "title"), "signals", settings, log)
+    digests = map_concurrently(signals[0].hits.sparkSession, digest_of, signals)
+    return with_message_text(reduce(DataFrame.unionByName, digests), "title")
 
 
 def send_customer_digests(ledger: DataFrame, settings: Settings, channel: str = CARE_CHANNEL) -> DataFrame:
@@ -110,35 +138,53 @@ def _due(alerts: Mapping[str, Alert], settings: Settings) -> list[Alert]:
     return [alert for name, alert in alerts.items() if not settings.only_alerts or name in settings.only_alerts]
 
 
+def _enabled(rules: DataFrame, overrides: DataFrame, settings: Settings) -> list[Row]:
+    due = _due({rule.rule_name: rule for rule in _catalogue(rules, overrides)}, settings)
+    return [rule for rule in due if rule.enabled]
+
+
+def _route(rule: Row) -> dict[str, str]:
+    return {"rule_name": rule.rule_name, "channel": rule.channel}
+
+
+@contextmanager
+def _bindings(spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings) -> Iterator[dict[str, str]]:
+    with table_views(spark, tables) as views:
+        yield views | {"last_month": settings.last_month, "base_month": settings.base_month}
+
+
 def _evaluate_rules(
-    spark: SparkSession,
-    rules: Sequence[Row],
-    tables: Mapping[str, DataFrame],
-    settings: Settings,
-    log: RunLog,
-    max_bytes: int | None,
+    spark: SparkSession, rules: Sequence[Row], tables: Mapping[str, DataFrame], settings: Settings, log: RunLog
 ) -> DataFrame:
     """One row per rule with its `outcome` and its hits. A rule that fails is logged, and stops no other."""
-    with table_views(spark, tables) as views:
-        bindings = views | {"last_month": settings.last_month, "base_month": settings.base_month}
+    with _bindings(spark, tables, settings) as bindings:
 
         def evaluate(rule: Row) -> dict:
-            route = {"rule_name": rule.rule_name, "channel": rule.channel}
             try:
-                hits = run_sql_rule(spark, rule.query_text, bindings)
-                if max_bytes is not None:
-                    scan_budget(hits, max_bytes)
-                count, lines = summarize_hits(hits, settings.digest_rows)
-            except (JobError, PySparkException, Py4JJavaError) as error:
-                log.error("rule failed", error, **route)
+                return _evaluate_rule(spark, rule, bindings, settings, log)
+            except _RULE_FAILURES as error:
+                log.error("rule failed", error, **_route(rule))
                 return rule.asDict() | {"outcome": _FAILURE_OUTCOMES.get(type(error), "invalid")}
-            log.step("run_rule", **route, result_count=count, truncated=count > len(lines))
-            outcome = "firing" if count else "empty"
-            return rule.asDict() | {"outcome": outcome, "result_count": count, "hit_lines": "\n".join(lines)}
 
         return small_frame(spark, map_concurrently(spark, evaluate, rules), _RULE_RESULT)
 
 
+def _evaluate_rule(
+    spark: SparkSession, rule: Row, bindings: Mapping[str, str], settings: Settings, log: RunLog
+) -> dict:
+    hits = run_sql_rule(spark, rule.query_text, bindings)
+    scan_budget(hits, settings.scan_budget_bytes)
+    count, lines = summarize_hits(hits, settings.digest_rows)
+    log.step("run_rule", **_route(rule), result_count=count, truncated=count > len(lines))
+    outcome = "firing" if count else "empty"
+    return rule.asDict() | {"outcome": outcome, "result_count": count, "hit_lines": "\n".join(lines)}
+
+
+def _send_rule_digests(results: DataFrame, settings: Settings, log: RunLog) -> DataFrame:
+    digests = suppress_empty(results).select("*", overflow(settings.digest_rows))
+    return _send(with_message_text(digests, "message"), "rules", settings, log)
+
+
 def _send(messages: DataFrame, job: str, settings: Settings, log: RunLog) -> DataFrame:
     """Write the outbox, and have the run end with its number of hits, which is 0 if there was nothing to send."""
     sent = Observation()

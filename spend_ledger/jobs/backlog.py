@@ -1,6 +1,6 @@
 """Several batches at once: each is checked as if it ran alone, and one pass over the ledger applies them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,14 +13,20 @@ from spend_ledger.jobs.daily import log_billing_stage, require_complete
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.monthly import stage_costs
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch
-from spend_ledger.operators.replay import replay_batches
+from spend_ledger.operators.replay import replay_batches, replay_history
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import link_spells
 from spend_ledger.runlog import RunLog
 from spend_ledger.sources.published import Version
+from spend_ledger.sources.workspace import scratch_table
 
+# Is shown the states that the ledger passes through (see `replay_history`), before the last is published.
+HistoryReader = Callable[[DataFrame], None]
 
-def run_backlog(site: Installation, base: Version, logs: Mapping[Batch, RunLog]) -> dict[Batch, JobError]:
+
+def run_backlog(
+    site: Installation, base: Version, logs: Mapping[Batch, RunLog], on_history: HistoryReader | None = None
+) -> dict[Batch, JobError]:
     """Apply the batches in `logs` to version `base` of the ledger, each on the costs known at its time.
 
     Returns the batches that were refused. They change nothing, and do not hold up the others. Only
@@ -47,11 +53,17 @@ def run_backlog(site: Installation, base: Version, logs: Mapping[Batch, RunLog])
         except JobError as error:
             refused[batch] = error
 
+    inputs = ledger, spells, runs, site.settings.time_zone, site.cost_lines, costs, site.starts_quietly(base)
+    if on_history is None:
+        merged = replay_batches(*inputs)
+    else:
+        history = scratch_table(replay_history(*inputs))
+        on_history(history)
+        merged = history.where("valid_until IS NULL").select(ledger.columns)
+
     accepted = sorted(logs.keys() - refused.keys())
     if accepted:
-        zone, quiet = site.settings.time_zone, site.starts_quietly(base)
-        bookmarks = {kind: time for batch in accepted for kind, time in batch.bookmark.items()}
-        site.store.publish(replay_batches(ledger, spells, runs, zone, site.cost_lines, costs, quiet), base, bookmarks)
+        site.store.publish(merged, base, {kind: time for batch in accepted for kind, time in batch.bookmark.items()})
         logs[accepted[-1]].step("merge_backlog", batches=len(accepted))
     if runs:
         log_billing_stage(site, logs[Batch(runs.latest)])

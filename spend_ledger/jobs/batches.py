@@ -3,26 +3,32 @@
 from collections.abc import Mapping
 
 from spend_ledger.errors import JobError
-from spend_ledger.jobs.backlog import run_backlog
+from spend_ledger.jobs.backlog import HistoryReader, run_backlog
 from spend_ledger.jobs.daily import run_daily
 from spend_ledger.jobs.installation import Installation
 from spend_ledger.jobs.monthly import run_monthly
 from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, BatchResult, applied_batches, require_current
 from spend_ledger.runlog import RunLog
+from spend_ledger.sources.log_table import LogTable
 from spend_ledger.sources.published import Version
 
 _JOBS = {DAILY: run_daily, MONTHLY: run_monthly}
 
 
-def run_batches(site: Installation, *batches: Batch) -> list[BatchResult]:
+def run_batches(
+    site: Installation, *batches: Batch, log_table: LogTable | None = None, on_history: HistoryReader | None = None
+) -> list[BatchResult]:
     """Apply one batch or many in time order, publish the ledger once, and say how each batch ended.
 
     Each batch logs under a run id of its own. A refusal is logged and returned, and never retried. The
     ledger records its last batch of each type, so running that batch again changes nothing.
+
+    The lines also go to `log_table`, if there is one, and `on_history` sees the ledger between the batches.
     """
-    logs = {batch: batch.new_log().start() for batch in sorted(set(batches))}
+    sinks = {batch: log_table.sink_at(batch.run_at) if log_table else None for batch in sorted(set(batches))}
+    logs = {batch: batch.new_log(sink).start() for batch, sink in sinks.items()}
     try:
-        refused = _apply(site, logs)
+        refused = _apply(site, logs, on_history)
     except JobError as error:
         refused = dict.fromkeys(logs, error)
     except BaseException as error:
@@ -34,11 +40,11 @@ def run_batches(site: Installation, *batches: Batch) -> list[BatchResult]:
     return [BatchResult(batch, log.run_id, refused.get(batch)) for batch, log in logs.items()]
 
 
-def _apply(site: Installation, logs: Mapping[Batch, RunLog]) -> dict[Batch, JobError]:
+def _apply(site: Installation, logs: Mapping[Batch, RunLog], on_history: HistoryReader | None) -> dict[Batch, JobError]:
     base = site.store.table.current()
     due = {batch: log for batch, log in logs.items() if _is_due(batch, base, log)}
-    if len(due) > 1:
-        return run_backlog(site, base, due)
+    if len(due) > 1 or on_history:
+        return run_backlog(site, base, due, on_history)
     for batch, log in due.items():
         _JOBS[batch.batch_type](site, base, batch.run_at, log)
     return {}

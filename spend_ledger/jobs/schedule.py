@@ -2,9 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count, takewhile
 
-from spend_ledger.errors import ConfigurationError, JobError, StaleBatch
-from spend_ledger.runlog import RunLog
+from spend_ledger.errors import ConfigurationError, InvalidRows, JobError, NoCostCoverage, StaleBatch
+from spend_ledger.functions.dates import monthly_run_time, shift_month
+from spend_ledger.operators.runs import RunCalendar
+from spend_ledger.runlog import LogSink, RunLog
+from spend_ledger.settings import Settings
 from spend_ledger.sources.published import Version
 
 DAILY = "daily"
@@ -25,9 +29,9 @@ class Batch:
         """The note with which a version of the ledger records that it holds this batch."""
         return {self.batch_type: self.run_at.isoformat()}
 
-    def new_log(self) -> RunLog:
+    def new_log(self, sink: LogSink | None = None) -> RunLog:
         """A log for one attempt at this batch."""
-        return RunLog(self.batch_type, run_at=self.run_at.isoformat())
+        return RunLog(self.batch_type, sink=sink, run_at=self.run_at.isoformat())
 
     def require_known_type(self) -> None:
         """Refuse a batch that is neither daily nor monthly."""
@@ -53,6 +57,18 @@ class BatchResult:
         if self.error:
             raise self.error
 
+    def raise_unless_month_refused(self) -> None:
+        """Like `raise_if_failed`, but a month whose costs were refused is only logged: the old costs stay usable."""
+        if not (self.batch.batch_type == MONTHLY and isinstance(self.error, InvalidRows | NoCostCoverage)):
+            self.raise_if_failed()
+
+
+def batch_schedule(runs: RunCalendar, settings: Settings) -> list[Batch]:
+    """A daily batch for each of `runs`, and a monthly one for each month closed since the opening ledger's."""
+    closes = (monthly_run_time(shift_month(settings.ledger_cost_month, n), settings.time_zone) for n in count(1))
+    closed = takewhile(lambda run_at: run_at <= settings.as_of, closes)
+    return [Batch(run_at, DAILY) for run_at in runs.times] + [Batch(run_at, MONTHLY) for run_at in closed]
+
 
 def applied_batches(version: Version) -> dict[str, Batch]:
     """The last batch of each type that a version of the ledger holds."""
@@ -60,6 +76,11 @@ def applied_batches(version: Version) -> dict[str, Batch]:
     return {kind: Batch(datetime.fromisoformat(version.notes[kind]), kind) for kind in kinds}
 
 
+def is_past(version: Version, moment: datetime) -> bool:
+    """Whether a version of the ledger holds a listing from after `moment`."""
+    return _reached(Batch(moment), version) > moment
+
+
 def require_current(batch: Batch, version: Version) -> None:
     """Refuse a batch that would take a version of the ledger back to an earlier listing or month."""
     if batch.run_at < (reached := _reached(batch, version)):

@@ -60,6 +60,13 @@ def run_log_trace(logs: DataFrame, run_id: str | None = None, message: str | Non
     )
 
 
+def lines_with_message(logs: DataFrame, message: str, resource_type: str) -> DataFrame:
+    """Each line, once, in which a resource of that type says exactly `message`, with its `batch_name` if it has one."""
+    wanted = logs.where((F.col("message") == message) & (F.col("resource_type") == resource_type))
+    shown = ["log_id", "deployment_id", "ts", "resource_name", "severity", "run_id", "batch_name"]
+    return with_json_strings(wanted, "batch_name").select(shown).distinct()
+
+
 def run_outcomes(logs: DataFrame) -> DataFrame:
     """One row per run: when it started and ended, and whether it failed, succeeded or never ended."""
     runs = (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_ledger.functions.dates import MICROS_PER_SECOND
+from spend_ledger.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
+from spend_ledger.functions.json_values import json_integer, json_string, with_json_object
 from spend_ledger.operators.logs import IS_MONITORED, RESOURCE_KEY, with_json_strings
 from spend_ledger.runlog import RUN_ABORTED, RUN_FINISHED, RUN_STARTED
 
@@ -69,6 +70,49 @@ def error_incidents(windows: DataFrame, quiet: int = QUIET_SECONDS) -> DataFrame
     )
 
 
+def run_reports(logs: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Each monitored run's `outcome`, its rule, channel and hits if it is an alert, and its first error's incident.
+
+    A run has `failed`, had `nothing_to_send`, `succeeded`, or is `unfinished`.
+    """
+    started, finished, aborted = (F.col("message") == mark for mark in (RUN_STARTED, RUN_FINISHED, RUN_ABORTED))
+    lines = with_json_object(
+        logs.where(f"{IS_MONITORED} AND run_id IS NOT NULL"),
+        F.when(started | finished, F.col("json_fields")),
+        ["rule_name", "channel", "result_count"],
+    )
+    runs = lines.groupBy(*MONITORED_RUN).agg(
+        F.min(F.when(started, F.col("ts"))).alias("started_at"),
+        F.min(json_string("json.rule_name")).alias("rule_name"),
+        F.min(json_string("json.channel")).alias("channel"),
+        F.max(F.when(finished, json_integer("json.result_count"))).alias("result_count"),
+        F.bool_or(finished).alias("finished"),
+        F.bool_or(aborted).alias("aborted"),
+        F.min(F.when(F.col("severity").isin(*ERROR_SEVERITIES), F.col("ts"))).alias("error_at"),
+    )
+    # A run meets only the incidents that are open on the day of its error, not all of its resource.
+    day = f"unix_seconds({{}}) DIV {SECONDS_PER_DAY}".format
+    open_days = incidents.selectExpr("*", f"explode(sequence({day('opened_at')}, {day('closes_at')})) AS day")
+    same_resource = " AND ".join(f"run.{key} = incident.{key}" for key in RESOURCE_KEY)
+    holds_error = f"{same_resource} AND {day('error_at')} = day AND error_at >= opened_at AND error_at < closes_at"
+    return (
+        runs.alias("run")
+        .join(open_days.alias("incident"), F.expr(holds_error), "left")
+        .selectExpr(
+            *(f"run.{key}" for key in RESOURCE_KEY),
+            "started_at",
+            "rule_name",
+            "run_id",
+            """CASE WHEN aborted THEN 'failed' WHEN result_count = 0 THEN 'nothing_to_send'
+                    WHEN finished THEN 'succeeded' ELSE 'unfinished' END AS outcome""",
+            "channel",
+            "result_count",
+            "opened_at",
+            "closes_at",
+        )
+    )
+
+
 def run_marks(logs: DataFrame) -> DataFrame:
     """The lines that start or end a monitored run: `is_start`, their `time`, and the `deadline` that a start sets.
 

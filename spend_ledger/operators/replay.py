@@ -45,6 +45,68 @@ def replay_batches(
         quiet_first_run: Whether the first daily batch latches billing without announcing it.
     """
     closes = RunCalendar(monthly_costs or {})
+    final = F.aggregate(
+        _visits(runs, closes),
+        F.struct(*STATE_COLUMNS),
+        lambda state, visit: _step(state, visit, zone, quiet_first_run),
+    )
+    links = _with_inputs(ledger, spells, runs, lines, monthly_costs or {})
+    return links.withColumn("state", final).select(_unpacked(ledger.columns))
+
+
+def replay_history(
+    ledger: DataFrame,
+    spells: DataFrame,
+    runs: RunCalendar,
+    zone: str,
+    lines: DataFrame | None = None,
+    monthly_costs: Mapping[datetime, DataFrame] | None = None,
+    quiet_first_run: bool = False,
+) -> DataFrame:
+    """Like `replay_batches`, but with every state that a link passes through, from `valid_from` until `valid_until`.
+
+    The state before the first batch has no start, and the final one has no end. A link has a few rows, not one
+    per batch, because a mere sighting starts no new state: `last_fetched_at` is that of `valid_from`.
+    """
+    # The runs that clear a start flag matter here, but only to the links that can have one.
+    can_be_flagged = F.expr("billing_newly_started OR ever_billed IS NOT TRUE AND array_max(billing.is_billed)")
+    states = F.aggregate(
+        "visits",
+        F.array(F.struct(*STATE_COLUMNS)),
+        lambda past, visit: F.array_append(past, _step(F.element_at(past, -1), visit, zone, quiet_first_run)),
+    )
+    return (
+        _with_inputs(ledger, spells, runs, lines, monthly_costs or {})
+        .withColumn("visits", _visits(runs, RunCalendar(monthly_costs or {}), every_run=can_be_flagged))
+        .select("*", F.col("visits.run_at").alias("times"), F.posexplode(states).alias("visited", "state"))
+        .where("state.status IS NOT NULL")
+        .select(
+            *_unpacked(ledger.columns),
+            F.expr("get(times, visited - 1) AS valid_from"),
+            F.expr("get(times, visited) AS valid_until"),
+        )
+    )
+
+
+def ledger_at(history: DataFrame, moments: RunCalendar) -> DataFrame:
+    """From `replay_history`, the ledger that the batches at or before each moment left, with that as `evaluated_at`."""
+    last = F.when(F.isnull("valid_until"), len(moments)).otherwise(moments.first_to_see("valid_until") - 1)
+    return (
+        history.withColumns({"first_moment": moments.first_to_see("valid_from"), "last_moment": last})
+        .where("first_moment <= last_moment")
+        .withColumn("moment_no", F.expr("explode(sequence(first_moment, last_moment))"))
+        .select(*history.columns, moments.time("moment_no").alias("evaluated_at"))
+    )
+
+
+def _with_inputs(
+    ledger: DataFrame,
+    spells: DataFrame,
+    runs: RunCalendar,
+    lines: DataFrame | None,
+    monthly_costs: Mapping[datetime, DataFrame],
+) -> DataFrame:
+    """Each stored or listed link with all that the batches will tell it: its `spells`, `billing` and `months`."""
     sightings = spells.groupBy(*LINK_KEY).agg(
         F.collect_list(F.struct("first_run", "last_run", *LISTED_ATTRIBUTES)).alias("spells")
     )
@@ -53,22 +115,19 @@ def replay_batches(
         links = links.withColumn("billing", F.expr(_NO_BILLING))
     else:
         links = links.join(_billing_by_run(lines, runs), COST_KEY, "left")
-    for run_at in closes.times:
+    for run_at in sorted(monthly_costs):
         links = (
             zero_fill_costs(links, monthly_costs[run_at])
             .withColumn("months", F.expr("array_append(months, struct(month_cost, month_currency))"))
             .drop("month_cost", "month_currency")
         )
+    return links
 
-    def step(state: Column, visit: Column) -> Column:
-        link = {name: state[name] for name in STATE_COLUMNS}
-        daily = _packed(_daily_step(link, visit, zone, quiet_first_run))
-        return F.when(visit["month"].isNull(), daily).otherwise(_packed(_monthly_step(link, visit)))
 
-    final = F.aggregate(_visits(runs, closes), F.struct(*STATE_COLUMNS), step)
-    return links.withColumn("final", final).select(
-        *(f"final.{name}" if name in STATE_COLUMNS else name for name in ledger.columns)
-    )
+def _step(state: Column, visit: Column, zone: str, quiet_first_run: bool) -> Column:
+    link = {name: state[name] for name in STATE_COLUMNS}
+    daily = _packed(_daily_step(link, visit, zone, quiet_first_run))
+    return F.when(visit["month"].isNull(), daily).otherwise(_packed(_monthly_step(link, visit)))
 
 
 def _daily_step(link: Fields, visit: Column, zone: str, quiet_first_run: bool) -> Fields:
@@ -91,6 +150,10 @@ def _packed(link: Fields) -> Column:
     return F.named_struct(*(part for name in STATE_COLUMNS for part in (F.lit(name), link[name])))
 
 
+def _unpacked(columns: list[str]) -> list[str]:
+    return [f"state.{name}" if name in STATE_COLUMNS else name for name in columns]
+
+
 def _billing_by_run(lines: DataFrame, runs: RunCalendar) -> DataFrame:
     """Per cost key, an array `billing`: what its history says, from each run at which that changes."""
     so_far = Window.partitionBy(*COST_KEY).orderBy("run_no")
@@ -108,11 +171,11 @@ def _billing_by_run(lines: DataFrame, runs: RunCalendar) -> DataFrame:
     )
 
 
-def _visits(runs: RunCalendar, closes: RunCalendar) -> Column:
+def _visits(runs: RunCalendar, closes: RunCalendar, every_run: Column | None = None) -> Column:
     """The batches that can change a link, in order, each with the spell, billing or month that it sees.
 
     The daily runs between them could only move `last_fetched_at` or clear the start flag, and the next
-    one that is visited does either just as well.
+    one that is visited does either just as well. Links that meet `every_run` visit those too.
     """
     last = len(runs)
     first_that_can_unlink = runs.number_as_of("last_fetched_at") + 1
@@ -121,6 +184,8 @@ def _visits(runs: RunCalendar, closes: RunCalendar) -> Column:
         F.expr("coalesce(flatten(transform(spells, s -> array(s.first_run, s.last_run, s.last_run + 1))), array())"),
         F.expr("coalesce(billing.run_no, array())"),
     )
+    if every_run is not None:
+        turning_points = F.when(every_run, F.sequence(F.lit(1), F.lit(last))).otherwise(turning_points)
 
     def batch(run_at: Column, close_no: Column, run_no: Column) -> Column:
         return F.struct(run_at.alias("run_at"), close_no.alias("close_no"), run_no.alias("run_no"))

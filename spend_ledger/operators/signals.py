@@ -28,9 +28,9 @@ _SURGE = ["base_cost", "latest_cost", "growth_pct"]
 _IS_ACTIVE = f"status = '{ACTIVE}'"
 
 
-def billing_started(ledger: DataFrame, zone: str) -> DataFrame:
-    """Links whose start flag is set. The flag lasts a day, so each link fires once."""
-    return _with_link_date(ledger.where("billing_newly_started"), zone, "first_billed_month")
+def billing_started(ledger: DataFrame, zone: str, *carried: str) -> DataFrame:
+    """Links whose start flag is set, with any `carried` columns. The flag lasts until the next day's batch."""
+    return _with_link_date(ledger.where("billing_newly_started"), zone, "first_billed_month", *carried)
 
 
 def zero_cost(ledger: DataFrame, zone: str) -> DataFrame:
@@ -73,19 +73,24 @@ class Signal:
     order: Sequence[str]
 
 
+def billing_started_signal(ledger: DataFrame, zone: str, *carried: str) -> Signal:
+    """`billing_started` as a signal."""
+    return Signal(
+        name="alert_billing_started",
+        count_name="started",
+        title="Projects billed for the first time",
+        channel=SALES_CHANNEL,
+        hits=billing_started(ledger, zone, *carried),
+        shown=["sub_account_name", "project_id", "first_billed_month", "linked_date"],
+        order=["first_billed_month DESC", "sub_account_name", *LINK_KEY],
+    )
+
+
 def built_in_signals(ledger: DataFrame, lines: DataFrame, settings: Settings) -> list[Signal]:
     """All five signals. Each order ends in the hits' key, so that a digest is the same on every run."""
     zone = settings.time_zone
     return [
-        Signal(
-            name="alert_billing_started",
-            count_name="started",
-            title="Projects billed for the first time",
-            channel=SALES_CHANNEL,
-            hits=billing_started(ledger, zone),
-            shown=["sub_account_name", "project_id", "first_billed_month", "linked_date"],
-            order=["first_billed_month DESC", "sub_account_name", *LINK_KEY],
-        ),
+        billing_started_signal(ledger, zone),
         Signal(
             name="alert_zero_cost",
             count_name="zero_cost",

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_ledger.jobs import alerts
+from spend_ledger.jobs.installation import Installation
+from spend_ledger.jobs.signal_cycle import run_signal_cycle
 from spend_ledger.operators import deliveries, signals
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.export_by_month import export_by_month
@@ -43,6 +45,12 @@ def signal_digest_job(spark: SparkSession, data_dir: str, settings: Settings = D
     return sent.select("signal_name", "result_count", "overflow", "hit_lines")
 
 
+def scheduled_signal_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the batches and the five signals on their schedule, and give every digest that goes out on the way."""
+    sent = run_signal_cycle(Installation.open(Tables(spark, data_dir), settings, point_in_time=True))
+    return sent.select("evaluated_at", "signal_name", "result_count", "overflow", "hit_lines")
+
+
 def customer_digests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put a digest in the outbox for each customer, with its linked projects by last month's cost."""
     sent = alerts.send_customer_digests(Tables(spark, data_dir).ledger(), settings)

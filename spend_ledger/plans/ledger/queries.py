@@ -1,17 +1,14 @@
 """The daily and monthly batches, their single steps, and repairs."""
 
 from dataclasses import replace
-from datetime import datetime
-from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spend_ledger.errors import InvalidRows, NoCostCoverage
-from spend_ledger.functions.dates import monthly_run_time, next_daily_run_time, shift_month
+from spend_ledger.functions.dates import monthly_run_time, next_daily_run_time
 from spend_ledger.jobs import maintenance
 from spend_ledger.jobs.batches import run_batches
 from spend_ledger.jobs.installation import Installation
-from spend_ledger.jobs.schedule import DAILY, MONTHLY, Batch, still_due
+from spend_ledger.jobs.schedule import MONTHLY, Batch, batch_schedule, still_due
 from spend_ledger.operators.ledger import changed_links, count_changes, daily_merge
 from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
@@ -67,9 +64,7 @@ def monthly_cost_update(spark: SparkSession, data_dir: str, settings: Settings =
 def scheduled_batch_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Catch the ledger up: a daily batch per complete listing, and a monthly one per month closed since."""
     site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
-    daily = [Batch(run_at, DAILY) for run_at in site.completed_runs().times]
-    monthly = [Batch(run_at, MONTHLY) for run_at in _month_closes(settings)]
-    return _ledger_after(site, *still_due(daily + monthly, site.store.table.current()))
+    return _ledger_after(site, *still_due(batch_schedule(site.completed_runs(), settings), site.store.table.current()))
 
 
 def link_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,12 +98,5 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def _ledger_after(site: Installation, *batches: Batch) -> DataFrame:
     """Run batches and read the ledger. A month whose costs are refused is only logged; other failures raise."""
     for result in run_batches(site, *batches):
-        if not (result.batch.batch_type == MONTHLY and isinstance(result.error, InvalidRows | NoCostCoverage)):
-            result.raise_if_failed()
+        result.raise_unless_month_refused()
     return site.store.scan_ledger()
-
-
-def _month_closes(settings: Settings) -> list[datetime]:
-    """The times of the monthly batches that the opening ledger has missed."""
-    closes = (monthly_run_time(shift_month(settings.ledger_cost_month, n), settings.time_zone) for n in count(1))
-    return list(takewhile(lambda run_at: run_at <= settings.as_of, closes))

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spend_ledger.functions.dates import DAY
+from spend_ledger.jobs.installation import Installation
+from spend_ledger.jobs.self_monitoring import run_monitored
 from spend_ledger.operators import logs, monitoring
+from spend_ledger.runlog import RUN_FINISHED
 from spend_ledger.settings import DEFAULTS, Settings
 from spend_ledger.sources.tables import Tables
 
 
+def self_monitoring_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the due batches and the next day's alert rules, and tell from their own log how each run went."""
+    site = Installation.open(Tables(spark, data_dir), settings, point_in_time=True)
+    return run_monitored(site, alerts_at=settings.as_of + DAY).drop("deployment_id")
+
+
 def error_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the error lines of the three monitored resources, with their error type and detail."""
     return monitoring.error_details(Tables(spark, data_dir).logs())
@@ -17,6 +27,13 @@ def run_log_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.run_log_trace(Tables(spark, data_dir).logs())
 
 
+def log_message_lookup(
+    spark: SparkSession, data_dir: str, message: str = RUN_FINISHED, resource_type: str = "job"
+) -> DataFrame:
+    """Find log lines by their message, without a run id; by default, those that confirm a batch."""
+    return logs.lines_with_message(Tables(spark, data_dir).logs(), message, resource_type)
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every run: when it ran, how long it took and how it ended."""
     return logs.run_outcomes(Tables(spark, data_dir).logs())

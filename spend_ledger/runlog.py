@@ -3,7 +3,10 @@
 import json
 import logging
 import secrets
+import traceback
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from types import TracebackType
 from typing import Self
@@ -20,16 +23,51 @@ ALERT_SERVICE = ("service", "alerts")
 logger = logging.getLogger("spend_ledger")
 
 
+@dataclass(frozen=True)
+class LogLine:
+    """What a run says, before it is given an id and a time."""
+
+    severity: str
+    message: str
+    run_id: str | None = None
+    resource: tuple[str | None, str | None] = (None, None)
+    fields: dict = field(default_factory=dict)
+    error: BaseException | None = None
+
+    def as_row(self, log_id: int, deployment_id: int, logged_at: datetime) -> dict:
+        """The line with all columns of the `job_logs` table, ready to be written as JSON."""
+        trace = {"stack_trace": "".join(traceback.format_exception(self.error)).rstrip()} if self.error else {}
+        return {
+            "log_id": log_id,
+            "deployment_id": deployment_id,
+            "ts": logged_at.isoformat(),
+            "received_at": logged_at.isoformat(),
+            "resource_type": self.resource[0],
+            "resource_name": self.resource[1],
+            "severity": self.severity,
+            "message": self.message,
+            "run_id": self.run_id,
+            "json_fields": json.dumps(self.fields | trace, default=str),
+        }
+
+
+LogSink = Callable[[LogLine], None]
+
+
 class RunLog:
     """Logs the start, the steps and the end or failure of one run under one run id.
 
-    Use it as a context manager; an exception is logged and passed on.
+    Use it as a context manager; an exception is logged and passed on. Lines go to `logger`, and all of
+    them, whatever its level, also to `sink`.
     """
 
-    def __init__(self, batch_name: str, resource: tuple[str, str] | None = None, **fields: object) -> None:
+    def __init__(
+        self, batch_name: str, resource: tuple[str, str] | None = None, sink: LogSink | None = None, **fields: object
+    ) -> None:
         self.batch_name = batch_name
         self.resource = resource or ("job", batch_name)
         self.run_id = str(uuid.uuid4())
+        self._sink = sink
         self._start_fields = fields
         self._end_fields: dict[str, object] = {}
 
@@ -75,6 +113,8 @@ class RunLog:
         fields = {"batch_name": self.batch_name, **fields}
         context = {"event": message, "run_id": self.run_id, "resource": self.resource, "fields": fields}
         logger.log(level, "%s: %s", message, fields, extra=context, exc_info=error)
+        if self._sink:
+            self._sink(LogLine(logging.getLevelName(level), message, self.run_id, self.resource, fields, error))
 
 
 class JsonLineFormatter(logging.Formatter):
@@ -85,24 +125,11 @@ class JsonLineFormatter(logging.Formatter):
         self.deployment_id = deployment_id
 
     def format(self, record: logging.LogRecord) -> str:
-        fields = dict(getattr(record, "fields", {}))
-        if record.exc_info:
-            fields["stack_trace"] = self.formatException(record.exc_info)
-        logged_at = datetime.fromtimestamp(record.created, UTC).isoformat()
-        resource_type, resource_name = getattr(record, "resource", (None, None))
-        line = {
-            "log_id": secrets.randbits(63),
-            "deployment_id": self.deployment_id,
-            "ts": logged_at,
-            "received_at": logged_at,
-            "resource_type": resource_type,
-            "resource_name": resource_name,
-            "severity": record.levelname,
-            "message": getattr(record, "event", record.getMessage()),
-            "run_id": getattr(record, "run_id", None),
-            "json_fields": json.dumps(fields, default=str),
-        }
-        return json.dumps(line)
+        context = {name: getattr(record, name) for name in ("run_id", "resource", "fields") if hasattr(record, name)}
+        error = record.exc_info[1] if record.exc_info else None
+        line = LogLine(record.levelname, getattr(record, "event", record.getMessage()), error=error, **context)
+        logged_at = datetime.fromtimestamp(record.created, UTC)
+        return json.dumps(line.as_row(secrets.randbits(63), self.deployment_id, logged_at))
 
 
 def _cause(error: BaseException) -> dict[str, str]:

@@ -27,6 +27,7 @@ class Settings:
         digest_rows: The number of hits that one chat message shows.
         scan_budget_bytes: The most that one alert rule may read.
         micro_batch_bytes: The most input that a stream takes on at a time.
+        deployment_id: What tells this installation's log lines from those of others.
         output_dir: Where jobs keep their tables. Without it, each run takes a new scratch folder.
     """
 
@@ -39,6 +40,7 @@ class Settings:
     digest_rows: int = 50
     scan_budget_bytes: int = 10 * 2**30
     micro_batch_bytes: int = MICRO_BATCH_BYTES
+    deployment_id: int = 0
     output_dir: str | None = None
 
     def __post_init__(self) -> None:

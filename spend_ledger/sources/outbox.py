@@ -20,6 +20,11 @@ def outbox(spark: SparkSession, job: str, settings: Settings) -> PublishedTable:
     return PublishedTable(spark, root, OUTBOX_MESSAGE, file_format="json")
 
 
+def outbox_of_runs(spark: SparkSession, job: str, folder: str) -> PublishedTable:
+    """The messages of a job that catches up on many runs at once, in one folder per `run`."""
+    return PublishedTable(spark, f"{folder}/outbox/{job}", OUTBOX_MESSAGE, partition_by="run", file_format="json")
+
+
 def write_outbox(messages: DataFrame, job: str, settings: Settings) -> None:
     """Publish a run's messages. Running it again replaces them, and leaves other runs' alone."""
     outbox(messages.sparkSession, job, settings).replace(messages.select(OUTBOX_MESSAGE.names))

@@ -50,7 +50,7 @@ class Tables:
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return files.exists(self.spark, self._path(name))
+        return files.exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Columns that its schema does not declare are ignored.
@@ -58,25 +58,25 @@ class Tables:
         If the cost export lies in `invoice_month=` folders, a filter on its month skips the other folders.
         """
         declared = INPUT_TABLES[name]
-        rows = self.spark.read.schema(declared).parquet(self._path(name))
+        rows = self.spark.read.schema(declared).parquet(self.path(name))
         if "invoice_month" in rows.columns:
             rows = with_month_from_folder(rows)
         return rows if rows.columns == declared.names else rows.select(declared.names)
 
     def is_stored_by_month(self, name: str) -> bool:
         """Whether the table lies in `invoice_month=` folders."""
-        return files.last_match(self.spark, f"{self._path(name)}/invoice_month=*") is not None
+        return files.last_match(self.spark, f"{self.path(name)}/invoice_month=*") is not None
 
     def data_files(self, name: str) -> DataFrame:
         """The `path`, `length` and `modificationTime` of each of the table's files. None is opened."""
-        return self.spark.read.load(self._path(name), format="binaryFile").select("path", "length", "modificationTime")
+        return self.spark.read.load(self.path(name), format="binaryFile").select("path", "length", "modificationTime")
 
     def stream(self, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """The table as a stream of its files, oldest first. A micro-batch is one file, or more up to `batch_bytes`."""
-        path = self._path(name)
+        path = self.path(name)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = self._path(f"{{{name}}}")
+            path = self.path(f"{{{name}}}")
         return self.spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def ledger_version(self) -> Version:
@@ -112,5 +112,6 @@ class Tables:
         """The log lines of all deployments."""
         return self.read("job_logs")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where the table lies."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

@@ -156,6 +156,9 @@ def test_rule_over_budget_is_refused_before_it_runs(spark, landing, job_log):
     sent = alerts.run_alerts(*rules, {"ledger": landing.tables.ledger()}, frugal)
     assert list(by("rule_name", sent)) == ["small"]
     assert job_log.lines(rule_name="large", error_type="ScanTooLarge")
+    tried = alerts.dry_run_rules(*rules, {"ledger": landing.tables.ledger()}, frugal)
+    assert by("rule_name", tried, "outcome") == {"small": "firing", "large": "too_large"}
+    assert by("rule_name", tried, "result_count") == {"small": 1, "large": None}
 
 
 def test_budget_counts_only_the_months_that_a_query_reads(spark, landing):

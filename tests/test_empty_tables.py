@@ -15,7 +15,7 @@ NEED_A_LISTING = [
     "link_reconcile",
     "multi_parent_reconcile",
 ]
-FIXED_ROWS = {"cost_coverage_guard": 1, "data_freshness": 2, "scan_budget_audit": 3}
+FIXED_ROWS = {"cost_coverage_guard": 1, "data_freshness": 2, "scan_budget_audit": 3, "self_monitoring_job": 2}
 
 
 @pytest.fixture

@@ -23,6 +23,16 @@ def test_lines_can_be_looked_up_by_message(spark):
     assert by("log_id", logs.run_log_trace(frame(spark, lines, JOB_LOGS), message="run finished"), "line_no") == {2: 2}
 
 
+def test_a_message_matches_as_a_whole_and_needs_no_run_id(spark):
+    # The broken fields are made up for the test.
+    fields = ['{"batch_name": "d\\u0061ily"}', '{"batch_name": 7}', '{"batch_name": "daily"', None]
+    lines = [log_line(n, NOON, "done", run_id=None, json_fields=text) for n, text in enumerate(fields)] * 2
+    lines += [log_line(n, NOON, message) for n, message in enumerate(["Done", "done ", None], start=10)]
+    lines += [log_line(20, NOON, "done", resource_type="service")]
+    found = logs.lines_with_message(frame(spark, lines, JOB_LOGS), "done", "job")
+    assert by("log_id", found, "batch_name") == {0: "daily", 1: None, 2: None, 3: None}
+
+
 def test_a_window_fires_only_above_its_threshold(spark):
     errors = frame(spark, [log_line(n, after(second)) for n, second in enumerate([0, 9, 9.9, 10, 19])], JOB_LOGS)
     firing = monitoring.error_rate_windows(errors, period=10, threshold=0.2)
