@@ -1,6 +1,6 @@
 """Merges that take a ledger and return the next one. Columns that they do not know are kept."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -86,21 +86,22 @@ def apply_monthly_cost(ledger: DataFrame, costs: DataFrame, run_at: datetime) ->
     return _apply(zero_fill_costs(ledger, costs), link, [restating], run_at).select(ledger.columns)
 
 
-def changed_links(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The links that differ between two states of a ledger, with the names of the `changed_columns`.
+def changed_links(ledger: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The links that `merge` would add to `ledger` or change, with the names of the `changed_columns`.
 
-    The two timestamps that merely record a visit or a change do not count.
+    The two timestamps that merely record a visit or a change do not count. Each link carries its old
+    values through the merge, so the ledger is read once and not joined with itself.
     """
     compared = [name for name in STATE_COLUMNS if name not in ("last_fetched_at", "updated_at")]
-    names = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)
+    names = ", ".join(f"IF(before_merge.{name} <=> {name}, NULL, '{name}')" for name in compared)
     return (
-        before.alias("old")
-        .join(after.alias("new"), LINK_KEY, "full_outer")
+        merge(ledger.withColumn("before_merge", F.struct(*compared)))
         .selectExpr(
             *LINK_KEY,
-            "old.status AS status_before",
-            "new.status AS status_after",
-            f"concat_ws(',', {names}) AS changed_columns",
+            "before_merge.status AS status_before",
+            "status AS status_after",
+            # A generator keeps the filter from repeating the merge's expressions.
+            f"explode(array(concat_ws(',', {names}))) AS changed_columns",
         )
         .where("changed_columns != ''")
     )

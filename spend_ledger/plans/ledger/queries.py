@@ -39,7 +39,8 @@ def daily_sync_preview(spark: SparkSession, data_dir: str, settings: Settings =
     site = Installation.open(Tables(spark, data_dir), settings)
     ledger, run = site.store.scan_ledger(), site.last_completed_run()
     snapshot = build_snapshot(site.tables.listings(), run, settings.parent)
-    return changed_links(ledger, daily_merge(ledger, snapshot, site.cost_lines, run.latest, settings.time_zone))
+    lines, zone = site.cost_lines, settings.time_zone
+    return changed_links(ledger, lambda links: daily_merge(links, snapshot, lines, run.latest, zone))
 
 
 def daily_sync_first_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
