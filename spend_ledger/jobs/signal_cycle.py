@@ -43,12 +43,13 @@ def run_signal_cycle(site: Installation) -> DataFrame:
     digests = PublishedTable(spark, f"{site.store.folder}/signal_digests")
     stored = digests.current()
     moments = _open_moments(site, base, batches, stored.notes.get(_EVALUATED))
+    is_open = F.unix_micros("evaluated_at").isin(moments.micros())
 
     def store_digests(history: DataFrame) -> None:
         due = list(_due_signals(history, site.cost_lines, moments, settings))
         found = signal_digests(due, settings.digest_rows, per=["evaluated_at"])
         if stored.number:
-            found = found.unionByName(digests.read(stored).where(~F.unix_micros("evaluated_at").isin(moments.micros())))
+            found = found.unionByName(digests.read(stored).where(~is_open))
         digests.replace(found, {_EVALUATED: moments.latest.isoformat()} if moments else None, stored)
 
     for result in run_batches(site, *batches, on_history=store_digests):
@@ -59,6 +60,7 @@ def run_signal_cycle(site: Installation) -> DataFrame:
         messages = sent.select("channel", "text", F.unix_seconds("evaluated_at").alias("run"))
         outbox_of_runs(spark, "signal_cycle", site.store.folder).replace(messages)
         log.step("write_outbox", evaluations=len(moments))
+        log.report(result_count=sent.where(is_open).agg(F.sum("result_count")).first()[0] or 0)
     return sent
 
 
