@@ -18,6 +18,7 @@ from spend_ledger.llm.html.tree import Element, Page, Paragraph
 # The share of a paragraph's points that its container gets, then that container's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ROLE_FACTORS = {Role.ARTICLE: 4, Role.CONTENT: 1.5}
+_DOUBTFUL_ROLES = (Role.HEADER, Role.SUSPECT, Role.SIDELINE)
 _FULL_PARAGRAPH_CHARS = 25
 # A box beside the best one needs this share of its score, and at least the points of one long paragraph.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.25, 5
@@ -130,16 +131,25 @@ def _totals(elements: list[Element], amounts: Iterable[tuple[Element, float]]) -
     return totals
 
 
+def _counts(page: Page, elements: Iterable[Element]) -> Counter:
+    """How many of `elements` lie in and under each element of the page."""
+    return _totals(page.elements, ((each, 1) for each in elements))
+
+
+def _is_article(element: Element) -> bool:
+    return element.role is Role.ARTICLE or element.tag in ("article", "main")
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are marked as not being article, and everything in them."""
     wrappers, furniture, in_article = _wrappers(page), set(), set()
     for element in page.elements:
-        if element.role is Role.ARTICLE or element.tag == "main" or element.parent in in_article:
+        if _is_article(element) or element.parent in in_article:
             in_article.add(element)
         if (
             element.parent in furniture
             or element.role is Role.FURNITURE
-            or (element.role is Role.SUSPECT and element not in wrappers)
+            or (element.role in (Role.SUSPECT, Role.SIDELINE) and element not in wrappers)
             or (element.role is Role.HEADER and element not in wrappers and element not in in_article)
         ):
             furniture.add(element)
@@ -147,22 +157,32 @@ def _furniture(page: Page) -> set[Element]:
 
 
 def _wrappers(page: Page) -> set[Element]:
-    """The suspect elements that frame the article, such as a form around the whole page.
+    """The elements that look like furniture but frame the article, such as a form around the whole page.
 
-    They hold most of the page's prose and all that is marked as its content. On a page without such
-    marks, a frame has several paragraphs, and is a form or has a top-level heading.
+    They hold most of the page's prose, and its headed article or all that is marked as its content. On a
+    page without such marks, a frame has several paragraphs, and is a form or has a top-level heading.
     """
     prose = _totals(page.elements, ((each.owner, len(each.text) - each.link_chars) for each in page.paragraphs))
-    root, suspects = page.elements[0], (each for each in page.elements if each.role in (Role.SUSPECT, Role.HEADER))
-    if not (large := [each for each in suspects if 2 * prose[each] > prose[root]]):
+    root, doubtful = page.elements[0], (each for each in page.elements if each.role in _DOUBTFUL_ROLES)
+    if not (large := [each for each in doubtful if 2 * prose[each] > prose[root]]):
         return set()
 
-    def count(elements: Iterable[Element]) -> Counter:
-        return _totals(page.elements, ((each, 1) for each in elements))
+    headed = _counts(page, _headed_articles(page))
+    frames = {each for each in large if headed[each] == headed[root] == 1}
+    if not (suspects := [each for each in large if each.role is not Role.SIDELINE]):
+        return frames
 
     marked = (each for each in page.elements if each.role in (Role.ARTICLE, Role.CONTENT))
-    marks = count(each for each in marked if prose[each] <= prose[large[0]] or each.role is Role.ARTICLE)
+    marks = _counts(page, (each for each in marked if prose[each] <= prose[suspects[0]] or each.role is Role.ARTICLE))
     if marks[root]:
-        return {each for each in large if marks[each] == marks[root]}
-    paragraphs, titles = (count(each for each in page.elements if each.tag == tag) for tag in ("p", "h1"))
-    return {each for each in large if paragraphs[each] > 2 and (each.tag == "form" or titles[each])}
+        return frames | {each for each in suspects if marks[each] == marks[root]}
+    paragraphs, titles = (_counts(page, (each for each in page.elements if each.tag == tag)) for tag in ("p", "h1"))
+    return frames | {each for each in suspects if paragraphs[each] > 2 and (each.tag == "form" or titles[each])}
+
+
+def _headed_articles(page: Page) -> set[Element]:
+    """The innermost article around each top-level heading that lies in one."""
+    articles = {None: None}
+    for element in page.elements:
+        articles[element] = element if _is_article(element) else articles[element.parent]
+    return {articles[each] for each in page.elements if each.tag == "h1"} - {None}

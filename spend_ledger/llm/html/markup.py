@@ -21,8 +21,8 @@ RAW_TEXT_TAGS = _names("script style title textarea noscript noframes iframe")
 
 _FURNITURE_TAGS = _names("footer nav menu aside dialog button select label svg template object audio video canvas")
 _FURNITURE_ROLES = _names("navigation menu menubar banner contentinfo complementary search dialog alertdialog alert")
-# Words in a class or id that mark what is never the article, what seldom is, and what usually is.
-_FURNITURE_WORDS = _names(
+# Words in a class or id that mark prose beside the article, what is seldom the article, and what usually is.
+_SIDELINE_WORDS = _names(
     "comment comments commentlist disqus reply replies respond responses discussion cookie cookies consent gdpr "
     "related recommended recommendations trending popular newsletter breadcrumb breadcrumbs popup"
 )
@@ -44,18 +44,22 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Role(Enum):
-    """`SUSPECT` elements are furniture unless they wrap the article, and a `HEADER` unless the article holds it."""
+    """`SUSPECT` elements are furniture unless they wrap the article, and a `HEADER` unless the article holds it.
+
+    A `SIDELINE`, such as reader comments, can outweigh the article, so it needs better proof of wrapping it.
+    """
 
     PLAIN = auto()
     ARTICLE = auto()
     CONTENT = auto()
     HEADER = auto()
     SUSPECT = auto()
+    SIDELINE = auto()
     FURNITURE = auto()
 
 
-def role_of(tag: str, attributes: str) -> Role:
-    """The role of an element, from its tag and the text of its attributes."""
+def role_of(tag: str, attributes: str, in_code: bool) -> Role:
+    """The role of an element, from its tag, the text of its attributes and whether it lies in a code listing."""
     values = _values(attributes)
     aria = values.get("role", "").lower()
     names = _DESCRIPTIVE.sub("", f"{values.get('class', '')} {values.get('id', '')}")
@@ -63,11 +67,11 @@ def role_of(tag: str, attributes: str) -> Role:
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if hidden or tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES:
         return Role.FURNITURE
-    # A heading's id is usually made from its own words.
-    if tag in HEADINGS:
+    # A heading's id is usually made from its own words, and in code a name such as "comment" is syntax.
+    if tag in HEADINGS or (in_code and tag not in BLOCK_TAGS):
         return Role.PLAIN
-    if words & _FURNITURE_WORDS:
-        return Role.FURNITURE
+    if words & _SIDELINE_WORDS:
+        return Role.SIDELINE
     if "article" in (tag, aria) or values.get("itemprop") == "articleBody":
         return Role.ARTICLE
     if "main" in (tag, aria):

@@ -88,8 +88,9 @@ class Page:
             self._close("a")
             self._in_link = "href" in attributes.lower()
         element = self._open[-1][1]
-        role, style_class = _described(tag, attributes)
-        if tag in BLOCK_TAGS or role in (Role.FURNITURE, Role.SUSPECT):
+        in_code = self._open_counts["pre"] + self._open_counts["code"] > 0
+        role, style_class = _described(tag, attributes, in_code)
+        if tag in BLOCK_TAGS or role in (Role.FURNITURE, Role.SIDELINE, Role.SUSPECT):
             element = Element(tag, role, style_class, element)
             self.elements.append(element)
         self._open.append((tag, element))
@@ -130,5 +131,5 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def _described(tag: str, attributes: str) -> tuple[Role, str]:
-    return role_of(tag, attributes), class_of(attributes)
+def _described(tag: str, attributes: str, in_code: bool) -> tuple[Role, str]:
+    return role_of(tag, attributes, in_code), class_of(attributes)

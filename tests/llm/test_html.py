@@ -40,6 +40,18 @@ LAYOUTS = {
         <div class="advert">{NOISE}</div><div class="part"><p>{THREE}</div>""",
     "form around the page": f"""<form><div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}</div></form>""",
     "suspect wrapper": f"<div class='sidebar-layout'><article><h1>{TITLE}</h1>{BODY}</article><div>{NOISE}</div></div>",
+    "suspect wrapper and a teaser": f"""<div class="sidebar-layout"><article><h1>{TITLE}</h1>{BODY}</article></div>
+        <footer><article><h2>Next</h2><p>{SHORT}</p></article></footer>""",
+    "article named for its state": f"""<article class="post comments-open"><header><h1>{TITLE}</h1></header>{BODY}
+        <div class="comments"><p>{NOISE}</p></div></article>""",
+    "page named for its state": f"""<div class="cookies-accepted"><div>{MENU}</div>
+        <main><h1>{TITLE}</h1>{BODY}</main><div class="related"><p>{NOISE}</p></div></div>""",
+    "headline in a teaser": f"""<div><h2>{TITLE}</h2>{BODY}</div>
+        <div class="related"><article><h1>Next</h1><p>{NOISE}</p></article></div>""",
+    "headline over the comments": f"""<div><h2>{TITLE}</h2>{BODY}</div>
+        <section id="comments"><h1>Comments</h1>{COMMENTS}</section>""",
+    "headline over the comments in main": f"""<main><div><h2>{TITLE}</h2>{BODY}</div>
+        <section id="comments"><h1>Comments</h1>{COMMENTS}</section></main>""",
     "lists and quotes": f"""<article><h2 id="comments-on-it">{TITLE}</h2><blockquote>{ONE}</blockquote>
         <ul><li>Ok.<li>{TWO}</ul><pre>{THREE}</pre></article>""",
     "furniture within": f"""<article><h1>{TITLE}</h1><script>let a = "</p><p>" < 1</script><!-- <p>no</p> -->{BODY}
@@ -72,6 +84,12 @@ def test_small_cases(html, text):
     assert main_text(html) == text
 
 
+def test_highlighted_code_keeps_its_comments():
+    code = '<span aria-hidden="true">7</span>x = 1 <span class="token comment"># the start</span>'
+    page = f'<article><pre><code>{code}</code></pre><p>Done.<span class="comment-count">3</span></p></article>'
+    assert main_text(page) == "x = 1 # the start Done."
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text(f"<p>{ONE}</p>" * 10_000) == " ".join([ONE] * 10_000)
     assert main_text("<div>" * 50_000 + ONE) == ONE
