@@ -90,6 +90,14 @@ def test_one_row_stays_per_group_whatever_its_ids_and_columns(spark):
     assert sorted(grouped) == [(0, 0, True), (0, 5, False), *[(5, 5, True)] * 4, (7, 7, True), (9, 5, False)]
 
 
+def test_texts_are_fetched_without_a_broadcast_when_one_row_repeats_often(large):
+    texts = {0: prose(0, 200), 1: edited(prose(0, 200), 0, 1), 2: prose(1, 200)}
+    docs = documents(large, [{"doc_id": doc_id, "text": texts[doc_id]} for doc_id in (0, *[1] * 100, 2)])
+    found = records(near_duplicate_documents(docs, TRIPLES))
+    assert len(found) == 102
+    assert {row["doc_id"]: row for row in found} == compare_all_pairs(texts)
+
+
 def test_a_chain_scattered_over_tasks_is_one_component(large):
     ship_library(large)
     chains = large.range(6_000).where("id != 1999").selectExpr("id AS node", "id + 1 AS neighbour")
