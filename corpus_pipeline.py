@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that stand on more than 5% of a source's documents."""
+    """Take out the lines that recur in otherwise different documents of a source."""
     return _recounted(drop_boilerplate_lines(docs.select(DOCUMENT_COLUMNS)))
 
 

@@ -1,7 +1,7 @@
-"""Removing a site's boilerplate: the lines that stand on a large share of its pages.
+"""Removing a site's boilerplate: the lines that recur on its otherwise different pages.
 
-Only hashes of lines are counted. Texts are shuffled at most once, and not at all if Spark finds the
-table of boilerplate small enough to broadcast.
+Only hashes and lengths of lines are counted. Texts are shuffled at most once, and not at all if Spark finds
+the table of boilerplate small enough to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +14,24 @@ from spend_ledger.operators.joins import lookup_join
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate_lines(
+    docs: DataFrame, host: str = "source", ratio: float = 0.0005, min_pages: int = 3, template_ratio: float = 0.05
+) -> DataFrame:
     """Remove from each `text` the lines that stand on more than `ratio` of the pages of its `host`.
 
     A line must also stand on `min_pages` of them, or a site with few pages would lose everything.
+    Copies of an article repeat lines too, and must keep them. So unless a line is part of the site's template,
+    which stands on more than `template_ratio` of the pages, it goes only if most of its pages are originals:
+    pages with more characters in lines of their own than in such frequent ones, the template aside.
+
     Lines end at line feeds and are compared without the white space around them; blank lines stay.
     A line counts once per page, and all its occurrences go. Every row is a page, repeated rows and those
     without text included, and null hosts form one host. Every row is returned, with `n_dropped_lines`
     added and other columns unchanged; a null text stays null.
     """
     pages = boxed(docs, host=F.col(host), text=F.col("text"))
-    boilerplate = staged(_boilerplate(pages, ratio, min_pages))
+    outlines = staged(pages.select("host", F.hash(_spread(docs)).alias("spread"), _outline("text").alias("lines")))
+    boilerplate = staged(_boilerplate(outlines, ratio, min_pages, template_ratio))
     joined = salted_lookup(pages.drop("text"), boilerplate, ["host"], _spread(docs))
     split = joined.select("row", "boilerplate", F.split("row.text", "\n").alias("lines"))
 
@@ -38,18 +45,59 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", ratio: float =
     )
 
 
-def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(outlines: DataFrame, ratio: float, min_pages: int, template_ratio: float) -> DataFrame:
     """Each host's boilerplate as sorted hashes, no more than its mean lines per page divided by `ratio`."""
-    hashes = F.array_except(F.transform(F.split("text", "\n"), _line_hash), F.array(_line_hash(F.lit(""))))
-    lines = pages.select("host", F.explode(hashes).alias("line"))
+    lines = outlines.select("host", F.explode(F.array_distinct("lines.hash")).alias("line"))
     repeated = lines.groupBy("host", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = lookup_join(repeated, totals, ["host"], "inner").where(F.col("pages") / F.col("host_pages") > ratio)
-    return frequent.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+    totals = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
+    share = F.col("pages") / F.col("host_pages")
+    frequent = staged(
+        lookup_join(repeated, totals, ["host"], "inner")
+        .where(share > ratio)
+        .select("host", "line", (share > template_ratio).alias("in_template"))
+    )
+    dropped = frequent.where("in_template").select("host", "line").unionByName(_mostly_on_originals(outlines, frequent))
+    return dropped.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+
+
+def _mostly_on_originals(outlines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent lines (`host`, `line`) outside the template of whose pages more than half are originals."""
+
+    def lines_in(hashes: str) -> Column:
+        return F.filter("lines", lambda line: sorted_contains(F.col(hashes), line["hash"])).alias(hashes)
+
+    def chars(lines: str) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + line["chars"])
+
+    per_host = frequent.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(F.col("in_template"), F.col("line")))).alias("template"),
+        F.sort_array(F.collect_list(F.when(~F.col("in_template"), F.col("line")))).alias("shared"),
+    )
+    joined = salted_lookup(outlines, staged(per_host), ["host"], F.col("spread"))
+    own_chars = chars("lines") - chars("template") - chars("shared")
+    return (
+        joined.select("host", "lines", lines_in("template"), lines_in("shared"))
+        .select("host", "shared", (own_chars > chars("shared")).alias("is_original"))
+        .select("host", "is_original", F.explode(F.array_distinct("shared.hash")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count_if("is_original").alias("originals"), F.count("*").alias("pages"))
+        .where("2 * originals > pages")
+        .select("host", "line")
+    )
+
+
+def _outline(text: str) -> Column:
+    """The `hash` and the number of `chars` of each line that is not blank."""
+    lines = F.array_remove(F.transform(F.split(text, "\n"), _trimmed), "")
+    return F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars")))
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(_WHITE_SPACE)))
+    return F.xxhash64(_trimmed(line))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_WHITE_SPACE))
 
 
 def _spread(docs: DataFrame) -> Column:

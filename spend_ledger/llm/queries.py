@@ -84,7 +84,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the lines that stand on more than 5% of its source's documents."""
+    """Give every document's text without the lines that recur in otherwise different documents of its source."""
     return drop_boilerplate_lines(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from spend_ledger.llm.line_dedup import drop_boilerplate_lines
 from spend_ledger.llm.plain_sql import TEXTS_WITHOUT_BOILERPLATE
 from spend_ledger.llm.queries import texts_without_boilerplate
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, by, records, run_sql
 
 
@@ -24,6 +24,19 @@ def test_a_line_goes_only_where_its_share_is_above_the_ratio(spark):
     assert cleaned(spark, above + exactly, ratio=0.5) == ["a", "b\n", "", "c", "d", *(row["text"] for row in exactly)]
 
 
+def test_a_footer_on_few_pages_of_a_large_site_goes_and_copied_articles_stay_whole(spark):
+    articles = [prose(seed, 60, line_words=10) for seed in range(4_000)]
+    articles += [articles[-1]] * 20 + [edited(articles[-2], seed, 1) for seed in range(20)]
+    with_footer = {*range(5), 4_000, 4_020}
+    texts = [text + "\nfooter" * (n in with_footer) for n, text in enumerate(articles)]
+    assert cleaned(spark, texts) == articles
+
+
+def test_a_long_template_does_not_make_pages_look_like_copies(spark):
+    articles, menu = [prose(seed, 10) for seed in range(100)], prose(100, 200)
+    assert cleaned(spark, [f"{menu}\n{text}" + "\nadvert" * (n < 4) for n, text in enumerate(articles)]) == articles
+
+
 def test_small_sites_keep_their_lines_and_null_hosts_form_one(spark):
     rows = site("small", "menu\na", "menu\nb") + site(None, "menu\na", "menu\nb", "menu\nc")
     assert cleaned(spark, rows) == ["menu\na", "menu\nb", "a", "b", "c"]
