@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ _log = logging.getLogger(__name__)
 # The graph works in single precision, so it hands over what is nearly in range too.
 _ROUNDING_SLACK = 1e-4
 _AUDIT_BLOCK_ROWS = 2_048
+_AUDIT_DRAWS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,9 @@ class IndexSettings:
 
     A point has `degree` edges in each shard of at most about `shard_rows` points, and a search keeps its
     best `beam` points. `overlap` is explained at `overlapping_shards`. The links of `audit_rows` vectors,
-    chosen by a hash, are counted by brute force against all rows. While fewer than `min_recall` of those
-    were found, the index is rebuilt with twice the degree, beam and overlap, in at most `attempts` tries.
+    or of `audit_share` of them if that is more, chosen by a hash, are counted by brute force against all rows.
+    While fewer than `min_recall` of those were found, in all or on average per linked vector, the index is
+    rebuilt with twice the degree, beam and overlap, in at most `attempts` tries.
     """
 
     degree: int = 16
@@ -42,6 +45,7 @@ class IndexSettings:
     audit_rows: int = 2_000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_share: float = 0.01
 
 
 def near_duplicate_vectors(
@@ -51,7 +55,8 @@ def near_duplicate_vectors(
 
     Returns one row per input row: `vec_id`; `n_links`, the other rows linked with it directly;
     `component_id`, the smallest id that links lead to; `kept`, whether that is its own; and the run's
-    `audited_recall`. The search can miss a link, but every link is verified in double precision.
+    `audited_recall`, the lower of the recall per link and per linked vector, or null if no audited vector
+    has a link. The search can miss a link, but every link is verified in double precision.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths never link. Every row counts, so a repeated row is
@@ -63,12 +68,11 @@ def near_duplicate_vectors(
     rows = _with_nodes(embeddings)
     distinct = rows.dropna(subset="node").groupBy("node", "space")
     points = staged(distinct.agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    audited, true_links = _brute_force_sample(points, threshold, index.audit_rows)
+    audited = _brute_force_sample(points, threshold, index)
 
     for _ in range(index.attempts):
         found = staged(_search(points, threshold, index))
-        found_links = found.join(audited, "node", "left_semi").agg(F.sum("neighbours")).first()[0]
-        if (recall := min(found_links / true_links, 1.0) if true_links else 1.0) >= index.min_recall:
+        if (recall := _recall(found, audited)) is None or recall >= index.min_recall:
             break
         _log.warning("recall is only %.3f with %s", recall, index)
         index = replace(index, degree=2 * index.degree, beam=2 * index.beam, overlap=2 * index.overlap)
@@ -76,7 +80,8 @@ def near_duplicate_vectors(
     counts = found.groupBy("node").agg((F.sum("linked_rows") + F.max("copies") - 1).alias("n_links"))
     counted = rows.select("vec_id", "node").join(staged(counts.where("n_links > 0")), "node", "left")
     grouped = with_groups(counted.fillna(0, "n_links"), found.selectExpr("node", "root AS neighbour"), "vec_id")
-    return grouped.select("vec_id", "n_links", "component_id", "kept", F.lit(recall).alias("audited_recall"))
+    audited_recall = F.lit(recall).cast("double").alias("audited_recall")
+    return grouped.select("vec_id", "n_links", "component_id", "kept", audited_recall)
 
 
 def _with_nodes(embeddings: DataFrame) -> DataFrame:
@@ -154,26 +159,50 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
     return firsts
 
 
-def _brute_force_sample(points: DataFrame, threshold: float, audit_rows: int) -> tuple[DataFrame, int]:
-    """The audited nodes, and how many links they have with other nodes when compared with every one."""
-    audited = staged(points.orderBy("node").limit(audit_rows))
-    sample = audited.select("space", "vector").toArrow()
-    shared = points.sparkSession.sparkContext.broadcast(dict(_by_space(sample)))
+def _recall(found: DataFrame, audited: DataFrame) -> float | None:
+    """The lower of the recall per link and per linked vector: a crowd has nearly all links, and hides lost pairs."""
+    counts = found.join(audited, "node", "left_semi").groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+    hits = F.least(F.coalesce("neighbours", F.lit(0)), "true_neighbours")
+    per_link, per_vector = F.sum(hits) / F.sum("true_neighbours"), F.avg(hits / F.col("true_neighbours"))
+    return audited.join(counts, "node", "left").agg(F.least(per_link, per_vector)).first()[0]
+
+
+def _brute_force_sample(points: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
+    """Each audited `node` that has links when compared with every other, and its number of `true_neighbours`."""
+    n_points = points.count()
+    share = min(max(index.audit_share, index.audit_rows / max(n_points, 1)), 1.0)
+    n_blocks = int(share * n_points) // _AUDIT_BLOCK_ROWS + 1
+    draw = F.pmod(F.xxhash64("node", "space"), F.lit(_AUDIT_DRAWS))
+    sample = staged(points.where(draw < share * _AUDIT_DRAWS))
+    blocks = (_true_neighbours(sample.where(draw % n_blocks == block), points, threshold) for block in range(n_blocks))
+    return reduce(DataFrame.unionByName, blocks)
+
+
+def _true_neighbours(block: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Compare one block of the sample, small enough to broadcast, with all points."""
+    sought = {space: (nodes.to_pylist(), units) for space, nodes, units in _by_space(block.toArrow())}
+    shared = points.sparkSession.sparkContext.broadcast(sought)
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = 0
+        matches = {}
         for batch in batches:
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                for space, units in _by_space(batch.slice(start, _AUDIT_BLOCK_ROWS)):
+                for space, _, units in _by_space(batch.slice(start, _AUDIT_BLOCK_ROWS)):
                     if space in shared.value:
-                        matches += np.count_nonzero(units @ shared.value[space].T >= threshold)
-        yield pa.record_batch({"matches": pa.array([matches], pa.int64())})
+                        in_range = units @ shared.value[space][1].T >= threshold
+                        matches[space] = matches.get(space, 0) + in_range.sum(axis=0)
+        for space, counts in matches.items():
+            yield pa.record_batch({"node": shared.value[space][0], "matches": counts})
 
-    matches = points.select("space", "vector").mapInArrow(count_matches, "matches long").agg(F.sum("matches"))
-    return audited, (matches.first()[0] or 0) - len(sample)
+    matches = points.select("node", "space", "vector").mapInArrow(count_matches, "node binary, matches long")
+    others = matches.groupBy("node").agg((F.sum("matches") - 1).alias("true_neighbours"))
+    linked = staged(others.where("true_neighbours > 0"))
+    shared.destroy()
+    return linked
 
 
-def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _by_space(points: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Array | pa.ChunkedArray, np.ndarray]]:
     spaces = points["space"].to_numpy()
     for space in np.unique(spaces).tolist():
-        yield space, unit_vectors(points["vector"].filter(spaces == space))
+        members = points.filter(spaces == space)
+        yield space, members["node"], unit_vectors(members["vector"])

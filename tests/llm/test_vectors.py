@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spend_ledger.llm.queries import embedding_duplicates, read_table
-from spend_ledger.llm.vectors import IndexSettings, near_duplicate_vectors
+from spend_ledger.llm.vectors import IndexSettings, dedup, near_duplicate_vectors
 from spend_ledger.llm.vectors.graph import FlatGraph
 from tests.llm.support import smallest_reachable
 from tests.support import by, frame, records
@@ -62,6 +62,28 @@ def test_the_audit_notices_a_poor_index_and_has_it_rebuilt(spark):
     assert recall_of(rebuilt, brute_force(vectors)) >= 0.95
 
 
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark, monkeypatch):
+    def crowd_together_and_others_alone(points, *_):
+        return points.selectExpr("node", "copies", "vector", "IF(vector[0] > 0.5, 0, xxhash64(node)) AS shard")
+
+    monkeypatch.setattr(dedup, "overlapping_shards", crowd_together_and_others_alone)
+    vectors = np.eye(32)[[0] * 60 + [*range(1, 21)] * 2] + 0.001 * np.random.default_rng(0).normal(size=(100, 32))
+    found = near_duplicate_vectors(embeddings(spark, vectors), index=IndexSettings(attempts=1))
+    assert found.first().audited_recall == pytest.approx(0.6)
+
+
+def test_the_audit_grows_with_the_table(spark):
+    twins = spark.range(6_000).selectExpr("unhex(md5(string(id))) AS node", "id DIV 2 AS space", "array(1D) AS vector")
+    audited = by("node", dedup._brute_force_sample(twins, 0.98, IndexSettings(audit_share=0.5)), "true_neighbours")
+    assert len(audited) == pytest.approx(3_000, rel=0.05)
+    assert set(audited.values()) == {1}
+
+
+def test_recall_is_unknown_if_no_link_was_audited(spark):
+    found = near_duplicate_vectors(embeddings(spark, np.eye(3)))
+    assert (found.first().audited_recall, dict(found.dtypes)["audited_recall"]) == (None, "double")
+
+
 def test_a_whole_table_equals_brute_force(spark, sample_dir):
     rows = records(read_table(spark, sample_dir, "embeddings").orderBy("vec_id"))
     linked = brute_force(np.array([row["embedding"] for row in rows]), [row["label"] for row in rows])
