@@ -8,11 +8,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spend_ledger.llm.batches import offsets_of
-from spend_ledger.llm.duplicates import with_groups
+from spend_ledger.llm.duplicates import linked_components, with_groups
 from spend_ledger.llm.frames import staged
 from spend_ledger.llm.vectors.geometry import cosine_at_twice_the_distance, pair_cosines, unit_vectors
 from spend_ledger.llm.vectors.graph import FlatGraph
@@ -77,9 +77,10 @@ def near_duplicate_vectors(
         _log.warning("recall is only %.3f with %s", recall, index)
         index = replace(index, degree=2 * index.degree, beam=2 * index.beam, overlap=2 * index.overlap)
 
-    counts = found.groupBy("node").agg((F.sum("linked_rows") + F.max("copies") - 1).alias("n_links"))
+    copies = points.selectExpr("node", "copies - 1 AS linked_rows")
+    counts = found.select(copies.columns).union(copies).groupBy("node").agg(F.sum("linked_rows").alias("n_links"))
     counted = rows.select("vec_id", "node").join(staged(counts.where("n_links > 0")), "node", "left")
-    grouped = with_groups(counted.fillna(0, "n_links"), found.selectExpr("node", "root AS neighbour"), "vec_id")
+    grouped = with_groups(counted.fillna(0, "n_links"), found.selectExpr("node", "component AS neighbour"), "vec_id")
     audited_recall = F.lit(recall).cast("double").alias("audited_recall")
     return grouped.select("vec_id", "n_links", "component_id", "kept", audited_recall)
 
@@ -97,19 +98,23 @@ def _with_nodes(embeddings: DataFrame) -> DataFrame:
 
 
 def _search(points: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
-    """For each `node` and shard, the links that count there and the `root` that they connect it with."""
+    """For each linked `node` and shard, its `component` and the links that count there."""
     shards = overlapping_shards(points, threshold, index.overlap, index.shard_rows).groupBy("shard")
     shape = "node binary, copies long, vector array<double>, shard long, edges array<struct<cosine float, node binary>>"
     graphs = staged(shards.applyInArrow(lambda shard: _build_shard(shard, index), shape))
 
     # A node's united list holds the shortest of its edges from all shards, and adds to its list in each.
     united_edges = F.array_distinct(F.sort_array(F.flatten(F.collect_list("edges")), asc=False)["node"])
-    united = graphs.groupBy("node").agg(
-        F.collect_list("shard").alias("shards"), F.slice(united_edges, 1, index.degree).alias("united")
-    )
+    united = graphs.groupBy("node").agg(F.slice(united_edges, 1, index.degree).alias("united"))
     merged = graphs.join(united, "node").withColumn("edges", F.array_union("edges.node", "united")).drop("united")
-    shape = "node binary, copies long, root binary, neighbours long, linked_rows long"
-    return merged.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, threshold, index.beam), shape)
+    shape = "node binary, neighbour binary"
+    spokes = merged.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, threshold, index.beam), shape)
+
+    # Wherever a link was found, its ends are in one component, so the first shard that they share can count it.
+    linked = graphs.drop("edges").join(linked_components(spokes), "node")
+    members = linked.withColumn("shards", F.collect_list("shard").over(Window.partitionBy("node")))
+    shape = "node binary, component binary, neighbours long, linked_rows long"
+    return members.groupBy("shard").applyInArrow(lambda shard: _count_links(shard, threshold), shape)
 
 
 def _build_shard(shard: pa.Table, index: IndexSettings) -> pa.Table:
@@ -129,16 +134,24 @@ def _search_shard(shard: pa.Table, threshold: float, beam: int) -> pa.Table:
     sources = pc.list_parent_indices(shard["edges"]).to_numpy()
     graph = FlatGraph(units, sources[targets >= 0], targets[targets >= 0], beam)
     near = graph.range_search(cosine_at_twice_the_distance(threshold)) >= threshold - _ROUNDING_SLACK
+    roots = _first_connected(_verified(units, near | near.T, threshold))
+    return pa.table({"node": shard["node"], "neighbour": shard["node"].take(roots)})
+
 
-    left, right = np.nonzero(np.triu(near | near.T, 1) & ~_met_earlier(shard))
-    linked = np.zeros_like(near)
+def _count_links(shard: pa.Table, threshold: float) -> pa.Table:
+    components = pc.index_in(shard["component"], pc.unique(shard["component"])).to_numpy()
+    candidates = np.equal.outer(components, components) & ~_met_earlier(shard)
+    linked = _verified(unit_vectors(shard["vector"]), candidates, threshold)
+    counts = {"neighbours": linked.sum(axis=1), "linked_rows": linked @ shard["copies"].to_numpy()}
+    return pa.table({"node": shard["node"], "component": shard["component"]} | counts)
+
+
+def _verified(units: np.ndarray, candidates: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs in a symmetric matrix of candidates are links in double precision."""
+    left, right = np.nonzero(np.triu(candidates, 1))
+    linked = np.zeros_like(candidates)
     linked[left, right] = linked[right, left] = pair_cosines(units, left, right) >= threshold
-    found = {
-        "root": shard["node"].take(_first_connected(linked)),
-        "neighbours": linked.sum(axis=1),
-        "linked_rows": linked @ shard["copies"].to_numpy(),
-    }
-    return pa.table({"node": shard["node"], "copies": shard["copies"]} | found)
+    return linked
 
 
 def _met_earlier(shard: pa.Table) -> np.ndarray:

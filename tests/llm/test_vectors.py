@@ -84,6 +84,23 @@ def test_recall_is_unknown_if_no_link_was_audited(spark):
     assert (found.first().audited_recall, dict(found.dtypes)["audited_recall"]) == (None, "double")
 
 
+def test_a_link_that_only_a_later_shard_finds_connects_and_counts_once(spark, monkeypatch):
+    # Groups of two tight pairs. With one edge a vector, the shard that holds all groups links only within pairs.
+    random = np.random.default_rng(0)
+    pairs = random.normal(size=(20, 32)).repeat(2, axis=0) + 0.05 * random.normal(size=(40, 32))
+    vectors = pairs.repeat(2, axis=0) + 0.005 * random.normal(size=(80, 32))
+    places = [
+        {"vector": list(vector), "shard": shard}
+        for n, vector in enumerate(vectors)
+        for shard in [0, 100 + n // 2] + [200 + n // 4] * (n % 2)
+    ]
+    shards = frame(spark, places, "vector array<double>, shard long")
+    monkeypatch.setattr(dedup, "overlapping_shards", lambda points, *_: points.join(shards, "vector"))
+    found = near_duplicate_vectors(embeddings(spark, vectors), index=IndexSettings(degree=1, beam=1, attempts=1))
+    expected = [(n, 3, n - n % 4) for n in range(80)]
+    assert sorted(found.select("vec_id", "n_links", "component_id").collect()) == expected
+
+
 def test_a_whole_table_equals_brute_force(spark, sample_dir):
     rows = records(read_table(spark, sample_dir, "embeddings").orderBy("vec_id"))
     linked = brute_force(np.array([row["embedding"] for row in rows]), [row["label"] for row in rows])
