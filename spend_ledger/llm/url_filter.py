@@ -79,14 +79,16 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     """The `trust` and `distrust` of every `host` that the seeds (`host`, `verdict`) reach over `links`.
 
     Each seed starts with 1. In every step a host passes `damping` of what it has just received on, in
-    equal shares, until no host receives as much as `tolerance`. A host's score is all that it received:
-    its personalised PageRank in units of one seed, so that a threshold holds for a graph of any size.
+    equal shares, until all hosts together have less than `tolerance` still to receive. A host's score is all
+    that it received: its personalised PageRank in units of one seed, so that a threshold holds for a graph of
+    any size.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     routes = staged(_routes(links))
     waves = [staged(seeds.select("verdict", "host").dropna().distinct().withColumn("score", F.lit(1.0)))]
-    while not waves[-1].where(F.col("score") >= tolerance).isEmpty():
+    # A wave holds at most `damping` of the one before, so a geometric series bounds all that are yet to come.
+    while (mass := waves[-1].agg(F.sum("score")).first()[0]) and mass * damping / (1 - damping) >= tolerance:
         passed = routes.join(waves[-1], ["verdict", "host"])
         received = (damping * F.sum(F.col("score") / F.col("degree"))).alias("score")
         waves.append(staged(passed.groupBy("verdict", F.col("receiver").alias("host")).agg(received)))

@@ -85,6 +85,15 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted_ones_vouch_f
     assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"spam.net", "farm.org", "feeder.org"}
 
 
+def test_distrust_that_is_spread_thinly_still_gathers_at_a_hub(spark):
+    farms = [f"farm{n}.org" for n in range(1_000)]
+    rows = [page(f"http://{farm}/", "spam.net") for farm in farms]
+    pages = frame(spark, [*rows, page("http://spam.net/es/"), page("http://hub.org/", *farms)], PAGES)
+    judged = judge_urls(pages, URL_RULES, host_reputation(host_links(pages), seed_hosts(pages, URL_RULES)))
+    hub = judged.where("host = 'hub.org'").first()
+    assert (hub.distrust, hub.verdict) == (pytest.approx(0.85**2), BLOCK)
+
+
 def test_every_page_is_judged_without_python(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir)
     assert by("page_id", judged).keys() == by("page_id", spark.read.parquet(f"{sample_dir}/pages.parquet")).keys()
