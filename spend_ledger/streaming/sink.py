@@ -1,4 +1,7 @@
-"""The tables in which streams publish their results. They hold no working state, and a write is safe to repeat."""
+"""The tables in which streams publish their results. A write is safe to repeat.
+
+Per-key state is in Spark's state store. Only `ClockedTable` keeps working state: its clock and the rows not yet due.
+"""
 
 from collections.abc import Sequence
 
