@@ -5,10 +5,8 @@ from collections.abc import Iterator
 from dataclasses import InitVar, dataclass, field
 from fractions import Fraction
 
-import pandas as pd
-
 from spend_ledger.functions.dates import shift_month
-from spend_ledger.streaming.state import Tracker
+from spend_ledger.streaming.state import Events, Tracker
 
 _MILLION = 10**6
 
@@ -23,9 +21,10 @@ class ExportWatch(Tracker):
 
     export_time: int | None = None
 
-    def absorb(self, events: pd.DataFrame) -> Iterator[tuple]:
-        arrivals = zip(*(events[name].tolist() for name in ("export_time", "invoice_month", "units", "millionths")))
-        for export_time, month, units, millionths in sorted(arrivals, key=lambda arrival: arrival[0]):
+    def absorb(self, events: Events) -> Iterator[tuple]:
+        in_order = events["export_time"].argsort(kind="stable")
+        arrivals = (events[name][in_order].tolist() for name in ("export_time", "invoice_month", "units", "millionths"))
+        for export_time, month, units, millionths in zip(*arrivals):
             if self.export_time is None or export_time > self.export_time:
                 yield from self.close_export()
                 self.export_time = export_time
@@ -50,7 +49,8 @@ class FirstBilling(ExportWatch):
 
     def add(self, month: str | None, cost: int) -> None:
         self.total += cost
-        self.first_month = min((each for each in (self.first_month, month) if each is not None), default=None)
+        if month is not None and (self.first_month is None or month < self.first_month):
+            self.first_month = month
 
     def standing(self) -> list[tuple]:
         crosses = self.total > 0 and not self.announced

@@ -3,7 +3,6 @@
 from dataclasses import InitVar, dataclass, field
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from spend_ledger.functions.dates import MICROS_PER_SECOND
@@ -18,7 +17,7 @@ from spend_ledger.operators.monitoring import (
 )
 from spend_ledger.streaming.job import StreamJob
 from spend_ledger.streaming.sink import StreamTable, by_week
-from spend_ledger.streaming.state import Tracker, partial_sums, tracked
+from spend_ledger.streaming.state import Events, Tracker, partial_sums, tracked
 
 _WINDOWS = """deployment_id bigint, resource_name string, window_start timestamp, window_end timestamp,
               error_count bigint, errors_per_second double"""
@@ -75,7 +74,7 @@ class Incidents(Tracker):
     def __post_init__(self, quiet: int) -> None:
         self._quiet = quiet
 
-    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+    def absorb(self, events: Events) -> list[tuple]:
         arrived = [(window, 1, errors) for window, errors in zip(events["window"].tolist(), events["errors"].tolist())]
         merged: list[list[int]] = []
         for first, firing, errors in sorted(self._decoded() + arrived):

@@ -17,7 +17,7 @@ from spend_ledger.operators.monitoring import MONITORED_RUN, run_marks
 from spend_ledger.sources.workspace import materialize
 from spend_ledger.streaming.job import StreamJob
 from spend_ledger.streaming.sink import ClockedTable, StreamTable, by_week
-from spend_ledger.streaming.state import Tracker, clock_readings, partial_sums, tracked
+from spend_ledger.streaming.state import Events, Tracker, clock_readings, partial_sums, tracked
 
 _STALLED = """deployment_id bigint, resource_name string, run_id string,
               started_at timestamp, deadline timestamp, ended_at timestamp"""
@@ -50,7 +50,7 @@ class RunProgress(Tracker):
     start: tuple[int, int] | None = None
     ends: list[int] = field(default_factory=list)
 
-    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+    def absorb(self, events: Events) -> list[tuple]:
         marks = list(zip(*(events[name].tolist() for name in ("is_start", "time", "deadline"))))
         starts = [(time, deadline) for is_start, time, deadline in marks if is_start]
         self.start = min([*starts, tuple(self.start)] if self.start else starts, default=None)
@@ -110,7 +110,7 @@ class QuietRun(Tracker):
     slots: list[int] = field(default_factory=list)
     had_no_hits: bool = False
 
-    def absorb(self, events: pd.DataFrame) -> list[tuple]:
+    def absorb(self, events: Events) -> list[tuple]:
         sightings = list(zip(events["slot"].tolist(), events["kind"].tolist()))
         self.slots = sorted({*self.slots, *(slot for slot, kind in sightings if kind == "start")})
         self.had_no_hits |= any(kind == "no_hits" for _, kind in sightings)

@@ -52,7 +52,8 @@ class StreamTable:
         periods = [row.period for row in changes.select("period").distinct().collect()]
         unchanged = lookup_join(self._table.read_partitions(periods), changes.select(self._key), self._key, "left_anti")
         current = changes.where("NOT withdrawn") if "withdrawn" in changes.columns else changes
-        rows = current.to(self._table.schema).unionByName(unchanged).hint("rebalance", "period")
+        # A stateful stream ignores a hint to rebalance, and every task would write a file for every period.
+        rows = current.to(self._table.schema).unionByName(unchanged).repartitionByRange("period", *self._key)
         self._table.publish_partitions(rows, periods, notes={"batch_id": batch_id, "periods": periods})
 
 

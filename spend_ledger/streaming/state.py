@@ -6,25 +6,33 @@ to one task. Each job therefore reduces its rows within their input partition fi
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from spend_ledger.sources.shipping import ship_library
 
+# Handing a group to Python takes milliseconds however small it is, so keys share a row of state by their hash.
+# A checkpoint is only valid for the number that it was written with.
+STATE_BUCKETS = 4096
+
+# One key's events in a micro-batch, column by column.
+Events = Mapping[str, np.ndarray]
+
 
 class Tracker(ABC):
     """What is remembered about one key: a dataclass whose fields can be written as JSON. Times are microseconds."""
 
     @abstractmethod
-    def absorb(self, events: pd.DataFrame) -> Iterable[tuple]:
+    def absorb(self, events: Events) -> Iterable[tuple]:
         """Take in a micro-batch's events, and return the result rows that can never change again."""
 
     @abstractmethod
@@ -33,24 +41,41 @@ class Tracker(ABC):
 
 
 def tracked(events: DataFrame, keys: Sequence[str], tracker: Callable[..., Tracker], columns: str) -> DataFrame:
-    """The stream of changes to the trackers' rows, which have `columns`, keys first, and are `withdrawn` or new."""
+    """The stream of changes to the trackers' rows, which have `columns`, keys first, and are `withdrawn` or new.
+
+    Keys are strings or integers, and may be null.
+    """
     ship_library(events.sparkSession)
     result = StructType.fromDDL(f"{columns}, withdrawn boolean")
-    times = [field.name for field in result if field.dataType == TimestampType()]
-    in_micros = StructType([StructField(field.name, LongType()) if field.name in times else field for field in result])
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = tracker(**json.loads(state.get[0])) if state.exists else tracker()
-        before = set(known.standing())
-        after = {*known.absorb(pd.concat(batches, copy=False)), *known.standing()}
-        state.update((json.dumps(asdict(known)),))
-        if changes := [(*key, *row, row not in after) for row in before ^ after]:
-            yield pd.DataFrame(changes, columns=result.names, dtype=object)
-
-    changed = events.groupBy(*keys).applyInPandasWithState(
-        update, in_micros, "tracker string", "append", GroupStateTimeout.NoTimeout
+    facts = result[len(keys) :]
+    times = [field.name for field in facts if field.dataType == TimestampType()]
+    in_micros = [StructField(field.name, LongType()) if field.name in times else field for field in facts]
+    shape = StructType([StructField("key", StringType()), *in_micros])
+    details = [name for name in events.columns if name not in keys]
+
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        remembered, changes = json.loads(state.get[0]) if state.exists else {}, []
+        arrived = pd.concat(batches, copy=False)
+        values = {name: arrived[name].to_numpy() for name in details}
+        for key, places in arrived.groupby("key", sort=False).indices.items():
+            known = tracker(**remembered.get(key, {}))
+            before = set(known.standing())
+            after = {*known.absorb({name: values[name][places] for name in details}), *known.standing()}
+            remembered[key] = asdict(known)
+            changes += [(key, *row, row not in after) for row in before ^ after]
+        state.update((json.dumps(remembered),))
+        if changes:
+            yield pd.DataFrame(changes, columns=shape.names, dtype=object)
+
+    changed = (
+        events.select(F.to_json(F.array(*(F.col(name).cast("string") for name in keys))).alias("key"), *details)
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STATE_BUCKETS)).cast("int"))
+        .groupBy("bucket")
+        .applyInPandasWithState(update, shape, "trackers string", "append", GroupStateTimeout.NoTimeout)
+        .withColumns({"key": F.from_json("key", "array<string>")} | {name: F.timestamp_micros(name) for name in times})
     )
-    return changed.withColumns({name: F.timestamp_micros(name) for name in times})
+    own = (F.col("key")[place].cast(result[name].dataType).alias(name) for place, name in enumerate(keys))
+    return changed.select(*own, *facts.names)
 
 
 def partial_sums(rows: DataFrame, *amounts: str) -> DataFrame:

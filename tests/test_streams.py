@@ -15,10 +15,11 @@ from spend_ledger.plans.ledger.queries import daily_sync_incremental
 from spend_ledger.plans.streams import queries
 from spend_ledger.sources import files
 from spend_ledger.sources.published import PublishedTable
+from spend_ledger.streaming.costs import FirstBillingStream
 from spend_ledger.streaming.errors import IncidentMonitor
 from spend_ledger.streaming.runs import StalledRunsStream
 from spend_ledger.streaming.sink import StreamTable
-from spend_ledger.streaming.state import partial_sums
+from spend_ledger.streaming.state import STATE_BUCKETS, partial_sums
 from tests.awkward_tables import awkward_rows
 from tests.support import assert_matches_sql, at, by, charge, log_line, receipt
 
@@ -138,6 +139,31 @@ def test_a_hot_key_reaches_its_state_as_a_few_rows(spark):
     assert len(merged) < 30
 
 
+def test_projects_share_a_bounded_number_of_state_rows_and_keep_their_own_sums(landing):
+    def after(lines):
+        landing.add("cost_export", lines)
+        job = FirstBillingStream(landing.tables.cost_line_stream(), landing.tables.ledger, landing.out)
+        stream = job.start()
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators[0].numRowsTotal <= STATE_BUCKETS
+        return by("project_id", job.result(), "cost_at_detection")
+
+    names = ['p","', "p\\", "null", "é🛰\n", *(f"p{number}" for number in range(STATE_BUCKETS))]
+    credits = {name: number for number, name in enumerate(names, 1)}
+    landing.add("link_ledger")
+    assert after(charge(-credit, project=name) for name, credit in credits.items()) == {}
+    assert after(charge(2 * credit, project=name, export_time=NOON) for name, credit in credits.items()) == credits
+
+
+def test_a_stream_table_gets_few_files_without_adaptive_execution(spark, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = StreamTable(session, landing.out, "id bigint", ["id"], period="id % 10")
+    table.write(session.range(800, numPartitions=8), 0)
+    assert table.read().count() == 800
+    assert len(table.read().inputFiles()) < 20
+
+
 def test_late_error_joins_two_incidents(landing):
     def incidents():
         found = IncidentMonitor(landing.tables.stream("job_logs"), landing.out).drain()
