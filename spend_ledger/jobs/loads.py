@@ -11,6 +11,7 @@ from spend_ledger.operators.runs import RunCalendar
 from spend_ledger.operators.snapshots import build_snapshot
 from spend_ledger.operators.uploads import check_uploads, stage_uploads
 from spend_ledger.runlog import RunLog
+from spend_ledger.session import UNSORTED_WRITES, session_defaults
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.schemas import SNAPSHOT
 from spend_ledger.sources.tables import Listings
@@ -22,10 +23,10 @@ def ingest_cost_lines(lines: DataFrame, folder: str, months: Sequence[str] = ())
     """Store cost lines by invoice month, so that a query on one month opens that month's files only.
 
     Loads all months in `lines`, or just `months`; either way the other stored months stay. The export
-    arrives in time order, so each task holds few months and the lines are not shuffled.
+    arrives in time order, so each task holds few months and the lines are neither shuffled nor sorted.
     """
     table = PublishedTable(lines.sparkSession, f"{folder}/cost_lines", partition_by="invoice_month")
-    with RunLog("ingest_costs", months=list(months)):
+    with RunLog("ingest_costs", months=list(months)), session_defaults(lines.sparkSession, UNSORTED_WRITES):
         chosen = costs.invoice_month_lines(lines, *months) if months else lines
         table.replace_partitions(chosen.withColumn("attributed", F.expr(costs.HAS_PROJECT)), values=months)
     return table
