@@ -11,9 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
 from spend_ledger.operators.deliveries import RECEIPT_WAIT_SECONDS, delivery_events, match_receipts
 from spend_ledger.operators.logs import RUN_KEY
 from spend_ledger.operators.monitoring import MONITORED_RUN, run_marks
+from spend_ledger.sources.shipping import ship_library
 from spend_ledger.sources.workspace import materialize
 from spend_ledger.streaming.job import StreamJob
 from spend_ledger.streaming.sink import ClockedTable, StreamTable, by_week
@@ -25,15 +27,27 @@ _MATCHES = """log_id bigint, deployment_id bigint, run_id string, started_at tim
               receipt_id bigint, status_code int, result_state string"""
 # A run's starts and receipts are kept apart by slots of this length, in case one run id goes on for days.
 _SLOT_SECONDS = 600
+_WEEK_MICROS = 7 * SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 class StalledRunsStream(StreamJob):
     """Keeps a table of the runs that did not end in time. The clock is the latest line of any deployment."""
 
     def __init__(self, logs: DataFrame, folder: str) -> None:
+        ship_library(logs.sparkSession)
         marks = run_marks(logs)
-        overdue = tracked(marks.mapInPandas(_deciding_marks, marks.schema), MONITORED_RUN, RunProgress, _STALLED)
-        super().__init__(overdue.unionByName(clock_readings(logs, "ts"), allowMissingColumns=True), folder)
+        progress = (
+            marks.mapInPandas(_deciding_marks, marks.schema)
+            .groupBy(*MONITORED_RUN)
+            .agg(
+                F.expr("min(IF(is_start, time, NULL)) AS started_at"),
+                F.expr("min(IF(is_start, deadline, NULL)) AS deadline"),
+                F.expr(f"collect_set(IF(is_start, deadline - deadline % {_WEEK_MICROS}, NULL)) AS weeks"),
+                F.expr("collect_set(IF(is_start, NULL, time)) AS ends"),
+            )
+        )
+        changes = _stall_changes(progress).unionByName(clock_readings(logs, "ts"), allowMissingColumns=True)
+        super().__init__(changes, folder, output_mode="update")
         self.stalled = ClockedTable(logs.sparkSession, f"{folder}/stalled", _STALLED, MONITORED_RUN, "deadline")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,33 +57,24 @@ class StalledRunsStream(StreamJob):
         return self.stalled.due.read()
 
 
-@dataclass
-class RunProgress(Tracker):
-    """A run's earliest start with its deadline, and the ends that could be the first after any start to come."""
-
-    start: tuple[int, int] | None = None
-    ends: list[int] = field(default_factory=list)
+def _stall_changes(progress: DataFrame) -> DataFrame:
+    """Each run's row, which is `withdrawn` if the run is known to have ended in time.
 
-    def absorb(self, events: Events) -> list[tuple]:
-        marks = list(zip(*(events[name].tolist() for name in ("is_start", "time", "deadline"))))
-        starts = [(time, deadline) for is_start, time, deadline in marks if is_start]
-        self.start = min([*starts, tuple(self.start)] if self.start else starts, default=None)
-        self.ends = sorted({*self.ends, *(time for is_start, time, _ in marks if not is_start)})
-        if self.start:
-            del self.ends[sum(end < self.start[0] for end in self.ends) + 1 :]
-        return []
-
-    def standing(self) -> list[tuple]:
-        """The run, unless it is known to have ended in time."""
-        if not self.start:
-            return []
-        started_at, deadline = self.start
-        ended_at = next((end for end in self.ends if end >= started_at), None)
-        return [(started_at, deadline, ended_at)] if ended_at is None or ended_at > deadline else []
+    An earlier start can move a run to another week of the table, so it is withdrawn from all its later `weeks`.
+    """
+    runs = progress.withColumn("ended_at", F.expr("array_min(filter(ends, time -> time >= started_at))"))
+    places = runs.withColumn("place", F.expr("explode(array_append(filter(weeks, week -> week > deadline), deadline))"))
+    return places.selectExpr(
+        *MONITORED_RUN,
+        "timestamp_micros(started_at) AS started_at",
+        "timestamp_micros(place) AS deadline",
+        "timestamp_micros(ended_at) AS ended_at",
+        "place > deadline OR (ended_at <= deadline) IS TRUE AS withdrawn",
+    ).where("started_at IS NOT NULL")
 
 
 def _deciding_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each run's marks in a batch, those that `RunProgress` would keep."""
+    """Of each run's marks in a batch: its earliest start, and the ends that could be the first after any start."""
     for marks in batches:
         marks = marks.drop_duplicates().sort_values(["time", "is_start"], ascending=[True, False])
         has_started = marks.groupby(MONITORED_RUN, dropna=False)["is_start"].cummax()

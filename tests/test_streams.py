@@ -185,6 +185,20 @@ def test_run_stalls_when_the_clock_passes_and_is_cleared_by_a_late_end(landing):
     assert stalled_after(log_line(3, NOON + timedelta(seconds=600), "run finished")) == []
 
 
+def test_runs_are_aggregated_by_spark_and_an_earlier_start_moves_a_run_between_weeks(landing):
+    def starts_after(*lines):
+        landing.add("job_logs", lines)
+        job = StalledRunsStream(landing.tables.stream("job_logs"), landing.out)
+        stream = job.start()
+        stream.awaitTermination()
+        assert [state.operatorName for state in stream.lastProgress.stateOperators] == ["stateStoreSave"]
+        return by("run_id", job.result(), "started_at")
+
+    earlier, never_started = NOON - timedelta(weeks=2), log_line(2, NOON + timedelta(days=1), run_id="r2")
+    assert starts_after(log_line(1, NOON, "run started"), never_started) == {"r1": NOON}
+    assert starts_after(log_line(3, earlier, "run started")) == {"r1": earlier}
+
+
 def test_link_stream_warns_that_billing_is_skipped(spark, landing, job_log):
     landing.add_listing(NOON, ["p1"])
     landing.add_listing(NOON + timedelta(days=1), [], completed=False)
