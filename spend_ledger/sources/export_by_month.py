@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_ledger.session import UNSORTED_WRITES, session_defaults
 from spend_ledger.sources.published import PublishedTable
 from spend_ledger.sources.tables import Tables, with_month_from_folder
 
@@ -32,8 +33,9 @@ def export_by_month(tables: Tables, folder: str) -> DataFrame:
         landed = F.unix_micros("_metadata.file_modification_time")
         lines = tables.read("cost_export").where(landed <= listing.newest)
         by_month, notes = {"invoice_month": F.col("invoice.month")}, {"newest": listing.newest, "files": listing.files}
-        if listing.copied_files == known.get("files"):
-            copy.append(lines.where(landed > copied_through).withColumns(by_month), notes)
-        else:
-            copy.replace(lines.withColumns(by_month), notes)
+        with session_defaults(tables.spark, UNSORTED_WRITES):
+            if listing.copied_files == known.get("files"):
+                copy.append(lines.where(landed > copied_through).withColumns(by_month), notes)
+            else:
+                copy.replace(lines.withColumns(by_month), notes)
     return with_month_from_folder(copy.read())

@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from spend_ledger.jobs.loads import ingest_cost_lines
+from spend_ledger.plans.audits.queries import scan_budget_audit
 from spend_ledger.session import session_defaults
+from spend_ledger.sources.tables import Tables
 from tests.support import by
 
 LINES = 200_000
@@ -46,3 +48,11 @@ def test_ingest_writes_lines_as_it_reads_them(spark, landing):
     stored = ingest_cost_lines(written_while_read(landing.tables.cost_lines(), landing.out), landing.out).read()
     per_month = by("invoice_month", stored.groupBy("invoice_month").count(), "count")
     assert per_month == {"202512": LINES // 2, "202601": LINES // 2}
+
+
+def test_the_audit_copies_lines_as_it_reads_them(spark, landing, monkeypatch):
+    land_two_interleaved_months(spark, landing)
+    read = Tables.read
+    monkeypatch.setattr(Tables, "read", lambda tables, name: written_while_read(read(tables, name), landing.out))
+    counts = by("scan_scope", scan_budget_audit(spark, str(landing.folder), landing.settings), "line_count")
+    assert counts == {"last_month": LINES // 2, "two_months": LINES, "all_history": LINES}
