@@ -206,6 +206,16 @@ def test_a_rule_with_many_hits_runs_once_and_logs_its_channel(spark, landing, jo
     assert job_log.lines(message="run finished", result_count=500)
 
 
+def test_a_rule_that_joins_and_groups_by_a_hot_key_spreads_it_over_tasks(large, landing):
+    export = large.range(30_000, numPartitions=8).selectExpr("id AS cost", "IF(id % 3 = 0, 0, id) AS id")
+    rule = """SELECT id, sum(cost)
+              FROM (SELECT id, cost, spark_partition_id() AS task FROM {ledger} JOIN {export} USING (id))
+              GROUP BY id HAVING id = 0 AND min(task) < max(task)"""
+    tables = {"ledger": large.range(30_000), "export": export}
+    tried = alerts.dry_run_rules(*catalogue(large, spread=rule), tables, landing.settings)
+    assert by("rule_name", tried, "result_count") == {"spread": 1}
+
+
 def test_signals_without_hits_send_nothing(spark, landing):
     ledger = frame(spark, [link(ever_billed=True, prev_month_cost=0.0, sub_account_name=None)], LEDGER)
     sent = alerts.send_signal_digests(ledger, cost_lines(spark, []), landing.settings)
